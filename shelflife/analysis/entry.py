@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.functions.days import PANEL_DAYS, all_days
 from shelflife.functions.text import count_ids
 from shelflife.functions.times import SECONDS_PER_DAY, utc_day_of_month
 from shelflife.panel.catalogue import FIRST_PARTY, THIRD_PARTY, third_party
 from shelflife.panel.logs import total_units
+from shelflife.sources.scratch import materialize
 
 
 def entered_spaces(skus: DataFrame) -> DataFrame:
@@ -97,6 +99,64 @@ def event_study(panel: DataFrame) -> DataFrame:
     return treated.groupBy(F.expr("day_of_month - space_entry_day AS days_since_entry")).agg(*map(F.expr, figures))
 
 
+def entry_effects(panel: DataFrame) -> DataFrame:
+    """The two-way fixed-effects estimate of entry on a third-party SKU's daily units and clicks.
+
+    SKU and day effects are removed, which in a balanced panel only takes demeaning the entry flag by SKU
+    and by day. Entry hits a whole space, so the regression needs just one row per space and day, and
+    standard errors are clustered by space. Spaces whose entry is undecided are left out.
+    """
+    outcomes = ("units_sold", "n_clicks")
+    cells = (
+        third_party(panel)
+        .where("space_entered IS NOT NULL")
+        .groupBy("product_space", "space_entry_day", "day_of_month", "after_entry")
+        .agg(F.count("*").alias("skus"), *(F.sum(name).alias(name) for name in outcomes))
+    )
+    cells = materialize(cells, "space_days")
+    daily = cells.groupBy("day_of_month").agg(F.expr("SUM(after_entry * skus) / SUM(skus) AS share"))
+    shares = [row.share for row in sorted(daily.collect())] or [0.0]
+    own_share = F.expr(f"COALESCE({PANEL_DAYS + 1} - space_entry_day, 0) / {PANEL_DAYS}")
+    day_share = F.try_element_at(F.lit(shares), F.col("day_of_month"))
+    demeaned = (F.col("after_entry") - day_share) - (own_share - sum(shares) / PANEL_DAYS)
+
+    spaces = (
+        cells.withColumn("flag", demeaned)
+        .unpivot(["product_space", "space_entry_day", "skus", "flag"], outcomes, "outcome", "total")
+        .groupBy("outcome", "product_space", "space_entry_day")
+        .agg(*map(F.expr, ["MAX(skus) AS skus", "SUM(flag * total) AS xy", "SUM(flag * flag * skus) AS xx"]))
+    )
+    effect = "TRY_DIVIDE(SUM(xy), SUM(xx))"
+    scatter = f"GREATEST(SUM(xy * xy) - 2 * {effect} * SUM(xy * xx) + POW({effect}, 2) * SUM(xx * xx), 0)"
+    figures = [
+        "SUM(skus) AS n_skus",
+        "COUNT(*) AS n_spaces",
+        "COUNT(space_entry_day) AS n_entered_spaces",
+        f"{effect} AS effect",
+        f"TRY_DIVIDE(SQRT({scatter} * TRY_DIVIDE(COUNT(*), COUNT(*) - 1)), SUM(xx)) AS std_err",
+    ]
+    return spaces.groupBy("outcome").agg(*map(F.expr, figures))
+
+
+def survival_curves(master: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves of third-party listings through the month, with and without first-party entry.
+
+    A SKU is at risk on each day up to that of its delisting, and counts as `after_entry` only from its
+    space's entry day on, so the days that it survived beforehand are not credited to the entry.
+    """
+    exit_day = utc_day_of_month(F.col("deactivate_epoch")).alias("exit_day")
+    cohorts = third_party(master).where("space_entered IS NOT NULL").groupBy("space_entry_day", exit_day).count()
+    days = (
+        cohorts.withColumn("day_of_month", F.explode(all_days()))
+        .where("(day_of_month <= exit_day) IS NOT FALSE")
+        .groupBy(F.expr("COALESCE(INT(day_of_month >= space_entry_day), 0) AS after_entry"), "day_of_month")
+        .agg(F.sum("count").alias("n_at_risk"), F.expr("SUM(IF(day_of_month = exit_day, count, 0)) AS n_exits"))
+        .withColumn("hazard", F.col("n_exits") / F.col("n_at_risk"))
+    )
+    so_far = Window.partitionBy("after_entry").orderBy("day_of_month")
+    return days.withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
+
+
 def brand_order_shift(flagged_orders: DataFrame) -> DataFrame:
     """Per entered brand, seller type and side of the entry date: order lines, buyers, units and revenue.
 

@@ -93,6 +93,16 @@ def entry_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry.event_study(Market(spark, data_dir).space_panel)
 
 
+def entry_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much entry shifts a third-party SKU's daily units and clicks, net of SKU and day effects."""
+    return entry.entry_effects(Market(spark, data_dir).space_panel)
+
+
+def exit_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily risk of delisting and the share of SKUs that survive it, with and without entry."""
+    return entry.survival_curves(Market(spark, data_dir).space_master)
+
+
 def first_party_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform's daily share of units and clicks in the spaces that it shares with outside sellers."""
     return entry.first_party_shares(Market(spark, data_dir).space_panel)

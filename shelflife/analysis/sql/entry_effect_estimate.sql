@@ -1,0 +1,34 @@
+WITH observations AS (
+    SELECT sku_id, day_of_month, product_space, space_entry_day, after_entry, outcome, y
+    FROM click_panel_job UNPIVOT (y FOR outcome IN (units_sold, n_clicks))
+    WHERE seller_type = 2 AND space_entered IS NOT NULL
+), demeaned AS (
+    SELECT
+        outcome, sku_id, product_space, space_entry_day,
+        after_entry - avg(after_entry) OVER sku - avg(after_entry) OVER day + avg(after_entry) OVER everything AS x,
+        y - avg(y) OVER sku - avg(y) OVER day + avg(y) OVER everything AS y
+    FROM observations
+    WINDOW sku AS (PARTITION BY outcome, sku_id), day AS (PARTITION BY outcome, day_of_month),
+           everything AS (PARTITION BY outcome)
+), fitted AS (
+    SELECT
+        outcome,
+        count(DISTINCT coalesce(sku_id, '')) AS n_skus,
+        count(DISTINCT product_space) AS n_spaces,
+        count(DISTINCT product_space) FILTER (space_entry_day IS NOT NULL) AS n_entered_spaces,
+        nullif(sum(x * x), 0) AS variation,
+        sum(x * y) / variation AS effect
+    FROM demeaned
+    GROUP BY outcome
+), clusters AS (
+    SELECT outcome, sum(x * (y - effect * x)) AS score
+    FROM demeaned
+    JOIN fitted USING (outcome)
+    GROUP BY outcome, product_space
+)
+SELECT
+    outcome, n_skus, n_spaces, n_entered_spaces, effect,
+    sqrt(sum(score * score) * n_spaces / nullif(n_spaces - 1, 0)) / variation AS std_err
+FROM fitted
+JOIN clusters USING (outcome)
+GROUP BY outcome, n_skus, n_spaces, n_entered_spaces, effect, variation

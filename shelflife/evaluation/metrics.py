@@ -47,7 +47,10 @@ def metric_table(scores: DataFrame, group: Sequence[str]) -> DataFrame:
 
     A metric whose divisor is 0 is null. ROC AUC is exact, with tied pairs counting half.
     """
-    cells = [f"SUM(IF({PREDICTED_CLASS} = '{guess}', {truth}, 0)) AS {name}" for name, truth, guess in _CELLS]
+    cells = [
+        f"COALESCE(SUM({truth}) FILTER (WHERE {PREDICTED_CLASS} = '{guess}'), 0) AS {name}"
+        for name, truth, guess in _CELLS
+    ]
     figures = [
         "SUM(exited + active) AS n_rows",
         "SUM(exited * POW(1 - p_exited, 2) + active * POW(p_exited, 2)) / SUM(exited + active) AS brier",
@@ -91,6 +94,13 @@ def residual_summary(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     return usable(scores).groupBy(*group).agg(*map(F.expr, ["COUNT(*) AS n_rows", f"AVG({label}) AS exit_rate", *ranges]))
 
 
+def calibration(scores: DataFrame, group: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and equally wide band of probability, numbered from 1: the predicted and the observed exit rate."""
+    band = F.expr(f"INT(LEAST(FLOOR(p_exited * {bands}) + 1, {bands})) AS band_no")
+    figures = ["COUNT(*) AS n_rows", "AVG(p_exited) AS mean_p", f"AVG(INT(truth = '{EXITED}')) AS exit_rate"]
+    return usable(scores).groupBy(*group, band).agg(*map(F.expr, figures))
+
+
 def threshold_points(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact ROC and precision-recall curves: what flagging all cases from each score upward gives."""
     tp, fp = "(exited_before + exited)", "(active_before + active)"

@@ -46,6 +46,11 @@ def score_residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.residual_summary(_scores(spark, data_dir), CANDIDATE)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed exit rates by band of probability; class weights and resampling part the two."""
+    return metrics.calibration(_scores(spark, data_dir), CANDIDATE)
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's found exits and false alarms at each possible threshold."""
     return metrics.threshold_points(_scores(spark, data_dir), CANDIDATE)

@@ -27,9 +27,8 @@ def parse_date_of_time(text: Column) -> Column:
 
 def parse_clock_seconds(text: Column) -> Column:
     """Whole seconds since midnight of a time that `parse_date_of_time` accepts."""
-    colon = F.instr(text, ":")
-    hours, minutes, seconds = (F.substring(text, colon + shift, 2).try_cast("int") for shift in (-2, 1, 4))
-    return hours * SECONDS_PER_HOUR + minutes * 60 + seconds
+    wall_clock = text.try_cast("timestamp_ntz")
+    return (wall_clock - wall_clock.cast("date").cast("timestamp_ntz")).cast("long")
 
 
 def midnight_epoch(date: Column) -> Column:

@@ -11,7 +11,7 @@ from shelflife.panel import history
 from shelflife.panel.logs import SKU_DAY, total_units
 from shelflife.panel.merge import LISTING_KEY
 from shelflife.sources.scratch import materialize
-from shelflife.sources.store import KeyedTable, Table
+from shelflife.sources.store import Table
 
 MAX_DATES_PER_DELIVERY = 7
 LIVE_PANEL_COLUMNS = [*SKU_DAY, "units_sold", "unit_price", "n_clicks", "n_clickers"]
@@ -35,7 +35,7 @@ class LivePanel:
     def __init__(self, folder: str, skus: DataFrame):
         spark = skus.sparkSession
         self._skus = materialize(skus.select(*LISTING_KEY, "n_listings"), "skus")
-        self._panel = KeyedTable(spark, f"{folder}/panel", ["sku_id"])
+        self._panel = Table(spark, f"{folder}/panel")
         self._clickers = Table(spark, f"{folder}/clickers")
 
     def merged_dates(self) -> list[str]:
@@ -75,7 +75,7 @@ class LivePanel:
         touched = null_safe_join(self._panel.read(), changes.select("sku_id"), ["sku_id"], "left_semi")
         earlier = touched.select("sku_id", F.inline("days"))
         rows = null_safe_join(_per_sku(earlier.unionByName(changes)), self._skus, ["sku_id"], "left_semi")
-        self._panel.upsert(rows, load_dates=sorted(merged + new_dates))
+        self._panel.upsert(rows, ["sku_id"], load_dates=sorted(merged + new_dates))
 
     def catch_up(self, orders: DataFrame, clicks: DataFrame, cutoff: str) -> None:
         """Load everything before the cutoff at once, then the later load dates in order, a week at a time."""

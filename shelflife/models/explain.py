@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,13 +108,14 @@ def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, see
 
 def mean_losses(losses: DataFrame) -> DataFrame:
     """Per feature, the mean and range of `permutation_losses` over the repeats, beside the full model's loss."""
-    return losses.where(~F.col("variable_name").isin(FULL_MODEL, BASELINE)).groupBy("variable_name").agg(
+    means = losses.where(~F.col("variable_name").isin(FULL_MODEL, BASELINE)).groupBy("variable_name").agg(
         F.avg("dropout_loss").alias("mean_loss"),
         F.min("dropout_loss").alias("min_loss"),
         F.max("dropout_loss").alias("max_loss"),
         F.expr("AVG(dropout_loss - loss_increase) AS full_model_loss"),
         F.avg("loss_increase").alias("mean_increase"),
     )
+    return means.orderBy(F.desc("mean_loss"), "variable_name")
 
 
 def dependence_profiles(
@@ -130,7 +132,8 @@ def dependence_profiles(
     """
     spark, names = rows.sparkSession, model.recipe.encoding.names
     values = rows.selectExpr(*(f"features[{names.index(name)}] AS {name}" for name in predictors))
-    points = [(*row, names.index(row.column_name)) for row in quantile_grid(values, predictors, steps).collect()]
+    quantiles = {(name, grid_no): value for name, grid_no, value in quantile_grid(values, predictors, steps).collect()}
+    points = [(*key, quantiles.get(key), names.index(key[0])) for key in product(predictors, range(steps + 1))]
     grid = literal_table(spark, points, "predictor STRING, grid_no INT, value DOUBLE, feature_no INT")
 
     sample = rows.orderBy(draw("profile", seed, "sku_id"), "sku_id").limit(sample_size)

@@ -20,7 +20,7 @@ from shelflife.models.learners import TREES, Boosted, ElasticNet, Forest, Logist
 from shelflife.models.recipes import DUMMIES_ONLY, SCALED_ONLY, SMOTE, UPSAMPLE, Recipe, as_one_set, fit_recipe
 from shelflife.models.resampling import Resampler
 from shelflife.models.search import Budget
-from shelflife.models.split import training_rows, with_split
+from shelflife.models.split import fold_sizes, training_rows, with_split
 from shelflife.models.tuning import CERTAIN, IS_CERTAIN
 from shelflife.panel.market import Market
 from shelflife.plans.feature_build import build_features
@@ -76,6 +76,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_folds(spark, data_dir).drop("fold")
 
 
+def fold_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many SKUs and exits each fold holds out and trains on, to check that no fold is short of exits."""
+    return fold_sizes(stratified_folds(spark, data_dir))
+
+
 def dummy_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per SKU and model feature: the numeric predictors, and dummies for the two attributes."""
     rows, encoding = _encoded(spark, data_dir)
@@ -225,6 +230,11 @@ def permutation_importance(spark: SparkSession, data_dir: str, settings: Boosted
     return explain.permutation_losses(model, training_rows(rows))
 
 
+def permutation_loss_summary(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
+    """Each feature's mean and range of loss over the ten shuffles, the most important feature first."""
+    return explain.mean_losses(permutation_importance(spark, data_dir, settings))
+
+
 def partial_dependence(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
     """The final model's mean probability of exit along six leading predictors."""
     model, rows = _explained(spark, data_dir, settings)

@@ -3,7 +3,9 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelflife.features.labels import EXITED
 from shelflife.functions.draws import SEED, draw
 from shelflife.operators.ranking import with_position
 
@@ -28,6 +30,20 @@ def with_split(skus: DataFrame, seed: int = SEED, train_share: Fraction = TRAIN_
     )
 
 
+def fold_sizes(rows: DataFrame) -> DataFrame:
+    """Per fold, the SKUs and exits that it holds out, and those that its fits are trained on."""
+    counts = training_rows(rows).groupBy("split_name", "fold").agg(
+        F.count("*").alias("n_held_out"), F.count_if(F.col("exited") == EXITED).alias("n_held_out_exited")
+    )
+    return counts.selectExpr(
+        "fold",
+        "n_held_out",
+        "n_held_out_exited",
+        "SUM(n_held_out) OVER (PARTITION BY split_name) - n_held_out AS n_fitted",
+        "SUM(n_held_out_exited) OVER (PARTITION BY split_name) - n_held_out_exited AS n_fitted_exited",
+    )
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     """The rows that models may be fitted and tuned on."""
     return rows.where(f"split_name = '{TRAIN}'")

@@ -5,6 +5,7 @@ MLlib's CrossValidator reports one metric and discards the predictions, which th
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
@@ -34,6 +35,8 @@ FAILURE = "failure"
 CERTAIN = "Some probabilities are numerically 0 or 1"
 IS_CERTAIN = "p_exited < 1e-12 OR p_exited > 1 - 1e-12"
 
+# The random suffix of an MLlib estimator's name, which would make equal messages differ.
+_ESTIMATOR_ID = re.compile(r"_[0-9a-f]{12}")
 _PREDICTIONS = "workflow STRING, config STRING, fold INT, sku_id STRING, truth STRING, p_exited DOUBLE"
 _NOTES = "workflow STRING, config STRING, fold INT, severity STRING, message STRING"
 
@@ -109,7 +112,7 @@ class CrossValidation:
         try:
             model = ExitModel.fit(candidate.learner, training)
         except (PySparkException, Py4JJavaError) as error:
-            reason = str(getattr(error, "java_exception", error)).splitlines()[0]
+            reason = _ESTIMATOR_ID.sub("", str(getattr(error, "java_exception", error)).splitlines()[0])
             log.warning("%s %s failed in fold %d: %s", candidate.workflow.name, candidate.config, fit.fold, reason)
             fit.table.replace(literal_table(self._spark, [], _PREDICTIONS), notes=[(FAILURE, reason)])
             return

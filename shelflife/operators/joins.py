@@ -12,6 +12,9 @@ from shelflife.session import rows_per_task, shuffle_partitions
 # A key just large enough to be hot leaves this many rows in the sample.
 _SAMPLED_ROWS_PER_TASK = 100
 
+# Pieces reach their partitions by hash, so they must be small for the load to even out.
+_PIECES_PER_TASK = 16
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, with null matching null."""
@@ -41,8 +44,7 @@ def _ways(keys: Sequence[str], hot: dict[int, int]) -> Column:
         return F.lit(1)
     key = f"xxhash64({', '.join(keys)})"
     hashes = ", ".join(f"{value}L" for value in hot)
-    # Twice the tasks needed, because hashing sends some pieces to the same partition.
-    pieces = ", ".join(f"{value}L, {2 * tasks}" for value, tasks in hot.items())
+    pieces = ", ".join(f"{value}L, {_PIECES_PER_TASK * tasks}" for value, tasks in hot.items())
     return F.expr(f"IF({key} IN ({hashes}), map({pieces})[{key}], 1)")
 
 
@@ -72,19 +74,16 @@ def _salted(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: dict[int, int] | None = None
 ) -> DataFrame:
     """Join rows, among which a key may be very frequent, to a table with few rows per key.
 
     The rows of a hot key are scattered over several tasks, each with a copy of the key's lookup rows.
-    Hot keys are found by sampling `rows`, or `skewed_like` if that is cheaper to scan.
+    Pass `hot` if the hot keys are known, or can be had from a table that is cheaper to sample.
     """
-    return _salted(rows, lookup, keys, how, hot_keys(rows if skewed_like is None else skewed_like, keys), {})
+    return _salted(rows, lookup, keys, how, hot_keys(rows, keys) if hot is None else hot, {})
 
 
-def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_like: DataFrame | None = None
-) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be very frequent on either side, or on both."""
-    hot_left = hot_keys(left if left_like is None else left_like, keys)
-    return _salted(left, right, keys, "inner", hot_left, hot_keys(right, keys))
+    return _salted(left, right, keys, "inner", hot_keys(left, keys), hot_keys(right, keys))

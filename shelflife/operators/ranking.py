@@ -9,7 +9,7 @@ and is safe to broadcast. The sample decides how even the slices are, never what
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflife.operators.joins import null_safe_join
@@ -21,9 +21,9 @@ MAX_SLICES = 32_768
 _SAMPLED_KEYS_PER_SLICE = 24
 
 
-def nulls_last(name: str) -> list[Column]:
+def nulls_last(name: str) -> list[Column | str]:
     """Order keys that sort a column ascending with its nulls at the end."""
-    return [F.isnull(name), F.col(name)]
+    return [F.isnull(name), name]
 
 
 def with_running_totals(
@@ -39,14 +39,17 @@ def with_running_totals(
     `<column>_before`, its largest earlier value, which is null in the group's first row. The order is
     ascending with nulls first; rows that tie in it follow each other in an arbitrary order.
     """
-    order_key = F.struct(*order, F.monotonically_increasing_id())
-    keyed = rows.withColumns({"_group": F.struct(*(group or [F.lit(0)])), "_order": order_key})
-    keyed = materialize(keyed, "ordered")
-    sliced, is_split = _slice(keyed)
-    result = _accumulate(sliced, Window.partitionBy("_group", "_slice"), "_order", weights, maxima)
-    added = [name for name in result.columns if name not in sliced.columns]
+    computed = {f"_order_{index}": key for index, key in enumerate(order) if isinstance(key, Column)}
+    order = [key if isinstance(key, str) else f"_order_{index}" for index, key in enumerate(order)] + ["_row_id"]
+    if not group:
+        group, computed["_everything"] = ["_everything"], F.lit(0)
+    # The row id lets a cut fall between equal rows. Storing it fixes it for all the passes below.
+    keyed = materialize(rows.withColumns({**computed, "_row_id": F.monotonically_increasing_id()}), "ordered")
+    sliced, is_split = _slice(keyed, group, order)
+    result = _accumulate(sliced, Window.partitionBy(*group, "_slice").orderBy(*order), weights, maxima)
+    added = result.columns[len(sliced.columns) :]
     if is_split is not None:
-        result = _add_earlier_slices(result, sliced.where(is_split), weights, maxima)
+        result = _add_earlier_slices(result, sliced.where(is_split), group, weights, maxima)
     return result.select(*rows.columns, *added)
 
 
@@ -66,37 +69,37 @@ def tile(position: str, size: str, tiles: int) -> Column:
     )
 
 
-def _slice(keyed: DataFrame) -> tuple[DataFrame, Column | None]:
+def _slice(keyed: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column | None]:
     """Number each row's slice. Also returns a test for rows of groups that are cut, if there are any."""
     n_rows = keyed.count()
     n_slices = min(MAX_SLICES, math.ceil(n_rows / rows_per_task(keyed.sparkSession)))
-    whole = keyed.withColumn("_slice", F.lit(0)), None
+    sliced = keyed.withColumn("_slice", F.lit(0))
     if n_slices < 2:
-        return whole
+        return sliced, None
 
-    key = F.struct("_group", "_order")
+    key = F.struct(*group, *order)
     sample = keyed.sample(min(1.0, n_slices * _SAMPLED_KEYS_PER_SLICE / n_rows), seed=0)
-    stride = F.ceil(F.size("keys") / n_slices)
-    chosen = sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).select(
-        F.filter("keys", lambda _, index: (index > 0) & (index % stride == 0)).alias("cuts")
+    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    cuts = (
+        keys.selectExpr(f"CEIL(CARDINALITY(keys) / {n_slices}) AS stride", "POSEXPLODE(keys) AS (place, cut)")
+        .where("place > 0 AND place % stride = 0")
+        .select("place", F.to_json("cut").alias("json"), F.xxhash64(*(f"cut.{name}" for name in group)).alias("group"))
+        .collect()
     )
-    cuts_json, cut_groups = chosen.select(
-        F.to_json("cuts"), F.transform("cuts", lambda cut: F.xxhash64(cut["_group"]))
-    ).first()
-    if not cut_groups:
-        return whole
-
-    cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
-    steps = F.lit([2**power for power in reversed(range(len(cut_groups).bit_length()))])
-    binary_search = F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(cuts, below + step - 1) <= key, below + step).otherwise(below)
-    )
-    is_split = F.expr(f"xxhash64(_group) IN ({', '.join(f'{value}L' for value in set(cut_groups))})")
-    return keyed.withColumn("_slice", binary_search), is_split
+    if not cuts:
+        return sliced, None
+
+    # A binary search, unrolled so that it compiles: each step compares with one level of the tree of cuts.
+    ordered = [cut.json for cut in sorted(cuts)]
+    for height in reversed(range(len(ordered).bit_length())):
+        level = ordered[2**height - 1 :: 2 ** (height + 1)]
+        cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), keys.schema["keys"].dataType), "_slice")
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + F.when(cut <= key, 1).otherwise(0))
+    cut_groups = ", ".join({f"{cut.group}L" for cut in cuts})
+    return sliced, F.expr(f"XXHASH64({', '.join(group)}) IN ({cut_groups})")
 
 
-def _accumulate(rows: DataFrame, partition, order: str, weights: Sequence[str], maxima: Sequence[str]) -> DataFrame:
-    ordered = partition.orderBy(order)
+def _accumulate(rows: DataFrame, ordered: WindowSpec, weights: Sequence[str], maxima: Sequence[str]) -> DataFrame:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(
@@ -108,16 +111,17 @@ def _accumulate(rows: DataFrame, partition, order: str, weights: Sequence[str],
 
 
 def _add_earlier_slices(
-    result: DataFrame, split_rows: DataFrame, weights: Sequence[str], maxima: Sequence[str]
+    result: DataFrame, split_rows: DataFrame, group: Sequence[str], weights: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
-    pieces = split_rows.groupBy("_group", "_slice").agg(
+    piece = [*group, "_slice"]
+    pieces = split_rows.groupBy(*piece).agg(
         *(F.sum(name).alias(name) for name in weights), *(F.max(name).alias(name) for name in maxima)
     )
-    offsets = _accumulate(pieces, Window.partitionBy("_group"), "_slice", weights, maxima)
-    offsets = offsets.select("_group", "_slice", F.struct(*offsets.columns[len(pieces.columns) :]).alias("_offset"))
+    offsets = _accumulate(pieces, Window.partitionBy(*group).orderBy("_slice"), weights, maxima)
+    offsets = offsets.select(*piece, F.struct(*offsets.columns[len(pieces.columns) :]).alias("_offset"))
     corrected = {f"{name}_before": f"GREATEST({name}_before, _offset.{name}_before)" for name in maxima}
     for name in weights:
         corrected[f"{name}_before"] = f"{name}_before + COALESCE(_offset.{name}_before, 0)"
         corrected[f"{name}_total"] = f"COALESCE(_offset.{name}_total, {name}_total)"
-    joined = null_safe_join(result, F.broadcast(offsets), ["_group", "_slice"], "left")
+    joined = null_safe_join(result, F.broadcast(offsets), piece, "left")
     return joined.withColumns({name: F.expr(value) for name, value in corrected.items()})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.text import CATALOGUE_PLACEHOLDERS, clean_text, whole_number
 from shelflife.functions.times import midnight_epoch, parse_date, utc_day_of_month
-from shelflife.operators.joins import lookup_join
+from shelflife.operators.joins import hot_keys, lookup_join
 
 FIRST_PARTY = 1
 THIRD_PARTY = 2
@@ -114,12 +114,16 @@ def brand_profile(typed: DataFrame) -> DataFrame:
 
 def with_space_figures(rows: DataFrame, typed: DataFrame) -> DataFrame:
     """Add to each row the figures that its product space has in the typed catalogue."""
-    return lookup_join(rows, space_profile(typed), ["product_space"], skewed_like=typed)
+    return lookup_join(rows, space_profile(typed), ["product_space"], hot=hot_keys(typed, ["product_space"]))
 
 
 def with_competition(rows: DataFrame, typed: DataFrame) -> DataFrame:
     """Add to each row the figures that its product space and its brand have in the typed catalogue."""
-    return lookup_join(with_space_figures(rows, typed), brand_profile(typed), ["brand_id"], skewed_like=typed)
+    hot_brands = hot_keys(typed, ["brand_id"])
+    # A space lies within one brand, so it cannot be hot unless its brand is.
+    hot_spaces = hot_keys(typed, ["product_space"]) if hot_brands else {}
+    with_space = lookup_join(rows, space_profile(typed), ["product_space"], hot=hot_spaces)
+    return lookup_join(with_space, brand_profile(typed), ["brand_id"], hot=hot_brands)
 
 
 def _varies(name: str) -> str:

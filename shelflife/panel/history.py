@@ -15,6 +15,7 @@ from shelflife.operators.joins import null_safe_join
 from shelflife.panel.catalogue import MASTER_COLUMNS
 from shelflife.panel.logs import daily_clicks, total_units
 from shelflife.panel.merge import LISTING_KEY
+from shelflife.session import shuffle_partitions
 
 SALES_PANEL_COLUMNS = ["sku_id", "day_of_month", *MASTER_COLUMNS[1:], "after_entry", "units_sold", "unit_price"]
 PANEL_COLUMNS = [*SALES_PANEL_COLUMNS, "n_clicks", "n_clickers"]
@@ -29,11 +30,16 @@ def _by_day(value: str) -> Column:
     return F.expr(f"MAP_FROM_ENTRIES(COLLECT_LIST({entry}))")
 
 
+def spread(history: DataFrame) -> DataFrame:
+    """Partition by SKU in a fixed number of parts. Spark would size them by bytes, unaware of the unfolding."""
+    return history.repartition(shuffle_partitions(history.sparkSession), id_key("sku_id"))
+
+
 def _with_maps(skus: DataFrame, days: DataFrame, maps: dict[str, str]) -> DataFrame:
     per_sku = days.groupBy(id_key("sku_id").alias("sku_key")).agg(
         *(_by_day(value).alias(name) for name, value in maps.items())
     )
-    return skus.join(per_sku, id_key("sku_id") == F.col("sku_key"), "left").drop("sku_key")
+    return spread(skus).join(per_sku, id_key("sku_id") == F.col("sku_key"), "left").drop("sku_key")
 
 
 def with_sales(skus: DataFrame, orders: DataFrame) -> DataFrame:
@@ -92,9 +98,10 @@ def unfold(history: DataFrame) -> DataFrame:
 
 
 def fold(panel: DataFrame) -> DataFrame:
-    """The history of a stored panel. Static columns are read from the first day's rows only."""
+    """The history of a stored panel. Static columns come from the first day, prices from the days they change."""
     counts = [name for name in _COUNT_MAPS if name in panel.columns]
     static = panel.where("day_of_month = 1").drop("day_of_month", "after_entry", "unit_price", *counts)
     eventful = panel.where(" OR ".join(["unit_price IS NOT NULL", *(f"{name} != 0" for name in counts)]))
     maps = {"price_by_day": "unit_price", **{_COUNT_MAPS[name]: f"NULLIF({name}, 0)" for name in counts}}
-    return _with_maps(static, eventful, maps)
+    price_changes = "MAP_FILTER(price_by_day, (day, price) -> NOT price <=> TRY_ELEMENT_AT(price_by_day, day - 1))"
+    return _with_maps(static, eventful, maps).withColumn("price_by_day", F.expr(price_changes))

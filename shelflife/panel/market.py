@@ -57,7 +57,12 @@ class Market:
         """The balanced panel with clicks: 31 rows for every SKU of `master`."""
         return history.unfold(self.history(self.master)).select(*history.PANEL_COLUMNS)
 
+    @cached_property
+    def space_master(self) -> DataFrame:
+        """`master` without the brand figures, which saves their aggregate and join."""
+        return catalogue.with_space_figures(self.skus, self.listings)
+
     @cached_property
     def space_panel(self) -> DataFrame:
-        """The panel without the brand figures, which saves their aggregate and join."""
-        return history.unfold(self.history(catalogue.with_space_figures(self.skus, self.listings)))
+        """The panel of `space_master`."""
+        return history.unfold(self.history(self.space_master))

@@ -48,7 +48,7 @@ def cleaned_orders(raw_orders: DataFrame) -> DataFrame:
 
 def sales_panel(master: DataFrame, orders: DataFrame) -> DataFrame:
     """Stage 4: 31 rows per SKU with its static figures, units sold and filled prices."""
-    return history.unfold(history.with_sales(master, orders)).select(*history.SALES_PANEL_COLUMNS)
+    return history.unfold(history.spread(history.with_sales(master, orders))).select(*history.SALES_PANEL_COLUMNS)
 
 
 def panel_with_clicks(stored_sales_panel: DataFrame, raw_clicks: DataFrame) -> DataFrame:

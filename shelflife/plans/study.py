@@ -158,7 +158,7 @@ class Study:
             "permutation_importance": lambda: explain.permutation_losses(model, training, seed=self.budget.seed),
             "permutation_summary": lambda: explain.mean_losses(self.table("report/permutation_importance").read()),
             "partial_dependence": lambda: explain.dependence_profiles(model, training, seed=self.budget.seed),
-            "test_results": lambda: metrics.metric_table(tested, ["config"]).unpivot([], measures, "measure", "score"),
+            "test_results": lambda: metrics.metric_table(tested, []).unpivot([], measures, "measure", "score"),
         }
         for name, build in tables.items():
             self.table(f"report/{name}").ensure(f"{self._search_version} {model.path}", build)

@@ -9,7 +9,7 @@ class Location:
     """A file or folder, addressed by a local path or a URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

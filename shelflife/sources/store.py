@@ -76,7 +76,7 @@ class Versions:
 
 
 class Table(Versions):
-    """A Parquet table that can be replaced or appended to."""
+    """A Parquet table that is replaced whole, or grows either by appends or by upserts."""
 
     def _write(self, rows: DataFrame, note: dict, change: str) -> DataFrame:
         folder = self.commit(rows.write.parquet, {**note, "schema": rows.schema.toDDL()}, change)
@@ -94,6 +94,12 @@ class Table(Versions):
         """Add the rows to the content, and return them as stored."""
         return self._write(rows, note, _APPEND)
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **note) -> None:
+        """Replace or add the rows by key, writing only them. Once many upserts are pending they are folded in."""
+        self._write(rows, {**note, "keys": list(keys)}, _UPSERT)
+        if len(self.current()) > MAX_PENDING_UPSERTS:
+            self.replace(self.read(), **note)
+
     def ensure(self, inputs: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows if they were built from these inputs; otherwise build and store them."""
         return self.read() if self.note().get("inputs") == inputs else self.replace(build(), inputs=inputs)
@@ -103,30 +109,12 @@ class Table(Versions):
         folders = self.current()
         if not folders:
             raise FileNotFoundError(f"No finished table in {self.path}")
-        return self._combine(folders, self._note_of(folders[-1])["schema"])
-
-    def _combine(self, folders: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
-
-class KeyedTable(Table):
-    """A table with one row per key, where an upsert writes only the rows that it changes."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, **note) -> None:
-        """Replace or add the rows by key. Once many upserts are pending they are folded in."""
-        self._write(rows, note, _UPSERT)
-        if len(self.current()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), **note)
-
-    def _combine(self, folders: list[str], schema: str) -> DataFrame:
-        base, *upserts = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
-        if not upserts:
-            return base
+        note = self._note_of(folders[-1])
+        reader = self.spark.read.schema(note["schema"])
+        if "keys" not in note or len(folders) == 1:
+            return reader.parquet(*folders)
+        base, *upserts = map(reader.parquet, folders)
         changes = reduce(DataFrame.union, (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(upserts)))
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*base.columns), "_order").alias("row"))
-        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        newest = changes.groupBy(*note["keys"]).agg(F.max_by(F.struct(*base.columns), "_order").alias("row"))
+        untouched = null_safe_join(base, changes.select(*note["keys"]), note["keys"], "left_anti")
         return untouched.unionByName(newest.select("row.*"))

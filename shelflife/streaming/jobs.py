@@ -15,7 +15,7 @@ from shelflife.panel.catalogue import third_party
 from shelflife.panel.logs import SKU_DAY, all_actions, total_units
 from shelflife.panel.merge import ENTRY_LOOKUP_COLUMNS, flag_orders
 from shelflife.sources.scratch import materialize
-from shelflife.sources.store import KeyedTable, Table
+from shelflife.sources.store import Table
 from shelflife.streaming.sinks import Sink, start_stream
 
 
@@ -23,7 +23,7 @@ def _start(stream: DataFrame, sink: Sink, interval: str | None) -> StreamingQuer
     return start_stream(stream, [sink], f"{sink.table.path}/checkpoint", interval)
 
 
-def start_daily_clicks(clicks: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
+def start_daily_clicks(clicks: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Keep clicks and exact distinct clickers per SKU and day in a table keyed by both.
 
     The users seen are state rows of their own, so a popular SKU-day never becomes one large set.
@@ -36,11 +36,11 @@ def start_daily_clicks(clicks: DataFrame, table: KeyedTable, interval: str | Non
         .groupBy(*SKU_DAY)
         .agg(F.sum("clicks").alias("n_clicks"), F.sum("clickers").alias("n_clickers"))
     )
-    return _start(totals, Sink(table), interval)
+    return _start(totals, Sink(table, keys=SKU_DAY), interval)
 
 
 def start_daily_activity(
-    orders: DataFrame, clicks: DataFrame, table: KeyedTable, interval: str | None = None
+    orders: DataFrame, clicks: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep clicks, order lines, units, mean price and the latest time per SKU and day."""
     actions = all_actions(orders, clicks).where("sku_id IS NOT NULL AND day_of_month IS NOT NULL")
@@ -51,7 +51,7 @@ def start_daily_activity(
         F.avg("final_unit_price").alias("mean_price"),
         F.max("request_time").alias("last_activity"),
     )
-    return _start(totals, Sink(table), interval)
+    return _start(totals, Sink(table, keys=SKU_DAY), interval)
 
 
 def start_entry_flags(orders: DataFrame, master: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
@@ -75,7 +75,7 @@ def _streaks(skus: DataFrame) -> DataFrame:
 
 
 def start_idle_streaks(
-    orders: DataFrame, clicks: DataFrame, skus: DataFrame, table: KeyedTable, interval: str | None = None
+    orders: DataFrame, clicks: DataFrame, skus: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each third-party SKU's interacting days and longest idle streak in a table keyed by SKU.
 
@@ -97,4 +97,4 @@ def start_idle_streaks(
         # A join may skip its input when the other side is empty, but the state needs every row consumed.
         return _streaks(null_safe_join(materialize(batch, "interactions"), watched, ["sku_id"]))
 
-    return _start(days, Sink(table, changed_streaks), interval)
+    return _start(days, Sink(table, changed_streaks, ["sku_id"]), interval)

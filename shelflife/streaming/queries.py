@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.panel.logs import SKU_DAY, clean_clicks, clean_orders
+from shelflife.panel.logs import clean_clicks, clean_orders
 from shelflife.panel.market import Market
 from shelflife.sources.inputs import stream_input
 from shelflife.sources.scratch import scratch_path
-from shelflife.sources.store import KeyedTable, Table
+from shelflife.sources.store import Table
 from shelflife.streaming import jobs
 
 
@@ -22,14 +22,14 @@ def click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_click_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clicks and exact distinct clickers per SKU and day. Given the same `output` again, it resumes."""
-    table = KeyedTable(spark, output or scratch_path(spark, "click_daily"), SKU_DAY)
+    table = Table(spark, output or scratch_path(spark, "click_daily"))
     jobs.start_daily_clicks(click_stream(spark, data_dir), table).awaitTermination()
     return table.read()
 
 
 def stream_sku_day_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both logs merged into the daily activity of each SKU. Given the same `output` again, it resumes."""
-    table = KeyedTable(spark, output or scratch_path(spark, "sku_day_activity"), SKU_DAY)
+    table = Table(spark, output or scratch_path(spark, "sku_day_activity"))
     jobs.start_daily_activity(order_stream(spark, data_dir), click_stream(spark, data_dir), table).awaitTermination()
     return table.read()
 
@@ -43,7 +43,7 @@ def stream_order_entry_flags(spark: SparkSession, data_dir: str, output: str | N
 
 def stream_idle_streaks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each third-party SKU's engagement and longest idle streak. Given the same `output` again, it resumes."""
-    table = KeyedTable(spark, output or scratch_path(spark, "idle_streaks"), ["sku_id"])
+    table = Table(spark, output or scratch_path(spark, "idle_streaks"))
     orders, clicks = order_stream(spark, data_dir), click_stream(spark, data_dir)
     jobs.start_idle_streaks(orders, clicks, Market(spark, data_dir).skus, table).awaitTermination()
     return table.read()

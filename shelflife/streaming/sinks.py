@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.sources.inputs import literal_table
-from shelflife.sources.store import KeyedTable, Table
+from shelflife.sources.store import Table
 
 
 @dataclass(frozen=True)
 class Sink:
-    """A table that a stream fills: by upserts if it has keys, else by appends.
+    """A table that a stream fills: by upserts if `keys` are given, else by appends.
 
     `shape` turns a micro-batch into the table's rows.
     """
 
     table: Table
     shape: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    keys: Sequence[str] = ()
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         """Commit the batch together with its number. Spark repeats a batch after a stop; that is skipped."""
         if batch_id <= self.table.note().get("batch_id", -1):
             # The state stores commit a batch only if all of its rows are consumed.
             batch.write.format("noop").mode("append").save()
-        elif isinstance(self.table, KeyedTable):
-            self.table.upsert(self.shape(batch), batch_id=batch_id)
+        elif self.keys:
+            self.table.upsert(self.shape(batch), self.keys, batch_id=batch_id)
         else:
             self.table.append(self.shape(batch), batch_id=batch_id)
 

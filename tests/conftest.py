@@ -9,13 +9,13 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, since no result may depend on it."""
+    """A local session in a time zone with an odd offset and summer time, since no result may depend on it."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Marquesas",
+            "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

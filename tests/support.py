@@ -5,14 +5,19 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflife import definitions
+from shelflife.sources.files import Location
 from shelflife.sources.schemas import SCHEMAS
 
 
@@ -99,3 +104,38 @@ def assert_same_rows(actual, expected):
 def as_pandas(rows):
     """A DataFrame or Arrow table as a pandas frame."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(table, skip=0, publish_first=False):
+    """Kill the block's job once it has written data for a table of this name, just before or after the commit."""
+    publish, passed = Location.publish_text, []
+
+    def interrupted(location, text):
+        if f"/{table}/" in location.path:
+            passed.append(location.path)
+            if len(passed) > skip:
+                if publish_first:
+                    publish(location, text)
+                raise Stop(table)
+        publish(location, text)
+
+    with patch.object(Location, "publish_text", interrupted), pytest.raises((Stop, StreamingQueryException)):
+        yield
+    assert len(passed) > skip
+
+
+def roc_auc(scores):
+    """The share of exited-active pairs of a pandas frame that its probabilities order rightly, pair by pair."""
+    exited, active = (scores.p_exited[scores.exited == label].dropna().to_numpy() for label in ("exited", "active"))
+    return (np.sign(exited[:, None] - active).mean() + 1) / 2
+
+
+def feature_matrix(data_dir, definition="dummy_encoding"):
+    """The features by their SQL definition: a row per SKU ('' for the missing id) and a column per feature."""
+    values = as_pandas(by_definition(data_dir, definition)).fillna({"sku_id": ""})
+    return values.pivot(index="sku_id", columns="feature", values=values.columns[-1])

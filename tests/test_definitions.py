@@ -7,7 +7,7 @@ import pytest
 from shelflife import definitions
 from tests.support import assert_same_rows, by_definition
 
-PACKAGES = ["panel", "features", "analysis", "ingest", "streaming", "evaluation"]
+PACKAGES = ["panel", "features", "analysis", "ingest", "streaming", "evaluation", "models"]
 QUERIES = {
     name: query
     for package in PACKAGES
