@@ -102,29 +102,32 @@ def event_study(panel: DataFrame) -> DataFrame:
 def entry_effects(panel: DataFrame) -> DataFrame:
     """The two-way fixed-effects estimate of entry on a third-party SKU's daily units and clicks.
 
-    SKU and day effects are removed, which in a balanced panel only takes demeaning the entry flag by SKU
-    and by day. Entry hits a whole space, so the regression needs just one row per space and day, and
-    standard errors are clustered by space. Spaces whose entry is undecided are left out.
+    In a balanced panel, SKU and day effects are removed by taking out the means of both. Entry hits a whole
+    space, so the regression needs just one row per space and day, and standard errors are clustered by
+    space. Spaces whose entry is undecided are left out.
     """
-    outcomes = ("units_sold", "n_clicks")
     cells = (
         third_party(panel)
         .where("space_entered IS NOT NULL")
         .groupBy("product_space", "space_entry_day", "day_of_month", "after_entry")
-        .agg(F.count("*").alias("skus"), *(F.sum(name).alias(name) for name in outcomes))
+        .agg(F.count("*").alias("skus"), F.expr("MAP('units_sold', SUM(units_sold), 'n_clicks', SUM(n_clicks)) AS sums"))
+        .selectExpr("* EXCEPT (sums)", "EXPLODE(sums) AS (outcome, total)")
     )
     cells = materialize(cells, "space_days")
-    daily = cells.groupBy("day_of_month").agg(F.expr("SUM(after_entry * skus) / SUM(skus) AS share"))
-    shares = [row.share for row in sorted(daily.collect())] or [0.0]
-    own_share = F.expr(f"COALESCE({PANEL_DAYS + 1} - space_entry_day, 0) / {PANEL_DAYS}")
-    day_share = F.try_element_at(F.lit(shares), F.col("day_of_month"))
-    demeaned = (F.col("after_entry") - day_share) - (own_share - sum(shares) / PANEL_DAYS)
-
+    # Two outcomes on 31 days, so safe to broadcast.
+    days = (
+        cells.groupBy("outcome", "day_of_month")
+        .agg(F.expr("SUM(after_entry * skus) / SUM(skus) AS day_share"), F.expr("SUM(total) / SUM(skus) AS day_mean"))
+        .withColumn("overall_share", F.avg("day_share").over(Window.partitionBy("outcome")))
+    )
+    own_share = f"COALESCE({PANEL_DAYS + 1} - space_entry_day, 0) / {PANEL_DAYS}"
+    flag = f"ROUND(after_entry - day_share - {own_share} + overall_share, 14)"
+    sums = ["MAX(skus) AS skus", "SUM(flag * (total - skus * day_mean)) AS xy", "SUM(flag * flag * skus) AS xx"]
     spaces = (
-        cells.withColumn("flag", demeaned)
-        .unpivot(["product_space", "space_entry_day", "skus", "flag"], outcomes, "outcome", "total")
+        cells.join(F.broadcast(days), ["outcome", "day_of_month"])
+        .withColumn("flag", F.expr(flag))
         .groupBy("outcome", "product_space", "space_entry_day")
-        .agg(*map(F.expr, ["MAX(skus) AS skus", "SUM(flag * total) AS xy", "SUM(flag * flag * skus) AS xx"]))
+        .agg(*map(F.expr, sums))
     )
     effect = "TRY_DIVIDE(SUM(xy), SUM(xx))"
     scatter = f"GREATEST(SUM(xy * xy) - 2 * {effect} * SUM(xy * xx) + POW({effect}, 2) * SUM(xx * xx), 0)"
