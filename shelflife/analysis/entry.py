@@ -48,7 +48,8 @@ def exit_rates_by_entry(master: DataFrame) -> DataFrame:
         F.count("deactivate_epoch").alias("n_exited"),
     )
     all_cells = Window.partitionBy("seller_type")
-    rate, overall = F.col("n_exited") / F.col("n_skus"), F.sum("n_exited").over(all_cells) / F.sum("n_skus").over(all_cells)
+    rate = F.col("n_exited") / F.col("n_skus")
+    overall = F.sum("n_exited").over(all_cells) / F.sum("n_skus").over(all_cells)
     return cells.withColumns({"exit_rate": rate, "lift": F.try_divide(rate, overall)}).drop("seller_type")
 
 
@@ -106,11 +107,12 @@ def entry_effects(panel: DataFrame) -> DataFrame:
     space, so the regression needs just one row per space and day, and standard errors are clustered by
     space. Spaces whose entry is undecided are left out.
     """
+    outcomes = ", ".join(f"'{name}', SUM({name})" for name in ("units_sold", "n_clicks"))
     cells = (
         third_party(panel)
         .where("space_entered IS NOT NULL")
         .groupBy("product_space", "space_entry_day", "day_of_month", "after_entry")
-        .agg(F.count("*").alias("skus"), F.expr("MAP('units_sold', SUM(units_sold), 'n_clicks', SUM(n_clicks)) AS sums"))
+        .agg(F.expr("COUNT(*) AS skus"), F.expr(f"MAP({outcomes}) AS sums"))
         .selectExpr("* EXCEPT (sums)", "EXPLODE(sums) AS (outcome, total)")
     )
     cells = materialize(cells, "space_days")

@@ -15,7 +15,7 @@ DECISION_THRESHOLD = 0.5
 METRICS = ["accuracy", "brier", "precision", "recall", "f1", "roc_auc"]
 LOWER_IS_BETTER = ["brier"]
 
-PREDICTED_CLASS = f"CASE WHEN p_exited > {DECISION_THRESHOLD} THEN '{EXITED}' WHEN p_exited IS NOT NULL THEN '{ACTIVE}' END"
+PREDICTED_CLASS = f"CASE p_exited > {DECISION_THRESHOLD} WHEN TRUE THEN '{EXITED}' WHEN FALSE THEN '{ACTIVE}' END"
 
 # The cells of the confusion matrix with exit as the event: name, true class, predicted class.
 _CELLS = [("tp", EXITED, EXITED), ("fp", ACTIVE, EXITED), ("fn", EXITED, ACTIVE), ("tn", ACTIVE, ACTIVE)]
@@ -77,7 +77,9 @@ def metrics_for_both_events(scores: DataFrame, group: Sequence[str]) -> DataFram
 
 def confusion_cells(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Four rows per group: the cases of each true and predicted class, empty cells included."""
-    counts = [f"COUNT_IF(truth = '{truth}' AND {PREDICTED_CLASS} = '{guess}') AS {name}" for name, truth, guess in _CELLS]
+    counts = [
+        f"COUNT_IF(truth = '{truth}' AND {PREDICTED_CLASS} = '{guess}') AS {name}" for name, truth, guess in _CELLS
+    ]
     cells = ", ".join(f"'{truth}', '{guess}', {name}" for name, truth, guess in _CELLS)
     counted = usable(scores).groupBy(*group).agg(*map(F.expr, counts))
     return counted.selectExpr(*group, f"STACK({len(_CELLS)}, {cells}) AS (truth, predicted, n_rows)")
@@ -91,7 +93,8 @@ def residual_summary(scores: DataFrame, group: Sequence[str]) -> DataFrame:
         for name, value in {"p": "p_exited", "residual": f"{label} - p_exited"}.items()
         for function in ("min", "mean", "max")
     ]
-    return usable(scores).groupBy(*group).agg(*map(F.expr, ["COUNT(*) AS n_rows", f"AVG({label}) AS exit_rate", *ranges]))
+    figures = ["COUNT(*) AS n_rows", f"AVG({label}) AS exit_rate", *ranges]
+    return usable(scores).groupBy(*group).agg(*map(F.expr, figures))
 
 
 def calibration(scores: DataFrame, group: Sequence[str], bands: int = 10) -> DataFrame:

@@ -48,9 +48,10 @@ def best_per_metric(means: DataFrame) -> DataFrame:
 
 def best_by_f1(means: DataFrame) -> DataFrame:
     """Each workflow's candidate with the highest mean F1, and which of them wins. Ties go by name."""
+    shown = ("f1", "recall", "roc_auc")
     candidates = means.groupBy(*CANDIDATE).agg(
         F.expr("MAX(IF(metric = 'f1', metric, NULL)) AS criterion"),
-        *(F.expr(f"MAX(IF(metric = '{name}', mean_score, NULL)) AS mean_{name}") for name in ("f1", "recall", "roc_auc")),
+        *(F.expr(f"MAX(IF(metric = '{name}', mean_score, NULL)) AS mean_{name}") for name in shown),
     )
     best_first = [F.round("mean_f1", _SCORE_DECIMALS).desc(), *CANDIDATE]
     placed = candidates.where("mean_f1 IS NOT NULL").withColumns(

@@ -55,7 +55,8 @@ def deciles(skus: DataFrame, stretches: dict[str, Column]) -> DataFrame:
         skus.select("sku_id", "product_space", "brand_id", F.posexplode(F.array(*stretches.values())))
         .selectExpr("sku_id", "product_space", "brand_id", "pos AS measure_no", "inline(col)")
         .selectExpr("*", f"posexplode(ARRAY({', '.join(LEVELS.values())})) AS (level_no, peers)")
-        .selectExpr("sku_id", f"measure_no * {len(LEVELS)} + level_no AS ranking", "peers", "value", "first_day", "days")
+        .withColumn("ranking", F.expr(f"measure_no * {len(LEVELS)} + level_no"))
+        .select("sku_id", "ranking", "peers", "value", "first_day", "days")
     )
     ranked = with_running_totals(stacked, ["ranking", "peers"], ["value", *nulls_last("sku_id"), "first_day"], ["days"])
     tiles = ranked.where("first_day = 1").withColumn("tile", tile("days_before", "days_total", DECILES))
@@ -73,7 +74,9 @@ def with_own_demand(history: DataFrame) -> DataFrame:
 def space_totals(skus: DataFrame) -> DataFrame:
     """Per product space, its SKUs and the sums of their own units and clicks."""
     return skus.groupBy("product_space").agg(
-        F.count("*").alias("n_skus"), F.sum("own_units").alias("total_orders"), F.sum("own_clicks").alias("total_clicks")
+        F.count("*").alias("n_skus"),
+        F.sum("own_units").alias("total_orders"),
+        F.sum("own_clicks").alias("total_clicks"),
     )
 
 
@@ -84,7 +87,7 @@ def with_space_totals(skus: DataFrame) -> DataFrame:
 
 def space_demand_stretches() -> dict[str, Column]:
     """The measures of the models' demand deciles: the totals of the SKU's space, on all of its days."""
-    return {"order": constant_stretch("total_orders", PANEL_DAYS), "click": constant_stretch("total_clicks", PANEL_DAYS)}
+    return {measure: constant_stretch(f"total_{measure}s", PANEL_DAYS) for measure in ("order", "click")}
 
 
 def _stored_demand(history: DataFrame) -> DataFrame:
@@ -112,8 +115,9 @@ def estimated_price_deciles(history: DataFrame, accuracy: int = 1_000) -> DataFr
     priced = history.where("CARDINALITY(price_by_day) > 0").select("sku_id", "brand_id", "price_by_day")
     priced = materialize(priced, "prices")
     shares = ", ".join(str(step / DECILES) for step in range(1, DECILES))
-    borders = F.expr(f"APPROX_PERCENTILE(ROUND(unit_price, {PRICE_DECIMALS}), ARRAY({shares}), {accuracy})")
-    days = unfold(priced)
+    borders = F.expr(f"APPROX_PERCENTILE(unit_price, ARRAY({shares}), {accuracy})")
+    rounded = f"TRANSFORM_VALUES(price_by_day, (day, price) -> ROUND(price, {PRICE_DECIMALS}))"
+    days = unfold(priced.withColumn("price_by_day", F.expr(rounded)))
     first = priced.selectExpr("sku_id", "brand_id", "price_by_day[ARRAY_MIN(MAP_KEYS(price_by_day))] AS first_price")
     placed = lookup_join(first, days.groupBy("brand_id").agg(borders.alias("brand")), ["brand_id"]).withColumns(
         {"overall": days.agg(borders).scalar(), "price": F.round("first_price", PRICE_DECIMALS)}

@@ -17,6 +17,11 @@ def draw(purpose: str, seed: int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), *identity)
 
 
+def random_order(purpose: str, seed: int, key: str) -> list[Column | str]:
+    """Order keys that shuffle the rows of a unique key."""
+    return [draw(purpose, seed, key), key]
+
+
 def draw_below(bound: Column, purpose: str, seed: int, *identity: Column | str) -> Column:
     """A whole number from 0 to bound - 1."""
     return F.pmod(draw(purpose, seed, *identity), bound)

@@ -50,8 +50,9 @@ def apply_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     delivered = winners.selectExpr("sku_id", "TRUE AS is_outdated")
     rows = materialize(lookup_join(stored, delivered, ["sku_id"]), "catalogue")
 
-    brands = rows.where("is_outdated").select("brand_id").union(winners.select("brand_id")).distinct()
-    staying = lookup_join(rows.where("is_outdated IS NULL"), brands.selectExpr("*", "TRUE AS is_affected"), ["brand_id"])
+    brands = rows.where("is_outdated").select("brand_id").union(winners.select("brand_id"))
+    brands = brands.distinct().selectExpr("brand_id", "TRUE AS is_affected")
+    staying = lookup_join(rows.where("is_outdated IS NULL"), brands, ["brand_id"])
     affected = materialize(staying.where("is_affected").select(*_ROW_COLUMNS).union(winners), "affected")
     unaffected = staying.where("is_affected IS NULL").select(*stored.columns)
     return table.replace(unaffected.unionByName(with_competition(affected, affected)))

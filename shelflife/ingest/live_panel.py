@@ -50,10 +50,11 @@ class LivePanel:
             "clickers_by_day": "n_clickers",
         }
         priced = "FILTER(days, day -> day.n_prices > 0)"
+        mean_price = "(day.day_of_month, day.price_sum / day.n_prices)"
         skus = self._panel.read().selectExpr(
             "sku_id",
             *(f"MAP_FROM_ARRAYS(days.day_of_month, days.{value}) AS {name}" for name, value in maps.items()),
-            f"MAP_FROM_ENTRIES(TRANSFORM({priced}, day -> (day.day_of_month, day.price_sum / day.n_prices))) AS price_by_day",
+            f"MAP_FROM_ENTRIES(TRANSFORM({priced}, day -> {mean_price})) AS price_by_day",
         )
         return history.unfold(skus).select(*LIVE_PANEL_COLUMNS)
 
@@ -108,7 +109,6 @@ class LivePanel:
             .agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
         )
         if merged:
-            # A user that the table names twice was left there by a merge that stopped halfway.
             seen = self._clickers.read().where(_loaded_on(merged)).select(*visitor)
             returning = null_safe_join(seen, visits.select(*visitor), visitor, "left_semi").distinct()
             visits = null_safe_join(visits, returning.withColumn("is_returning", F.lit(True)), visitor, "left")

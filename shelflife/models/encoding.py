@@ -28,7 +28,9 @@ class Encoding:
         return cls({name: [row.level for row in found if row.predictor == name] for name in CATEGORICAL_PREDICTORS})
 
     def _definitions(self) -> dict[str, str]:
-        dummies = {f"{name}_{level}": f"{name} = '{level}'" for name, levels in self.levels.items() for level in levels[1:]}
+        dummies = {
+            f"{name}_{level}": f"{name} = '{level}'" for name, levels in self.levels.items() for level in levels[1:]
+        }
         return dict(sorted({**{name: name for name in NUMERIC_PREDICTORS}, **dummies}.items()))
 
     @property

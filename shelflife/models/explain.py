@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.draws import SEED, draw
+from shelflife.functions.draws import SEED, draw_share, random_order
 from shelflife.models.fitting import ExitModel, label
 from shelflife.operators.quantiles import quantile_grid
 from shelflife.operators.ranking import with_position
@@ -76,7 +76,7 @@ def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, see
     the model splits on, are scored again; for all others the loss is known to stay the same.
     """
     spark, names = rows.sparkSession, model.recipe.encoding.names
-    shuffled = with_position(rows.select("sku_id", "exited", "features"), [], [draw("permute", seed, "sku_id"), "sku_id"])
+    shuffled = with_position(rows.select("sku_id", "exited", "features"), [], random_order("permute", seed, "sku_id"))
     scored = materialize(model.score(shuffled).select("position", "features", label().alias("y"), "p_exited"), "scored")
     n_rows, full_loss = scored.selectExpr("COUNT(*)", "AVG(ABS(y - p_exited))").first()
 
@@ -95,7 +95,9 @@ def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, see
         .withColumn("features", _replaced_features())
     )
     by_feature = model.score(changed).select(
-        F.lit(names)[F.col("feature_no")].alias("variable_name"), "repeat_no", F.expr("ABS(y - p_exited) - loss AS change")
+        F.lit(names)[F.col("feature_no")].alias("variable_name"),
+        "repeat_no",
+        F.expr("ABS(y - p_exited) - loss AS change"),
     )
     by_label = pairs.selectExpr(f"'{BASELINE}'", "repeat_no", "ABS(donated_y - p_exited) - loss")
     cells = [(name, repeat_no, 0.0) for name in (FULL_MODEL, *names, BASELINE) for repeat_no in range(1, repeats + 1)]
@@ -136,7 +138,9 @@ def dependence_profiles(
     points = [(*key, quantiles.get(key), names.index(key[0])) for key in product(predictors, range(steps + 1))]
     grid = literal_table(spark, points, "predictor STRING, grid_no INT, value DOUBLE, feature_no INT")
 
-    sample = rows.orderBy(draw("profile", seed, "sku_id"), "sku_id").limit(sample_size)
+    # The sample is the rows with the lowest draws; only about twice as many are let through to be sorted.
+    lot = draw_share("profile", seed, "sku_id")
+    sample = rows.where(lot * rows.count() < 2 * sample_size + 100).orderBy(lot, "sku_id").limit(sample_size)
     settings = grid.agg(F.collect_set(F.struct("feature_no", "value"))).scalar()
     varied = (
         materialize(sample.select("sku_id", "features"), "sample")

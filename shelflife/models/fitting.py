@@ -16,7 +16,7 @@ from shelflife.evaluation.metrics import PREDICTED_CLASS
 from shelflife.features.labels import EXITED
 from shelflife.functions.draws import SEED
 from shelflife.models.encoding import Encoding
-from shelflife.models.learners import LEARNERS, Boosted, Learner, Logistic
+from shelflife.models.learners import LEARNERS, Boosted, Forest, Learner, Logistic
 from shelflife.models.recipes import Recipe, fit_recipe
 from shelflife.sources.scratch import shared_folder
 from shelflife.sources.store import Versions
@@ -27,8 +27,10 @@ NO_ROWS = "There were no training rows, so every probability is 0.5"
 ONE_CLASS = "The training rows hold only one class"
 NOT_CONVERGED = "The fit reached its iteration limit before it converged"
 
+_VISITS_WORTH_A_TASK = 5_000
 _MODEL_TYPES = {
-    model.__name__: model for model in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
+    model.__name__: model
+    for model in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
 }
 
 
@@ -47,23 +49,26 @@ class TrainingSet:
     n_exited: int
 
 
-def _partitions(n_rows: int) -> int:
-    """Every pass of a fit pays per task, so tasks grow with the root of the rows, up to a million rows each."""
-    return max(1, round(math.sqrt(n_rows) / 25), math.ceil(n_rows / 1_000_000))
+def _placed(rows: DataFrame, n_rows: int, visits_per_pass: int = 1) -> DataFrame:
+    """Partition and sort training rows by their `place`, a hash of their identity.
+
+    MLlib samples rows by where they stand, so this makes a fit repeatable whatever order the rows came in,
+    and even if a lost partition is computed again. Each of a fit's many passes pays for every task, so
+    the tasks grow only with the root of the work, until each has a million rows.
+    """
+    tasks = max(1, round(math.sqrt(n_rows * visits_per_pass / _VISITS_WORTH_A_TASK)), math.ceil(n_rows / 1_000_000))
+    return rows.repartition(tasks, "place").sortWithinPartitions("place", "label")
 
 
 @contextmanager
 def training_set(recipe: Recipe, rows: DataFrame) -> Iterator[TrainingSet]:
-    """Prepare and cache the rows for the length of a block.
-
-    MLlib samples rows by their place in a partition. Placing and sorting them by content therefore makes
-    a fit repeatable, whatever order the rows came in and even if a lost partition is computed again.
-    """
+    """Prepare and cache the rows for the length of a block. Boosting checkpoints into the shared folder."""
     shared_folder(rows.sparkSession)
     n_rows, n_exited = rows.agg(F.count("*"), F.count_if(F.col("exited") == EXITED)).first()
-    labelled = rows.select(label().alias("label"), "features", F.xxhash64("sku_id", "features").alias("place"))
-    placed = labelled.repartition(_partitions(n_rows), "place").sortWithinPartitions("place", "label")
-    prepared = placed.select("label", array_to_vector(recipe.model_input()).alias("vector")).persist()
+    identity = [name for name in ("sku_id", "draw_no") if name in rows.columns]
+    labelled = rows.select(label().alias("label"), "features", F.xxhash64(*identity).alias("place"))
+    vector = array_to_vector(recipe.model_input()).alias("vector")
+    prepared = _placed(labelled, n_rows).select("place", "label", vector).persist()
     try:
         yield TrainingSet(recipe, prepared, n_rows, n_exited)
     finally:
@@ -95,13 +100,18 @@ class ExitModel:
             rows = rows.withColumn("weight", F.when(F.col("label") == 1, learner.exit_weight).otherwise(1.0))
         elif warnings:
             return cls(recipe, learner, None, training.n_exited / training.n_rows, warnings)
+        elif isinstance(learner, Forest):
+            # All trees grow in the same pass, but every task also sends statistics for all of their nodes.
+            rows = _placed(rows, training.n_rows, math.isqrt(learner.trees))
         fitted = learner.estimator(len(recipe.centres)).fit(rows)
         if isinstance(learner, Logistic) and fitted.summary.totalIterations >= learner.max_iterations:
             warnings.append(NOT_CONVERGED)
         return cls(recipe, learner, fitted, warnings=warnings)
 
     @classmethod
-    def train(cls, recipe_name: str, learner: Learner, rows: DataFrame, encoding: Encoding, seed: int = SEED) -> "ExitModel":
+    def train(
+        cls, recipe_name: str, learner: Learner, rows: DataFrame, encoding: Encoding, seed: int = SEED
+    ) -> "ExitModel":
         """Fit the named recipe and then the learner on encoded rows."""
         with training_set(*fit_recipe(recipe_name, rows, encoding, seed)) as training:
             model = cls.fit(learner, training)

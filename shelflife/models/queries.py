@@ -6,7 +6,6 @@ fits with 500 trees, which is what `shelflife.plans.study.run_study` does by def
 """
 
 import logging
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from shelflife.models import explain, shapley
 from shelflife.models.encoding import Encoding, is_complete
 from shelflife.models.fitting import ExitModel
 from shelflife.models.learners import TREES, Boosted, ElasticNet, Forest, Logistic
-from shelflife.models.recipes import DUMMIES_ONLY, SCALED_ONLY, SMOTE, UPSAMPLE, Recipe, as_one_set, fit_recipe
+from shelflife.models.recipes import DUMMIES_ONLY, SCALED_ONLY, SMOTE, UPSAMPLE, as_one_set, fit_recipe
 from shelflife.models.resampling import Resampler
 from shelflife.models.search import Budget
 from shelflife.models.split import fold_sizes, training_rows, with_split
@@ -32,7 +31,7 @@ from shelflife.sources.store import Table, Versions
 
 log = logging.getLogger(__name__)
 
-QUICK_SEARCH = Budget(candidates=4, forest_trees=100, boosted_trees=20, max_boosted_depth=3, proposals=3)
+QUICK_SEARCH = Budget(candidates=3, forest_trees=100, boosted_trees=20, max_boosted_depth=3, proposals=3)
 
 # Approximate neighbours are at most this share farther away than the exact ones.
 NEIGHBOUR_SLACK = 0.5
@@ -48,10 +47,6 @@ def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_one_set(_encoded(spark, data_dir)[0].where(is_complete()))
 
 
-def _store_recipe(spark: SparkSession, recipe: Recipe, folder: str) -> None:
-    Versions(spark, f"{folder}/{recipe.name}").commit(lambda _: None, asdict(recipe))
-
-
 def _study_folder(spark: SparkSession, data_dir: str) -> str:
     """This application's study folder for the present content of the raw tables, with their panel in it."""
     inputs = fingerprint(spark, *(input_path(data_dir, table) for table in RAW_TABLES))
@@ -90,7 +85,7 @@ def dummy_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_predictors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of the complete SKUs, centred and scaled. The means and deviations are stored."""
     recipe, complete = fit_recipe(SCALED_ONLY, *_encoded(spark, data_dir))
-    _store_recipe(spark, recipe, output or scratch_path(spark, "recipes"))
+    recipe.save(Table(spark, output or scratch_path(spark, SCALED_ONLY)))
     return complete.select("sku_id", recipe.encoding.per_feature(scaled_value=recipe.prepared()))
 
 
@@ -116,8 +111,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the complete SKUs balanced by synthetic rows between neighbours, and return those rows."""
     balanced = Resampler(_complete_rows(spark, data_dir)).with_synthetic()
     stored = Table(spark, output or scratch_path(spark, SMOTE)).replace(balanced)
-    return stored.where("synthetic_no IS NOT NULL").select(
-        "synthetic_no", "exited", "base_id", "neighbour_id", "gap", "features"
+    return stored.where("draw_no IS NOT NULL").selectExpr(
+        "draw_no AS synthetic_no", "exited", "base_id", "neighbour_id", "gap", "features"
     )
 
 
@@ -128,7 +123,7 @@ def recipe_fit_apply(spark: SparkSession, data_dir: str, output: str | None = No
 
     def applied(name: str) -> DataFrame:
         recipe, _ = fit_recipe(name, training_rows(rows), encoding)
-        _store_recipe(spark, recipe, folder)
+        recipe.save(Table(spark, f"{folder}/{name}"))
         values = encoding.per_feature(
             feature_value="features",
             centre=F.lit(recipe.centres),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.draws import SEED
 from shelflife.models.encoding import Encoding, is_complete
-from shelflife.models.resampling import BALANCED_COLUMNS, Resampler
+from shelflife.models.resampling import Resampler
+from shelflife.sources.inputs import literal_table
 from shelflife.sources.scratch import materialize
+from shelflife.sources.store import Table
 
 UPSAMPLE = "upsample"
 SMOTE = "smote"
@@ -51,13 +53,26 @@ class Recipe:
         """Whether a model behind this recipe can score a row: only `dummies_only` trains on incomplete ones."""
         return F.lit(True) if self.name == DUMMIES_ONLY else is_complete()
 
+    def save(self, table: Table) -> None:
+        """Store each feature's centre and spread, with the name and levels in the table's note."""
+        rows = zip(self.encoding.names, self.centres, self.spreads, strict=True)
+        scaling = literal_table(table.spark, rows, "feature STRING, centre DOUBLE, spread DOUBLE")
+        table.replace(scaling, recipe=self.name, levels=self.levels)
+
+    @classmethod
+    def load(cls, table: Table) -> "Recipe":
+        """The recipe that `save` stored."""
+        _, centres, spreads = map(list, zip(*sorted(table.read().collect()), strict=True))
+        note = table.note()
+        return cls(note["recipe"], note["levels"], centres, spreads)
+
 
 def _training_rows(name: str, rows: DataFrame, seed: int) -> DataFrame:
     complete = rows.where(is_complete())
     if name == SCALED_ONLY:
         return complete
     balance = {UPSAMPLE: Resampler.upsampled, SMOTE: Resampler.with_synthetic}[name]
-    return materialize(balance(Resampler(complete, seed)).select(*BALANCED_COLUMNS), name)
+    return materialize(balance(Resampler(complete, seed)), name)
 
 
 def _moments(rows: DataFrame) -> dict[tuple[int, int], tuple[float, float]]:

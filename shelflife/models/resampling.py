@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.features.labels import ACTIVE, EXITED
-from shelflife.functions.draws import SEED, draw, draw_below, draw_share
+from shelflife.functions.draws import SEED, draw_below, draw_share, random_order
 from shelflife.operators.joins import lookup_join, null_safe_join
 from shelflife.operators.neighbours import nearest_neighbours
 from shelflife.operators.ranking import with_position
 from shelflife.sources.scratch import materialize
 
 NEIGHBOURS = 5
-BALANCED_COLUMNS = ["set_no", "sku_id", "exited", "features"]
+
+_COLUMNS = ["set_no", "sku_id", "exited", "features"]
 
 
 class _Imbalance(NamedTuple):
@@ -33,7 +34,7 @@ class Resampler:
     """The balanced forms of some sets of rows. The rows are read several times."""
 
     def __init__(self, rows: DataFrame, seed: int = SEED):
-        self._rows = rows.select(*BALANCED_COLUMNS)
+        self._rows = rows.select(*_COLUMNS)
         self._seed = seed
         sizes = rows.groupBy("set_no").agg(*(F.count_if(F.col("exited") == label) for label in (ACTIVE, EXITED)))
         self._sets = [
@@ -46,7 +47,8 @@ class Resampler:
     @cached_property
     def _rare(self) -> DataFrame:
         """The rare rows, each with a random `position` in its set."""
-        shuffled = with_position(self._rows.where(self._is_rare), ["set_no"], [draw("rare", self._seed, "sku_id"), "sku_id"])
+        rare = self._rows.where(self._is_rare)
+        shuffled = with_position(rare, ["set_no"], random_order("rare", self._seed, "sku_id"))
         return materialize(shuffled.drop("group_size"), "rare")
 
     def _draws(self, how_many: Callable[[_Imbalance], int]) -> DataFrame:
@@ -60,18 +62,20 @@ class Resampler:
     def upsampled(self) -> DataFrame:
         """The common rows once, and as many rare rows drawn with replacement.
 
-        A set with equal classes or only one class stays as it is.
+        Drawn rows have a `draw_no`. A set with equal classes or only one class stays as it is.
         """
         uneven = [one.set_no for one in self._sets if 0 < one.n_rare < one.n_common]
-        draws = self._draws(lambda one: one.n_common if one.set_no in uneven else 0).select(
-            "set_no", draw_below(F.col("n_rare"), "upsample", self._seed, "set_no", "draw_no").alias("position")
+        draws = self._draws(lambda one: one.n_common if one.set_no in uneven else 0).withColumn(
+            "position", draw_below(F.col("n_rare"), "upsample", self._seed, "set_no", "draw_no")
         )
-        drawn = lookup_join(draws, self._rare, ["set_no", "position"], "inner").select(*BALANCED_COLUMNS)
-        return self._rows.where(~(self._is_rare & F.col("set_no").isin(uneven))).union(drawn)
+        drawn = lookup_join(draws, self._rare, ["set_no", "position"], "inner").select(*_COLUMNS, "draw_no")
+        kept = self._rows.where(~(self._is_rare & F.col("set_no").isin(uneven)))
+        return kept.unionByName(drawn, allowMissingColumns=True)
 
     def neighbours(self, slack: float = 0.0) -> DataFrame:
         """Each rare row's five nearest rare rows by Euclidean distance over the unscaled features."""
-        points = self._rows.where(self._is_rare).selectExpr("set_no", "sku_id AS id", "CAST(features AS ARRAY<BIGINT>) AS vector")
+        rare = self._rows.where(self._is_rare)
+        points = rare.selectExpr("set_no", "sku_id AS id", "CAST(features AS ARRAY<BIGINT>) AS vector")
         return nearest_neighbours(points, NEIGHBOURS, slack).withColumnRenamed("id", "sku_id")
 
     def synthetic(self) -> DataFrame:
@@ -83,7 +87,7 @@ class Resampler:
         choices = F.least("n_rare", F.lit(NEIGHBOURS + 1)) - 1
         draws = self._draws(lambda one: one.n_common - one.n_rare if one.n_rare > 1 else 0).select(
             "set_no",
-            F.col("draw_no").alias("synthetic_no"),
+            "draw_no",
             F.expr("(draw_no - 1) % n_rare AS position"),
             (draw_below(choices, "neighbour", *identity) + 1).cast("int").alias("neighbour_no"),
             draw_share("gap", *identity).alias("gap"),
@@ -93,7 +97,7 @@ class Resampler:
         segments = null_safe_join(segments, self._rare, ["set_no", "sku_id"])
         return lookup_join(draws, segments, ["set_no", "position", "neighbour_no"], "inner").selectExpr(
             "set_no",
-            "synthetic_no",
+            "draw_no",
             "exited",
             "sku_id AS base_id",
             "neighbour_id",
@@ -102,5 +106,5 @@ class Resampler:
         )
 
     def with_synthetic(self) -> DataFrame:
-        """The original rows and the synthetic ones, which have a `synthetic_no` and no `sku_id`."""
+        """The original rows and the synthetic ones, which have a `draw_no` and no `sku_id`."""
         return self._rows.unionByName(self.synthetic(), allowMissingColumns=True)

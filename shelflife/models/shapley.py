@@ -50,7 +50,8 @@ def _leaves(spark: SparkSession, model: ExitModel) -> tuple[np.ndarray, np.ndarr
     leaves = [leaf for tree in range(len(weights)) for leaf in descend(tree, 0, {})] or [(0.0, {})]
     width = max(1, *(len(conditions) for _, conditions in leaves))
     padded = [
-        [(feature, *condition) for feature, condition in conditions.items()] + [(0, *_ALWAYS)] * (width - len(conditions))
+        [(feature, *condition) for feature, condition in conditions.items()]
+        + [(0, *_ALWAYS)] * (width - len(conditions))
         for _, conditions in leaves
     ]
     return np.array([value for value, _ in leaves]), np.array(padded).transpose(2, 1, 0)
@@ -68,9 +69,10 @@ def contributions(model: ExitModel, rows: DataFrame) -> DataFrame:
     def shapley(vectors: pd.Series) -> pd.Series:
         leaf_values, (feature, low, high, share) = shared.value
         feature, table = feature.astype(int), np.stack(vectors.to_numpy())
-        to_features = np.equal.outer(feature.ravel(), np.arange(table.shape[1])).astype(float)
+        by_feature = np.argsort(feature, axis=None, kind="stable")
+        used, firsts = np.unique(feature.ravel()[by_feature], return_index=True)
         points, point_weights = np.polynomial.legendre.leggauss((len(feature) + 1) // 2)
-        result = []
+        result = np.zeros(table.shape)
         for start in range(0, len(table), chunk):
             own = table[start : start + chunk, feature]
             lift = ((own > low) & (own <= high)) - share
@@ -78,8 +80,9 @@ def contributions(model: ExitModel, rows: DataFrame) -> DataFrame:
             for point, weight in zip((points + 1) / 2, point_weights / 2, strict=True):
                 factors = share + point * lift
                 integral = integral + weight * factors.prod(axis=1, keepdims=True) / factors
-            result.extend((leaf_values * lift * integral).reshape(len(own), -1) @ to_features)
-        return pd.Series(result)
+            parts = (leaf_values * lift * integral).reshape(len(own), -1)
+            result[start : start + chunk, used] = np.add.reduceat(parts[:, by_feature], firsts, axis=1)
+        return pd.Series(list(result))
 
     spread = rows.select("sku_id", "features").repartition(shuffle_partitions(spark), "sku_id")
     explained = model.with_log_odds(spread).withColumn("shapley", shapley(model.recipe.model_input()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.features.labels import EXITED
-from shelflife.functions.draws import SEED, draw
+from shelflife.functions.draws import SEED, random_order
 from shelflife.operators.ranking import with_position
 
 TRAIN = "train"
@@ -21,7 +21,7 @@ def with_split(skus: DataFrame, seed: int = SEED, train_share: Fraction = TRAIN_
     Each class is put in a seeded random order. Its first SKUs, the exact share rounded down, are for
     training and are dealt to the folds in turn.
     """
-    shuffled = with_position(skus, ["exited"], [draw("split", seed, "sku_id"), "sku_id"])
+    shuffled = with_position(skus, ["exited"], random_order("split", seed, "sku_id"))
     is_training = f"position < group_size * {train_share.numerator} DIV {train_share.denominator}"
     return shuffled.selectExpr(
         *skus.columns,

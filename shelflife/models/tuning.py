@@ -3,6 +3,7 @@
 MLlib's CrossValidator reports one metric and discards the predictions, which the study compares on six.
 """
 
+import hashlib
 import json
 import logging
 import re
@@ -43,7 +44,7 @@ _NOTES = "workflow STRING, config STRING, fold INT, severity STRING, message STR
 # Warnings that a fit's hold-out predictions can raise, each with the aggregate that detects it.
 _PREDICTION_CHECKS = {
     "Hold-out rows with missing predictors could not be scored": "BOOL_OR(p_exited IS NULL)",
-    "No hold-out row was predicted to exit, so precision and F1 are undefined": f"MAX(p_exited) <= {DECISION_THRESHOLD}",
+    "No exit was predicted, so precision and F1 are undefined": f"MAX(p_exited) <= {DECISION_THRESHOLD}",
     "The scored hold-out rows hold only one class, so ROC AUC is undefined": "MIN(scored_truth) = MAX(scored_truth)",
     "All hold-out rows got the same probability": "COUNT(p_exited) > 1 AND MIN(p_exited) = MAX(p_exited)",
     CERTAIN: f"BOOL_OR({IS_CERTAIN})",
@@ -58,6 +59,14 @@ class _Fit:
     inputs: str
 
 
+@dataclass(frozen=True)
+class OutOfFold:
+    """The predictions of some stored fits, and a name that changes whenever one of those does."""
+
+    predictions: DataFrame
+    version: str
+
+
 class CrossValidation:
     """Out-of-fold predictions for candidates, stored fit by fit in a folder.
 
@@ -85,29 +94,34 @@ class CrossValidation:
             for fold in range(1, FOLDS + 1)
         ]
 
-    def predictions(self, candidates: Sequence[Candidate]) -> DataFrame:
-        """Run the fits that are not stored yet, and return the out-of-fold predictions of all."""
+    def run(self, candidates: Sequence[Candidate]) -> OutOfFold:
+        """Run the fits that are missing or failed before, and return the out-of-fold predictions of all."""
         fits = self._fits(candidates)
         pending = [fit for fit in fits if fit.table.note().get("inputs") != fit.inputs]
         log.info("Cross-validation: %d of %d fits to run", len(pending), len(fits))
-        run = inheritable_thread_target(self._spark)(self._run)
+        run = inheritable_thread_target(self._spark)(self._fit_and_score)
         with ExitStack() as cached, ThreadPoolExecutor(self.budget.parallel_fits) as pool:
             running = []
             for recipe in sorted({fit.candidate.workflow.recipe for fit in pending}):
                 sets = self._training_sets(recipe, cached)
-                running += [pool.submit(run, fit, sets[fit.fold]) for fit in pending if fit.candidate.workflow.recipe == recipe]
+                own_fits = (fit for fit in pending if fit.candidate.workflow.recipe == recipe)
+                running += [pool.submit(run, fit, sets[fit.fold]) for fit in own_fits]
             for fit in running:
                 fit.result()
-        return self._spark.read.schema(_PREDICTIONS).parquet(*(fit.table.current()[-1] for fit in fits))
+        folders = [fit.table.current()[-1] for fit in fits]
+        version = hashlib.sha256(" ".join(folders).encode()).hexdigest()
+        return OutOfFold(self._spark.read.schema(_PREDICTIONS).parquet(*folders), version)
 
     def _training_sets(self, recipe: str, cached: ExitStack) -> dict[int, TrainingSet]:
         """For each fold, the recipe fitted on the other folds, with their rows."""
         folds = list(range(1, FOLDS + 1))
         sets = self._rows.withColumn("set_no", F.explode(F.lit(folds))).where("set_no != fold")
         recipes, rows = fit_recipe_per_set(recipe, sets, self.encoding, folds, self.budget.seed)
-        return {fold: cached.enter_context(training_set(recipes[fold], rows.where(f"set_no = {fold}"))) for fold in folds}
+        return {
+            fold: cached.enter_context(training_set(recipes[fold], rows.where(f"set_no = {fold}"))) for fold in folds
+        }
 
-    def _run(self, fit: _Fit, training: TrainingSet) -> None:
+    def _fit_and_score(self, fit: _Fit, training: TrainingSet) -> None:
         candidate = fit.candidate
         try:
             model = ExitModel.fit(candidate.learner, training)
@@ -143,7 +157,8 @@ class CrossValidation:
         notes = literal_table(self._spark, from_fits, _NOTES).union(from_predictions)
         return notes.groupBy("severity", "message", "workflow").agg(
             F.count("*").alias("n_fits"),
-            *(F.expr(f"ARRAY_JOIN(SORT_ARRAY(COLLECT_SET(STRING({name}))), ',') AS {name}s") for name in ("config", "fold")),
+            F.expr("ARRAY_JOIN(SORT_ARRAY(COLLECT_SET(config)), ',') AS configs"),
+            F.expr("ARRAY_JOIN(SORT_ARRAY(COLLECT_SET(STRING(fold))), ',') AS folds"),
         )
 
     def settings(self, candidates: Sequence[Candidate]) -> DataFrame:
@@ -152,7 +167,8 @@ class CrossValidation:
             (one.workflow.name, one.workflow.recipe, one.workflow.model, one.config, json.dumps(asdict(one.learner)))
             for one in candidates
         ]
-        return literal_table(self._spark, rows, "workflow STRING, recipe STRING, model STRING, config STRING, settings STRING")
+        columns = "workflow STRING, recipe STRING, model STRING, config STRING, settings STRING"
+        return literal_table(self._spark, rows, columns)
 
     def guided_search(self, metric: str = "f1") -> DataFrame:
         """Tune the final workflow by Bayesian optimisation, starting from its grid.
@@ -164,7 +180,7 @@ class CrossValidation:
         trials: list[tuple[Candidate, float | None, float | None, float | None]] = []
 
         def evaluate(candidates: Sequence[Candidate], expected: float | None) -> None:
-            means = fold_means(fold_scores(self.predictions(candidates))).where(F.col("metric") == metric)
+            means = fold_means(fold_scores(self.run(candidates).predictions)).where(F.col("metric") == metric)
             scores = {row.config: (row.mean_score, row.std_err) for row in means.collect()}
             trials.extend((one, expected, *scores.get(one.config, (None, None))) for one in candidates)
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -23,19 +23,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _oversized(sizes: DataFrame, fraction: float) -> list[tuple[Row, int]]:
+    """From a rollup of `size` by `key`, seen at this sampling fraction: the hot keys with the tasks they need.
+
+    A key is hot if it exceeds both `rows_per_task` and an even share of the shuffle, so there are fewer hot
+    keys than shuffle partitions.
+    """
+    spark = sizes.sparkSession
+    partitions = shuffle_partitions(spark)
+    largest = sizes.orderBy(F.desc("size")).limit(partitions + 1).collect()
+    task_size = max([rows_per_task(spark) * fraction, *(row.size / partitions for row in largest)])
+    return [(row, math.ceil(row.size / task_size)) for row in largest if row.key is not None and row.size > task_size]
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a task, by its hash: the number of tasks that it needs.
 
-    A key is hot if it exceeds both `rows_per_task` and an even share of the shuffle, so there are
-    fewer hot keys than shuffle partitions. Sizes come from a sample; they steer balance, not results.
+    The sizes are estimated from a sample. They steer the balance of a join, never its result.
     """
-    spark = rows.sparkSession
-    limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
-    counts = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    sizes = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
-    task_size = max(limit * fraction, sizes.pop(None, 0) / partitions)
-    return {key: math.ceil(size / task_size) for key, size in sizes.items() if size > task_size}
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
+    sampled = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sizes = sampled.rollup("key").agg(F.count("*").alias("size"))
+    return {row.key: tasks for row, tasks in _oversized(sizes, fraction)}
 
 
 def _ways(keys: Sequence[str], hot: dict[int, int]) -> Column:
@@ -84,6 +93,15 @@ def lookup_join(
     return _salted(rows, lookup, keys, how, hot_keys(rows, keys) if hot is None else hot, {})
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be very frequent on either side, or on both."""
-    return _salted(left, right, keys, "inner", hot_keys(left, keys), hot_keys(right, keys))
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], partners: str) -> DataFrame:
+    """An inner join in which a key may be frequent on either side, or on both.
+
+    `partners` is the column of `left` that says how many rows of `right` a row matches. A key is hot by
+    the pairs that it yields; its larger side is scattered and its smaller side copied.
+    """
+    keyed = left.select(F.xxhash64(*keys).alias("key"), partners)
+    sizes = keyed.rollup("key").agg(F.sum(partners).alias("size"), (F.count("*") > F.max(partners)).alias("on_left"))
+    hot = _oversized(sizes, 1.0)
+    hot_left = {row.key: tasks for row, tasks in hot if row.on_left}
+    hot_right = {row.key: tasks for row, tasks in hot if not row.on_left}
+    return _salted(left, right, keys, "inner", hot_left, hot_right)

@@ -36,8 +36,8 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_size:
     copy_no = F.row_number().over(Window.partitionBy("set_no", "vector").orderBy(F.asc_nulls_last("id")))
     # Spark applies this limit within each map task first, so a large group of copies is never gathered.
     candidates = materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"), "candidates")
-    sets = candidates.groupBy("set_no").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width")).collect()
-    largest, width = (max((row[name] for row in sets), default=0) for name in ("size", "width"))
+    sets = candidates.groupBy("set_no").agg(F.count("*"), F.max(F.size("vector"))).collect()
+    largest, width = (max((row[column] for row in sets), default=0) for column in (1, 2))
 
     cells, depth = candidates.withColumn("cell", F.lit(0).cast("long")), 0
     while largest > cell_size * _CHILDREN**depth:
@@ -103,7 +103,8 @@ def _cells_in_reach(
         F.expr(f"ARRAY({', '.join(f'{extreme}({corner}[{axis}])' for axis in range(width))}) AS {corner}")
         for corner, extreme in (("low", "MIN"), ("high", "MAX"))
     ]
-    boxes = materialize(cells.selectExpr(*_CELL, "vector AS low", "vector AS high").groupBy(*_CELL).agg(*corners), "boxes")
+    boxes = cells.selectExpr(*_CELL, "vector AS low", "vector AS high").groupBy(*_CELL).agg(*corners)
+    boxes = materialize(boxes, "boxes")
     gaps = (f"GREATEST(low[{axis}] - vector[{axis}], vector[{axis}] - high[{axis}], 0)" for axis in range(width))
     in_reach = f"radius IS NULL OR {' + '.join(f'{gap} * {gap}' for gap in gaps)} <= radius"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.text import CATALOGUE_PLACEHOLDERS, clean_text, whole_number
 from shelflife.functions.times import midnight_epoch, parse_date, utc_day_of_month
 from shelflife.operators.joins import hot_keys, lookup_join
+from shelflife.sources.schemas import SCHEMAS
 
 FIRST_PARTY = 1
 THIRD_PARTY = 2
@@ -50,7 +51,7 @@ _SELLER_MIX = """
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
-    """Raw catalogue rows with placeholders removed, typed values, the space key and attribute flags."""
+    """Raw catalogue rows with typed values, the space key and attribute flags; further columns pass through."""
     typed = raw.select(
         clean_text(F.col("sku_id"), CATALOGUE_PLACEHOLDERS).alias("sku_id"),
         "seller_type",
@@ -59,7 +60,7 @@ def type_rows(raw: DataFrame) -> DataFrame:
         whole_number(F.col("attribute2")).alias("attribute2"),
         midnight_epoch(parse_date(F.col("activate_date"))).alias("activate_epoch"),
         midnight_epoch(parse_date(F.col("deactivate_date"))).alias("deactivate_epoch"),
-        *(["line_id"] if "line_id" in raw.columns else []),
+        *(f"`{name}`" for name in raw.columns if name not in SCHEMAS["sku_raw"].names),
     )
     parts = ", ".join(f"COALESCE(STRING({name}), 'NA')" for name in ("brand_id", "attribute1", "attribute2"))
     return typed.selectExpr(
@@ -143,7 +144,7 @@ def per_sku(rows: DataFrame) -> DataFrame:
     Without a conflict only the dates can differ between a SKU's rows, so the earliest ones are kept.
     """
     return rows.groupBy("sku_id").agg(
-        *(F.expr(f"MIN({name}) AS {name}") for name in rows.columns if name != "sku_id"),
+        *(F.expr(f"MIN(`{name}`) AS `{name}`") for name in rows.columns if name != "sku_id"),
         F.count("*").alias("n_listings"),
         F.expr(" OR ".join(map(_varies, DEFINING_COLUMNS))).alias("is_conflicting"),
     )

@@ -10,7 +10,8 @@ from shelflife.sources.scratch import materialize
 
 LISTING_KEY = ["sku_id", "seller_type"]
 FLAGGED_ORDER_FIELDS = ["order_id", "user_id", *LISTING_KEY, "request_epoch", "quantity", "final_unit_price"]
-ENTRY_LOOKUP_COLUMNS = [*LISTING_KEY, "product_space", "brand_id", "space_entry_epoch", "brand_entry_epoch", "n_listings"]
+ENTRY_EPOCHS = ["space_entry_epoch", "brand_entry_epoch"]
+ENTRY_LOOKUP_COLUMNS = [*LISTING_KEY, "product_space", "brand_id", *ENTRY_EPOCHS, "n_listings"]
 
 _NO_DAY = 0
 
@@ -43,21 +44,23 @@ def merge_orders(catalogue: DataFrame, orders: DataFrame) -> DataFrame:
     shuffled once and no window runs over a popular SKU.
     """
     day = F.coalesce("day_of_month", F.lit(_NO_DAY))
-    sales = (
-        orders.groupBy(*LISTING_KEY, day.alias("day"))
-        .agg(F.struct(total_units().alias("units"), F.avg("final_unit_price").alias("price")).alias("figures"))
-        .groupBy(*LISTING_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "figures"))).alias("sales"))
+    days = orders.groupBy(*LISTING_KEY, day.alias("day")).agg(
+        F.count("*").alias("n_orders"),
+        F.struct(total_units().alias("units"), F.avg("final_unit_price").alias("price")).alias("figures"),
+    )
+    sales = days.groupBy(*LISTING_KEY).agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.map_from_entries(F.collect_list(F.struct("day", "figures"))).alias("sales"),
     )
     skus = null_safe_join(kept_skus(catalogue), sales, LISTING_KEY, "left")
     listings = materialize(lookup_join(catalogue, skus, LISTING_KEY, "inner"), "listings")
 
-    sold = many_to_many_join(listings.where("sales IS NOT NULL"), orders, LISTING_KEY)
+    sold = many_to_many_join(listings.where("sales IS NOT NULL"), orders, LISTING_KEY, partners="n_orders")
     lines = sold.unionByName(listings.where("sales IS NULL"), allowMissingColumns=True)
     figures = F.try_element_at("sales", day)
     units = F.coalesce(figures["units"] * F.col("n_listings"), F.lit(0))
     merged = lines.withColumns({"units_sold": units, "log_units_sold": F.log1p(units), "day_price": figures["price"]})
-    return with_entry_flags(merged).drop("sales", "n_listings")
+    return with_entry_flags(merged).drop("sales", "n_listings", "n_orders")
 
 
 def flag_orders(orders: DataFrame, master: DataFrame) -> DataFrame:

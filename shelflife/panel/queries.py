@@ -1,7 +1,7 @@
 """Named queries that clean the raw tables of a data folder and build the panel.
 
-Those ending in `_job` store their result in scratch space and return it as stored. To keep the
-tables, run `shelflife.plans.panel_build.build_panel` on a folder of your own.
+Those ending in `_job` store their stage table and return it as stored. It goes to scratch space, or into
+the folder `output`, where a rerun replaces it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +37,9 @@ MERGED_COLUMNS = [
 ]
 
 
-def _stored(rows: DataFrame, stage: str) -> DataFrame:
-    return Table(rows.sparkSession, scratch_path(rows.sparkSession, stage)).replace(rows)
+def _stored(rows: DataFrame, stage: str, output: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    return Table(spark, f"{output or scratch_path(spark, 'stages')}/{stage}").replace(rows)
 
 
 def sku_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,33 +99,35 @@ def daily_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*logs.SKU_DAY, "unit_price", F.expr(price_source).alias("price_source"), "source_day")
 
 
-def sku_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every catalogue row with the competition and entry figures of its space and brand."""
     cleaned = panel_build.cleaned_catalogue(read_input(spark, data_dir, "sku_raw"))
-    return _stored(cleaned, panel_build.CATALOGUE_STAGE)
+    return _stored(cleaned, panel_build.CATALOGUE_STAGE, output)
 
 
-def order_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every order line, cleaned, with calendar fields and the counts of its SKU and day."""
-    return _stored(panel_build.cleaned_orders(read_input(spark, data_dir, "order_raw")), panel_build.ORDER_STAGE)
+    cleaned = panel_build.cleaned_orders(read_input(spark, data_dir, "order_raw"))
+    return _stored(cleaned, panel_build.ORDER_STAGE, output)
 
 
-def sku_order_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_order_merge_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the stored catalogue merged with the stored orders, and return the leading columns."""
-    merged = merge_orders(sku_cleaning_job(spark, data_dir), order_cleaning_job(spark, data_dir))
-    return _stored(merged, panel_build.MERGE_STAGE).select(*MERGED_COLUMNS)
+    merged = merge_orders(sku_cleaning_job(spark, data_dir, output), order_cleaning_job(spark, data_dir, output))
+    return _stored(merged, panel_build.MERGE_STAGE, output).select(*MERGED_COLUMNS)
 
 
-def balanced_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store 31 rows per SKU with its static figures, units sold and gap-filled prices."""
     market = Market(spark, data_dir)
-    return _stored(panel_build.sales_panel(market.master, market.orders), panel_build.SALES_PANEL_STAGE)
+    return _stored(panel_build.sales_panel(market.master, market.orders), panel_build.SALES_PANEL_STAGE, output)
 
 
-def click_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add each day's clicks and clickers to the stored balanced panel, and store the result."""
-    panel = panel_build.panel_with_clicks(balanced_panel_job(spark, data_dir), read_input(spark, data_dir, "click_raw"))
-    return _stored(panel, panel_build.PANEL_STAGE)
+    sales = balanced_panel_job(spark, data_dir, output)
+    panel = panel_build.panel_with_clicks(sales, read_input(spark, data_dir, "click_raw"))
+    return _stored(panel, panel_build.PANEL_STAGE, output)
 
 
 def panel_build_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def panel_build_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_build.build_panel(spark, folder)
 
 
-def stage_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the cleaned orders over as CSV files and return what a reader of those files gets."""
     orders = panel_build.cleaned_orders(read_input(spark, data_dir, "order_raw"))
-    return read_csv(spark, publish_csv(orders, scratch_path(spark, "orders_csv")), orders.schema)
+    return read_csv(spark, publish_csv(orders, output or scratch_path(spark, "orders_csv")), orders.schema)

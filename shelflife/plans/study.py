@@ -35,6 +35,7 @@ class Tuning:
     candidates: list[Candidate]
     means: DataFrame
     notes: DataFrame
+    version: str
 
 
 class Study:
@@ -50,7 +51,6 @@ class Study:
         self.folder = folder
         self.budget = budget or Budget()
         self._data_version = f"{features.version()} seed {self.budget.seed}"
-        self._search_version = f"{features.version()} {self.budget}"
 
     def table(self, name: str) -> Table:
         """A table of the study, such as `tuning/predictions` or `report/gain_importance`."""
@@ -81,15 +81,17 @@ class Study:
         """Cross-validate the workflows' candidates, and store their settings, predictions, metrics and notes."""
         validation = self.cross_validation
         candidates = [one for workflow in workflows for one in grid(workflow, len(self.encoding.names), self.budget)]
+        fits = validation.run(candidates)
 
         def stored(table: str, build: Callable[[], DataFrame]) -> DataFrame:
-            return self.table(f"{name}/{table}").ensure(f"{self._search_version} {list(workflows)}", build)
+            return self.table(f"{name}/{table}").ensure(fits.version, build)
 
         stored("candidates", lambda: validation.settings(candidates))
-        predictions = stored("predictions", lambda: validation.predictions(candidates))
+        predictions = stored("predictions", lambda: fits.predictions)
         per_fold = stored("fold_metrics", lambda: selection.fold_scores(predictions))
         means = stored("mean_metrics", lambda: selection.fold_means(per_fold))
-        return Tuning(candidates, means, stored("notes", lambda: validation.notes(candidates, predictions)))
+        notes = stored("notes", lambda: validation.notes(candidates, predictions))
+        return Tuning(candidates, means, notes, fits.version)
 
     def compare_workflows(self, tuning: Tuning) -> DataFrame:
         """For each of the nine workflows and six metrics, the best mean score and the candidate that has it."""
@@ -161,7 +163,7 @@ class Study:
             "test_results": lambda: metrics.metric_table(tested, []).unpivot([], measures, "measure", "score"),
         }
         for name, build in tables.items():
-            self.table(f"report/{name}").ensure(f"{self._search_version} {model.path}", build)
+            self.table(f"report/{name}").ensure(f"{tuning.version} {model.path}", build)
         return self.table("report/test_results").read()
 
 

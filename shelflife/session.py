@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.shelflife.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+DEFAULT_ROWS_PER_TASK = 250_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

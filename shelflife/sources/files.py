@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,18 +11,24 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, name: str):
+        return getattr(self._jvm, f"org.apache.{name}")
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._fs.exists(self._path)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob pattern; none if there is no folder."""
-        found = self._fs.globStatus(self._hadoop_path(self._path, pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        """The sorted names in this folder that match a regular expression; none if there is no folder."""
+        if not self.exists():
+            return []
+        # As one text, because a call into the JVM per entry is slow for the commits of a long-running stream.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return sorted(re.findall(f"/({pattern})[,}}]", self._java("commons.lang3.ArrayUtils").toString(paths)))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -48,7 +55,7 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Create a folder of a new name in this one. It is removed when the application ends."""
-        folder = self._hadoop_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        folder = self._java("hadoop.fs.Path")(self._path, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()

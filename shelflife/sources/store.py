@@ -36,7 +36,7 @@ class Versions:
         self.path = path
 
     def _folders(self) -> list[str]:
-        markers = Location(self.spark, self.path).names(f"*{_MARKER}")
+        markers = Location(self.spark, self.path).names(r"\d+-[a-z]+-[0-9a-f]+\.json")
         return [f"{self.path}/{marker.removesuffix(_MARKER)}" for marker in markers]
 
     def current(self) -> list[str]:

@@ -4,6 +4,9 @@ No watermark is set, because a late row must always count. State is kept per SKU
 ends with the month: give each month a table of its own. Only the keys that a batch changes are written.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +16,7 @@ from shelflife.functions.days import PANEL_DAYS, last_day, longest_run, only_day
 from shelflife.operators.joins import null_safe_join
 from shelflife.panel.catalogue import third_party
 from shelflife.panel.logs import SKU_DAY, all_actions, total_units
-from shelflife.panel.merge import ENTRY_LOOKUP_COLUMNS, flag_orders
+from shelflife.panel.merge import ENTRY_EPOCHS, ENTRY_LOOKUP_COLUMNS, flag_orders
 from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table
 from shelflife.streaming.sinks import Sink, start_stream
@@ -23,6 +26,20 @@ def _start(stream: DataFrame, sink: Sink, interval: str | None) -> StreamingQuer
     return start_stream(stream, [sink], f"{sink.table.path}/checkpoint", interval)
 
 
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication shuffles every row, so repeats are first dropped within each Arrow batch. That
+    keeps a page that a crawler refreshes without end from flooding one task.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates()
+
+
 def start_daily_clicks(clicks: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Keep clicks and exact distinct clickers per SKU and day in a table keyed by both.
 
@@ -30,7 +47,7 @@ def start_daily_clicks(clicks: DataFrame, table: Table, interval: str | None = N
     """
     visits = clicks.select(*SKU_DAY, "user_id")
     every_click = visits.selectExpr(*SKU_DAY, "1 AS clicks", "0 AS clickers")
-    first_clicks = visits.dropDuplicates().selectExpr(*SKU_DAY, "0 AS clicks", "1 AS clickers")
+    first_clicks = _first_occurrences(visits).selectExpr(*SKU_DAY, "0 AS clicks", "1 AS clickers")
     totals = (
         every_click.union(first_clicks)
         .groupBy(*SKU_DAY)
@@ -54,12 +71,14 @@ def start_daily_activity(
     return _start(totals, Sink(table, keys=SKU_DAY), interval)
 
 
-def start_entry_flags(orders: DataFrame, master: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def start_entry_flags(
+    orders: DataFrame, master: DataFrame, table: Table, interval: str | None = None
+) -> StreamingQuery:
     """Append each order that matches a master SKU, flagged by whether it followed first-party entry."""
     lookup = materialize(master.select(*ENTRY_LOOKUP_COLUMNS), "master")
 
     def flagged(batch: DataFrame) -> DataFrame:
-        return flag_orders(batch, lookup).drop("space_entry_epoch", "brand_entry_epoch", "n_listings")
+        return flag_orders(batch, lookup).drop(*ENTRY_EPOCHS, "n_listings")
 
     return _start(orders, Sink(table, flagged), interval)
 

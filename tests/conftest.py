@@ -42,6 +42,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_month(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    """The sample month and the awkward one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths meant for large ones: slicing, salting and shuffled joins."""

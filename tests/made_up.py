@@ -29,20 +29,17 @@ def _time_and_load_date(rng):
     return time, day + timedelta(days=rng.choice([0] * 6 + [-1, 1, 9]))
 
 
+def _listing(rng, sku_id):
+    """Most listings of grade 10 are delisted and few others are, which gives the models something to find."""
+    seller_type = 2 if sku_id in ("s000", "s001", None) else rng.choice([2] * 16 + [1] * 3 + [None, 3])
+    grade, size = rng.choice(ATTRIBUTES), rng.choice(ATTRIBUTES)
+    dates = _date(rng, 0.4), _date(rng, 0.85 if grade == "10" else 0.08)
+    return sku_id, seller_type, rng.choice(BRANDS), grade, size, *dates
+
+
 def _catalogue(rng):
-    ids = [f"s{number:03d}" for number in range(260)] + ["S001", "U", "007", "\U0001f600", "～", None]
-    rows = [
-        (
-            sku_id,
-            2 if sku_id in ("s000", "s001", None) else rng.choice([2] * 16 + [1] * 3 + [None, 3]),
-            rng.choice(BRANDS),
-            rng.choice(ATTRIBUTES),
-            rng.choice(ATTRIBUTES),
-            _date(rng, 0.4),
-            _date(rng, 0.3),
-        )
-        for sku_id in ids
-    ]
+    ids = [f"s{number:03d}" for number in range(260)] + ["S001", "U", "007", "\U0001f600", "\uff5e", None]
+    rows = [_listing(rng, sku_id) for sku_id in ids]
     copies = [rows[1]] * 130 + [rows[0], (" NA ", *rows[-1][1:])]
     redated = [(*row[:5], _date(rng, 0.5), _date(rng, 0.5)) for row in rows[10:25]]
     conflicting = [(*row[:column], None, *row[column + 1 :]) for column, row in zip([1, 2, 3, 4] * 3, rows[30:])]
@@ -69,7 +66,8 @@ def _orders(rng, catalogue):
         seller_type = rng.choice([seller_type] * 15 + [-1, 1])
         quantity = rng.choice([1] * 8 + [2, 2, 0, -1, -2, None, 2_000_000_000])
         price = rng.choice([rng.randint(1, 40) / 4] * 12 + [0.0, -1.0, -2.5, None, float("nan"), float("-inf")])
-        rows.append((f"{number // 2:04d}", _pick_user(rng), sku_id, time, seller_type, quantity, price, rng.choice(NOTES), load_date))
+        buyer, note = _pick_user(rng), rng.choice(NOTES)
+        rows.append((f"{number // 2:04d}", buyer, sku_id, time, seller_type, quantity, price, note, load_date))
     return rows + rows[:20]
 
 
@@ -95,7 +93,7 @@ def _lines(rng, feeds):
         texts = [",".join(_field(rng, value) for value in record) for record in records]
         texts += ["", " ", texts[0] + ",x", texts[1][:9], 'a"b' + texts[2], ' "a"' + texts[3], '"a" ,b,c,d,e', '",,,,']
         texts.append('"' + 'long "" text, ' * 3_000 + '"' + "," * (len(records[0]) - 1))
-        for line_no, text in enumerate(["﻿header", *texts], start=1):
+        for line_no, text in enumerate(["\ufeffheader", *texts], start=1):
             rows.append((len(rows) + 1, feed, f"{feed}_0.csv", line_no, text))
     return rows
 
@@ -105,7 +103,8 @@ def _scores(rng):
     for case_id in range(300):
         truth = rng.choice(["active"] * 12 + ["exited"] * 4 + [None, "Exited"])
         fold = case_id % 5 + 1
-        score = rng.choice([round(rng.random() ** (1 if truth == "exited" else 3), 2)] * 20 + [None, -1.0, float("nan"), 1.5])
+        score = round(rng.random() ** (1 if truth == "exited" else 3), 2)
+        score = rng.choice([score] * 20 + [None, -1.0, float("nan"), 1.5])
         rows += [(case_id, "wf_a", config, fold, truth, score) for config in ("cfg_1", "cfg_2")]
         rows += [(case_id, "wf_b", "cfg_1", fold, truth, score), (case_id, "wf_b", "flat", fold, truth, 0.5)]
         rows += [(case_id, "wf_c", "crowded", fold, truth, rng.random() * 1e-12)] * 2
@@ -119,7 +118,9 @@ def write_awkward_month(folder):
     rng = random.Random(7)
     catalogue = _catalogue(rng)
     orders, clicks = _orders(rng, catalogue), _clicks(rng, catalogue)
-    restated = [(rng.choice([row[0], f"added{rng.randint(0, 9)}"]), *rng.choice(catalogue)[1:]) for row in catalogue[::7]]
+    restated = [
+        (rng.choice([row[0], f"added{rng.randint(0, 9)}"]), *rng.choice(catalogue)[1:]) for row in catalogue[::7]
+    ]
     feeds = {
         "sku": restated + catalogue[264:268],
         "order": [row[:-1] for row in orders[:120]],

@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -101,6 +102,13 @@ def assert_same_rows(actual, expected):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
 
 
+def plan_of(rows):
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def as_pandas(rows):
     """A DataFrame or Arrow table as a pandas frame."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()

@@ -3,9 +3,10 @@
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelflife import definitions
-from tests.support import assert_same_rows, by_definition
+from tests.support import assert_same_rows, by_definition, plan_of
 
 PACKAGES = ["panel", "features", "analysis", "ingest", "streaming", "evaluation", "models"]
 QUERIES = {
@@ -16,13 +17,35 @@ QUERIES = {
 }
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample_month(spark, medium_dir, name):
     assert_same_rows(QUERIES[name](spark, medium_dir), by_definition(medium_dir, name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_an_awkward_month_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
+def test_on_an_awkward_month_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, written_plans, name):
     expected = by_definition(awkward_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    result = QUERIES[name](spark, awkward_dir)
+    assert_same_rows(result, expected)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+def test_only_the_needed_click_columns_are_read(spark, small_dir):
+    assert "ReadSchema: struct<sku_id:string,request_time:string>" in plan_of(
+        QUERIES["idle_streak_daily"](spark, small_dir)
+    )

@@ -12,11 +12,6 @@ from shelflife.panel.queries import approx_daily_clickers
 from tests.support import as_pandas, assert_same_rows, by_definition, roc_auc
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_small_clicker_counts_are_exact(spark, data_dir):
     found = approx_daily_clickers(spark, data_dir)
     daily = found.selectExpr("sku_id", "day_of_month", "n_clicks", "day_clickers AS n_clickers")
@@ -27,7 +22,9 @@ def test_small_clicker_counts_are_exact(spark, data_dir):
 
 
 def test_large_clicker_counts_are_close_and_ignore_repeats_and_order(spark):
-    clicks = spark.range(120_000).selectExpr("'hot' AS sku_id", "INT(id % 2) + 1 AS day_of_month", "STRING(id) AS user_id")
+    clicks = spark.range(120_000).selectExpr(
+        "'hot' AS sku_id", "INT(id % 2) + 1 AS day_of_month", "STRING(id) AS user_id"
+    )
     found = estimated_clickers(clicks.coalesce(1)).drop("n_clicks")
     for row in found.collect():
         assert (row.day_clickers, row.month_clickers) == pytest.approx((60_000, 120_000), rel=0.05)
@@ -35,7 +32,8 @@ def test_large_clicker_counts_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_price_deciles(spark, data_dir):
-    panel = as_pandas(by_definition(data_dir, "balanced_panel_job")).query("seller_type == 2").dropna(subset="unit_price")
+    panel = as_pandas(by_definition(data_dir, "balanced_panel_job"))
+    panel = panel.query("seller_type == 2").dropna(subset="unit_price")
     panel = panel.fillna({"sku_id": "", "brand_id": ""}).assign(price=panel.unit_price.round(6), market=0)
     found = as_pandas(approx_price_deciles(spark, data_dir).fillna(""))
     assert sorted(found.sku_id) == sorted(set(panel.sku_id))
@@ -45,7 +43,8 @@ def test_price_deciles(spark, data_dir):
         ranked = panel.assign(below=(prices.rank("min") - 1) / size, up_to=prices.rank("max") / size)
         first = ranked.query("day_of_month == 1").merge(found, on="sku_id")
         assert np.allclose(first.first_price, first.unit_price)
-        assert (first[column] / 10 >= first.below - 0.01).all() and ((first[column] - 1) / 10 <= first.up_to + 0.01).all()
+        assert (first[column] / 10 >= first.below - 0.01).all()
+        assert ((first[column] - 1) / 10 <= first.up_to + 0.01).all()
         assert (first.groupby([group, "price"])[column].nunique() == 1).all()
 
 
@@ -77,7 +76,9 @@ def test_roc_auc(spark, data_dir):
 
 def test_roc_auc_of_many_scores_that_crowd_near_zero(spark):
     scores = spark.range(300_000).selectExpr(
-        "1 AS model", "IF(id % 12 = 0, 'exited', 'active') AS truth", "POW(RAND(1), IF(id % 12 = 0, 20, 60)) AS p_exited"
+        "1 AS model",
+        "IF(id % 12 = 0, 'exited', 'active') AS truth",
+        "POW(RAND(1), IF(id % 12 = 0, 20, 60)) AS p_exited",
     )
     exact = metric_table(scores, ["model"]).first().roc_auc
     assert exact == pytest.approx(0.75, abs=0.01)

@@ -51,7 +51,8 @@ def test_runs_in_day_sets_equal_a_loop(spark):
     members = days.day_set(F.col("members"))
     runs = F.transform(days.all_days(), lambda day: days.run_ending_on(members, day))
     rows = literal_table(spark, [(one,) for one in sets], "members ARRAY<INT>")
-    for one, found, longest, last in rows.select("*", runs, days.longest_run(members), days.last_day(members)).collect():
+    measured = rows.select("*", runs, days.longest_run(members), days.last_day(members))
+    for one, found, longest, last in measured.collect():
         expected = [0]
         for day in range(1, 32):
             expected.append(expected[-1] + 1 if day in one else 0)

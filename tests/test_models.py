@@ -9,7 +9,8 @@ from shelflife.models.encoding import Encoding
 from shelflife.models.fitting import NOT_CONVERGED, ONE_CLASS, ExitModel
 from shelflife.models.learners import Forest, Logistic
 from shelflife.models.recipes import SCALED_ONLY
-from shelflife.sources.store import Table
+from shelflife.models.tuning import CERTAIN
+from shelflife.sources.store import Table, Versions
 from tests.support import as_pandas, by_definition, feature_matrix, roc_auc
 
 
@@ -25,14 +26,19 @@ def linear_fit(spark, query, data_dir, folder):
     return weights, ((scores.exited == "exited") - scores.p_exited).to_numpy() @ design / len(scores)
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
-def test_logistic_regression_reaches_the_maximum_likelihood(spark, request, tmp_path, data):
-    _, gradient = linear_fit(spark, queries.logistic_exit_model, request.getfixturevalue(data), tmp_path)
+def test_logistic_regression_reaches_the_maximum_likelihood(spark, data_dir, tmp_path):
+    _, gradient = linear_fit(spark, queries.logistic_exit_model, data_dir, tmp_path)
     assert np.abs(gradient).max() < 1e-4
 
 
-def test_the_elastic_net_meets_its_optimality_conditions(spark, medium_dir, tmp_path):
-    weights, gradient = linear_fit(spark, queries.elastic_net_exit_model, medium_dir, tmp_path)
+def test_separable_classes_are_fitted_and_reported(spark, small_dir, tmp_path):
+    _, gradient = linear_fit(spark, queries.logistic_exit_model, small_dir, tmp_path)
+    assert CERTAIN in ExitModel.load(Versions(spark, f"{tmp_path}/model")).warnings
+    assert np.abs(gradient).max() < 1e-4
+
+
+def test_the_elastic_net_meets_its_optimality_conditions(spark, data_dir, tmp_path):
+    weights, gradient = linear_fit(spark, queries.elastic_net_exit_model, data_dir, tmp_path)
     assert abs(gradient[0]) < 1e-6
     lasso = ridge = 0.01 * 0.5
     weights, pull = weights[1:], gradient[1:] - ridge * weights[1:]
@@ -51,13 +57,13 @@ def test_doubtful_fits_warn_instead_of_failing(spark, awkward_dir):
     assert ExitModel.train(SCALED_ONLY, Logistic(max_iterations=2), rows, encoding).warnings == [NOT_CONVERGED]
 
 
-def test_the_forest_predicts_held_out_skus_and_skips_incomplete_ones(spark, medium_dir):
-    scores = as_pandas(queries.forest_exit_model(spark, medium_dir).fillna({"sku_id": ""})).set_index("sku_id")
-    assert sorted(scores.dropna().index) == sorted(feature_matrix(medium_dir).dropna().index)
+def test_the_forest_predicts_held_out_skus_and_skips_incomplete_ones(spark, data_dir):
+    scores = as_pandas(queries.forest_exit_model(spark, data_dir).fillna({"sku_id": ""})).set_index("sku_id")
+    assert sorted(scores.dropna().index) == sorted(feature_matrix(data_dir).dropna().index)
     assert (scores.p_exited.isna() == scores.predicted.isna()).all()
     assert roc_auc(scores.query("split_name == 'test'")) >= 0.6
-    importance = as_pandas(queries.shared_study(spark, medium_dir).table("forest_importance").read())
-    assert importance.gain_share.sum() == pytest.approx(1) and len(importance) == feature_matrix(medium_dir).shape[1]
+    importance = as_pandas(queries.shared_study(spark, data_dir).table("forest_importance").read())
+    assert importance.gain_share.sum() == pytest.approx(1) and len(importance) == feature_matrix(data_dir).shape[1]
 
 
 def test_both_events_of_one_confusion_matrix(spark):

@@ -69,10 +69,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(spark, lookup_join(skewed, lookup, ["key"])) < 0.25
 
 
-def test_a_key_may_be_hot_on_both_sides(spark, as_if_large):
-    left = spark.range(150).selectExpr("IF(id < 120, NULLIF(id % 2, 0), id % 7) AS key", "id AS a")
-    right = spark.range(150).selectExpr("IF(id < 120, NULLIF(id % 2 * 2, 0), id % 7) AS key", "id AS b")
-    assert_same_rows(many_to_many_join(left, right, ["key"]), null_safe_join(left, right, ["key"]))
+def test_keys_that_yield_many_pairs_are_spread_from_either_side(spark, as_if_large):
+    left = spark.range(150).selectExpr("CASE WHEN id < 100 THEN 1 WHEN id >= 120 THEN id % 7 END AS key", "id AS a")
+    right = spark.range(150).selectExpr("CASE WHEN id < 20 THEN 1 WHEN id >= 120 THEN id % 5 END AS key", "id AS b")
+    left = null_safe_join(left, right.groupBy("key").count(), ["key"])
+    joined = many_to_many_join(left, right, ["key"], partners="count")
+    assert_same_rows(joined, null_safe_join(left, right, ["key"]))
+    assert largest_task_share(spark, joined) < 0.25
 
 
 def test_the_quantile_grid_equals_numpy(spark, skewed, as_if_large):
@@ -100,7 +103,8 @@ def brute_force_neighbours(points, k):
         ranked = sorted(
             (sum((a - b) ** 2 for a, b in zip(vector, position)), other is None, other) for other, position in others
         )
-        found |= {(set_no, name, number): (other, distance) for number, (distance, _, other) in enumerate(ranked[:k], 1)}
+        for number, (distance, _, other) in enumerate(ranked[:k], start=1):
+            found[set_no, name, number] = (other, distance)
     return found
 
 

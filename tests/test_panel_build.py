@@ -2,8 +2,17 @@
 
 import pytest
 
-from shelflife.plans.panel_build import CATALOGUE_STAGE, CONTROL_COLUMNS, MERGE_STAGE, PANEL_STAGE, RAW_TABLES, build_panel
-from shelflife.sources.csv_files import export_path, write_csv
+from shelflife.__main__ import main
+from shelflife.panel.queries import sku_cleaning_job
+from shelflife.plans.panel_build import (
+    CATALOGUE_STAGE,
+    CONTROL_COLUMNS,
+    MERGE_STAGE,
+    PANEL_STAGE,
+    RAW_TABLES,
+    build_panel,
+)
+from shelflife.sources.csv_files import export_path, read_csv, write_csv
 from shelflife.sources.inputs import read_input
 from shelflife.sources.store import Table
 from tests.support import assert_same_rows, by_definition, stopping_at_commit
@@ -40,7 +49,7 @@ def test_a_stopped_build_resumes_and_only_new_exports_cause_work(spark, awkward_
         assert_same_rows(table.read().select(*expected.column_names), expected)
     assert {"buyer_note", "day_buyers", "brand_t2_skus"} <= set(tables[MERGE_STAGE].read().columns)
 
-    build_panel(spark)
+    main(["panel"])
     assert versions() == built
 
     # One more click, made up for the test.
@@ -49,3 +58,11 @@ def test_a_stopped_build_resumes_and_only_new_exports_cause_work(spark, awkward_
     totals = {row.stage: row.control_total for row in build_panel(spark).collect()}
     assert [stage for stage, version in versions().items() if version != built[stage]] == [PANEL_STAGE]
     assert totals[PANEL_STAGE] == sum(by_definition(awkward_dir, PANEL_STAGE)["n_clicks"].to_pylist()) + 1
+
+
+def test_a_rerun_replaces_a_stage_and_the_command_line_exports_it(spark, small_dir, awkward_dir, tmp_path, capsys):
+    sku_cleaning_job(spark, small_dir, str(tmp_path))
+    schema = sku_cleaning_job(spark, awkward_dir, str(tmp_path)).schema
+    main(["export", f"{tmp_path}/{CATALOGUE_STAGE}", f"{tmp_path}/handover"])
+    exported = read_csv(spark, capsys.readouterr().out.strip(), schema)
+    assert_same_rows(exported, by_definition(awkward_dir, CATALOGUE_STAGE))

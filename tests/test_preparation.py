@@ -6,11 +6,11 @@ import pytest
 from shelflife.features.queries import predictor_dictionary
 from shelflife.models import queries
 from shelflife.models.encoding import Encoding
-from shelflife.models.recipes import SMOTE, UPSAMPLE, fit_recipe
+from shelflife.models.recipes import SMOTE, UPSAMPLE, Recipe, fit_recipe
 from shelflife.models.resampling import Resampler
 from shelflife.models.split import training_rows, with_split
 from shelflife.sources.inputs import literal_table
-from shelflife.sources.store import Table, Versions
+from shelflife.sources.store import Table
 from tests.support import as_pandas, assert_same_rows, by_definition, feature_matrix
 
 
@@ -62,7 +62,8 @@ def test_synthetic_rows_lie_between_neighbours(spark, awkward_dir, as_if_large):
 
 
 def test_approximate_neighbours_are_exact_for_a_small_class(spark, awkward_dir):
-    assert_same_rows(queries.approx_smote_neighbours(spark, awkward_dir), by_definition(awkward_dir, "smote_neighbours"))
+    exact = by_definition(awkward_dir, "smote_neighbours")
+    assert_same_rows(queries.approx_smote_neighbours(spark, awkward_dir), exact)
 
 
 def test_each_set_is_balanced_by_itself_whatever_its_classes(spark):
@@ -105,4 +106,4 @@ def test_recipes_scale_by_their_balanced_training_rows_only(spark, awkward_dir,
         deviation = balanced.std(axis=0, ddof=1)
         expected = np.column_stack([balanced.mean(axis=0), np.where(deviation > 1e-12, deviation, 1)])
         assert np.allclose(scaling.loc[name].loc[encoding.names], expected)
-        assert Versions(spark, f"{tmp_path}/{name}").note()["centres"] == pytest.approx(expected[:, 0])
+        assert Recipe.load(Table(spark, f"{tmp_path}/{name}")).centres == pytest.approx(expected[:, 0])

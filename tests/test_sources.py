@@ -59,7 +59,8 @@ def test_the_fingerprint_notices_a_rewritten_file(spark, tmp_path):
 
 def test_csv_keeps_every_value_and_a_rerun_replaces_it(spark, tmp_path):
     # Made-up notes that stress the quoting.
-    notes = ['a,"b"', '"', '""', "x\ny", "x\r\ny", "\r", "\n", "end\\", '\\"', "#1", "007", "好\U0001f600", "a\x00b", None]
+    notes = ['a,"b"', '"', '""', "x\ny", "x\r\ny", "\r", "\n", "end\\", '\\"']
+    notes += ["#1", "007", "好\U0001f600", "a\x00b", None]
     rows = literal_table(spark, [(note, 0.1 + 0.2) for note in notes], "note STRING, price DOUBLE")
     rows = rows.selectExpr("*", "TIMESTAMP_SECONDS(1678588200) AS time", "note AS again")
     publish_csv(rows.limit(1), f"{tmp_path}/export")
@@ -74,7 +75,7 @@ def test_csv_keeps_every_value_and_a_rerun_replaces_it(spark, tmp_path):
 def test_an_export_is_read_by_its_header(spark, tmp_path):
     # A made-up export from another system: byte order mark, DOS line ends, other order and spelling.
     path = tmp_path / "orders.csv"
-    header = "﻿sku_ID,type,order_ID,user_ID,order_time,quantity,final_unit_price,buyer_note,gift.wrap"
+    header = "\ufeffsku_ID,type,order_ID,user_ID,order_time,quantity,final_unit_price,buyer_note,gift.wrap"
     path.write_bytes(f'{header}\r\n007,2,o1,u1,2023-03-01 10:00:00,two,9.5,"a,\nb",yes\r\n'.encode())
     assert read_export(spark, str(path), "order_raw").first().asDict() == {
         "order_id": "o1",
