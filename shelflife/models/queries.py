@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 QUICK_SEARCH = Budget(candidates=3, forest_trees=100, boosted_trees=20, max_boosted_depth=3, proposals=3)
 
 # Approximate neighbours are at most this share farther away than the exact ones.
-NEIGHBOUR_SLACK = 0.5
+NEIGHBOUR_SLACK = 1.0
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
@@ -103,7 +103,7 @@ def smote_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_smote_neighbours(spark: SparkSession, data_dir: str, slack: float = NEIGHBOUR_SLACK) -> DataFrame:
-    """Five near SKUs of the rarer class, found by searching far fewer cells than the exact ones need."""
+    """Five near SKUs of the rarer class, found by searching fewer cells than the exact ones need."""
     return Resampler(_complete_rows(spark, data_dir)).neighbours(slack).drop("set_no")
 
 

@@ -83,12 +83,17 @@ def _search(searchers: DataFrame, members: DataFrame, keys: list[str], count: in
         origin = cell["vector"].iloc[0]
         left, right = (np.stack(frame["vector"].to_numpy()) - origin for frame in (searching, cell))
         distances = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-        order = np.argsort(distances, axis=1, kind="stable")[:, :count]
+        rows, chosen, lengths = np.arange(len(left)), [], []
+        for _ in range(min(count, len(right))):
+            chosen.append(distances.argmin(axis=1))
+            lengths.append(distances[rows, chosen[-1]])
+            distances[rows, chosen[-1]] = np.iinfo(np.int64).max
         return searching[["set_no", "cell", "vector"]].assign(
-            id=list(cell["id"].to_numpy()[order]), distance=list(np.take_along_axis(distances, order, axis=1))
+            id=list(cell["id"].to_numpy()[np.column_stack(chosen)]), distance=list(np.column_stack(lengths))
         )
 
     left = searchers.select(*keys, "vector").groupBy(*keys)
+    # Both sides stem from one table; aliasing gives this one columns of its own.
     right = members.select(*(F.col(name).alias(name) for name in [*keys, "id", "vector"])).groupBy(*keys)
     schema = "set_no INT, cell BIGINT, vector ARRAY<BIGINT>, id ARRAY<STRING>, distance ARRAY<BIGINT>"
     found = left.cogroup(right).applyInPandas(nearest, schema)

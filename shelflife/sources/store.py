@@ -28,6 +28,10 @@ _MARKER = ".json"
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 
 
+def _change_of(folder: str) -> str:
+    return folder.rsplit("-", 2)[1]
+
+
 class Versions:
     """The committed sub-folders of a folder, whatever they hold."""
 
@@ -42,7 +46,7 @@ class Versions:
     def current(self) -> list[str]:
         """The folders that make up the content: the last replacement and all changes since."""
         folders = self._folders()
-        starts = [index for index, folder in enumerate(folders) if folder.rsplit("-", 2)[1] == _REPLACE]
+        starts = [index for index, folder in enumerate(folders) if _change_of(folder) == _REPLACE]
         return folders[max(starts, default=0) :]
 
     def superseded(self) -> list[str]:
@@ -79,6 +83,8 @@ class Table(Versions):
     """A Parquet table that is replaced whole, or grows either by appends or by upserts."""
 
     def _write(self, rows: DataFrame, note: dict, change: str) -> DataFrame:
+        if change != _REPLACE and not {_REPLACE, change}.issuperset(map(_change_of, self.current())):
+            raise ValueError(f"Appends and upserts cannot be mixed in {self.path}")
         folder = self.commit(rows.write.parquet, {**note, "schema": rows.schema.toDDL()}, change)
         return self.spark.read.schema(rows.schema).parquet(folder)
 

@@ -121,9 +121,10 @@ def test_neighbours_equal_brute_force(spark, points, as_if_large, cell_size):
     assert neighbours_found(spark, points, cell_size=cell_size) == brute_force_neighbours(points, 5)
 
 
-def test_neighbours_with_slack_stay_within_it(spark, points):
-    exact, found = brute_force_neighbours(points, 5), neighbours_found(spark, points, cell_size=64, slack=0.5)
+@pytest.mark.parametrize("slack", [0.5, 1.0])
+def test_neighbours_with_slack_stay_within_it(spark, points, slack):
+    exact, found = brute_force_neighbours(points, 5), neighbours_found(spark, points, cell_size=64, slack=slack)
     assert found.keys() == exact.keys()
-    assert all(found[key][1] <= exact[key][1] * 1.5**2 for key in exact)
+    assert all(found[key][1] <= exact[key][1] * (1 + slack) ** 2 for key in exact)
     radius = {key[:2]: distance for key, (_, distance) in exact.items()}
     assert np.mean([distance <= radius[key[:2]] for key, (_, distance) in found.items()]) >= 0.9

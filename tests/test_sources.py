@@ -41,6 +41,8 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path, monkeypatch):
         expected |= dict.fromkeys(keys, step)
         assert_same_rows(table.read(), pairs(spark, *expected.items()))
         assert len(table.current()) <= 3 and table.note()["step"] == step
+    with pytest.raises(ValueError, match="mixed"):
+        table.append(pairs(spark, ("a", 9)))
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
