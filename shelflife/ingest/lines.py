@@ -27,8 +27,13 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _NUMBER_FORMS = {IntegerType(): r"\A-?[0-9]{1,9}\z", DoubleType(): r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"}
 
 
+def _content(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return clean_text(F.when(field.startswith('"'), inner).otherwise(field), CSV_MISSING)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
-    """The data lines of the known feeds, with their `fields` as written and the `problem` that rejects them."""
+    """The data lines of the known feeds, with their unquoted `fields` and the `problem` that rejects them."""
     text = F.col("line_text")
     fields = F.when(~text.contains('"'), F.split(text, ",")).when(
         text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
@@ -39,17 +44,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
         CASE WHEN fields IS NULL THEN '{BAD_QUOTE}'
              WHEN CARDINALITY(fields) != CASE feed {width} END THEN '{FIELD_COUNT}' END"""
     data = lines.where(F.col("feed").isin(*FEEDS)).where(f"line_no != {_HEADER_LINE} AND line_text != ''")
-    return data.withColumn("fields", fields).withColumn("problem", F.expr(problem))
-
-
-def _field_text(index: int) -> Column:
-    field = f"GET(fields, {index})"
-    unquoted = f"""IF(STARTSWITH({field}, '"'), REPLACE(SUBSTR({field}, 2, LENGTH({field}) - 2), '""', '"'), {field})"""
-    return clean_text(F.expr(unquoted), CSV_MISSING)
+    # Later filters would each be rewritten to split the line again; they cannot be pushed past a generator.
+    split = data.withColumn("fields", F.explode(F.array(F.transform(fields, _content))))
+    return split.withColumn("problem", F.expr(problem))
 
 
 def _field_value(index: int, field: StructField) -> Column:
-    text, form = _field_text(index), _NUMBER_FORMS.get(field.dataType)
+    text, form = F.get("fields", index), _NUMBER_FORMS.get(field.dataType)
     return F.when(text.rlike(form), text.try_cast(field.dataType)) if form else text
 
 
@@ -76,7 +77,7 @@ def problems(split: DataFrame) -> DataFrame:
     for feed, columns in FEEDS.items():
         for index, field in enumerate(columns):
             if form := _NUMBER_FORMS.get(field.dataType):
-                text = _field_text(index)
+                text = F.get("fields", index)
                 mistyped = F.expr(f"feed = '{feed}' AND problem IS NULL") & ~text.rlike(form)
                 findings.append(F.when(mistyped, finding(index + 1, F.lit(BAD_NUMBER), text)))
     found = split.select("line_id", "feed", *ORIGIN_COLUMNS, F.inline(F.array(*findings))).where("problem IS NOT NULL")

@@ -103,21 +103,16 @@ class LivePanel:
     def _click_sums(self, clicks: DataFrame, merged: Sequence[str]) -> DataFrame:
         """Record the delivery's visits, and return its clicks and first-time clickers per SKU and day."""
         visitor = [*SKU_DAY, "user_id"]
-        visits = (
-            clicks.where("day_of_month IS NOT NULL")
-            .groupBy(*visitor)
-            .agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
-        )
-        if merged:
-            seen = self._clickers.read().where(_loaded_on(merged)).select(*visitor)
-            returning = null_safe_join(seen, visits.select(*visitor), visitor, "left_semi").distinct()
-            visits = null_safe_join(visits, returning.withColumn("is_returning", F.lit(True)), visitor, "left")
-        else:
-            visits = visits.withColumn("is_returning", F.lit(None).cast("boolean"))
+        seen = self._clickers.read().where(_loaded_on(merged)).select(*visitor) if merged else None
+        visits = self._clickers.append(
+            clicks.groupBy(*visitor).agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
+        ).where("day_of_month IS NOT NULL")
+        first_visits = visits if seen is None else null_safe_join(visits, seen, visitor, "left_anti")
         return (
-            self._clickers.append(visits)
+            visits.selectExpr(*SKU_DAY, "n_clicks", "0 AS n_clickers")
+            .union(first_visits.selectExpr(*SKU_DAY, "0", "1"))
             .groupBy(*SKU_DAY)
-            .agg(F.sum("n_clicks").alias("n_clicks"), F.expr("COUNT_IF(is_returning IS NULL) AS n_clickers"))
+            .agg(F.sum("n_clicks").alias("n_clicks"), F.sum("n_clickers").alias("n_clickers"))
         )
 
 

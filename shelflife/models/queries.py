@@ -31,7 +31,7 @@ from shelflife.sources.store import Table, Versions
 
 log = logging.getLogger(__name__)
 
-QUICK_SEARCH = Budget(candidates=3, forest_trees=100, boosted_trees=20, max_boosted_depth=3, proposals=3)
+QUICK_SEARCH = Budget(candidates=3, forest_trees=100, boosted_trees=12, max_boosted_depth=3, proposals=3)
 
 # Approximate neighbours are at most this share farther away than the exact ones.
 NEIGHBOUR_SLACK = 1.0

@@ -110,8 +110,8 @@ def _cells_in_reach(
     ]
     boxes = cells.selectExpr(*_CELL, "vector AS low", "vector AS high").groupBy(*_CELL).agg(*corners)
     boxes = materialize(boxes, "boxes")
-    gaps = (f"GREATEST(low[{axis}] - vector[{axis}], vector[{axis}] - high[{axis}], 0)" for axis in range(width))
-    in_reach = f"radius IS NULL OR {' + '.join(f'{gap} * {gap}' for gap in gaps)} <= radius"
+    gaps = "TRANSFORM(vector, (value, axis) -> GREATEST(low[axis] - value, value - high[axis], 0L))"
+    in_reach = f"radius IS NULL OR AGGREGATE({gaps}, 0L, (total, gap) -> total + gap * gap) <= radius"
 
     radius = F.get("matches", k)["distance"]
     if slack:

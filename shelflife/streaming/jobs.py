@@ -60,15 +60,15 @@ def start_daily_activity(
     orders: DataFrame, clicks: DataFrame, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep clicks, order lines, units, mean price and the latest time per SKU and day."""
-    actions = all_actions(orders, clicks).where("sku_id IS NOT NULL AND day_of_month IS NOT NULL")
-    totals = actions.groupBy(*SKU_DAY).agg(
+    totals = all_actions(orders, clicks).groupBy(*SKU_DAY).agg(
         F.expr("COUNT_IF(action_kind = 'click') AS n_clicks"),
         F.expr("COUNT_IF(action_kind = 'order') AS n_order_rows"),
         total_units().alias("units"),
         F.avg("final_unit_price").alias("mean_price"),
         F.max("request_time").alias("last_activity"),
     )
-    return _start(totals, Sink(table, keys=SKU_DAY), interval)
+    # Unknown SKUs and days are dropped from the totals; a filter on the logs would parse every time twice.
+    return _start(totals, Sink(table, lambda batch: batch.dropna(subset=SKU_DAY), SKU_DAY), interval)
 
 
 def start_entry_flags(
@@ -105,11 +105,13 @@ def start_idle_streaks(
     if not table.current():
         table.replace(_streaks(watched.selectExpr("*", "0L AS interacting")))
 
-    clicked = F.bit_or(F.when(F.col("action_kind") == "click", only_day(F.col("day_of_month"))).otherwise(0))
+    click_day = F.when(F.col("action_kind") == "click", only_day(F.col("day_of_month")))
+    clicked = F.coalesce(F.bit_or(click_day), F.lit(0))
     sold = " | ".join(
-        f"IF(SUM(IF(day_of_month = {day}, quantity, 0)) > 0, {1 << (day - 1)}L, 0L)" for day in range(1, PANEL_DAYS + 1)
+        f"IF(SUM(quantity) FILTER (WHERE day_of_month = {day}) > 0, {1 << (day - 1)}L, 0L)"
+        for day in range(1, PANEL_DAYS + 1)
     )
-    actions = all_actions(third_party(orders), clicks).where("day_of_month IS NOT NULL")
+    actions = all_actions(third_party(orders), clicks)
     days = actions.groupBy("sku_id").agg(clicked.bitwiseOR(F.expr(sold)).alias("interacting"))
 
     def changed_streaks(batch: DataFrame) -> DataFrame:
