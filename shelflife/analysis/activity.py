@@ -14,9 +14,9 @@ def timelines(actions: DataFrame) -> DataFrame:
     At equal times clicks come before orders, then SKU ids decide. A crawler's actions are numbered by
     many tasks, like those of any other group that `with_running_totals` finds too large for one.
     """
-    steps = actions.where("user_id IS NOT NULL AND day_of_month IS NOT NULL").selectExpr(
-        "user_id", "request_epoch", "action_kind", "sku_id", "1 AS steps"
-    )
+    # The generator keeps the filter from being pushed down, where it would parse every time a second time.
+    parsed = actions.selectExpr("INLINE(ARRAY(STRUCT(user_id, request_epoch, action_kind, sku_id)))", "1 AS steps")
+    steps = parsed.where("user_id IS NOT NULL AND request_epoch IS NOT NULL")
     order = ["request_epoch", "action_kind", *nulls_last("sku_id")]
     return with_running_totals(steps, ["user_id"], order, ["steps"], maxima=["request_epoch"]).selectExpr(
         "user_id",

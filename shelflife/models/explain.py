@@ -85,7 +85,8 @@ def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, see
     donors = scored.select("position", "features", "y", F.posexplode(F.lit(shifts))).selectExpr(
         f"(position + col) % {size} AS position", "pos + 1 AS repeat_no", "features AS donated", "y AS donated_y"
     )
-    pairs = scored.join(donors.repartition(shuffle_partitions(spark), "position"), "position")
+    # Spark's size estimate misses that every row donates once per repeat, so rule out a broadcast.
+    pairs = scored.hint("merge").join(donors.repartition(shuffle_partitions(spark), "position"), "position")
     pairs = pairs.withColumn("loss", F.expr("ABS(y - p_exited)"))
 
     used = [index for index, gain in enumerate(split_gains(spark, model).values()) if gain > 0]

@@ -10,6 +10,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Judge broadcasts by a table's likely size in memory, not by that of its compressed files.
+    "spark.sql.sources.fileCompressionFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.streaming.stateStore.providerClass": (

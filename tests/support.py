@@ -39,12 +39,14 @@ def session_settings(spark, settings):
 
 
 def write_input(folder, table, rows, part="part-0"):
-    """Add a file with these rows to an input table of the folder."""
+    """Add a file with these rows to an input table of the folder, such that a running stream sees it whole."""
     schema = to_arrow_schema(SCHEMAS[table])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path / f"{part}.parquet")
+    draft = path / f".{part}"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(path / f"{part}.parquet")
 
 
 def input_rows(folder, table):

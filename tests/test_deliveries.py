@@ -1,6 +1,8 @@
 """Loads, merges and streams count every row once, whatever the batches and wherever they stop."""
 
 import random
+import time
+from datetime import date
 
 import pytest
 
@@ -12,6 +14,7 @@ from shelflife.panel.market import Market
 from shelflife.sources.inputs import read_input
 from shelflife.sources.store import Table
 from shelflife.streaming import queries as streaming
+from shelflife.streaming.jobs import start_idle_streaks
 from tests.support import assert_same_rows, by_definition, input_rows, stopping_at_commit, write_input
 
 
@@ -69,6 +72,26 @@ def test_a_batch_that_was_stored_just_before_a_stop_is_not_counted_again(spark,
     assert_same_rows(streaming.stream_click_daily(spark, source, output), by_definition(awkward_dir, "click_daily"))
 
 
+def test_a_running_stream_splits_a_streak_when_a_late_click_arrives(spark, tmp_path):
+    source, table = str(tmp_path / "source"), Table(spark, str(tmp_path / "streaks"))
+    write_input(source, "sku_raw", [("s1", 2, "b", "1", "1", None, None)])
+    write_input(source, "order_raw", [])
+    write_input(source, "click_raw", [])
+    logs = streaming.order_stream(spark, source), streaming.click_stream(spark, source)
+    running = start_idle_streaks(*logs, Market(spark, source).skus, table, interval="1 second")
+    try:
+        assert table.read().collect() == [("s1", 0, None, 31)]
+        for day, expected in ((25, ("s1", 1, 25, 24)), (10, ("s1", 2, 25, 14))):
+            click = ("s1", "u1", f"2023-03-{day} 08:00:00", "app", None, date(2023, 3, 26))
+            write_input(source, "click_raw", [click], f"day-{day}")
+            deadline = time.monotonic() + 300
+            while table.read().collect() != [expected]:
+                assert time.monotonic() < deadline
+                running.processAllAvailable()
+    finally:
+        running.stop()
+
+
 def test_a_stopped_merge_leaves_a_whole_panel_and_resumes(spark, awkward_dir, tmp_path):
     market, folder = Market(spark, awkward_dir), str(tmp_path)
     with stopping_at_commit("panel", skip=1):
