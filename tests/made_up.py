@@ -113,9 +113,9 @@ def _scores(rng):
     return rows
 
 
-def write_awkward_month(folder):
+def write_awkward_month(folder, seed=7):
     """Write all five input tables into the folder and return its path."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     catalogue = _catalogue(rng)
     orders, clicks = _orders(rng, catalogue), _clicks(rng, catalogue)
     restated = [
