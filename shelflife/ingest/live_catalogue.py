@@ -47,6 +47,8 @@ def apply_delivery(table: Table, delivery: DataFrame) -> DataFrame:
     """
     stored = table.read()
     winners = materialize(_winners(delivery, stored), "winners")
+    if winners.isEmpty():
+        return stored
     delivered = winners.selectExpr("sku_id", "TRUE AS is_outdated")
     rows = materialize(lookup_join(stored, delivered, ["sku_id"]), "catalogue")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflife.features.queries import exit_labels, features_from_raw
 from shelflife.models import explain, shapley
+from shelflife.models.bayesian import guided_search
 from shelflife.models.encoding import Encoding, is_complete
 from shelflife.models.fitting import ExitModel
 from shelflife.models.learners import TREES, Boosted, ElasticNet, Forest, Logistic
@@ -189,7 +190,7 @@ def tuning_fit_notes(spark: SparkSession, data_dir: str, budget: Budget = QUICK_
 
 def bayesian_tuning(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
     """Tune the boosted model for F1, choosing each further candidate from the scores of the earlier ones."""
-    return shared_study(spark, data_dir, budget).cross_validation.guided_search()
+    return guided_search(shared_study(spark, data_dir, budget).cross_validation)
 
 
 def exit_model_final_job(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:

@@ -18,12 +18,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.evaluation.metrics import DECISION_THRESHOLD, LOWER_IS_BETTER
-from shelflife.evaluation.selection import fold_means, fold_scores
+from shelflife.evaluation.metrics import DECISION_THRESHOLD
 from shelflife.models.encoding import Encoding
 from shelflife.models.fitting import ExitModel, TrainingSet, training_set
 from shelflife.models.recipes import fit_recipe_per_set
-from shelflife.models.search import FINAL_WORKFLOW, Budget, Candidate, grid, learner_at, propose
+from shelflife.models.search import Budget, Candidate
 from shelflife.models.split import FOLDS, training_rows
 from shelflife.sources.inputs import literal_table
 from shelflife.sources.store import Table
@@ -77,7 +76,7 @@ class CrossValidation:
     def __init__(self, rows: DataFrame, encoding: Encoding, folder: str, version: str, budget: Budget):
         self.encoding = encoding
         self.budget = budget
-        self._spark = rows.sparkSession
+        self.spark = rows.sparkSession
         self._rows = training_rows(rows)
         self._folder = folder
         self._version = version
@@ -87,7 +86,7 @@ class CrossValidation:
             _Fit(
                 candidate,
                 fold,
-                Table(self._spark, f"{self._folder}/{candidate.workflow.name}/{candidate.config}/fold_{fold}"),
+                Table(self.spark, f"{self._folder}/{candidate.workflow.name}/{candidate.config}/fold_{fold}"),
                 f"{self._version} {self.budget.seed} {candidate.learner}",
             )
             for candidate in candidates
@@ -99,18 +98,26 @@ class CrossValidation:
         fits = self._fits(candidates)
         pending = [fit for fit in fits if fit.table.note().get("inputs") != fit.inputs]
         log.info("Cross-validation: %d of %d fits to run", len(pending), len(fits))
-        run = inheritable_thread_target(self._spark)(self._fit_and_score)
-        with ExitStack() as cached, ThreadPoolExecutor(self.budget.parallel_fits) as pool:
-            running = []
-            for recipe in sorted({fit.candidate.workflow.recipe for fit in pending}):
-                sets = self._training_sets(recipe, cached)
-                own_fits = (fit for fit in pending if fit.candidate.workflow.recipe == recipe)
-                running += [pool.submit(run, fit, sets[fit.fold]) for fit in own_fits]
-            for fit in running:
-                fit.result()
+        with ExitStack() as cached:
+            self._run_side_by_side(pending, cached)
         folders = [fit.table.current()[-1] for fit in fits]
         version = hashlib.sha256(" ".join(folders).encode()).hexdigest()
-        return OutOfFold(self._spark.read.schema(_PREDICTIONS).parquet(*folders), version)
+        return OutOfFold(self.spark.read.schema(_PREDICTIONS).parquet(*folders), version)
+
+    def _run_side_by_side(self, fits: Sequence[_Fit], cached: ExitStack) -> None:
+        """Fits start as soon as their recipe is ready. On an interrupt, those still waiting are dropped."""
+        pool, running = ThreadPoolExecutor(self.budget.parallel_fits), []
+        try:
+            for recipe in sorted({fit.candidate.workflow.recipe for fit in fits}):
+                sets = self._training_sets(recipe, cached)
+                for fit in (fit for fit in fits if fit.candidate.workflow.recipe == recipe):
+                    # Wrapped anew for each fit, so that no two threads share one set of job properties.
+                    target = inheritable_thread_target(self.spark)(self._fit_and_score)
+                    running.append(pool.submit(target, fit, sets[fit.fold]))
+            for outcome in running:
+                outcome.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
 
     def _training_sets(self, recipe: str, cached: ExitStack) -> dict[int, TrainingSet]:
         """For each fold, the recipe fitted on the other folds, with their rows."""
@@ -128,7 +135,7 @@ class CrossValidation:
         except (PySparkException, Py4JJavaError) as error:
             reason = _ESTIMATOR_ID.sub("", str(getattr(error, "java_exception", error)).splitlines()[0])
             log.warning("%s %s failed in fold %d: %s", candidate.workflow.name, candidate.config, fit.fold, reason)
-            fit.table.replace(literal_table(self._spark, [], _PREDICTIONS), notes=[(FAILURE, reason)])
+            fit.table.replace(literal_table(self.spark, [], _PREDICTIONS), notes=[(FAILURE, reason)])
             return
         scored = model.score(self._rows.where(f"fold = {fit.fold}")).selectExpr(
             f"'{candidate.workflow.name}' AS workflow",
@@ -154,7 +161,7 @@ class CrossValidation:
             .agg(F.expr(f"ARRAY_COMPACT(ARRAY({raised})) AS messages"))
             .selectExpr("workflow", "config", "fold", f"'{WARNING}' AS severity", "EXPLODE(messages) AS message")
         )
-        notes = literal_table(self._spark, from_fits, _NOTES).union(from_predictions)
+        notes = literal_table(self.spark, from_fits, _NOTES).union(from_predictions)
         return notes.groupBy("severity", "message", "workflow").agg(
             F.count("*").alias("n_fits"),
             F.expr("ARRAY_JOIN(SORT_ARRAY(COLLECT_SET(config)), ',') AS configs"),
@@ -168,43 +175,4 @@ class CrossValidation:
             for one in candidates
         ]
         columns = "workflow STRING, recipe STRING, model STRING, config STRING, settings STRING"
-        return literal_table(self._spark, rows, columns)
-
-    def guided_search(self, metric: str = "f1") -> DataFrame:
-        """Tune the final workflow by Bayesian optimisation, starting from its grid.
-
-        One row per trial in order, with its settings, the improvement expected of it, its mean
-        cross-validated score, and whether it is the best. An undefined score counts as the worst possible.
-        """
-        n_features, sign = len(self.encoding.names), -1 if metric in LOWER_IS_BETTER else 1
-        trials: list[tuple[Candidate, float | None, float | None, float | None]] = []
-
-        def evaluate(candidates: Sequence[Candidate], expected: float | None) -> None:
-            means = fold_means(fold_scores(self.run(candidates).predictions)).where(F.col("metric") == metric)
-            scores = {row.config: (row.mean_score, row.std_err) for row in means.collect()}
-            trials.extend((one, expected, *scores.get(one.config, (None, None))) for one in candidates)
-
-        def merits() -> list[float]:
-            return [min(sign, 0) if score is None else sign * score for _, _, score, _ in trials]
-
-        evaluate(grid(FINAL_WORKFLOW, n_features, self.budget), None)
-        for number in range(1, self.budget.proposals + 1):
-            point, expected = propose([trial[0].point for trial in trials], merits(), self.budget.seed)
-            learner = learner_at(FINAL_WORKFLOW.model, point, n_features, self.budget)
-            evaluate([Candidate(FINAL_WORKFLOW, f"proposal_{number:02d}", point, learner)], expected)
-
-        tuned = {
-            "learning_rate": "DOUBLE",
-            "depth": "INT",
-            "min_split_gain": "DOUBLE",
-            "row_share": "DOUBLE",
-            "features_per_split": "INT",
-        }
-        best = merits().index(max(merits()))
-        rows = [
-            (index + 1, one.config, *(getattr(one.learner, name) for name in tuned), metric, *outcome, index == best)
-            for index, (one, *outcome) in enumerate(trials)
-        ]
-        settings = ", ".join(f"{name} {data_type}" for name, data_type in tuned.items())
-        outcomes = "metric STRING, expected_improvement DOUBLE, mean_score DOUBLE, std_err DOUBLE, is_best BOOLEAN"
-        return literal_table(self._spark, rows, f"trial_no INT, config STRING, {settings}, {outcomes}")
+        return literal_table(self.spark, rows, columns)

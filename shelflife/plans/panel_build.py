@@ -12,6 +12,7 @@ from shelflife.panel import catalogue, history, logs
 from shelflife.panel.merge import merge_orders
 from shelflife.sources.csv_files import export_path, read_export
 from shelflife.sources.inputs import fingerprint
+from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -79,9 +80,12 @@ def build_panel(spark: SparkSession, data_dir: str | None = None, multiline: boo
         log.info("Stage %s", name)
         return Table(spark, f"{folder}/{name}").ensure("-".join(versions[table] for table in sources), build)
 
+    def parsed_once(table: str) -> DataFrame:
+        return materialize(raw[table], table)
+
     both = ("sku_raw", "order_raw")
-    skus = stage(CATALOGUE_STAGE, ("sku_raw",), lambda: cleaned_catalogue(raw["sku_raw"]))
-    orders = stage(ORDER_STAGE, ("order_raw",), lambda: cleaned_orders(raw["order_raw"]))
+    skus = stage(CATALOGUE_STAGE, ("sku_raw",), lambda: cleaned_catalogue(parsed_once("sku_raw")))
+    orders = stage(ORDER_STAGE, ("order_raw",), lambda: cleaned_orders(parsed_once("order_raw")))
     stage(MERGE_STAGE, both, lambda: merge_orders(skus, orders))
     sales = stage(SALES_PANEL_STAGE, both, lambda: sales_panel(catalogue.records(skus), orders))
     stage(PANEL_STAGE, RAW_TABLES, lambda: panel_with_clicks(sales, raw["click_raw"]))

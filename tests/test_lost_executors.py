@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, by_definition, session_settings
 def losing_shuffle_output(spark):
     """Forget all shuffle output once per job, at a moment when only some tasks of a stage have finished."""
     context, done, disturbed = spark.sparkContext, threading.Event(), set()
-    status, shuffles = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    status, environment = context.statusTracker(), context._jsc.sc().env()
 
     def disturb():
         while not done.wait(0.01):
@@ -22,7 +22,7 @@ def losing_shuffle_output(spark):
                 stage = status.getStageInfo(max(job.stageIds))
                 if len(job.stageIds) > 1 and stage and 0 < stage.numCompletedTasks < stage.numTasks:
                     disturbed.add(job.jobId)
-                    shuffles.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     thread = threading.Thread(target=disturb)
     thread.start()
