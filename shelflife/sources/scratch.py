@@ -3,12 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not folder and not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelflife-"))
+        context.setCheckpointDir(folder or Location(spark, tempfile.gettempdir()).new_temporary_folder("shelflife"))
     return folder or context.getCheckpointDir()
 
 
@@ -40,12 +43,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, rather than at some later garbage collection."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
+def materialize(rows: DataFrame, label: str, **write_options) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
-    This cuts the lineage, and later steps get column pruning and true sizes for their join choices.
+    This cuts the lineage, so the shuffle files behind the rows are freed at once, and later steps get column
+    pruning and true sizes for their join choices.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
