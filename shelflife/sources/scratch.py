@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, False)
 
 
-def materialize(rows: DataFrame, label: str, **write_options) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), **write_options) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
     This cuts the lineage, so the shuffle files behind the rows are freed at once, and later steps get column
@@ -64,5 +64,5 @@ def materialize(rows: DataFrame, label: str, **write_options) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     with _freeing_shuffles(spark):
-        rows.write.options(**write_options).parquet(path)
+        rows.write.partitionBy(*partition_by).options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
