@@ -19,7 +19,7 @@ from shelflife.sources.store import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter or fit none of the languages that the documents are labelled with."""
+    """Drop the texts that are null, have no letter or fit none of the languages that `lang` names."""
     return LanguageModel.fit(docs).keep(docs)
 
 
