@@ -26,7 +26,9 @@ class Gazetteer:
         "the this that an and or of in on at by for with from to as is are was be it new north south east west "
         "el la los las un una de del en con por para le les une des du et der die das ein eine und mit von"
     )
-    institutions: str = "inc ltd gmbh company group bank university college institute foundation license city river park"
+    institutions: str = (
+        "inc ltd gmbh company group bank university college institute foundation license city river park"
+    )
     street_types: str = "street st avenue ave road rd boulevard blvd lane drive"
     # Mailboxes that belong to a function, frequent top-level domains, and file types that look like them.
     role_mailboxes: str = "noreply info support admin sales contact webmaster postmaster git"

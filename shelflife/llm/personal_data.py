@@ -105,7 +105,7 @@ def _digits(span: Column) -> Column:
 
 def _passes_luhn(digits: Column) -> Column:
     weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, i: digit.cast("int") * (1 + i % 2))
-    total = F.aggregate(weighted, F.lit(0), lambda so_far, value: so_far + F.when(value > 9, value - 9).otherwise(value))
+    total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
     return F.length(digits).between(12, 19) & (total % 10 == 0)
 
 
@@ -216,7 +216,9 @@ class PersonalDataModel:
         """Learn from all candidates in all texts. Without any, the model keeps its prior beliefs."""
         voted = F.transform(
             bind(documents.text(), _candidates),
-            lambda span: F.struct(span.kind.alias("kind"), _votes(span, lists).alias("votes"), _traits(span).alias("traits")),
+            lambda span: F.struct(
+                span.kind.alias("kind"), _votes(span, lists).alias("votes"), _traits(span).alias("traits")
+            ),
         )
         shares = {name: kind.expected_share for name, kind in _KINDS.items()}
         return cls(lists, SpanClassifier.fit(docs.select(F.inline(voted)), shares, len(LABELERS), len(_TRAITS)))

@@ -11,7 +11,7 @@ which stay whatever the tests say.
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,8 @@ def _normal_tail(z: Column) -> Column:
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     """The upper tail, exact for one and two degrees of freedom and by Wilson and Hilferty's cube root for more."""
     variance = 2 / (9 * freedom)
-    z = F.when(freedom == 1, F.sqrt(statistic)).otherwise((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+    by_cube_root = (F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance)
+    z = F.when(freedom == 1, F.sqrt(statistic)).otherwise(by_cube_root)
     return F.when(freedom == 2, F.exp(-statistic / 2)).otherwise(F.when(freedom == 1, 2).otherwise(1) * _normal_tail(z))
 
 
@@ -147,7 +148,8 @@ def _judged(token: Column) -> Column:
 
     def placed(outcome: Column) -> Column:
         level = F.least(F.floor(-_GRID * F.log10(outcome.p_value)), F.lit(_MAX_LEVEL))
-        return outcome.withField("length_class", F.floor(F.log2(F.length(token) / MIN_TOKEN_LENGTH))).withField("level", level)
+        length_class = F.floor(F.log2(F.length(token) / MIN_TOKEN_LENGTH))
+        return outcome.withField("length_class", length_class).withField("level", level)
 
     return bind(battery(token), placed)
 
@@ -177,14 +179,14 @@ class SecretScanner:
         tokens = docs.select(F.explode(F.regexp_extract_all(documents.text(), F.lit(_TOKEN), 0)).alias("token"))
         outcomes = tokens.select(F.inline(F.array_compact(F.array(_judged(F.col("token"))))))
         counts = defaultdict(dict)
-        for encoding, length_class, level, count in outcomes.groupBy("encoding", "length_class", "level").count().collect():
-            counts[encoding, length_class][level] = count
+        for row in outcomes.groupBy("encoding", "length_class", "level").count().collect():
+            counts[row.encoding, row.length_class][row.level] = row["count"]
         return cls(rate, {group: step_up_level(seen, rate / 10 ** group[1]) for group, seen in counts.items()})
 
     def _is_cleared(self, outcome: Column) -> Column:
         """A token of a group that was not seen in fitting is tested as if it were the only one."""
         known = {f"{name} {length}": level or _MAX_LEVEL + 1 for (name, length), level in self.levels.items()}
-        levels = F.map_from_arrays(F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())).cast("array<int>"))
+        levels = F.create_map(*map(F.lit, chain.from_iterable(known.items()))).cast("map<string, int>")
         alone = _GRID * (outcome.length_class - math.log10(self.rate))
         return outcome.level >= F.nvl(levels[F.concat_ws(" ", outcome.encoding, outcome.length_class)], alone)
 

@@ -62,7 +62,8 @@ def joined(arrays: Iterable[Column]) -> Column:
 
 def finding(span: Column, is_base: Column, score: Column) -> Column:
     """What is reported of a span. It holds none of the text, so that a table of findings leaks nothing."""
-    return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), is_base.alias("base"), score.alias("score"))
+    place = (span[name].alias(name) for name in ("start", "end", "kind"))
+    return F.struct(*place, is_base.alias("base"), score.alias("score"))
 
 
 def _reach(spans: Column) -> Column:
@@ -72,11 +73,14 @@ def _reach(spans: Column) -> Column:
 
 def in_order(findings: Column, kinds: Sequence[str]) -> Column:
     """Sort findings by start and then as in `kinds`, and drop the added ones that lie within an earlier one."""
-    keyed = F.transform(findings, lambda one: F.struct(one.start, F.array_position(F.lit(kinds), one.kind), one.alias("span")))
-    return bind(
-        F.sort_array(keyed)["span"],
-        lambda spans: bind(_reach(spans), lambda reach: F.filter(spans, lambda one, i: one.base | (one.end > reach[i]))),
-    )
+
+    def keyed(span: Column) -> Column:
+        return F.struct(span.start, F.array_position(F.lit(kinds), span.kind), span.alias("span"))
+
+    def without_covered(spans: Column) -> Column:
+        return bind(_reach(spans), lambda reach: F.filter(spans, lambda span, i: span.base | (span.end > reach[i])))
+
+    return bind(F.sort_array(F.transform(findings, keyed))["span"], without_covered)
 
 
 def listed(spans: Column) -> Column:
@@ -89,8 +93,9 @@ def masked(text: Column, spans: Column) -> Column:
 
     def rebuilt(fixed_width: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
+            part = F.substr(fixed_width, 4 * start + 1, 4 * (end - start))
             # Without a leading byte order mark, the decoder would swallow one that belongs to the text.
-            return F.decode(F.concat(F.lit(_UTF32_MARK), F.substr(fixed_width, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             mark = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))

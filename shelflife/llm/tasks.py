@@ -4,7 +4,6 @@ import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -47,7 +46,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         yield from _cut(batch, batch["text"], limit)
 
 
-def vectorised(function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int = SLICE_BYTES) -> Column:
+def vectorised(
+    function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int = SLICE_BYTES
+) -> Column:
     """Apply a function to a column of texts or lists, about `limit` bytes or elements at a time."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

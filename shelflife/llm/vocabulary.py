@@ -4,6 +4,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -77,7 +78,7 @@ class Vocabulary:
         _check_supported(spec)
         ids, shown = spec["model"]["vocab"], _bytes_by_character()
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        plain = {token.translate(shown).encode("latin-1"): ids[token] for token in ids if token.encode() not in specials}
+        plain = {text.translate(shown).encode("latin-1"): ids[text] for text in ids if text.encode() not in specials}
         tokens = {number: token for token, number in (plain | specials).items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], int).reshape(-1, 3)
@@ -95,7 +96,7 @@ class Vocabulary:
         if not present:
             return []
         pattern = re.compile(b"|".join(map(re.escape, present)))
-        return [found.span() for text in zip(text_bounds, text_bounds[1:]) for found in pattern.finditer(content, *text)]
+        return [found.span() for text in pairwise(text_bounds) for found in pattern.finditer(content, *text)]
 
     def split(self, texts: pa.Array) -> Pieces:
         """Cut the texts at special tokens, and the rest as the byte-level split pattern does.

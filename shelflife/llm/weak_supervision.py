@@ -93,7 +93,7 @@ class SpanClassifier:
         label_model = np.concatenate([_logit(shares), _logit(reliabilities), np.zeros(n_traits)])
         targets, shown = np.tile(chances, len(masks)), np.tile(counts / len(masks), len(masks))
         weights = _fit_logistic(features, targets, shown, label_model)
-        by_kind, by_vote, by_trait = (part.tolist() for part in np.split(weights, [len(names), len(names) + n_labelers]))
+        by_kind, by_vote, by_trait = map(np.ndarray.tolist, np.split(weights, [len(names), len(names) + n_labelers]))
         return cls(reliabilities.tolist(), dict(zip(names, by_kind)), by_vote, by_trait)
 
     def probability(self, kind: Column, votes: Column, traits: Column) -> Column:

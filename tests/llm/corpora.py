@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from shelflife.sources.inputs import literal_table
 
-ODD_TEXTS = [None, "", " \t\n", "x", "!!! ???", "\0", "naïve 中文 😀 　end", "one\x0btwo\x0cthree\r\n"]
+ODD_TEXTS = [None, "", " \t\n", "x", "!!! ???", "\0", "naïve 中文 😀 \u3000end", "one\x0btwo\x0cthree\r\n"]
 
 # Further columns under the names that the operators use for their results and their working columns.
 CLASHING = "value spans score n_tokens token_ids lang_pred kept positions label row shard similarity text_hash".split()

@@ -1,5 +1,6 @@
 """Benchmark leaks against planted items, and against fingerprinting every window for every item."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -20,6 +21,10 @@ def fingerprint(words):
     return np.array(list(map(len, words))) @ (2.0 * bits - 1) > 0
 
 
+def words_of(text):
+    return set(re.findall(r"\w+", text.lower()))
+
+
 def shingles(words):
     counts = Counter(zip(words, words[1:], words[2:]))
     return Counter({shingle: count * len("".join(shingle)) for shingle, count in counts.items()})
@@ -54,7 +59,8 @@ def test_every_window_within_the_radius_and_similarity_is_found(spark, skip_hope
 def test_disguised_items_are_caught_and_odd_texts_left_alone(spark):
     prose = Prose()
     item = prose.text(30)
-    leaky = [item.upper(), item.replace(" ", " | "), prose.edited(item, 2), f"{prose.text(300_000)} {item}.", f"{item} " * 300]
+    leaky = [item.upper(), item.replace(" ", " | "), prose.edited(item, 2)]
+    leaky += [f"{prose.text(300_000)} {item}.", f"{item} " * 300]
     clean = [*ODD_TEXTS, " ".join(sorted(item.split())), prose.text(500)]
     benchmark = table(spark, [(7, item), (7, item), (3, item), *enumerate(ODD_TEXTS[:6], start=10)], ITEMS)
     report = by_id(contamination_report(documents(spark, leaky + clean), benchmark))
@@ -77,4 +83,5 @@ def test_the_query_finds_every_verbatim_item_of_the_sample(spark, medium_dir):
     items = read_table(spark, medium_dir, "benchmark").collect()
     for doc, row in zip(by_id(read_table(spark, medium_dir)), by_id(benchmark_contamination(spark, medium_dir))):
         assert {item.item_id for item in items if item.text in doc.text} <= set(row.item_ids)
-        assert all(len(set(item.text.split()) - set(doc.text.split())) < 9 or doc.text.isupper() for item in items if item.item_id in row.item_ids)
+        for item in (item for item in items if item.item_id in row.item_ids):
+            assert len(words_of(item.text) & words_of(doc.text)) > 0.7 * len(words_of(item.text))

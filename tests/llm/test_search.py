@@ -42,7 +42,8 @@ def test_results_equal_exhaustive_scoring_with_ties_by_id(spark, shard_bytes, k)
     rare, common = Prose(), Prose(1, n_words=30)
     texts = [f"{rare.text(size)} {common.text(size)}" for size in (2, 5, 20, 50) * 150]
     texts += [*ODD_TEXTS, *[texts[2]] * 40, rare.text(40_000)]
-    queries = list(enumerate([*texts[::13], *ODD_TEXTS, texts[2], texts[-1], common.text(1), common.text(9), "unheard"]))
+    asked = [*texts[::13], *ODD_TEXTS, texts[2], texts[-1], common.text(1), common.text(9), "unheard"]
+    queries = list(enumerate(asked))
     index = build_index(documents(spark, texts), shard_bytes)
     found = top_k(index, table(spark, queries, QUERIES), k, block_bytes=150_000)
     assert_exact(found, enumerate(texts), queries, k)

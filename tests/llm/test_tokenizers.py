@@ -14,8 +14,8 @@ from shelflife.llm.vocabulary import TOKENIZER_DIR_VARIABLE, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 from tests.support import plan_of
 
-FRAGMENTS = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "a", "aa", "é"]
-FRAGMENTS += ["1", "23", "²", "!", "=", "<|endoftext|>", "<|", " the", "😀", "中", "\0", "́"]
+FRAGMENTS = ["'", "s", "t", "re", "ll", "S", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "a", "aa", "é"]
+FRAGMENTS += ["1", "23", "²", "!", "=", "<|endoftext|>", "<|", " the", "😀", "中", "\0", "\u0301"]
 
 
 @pytest.fixture(scope="module")
