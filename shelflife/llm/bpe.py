@@ -6,7 +6,6 @@ enters the pairs that these merges create into their lists.
 """
 
 import heapq
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.llm.arrays import bounds_of, from_binary, from_lists, ranges, run_bounds, to_binary, to_lists
-from shelflife.llm.documents import text
+from shelflife.llm.arrays import bounds_of, from_binary, from_lists, ranges, run_bounds, to_binary, to_lists, to_structs
+from shelflife.llm.documents import text, with_fields
 from shelflife.llm.tasks import share, vectorised
 from shelflife.llm.vocabulary import Vocabulary
 
 # So much of a partition's text is indexed at a time. Each active rank costs one step, whatever the size.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 4 << 20
+
+_PAIRS_AT_ONCE = 1 << 18
 
 # Stands between pieces, for a symbol that was merged away, and for the rank of a pair that has none.
 _NONE = -1
@@ -39,7 +40,8 @@ class _PairIndex:
         self.rank_at = np.full(len(symbols), _NONE, np.int32)
         self.lists: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._enter(places[:-1])
+        for portion in np.array_split(places[:-1], len(places) // _PAIRS_AT_ONCE + 1):
+            self._enter(portion)
 
     def _enter(self, positions: np.ndarray) -> None:
         ranks = self.pairs.get_indexer(self.symbols[positions] << 32 | self.symbols[self.after[positions]])
@@ -79,10 +81,13 @@ class _PairIndex:
         return self.symbols
 
 
-@dataclass(frozen=True)
-class _Encoder:
-    vocabulary: Vocabulary
-    pairs: pd.Index
+class _Coder:
+    """A vocabulary with its pairs indexed by rank, and its tokens by id with an empty one after the last."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.pairs = pd.Index(vocabulary.merges[:, 0] << 32 | vocabulary.merges[:, 1])
+        self.tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         data, bounds = from_binary(pieces)
@@ -104,6 +109,18 @@ class _Encoder:
         first_pieces = np.searchsorted(pieces.bounds, pieces.text_bounds)
         return to_lists(per_piece.values, np.asarray(per_piece.offsets)[first_pieces])
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells."""
+        (ids, sizes), nothing = from_lists(lists), len(self.tokens) - 1
+        known = np.where((ids >= 0) & (ids < nothing), ids, nothing).astype(np.int32)
+        data, bounds = from_binary(self.tokens.take(known))
+        return to_binary(data, bounds[bounds_of(sizes)]).cast(pa.binary())
+
+    def both_ways(self, texts: pa.Array) -> pa.StructArray:
+        """The token ids of each text, and the text that they spell."""
+        token_ids = self.encode(texts)
+        return to_structs(token_ids=token_ids, decoded=self.decode(token_ids).cast(pa.string()))
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Add the `token_ids` of each whole text, and their number as `n_tokens`.
@@ -112,8 +129,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
     the left. A null or empty text has no tokens. Each row is encoded on its own and nothing is shuffled; the
     new columns replace any of the same names.
     """
-    merges = vocabulary.merges
-    shared = share(docs.sparkSession, _Encoder(vocabulary, pd.Index(merges[:, 0] << 32 | merges[:, 1])))
+    shared = share(docs.sparkSession, _Coder(vocabulary))
     token_ids = vectorised(lambda texts: shared.value.encode(texts), text(), "ARRAY<INT>", index_bytes)
     return docs.withColumn("token_ids", token_ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -124,13 +140,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are no valid UTF-8
     become U+FFFD. The new column replaces any of the same name.
     """
-    shared = share(rows.sparkSession, pa.array([*vocabulary.tokens, b""], pa.large_binary()))
+    shared = share(rows.sparkSession, _Coder(vocabulary))
+    spelled = vectorised(lambda lists: shared.value.decode(lists), F.col("token_ids").cast("ARRAY<INT>"), "BINARY")
+    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
-    def spell(lists: pa.Array) -> pa.Array:
-        tokens, (ids, sizes) = shared.value, from_lists(lists)
-        nothing = len(tokens) - 1
-        data, bounds = from_binary(tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing).astype(np.int32)))
-        return to_binary(data, bounds[bounds_of(sizes)]).cast(pa.binary())
 
-    spelled = vectorised(spell, F.col("token_ids").cast("ARRAY<INT>"), "BINARY")
-    return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The same as `decode` after `encode`, in one Python worker per task instead of two."""
+    shared, result = share(docs.sparkSession, _Coder(vocabulary)), "STRUCT<token_ids: ARRAY<INT>, decoded: STRING>"
+    coded = with_fields(docs, vectorised(lambda texts: shared.value.both_ways(texts), text(), result, index_bytes))
+    return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))

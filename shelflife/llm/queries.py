@@ -44,8 +44,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_encoding(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Each document encoded and decoded again: its number of tokens, and digests of the ids and of the text."""
-    vocabulary = Vocabulary.load(tokenizer)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir), Vocabulary.load(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -40,10 +40,18 @@ def _cut(rows: pa.Array | pa.RecordBatch, sized: pa.Array, limit: int) -> Iterat
     return (rows.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:]))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker idles after its task, beside those of other operators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` exceeds `limit` bytes by one document at most."""
     for batch in batches:
         yield from _cut(batch, batch["text"], limit)
+        del batch
+    _release_memory()
 
 
 def vectorised(
@@ -54,6 +62,8 @@ def vectorised(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, _cut(batch, batch, limit))
+            del batch
+        _release_memory()
 
     # The mark only keeps Catalyst from copying the call into a filter on its result, which would run it twice.
     return F.arrow_udf(in_slices, result).asNondeterministic()(values)
