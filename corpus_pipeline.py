@@ -40,8 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and whether the ids are `lossless`: they decode to the text, null as empty."""
-    vocabulary = Vocabulary.load(TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, Vocabulary.load(TOKENIZER))
     return decoded.withColumn("lossless", F.col("decoded") == text()).drop("decoded")
 
 
