@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.days import PANEL_DAYS, all_days
 from shelflife.functions.text import count_ids
 from shelflife.functions.times import SECONDS_PER_DAY, utc_day_of_month
+from shelflife.operators.joins import hot_keys, lookup_join
 from shelflife.panel.catalogue import FIRST_PARTY, THIRD_PARTY, third_party
 from shelflife.panel.logs import total_units
 from shelflife.sources.scratch import materialize
@@ -100,68 +100,6 @@ def event_study(panel: DataFrame) -> DataFrame:
     return treated.groupBy(F.expr("day_of_month - space_entry_day AS days_since_entry")).agg(*map(F.expr, figures))
 
 
-def entry_effects(panel: DataFrame) -> DataFrame:
-    """The two-way fixed-effects estimate of entry on a third-party SKU's daily units and clicks.
-
-    In a balanced panel, SKU and day effects are removed by taking out the means of both. Entry hits a whole
-    space, so the regression needs just one row per space and day, and standard errors are clustered by
-    space. Spaces whose entry is undecided are left out.
-    """
-    outcomes = ", ".join(f"'{name}', SUM({name})" for name in ("units_sold", "n_clicks"))
-    cells = (
-        third_party(panel)
-        .where("space_entered IS NOT NULL")
-        .groupBy("product_space", "space_entry_day", "day_of_month", "after_entry")
-        .agg(F.expr("COUNT(*) AS skus"), F.expr(f"MAP({outcomes}) AS sums"))
-        .selectExpr("* EXCEPT (sums)", "EXPLODE(sums) AS (outcome, total)")
-    )
-    cells = materialize(cells, "space_days")
-    # Two outcomes on 31 days, so safe to broadcast.
-    days = (
-        cells.groupBy("outcome", "day_of_month")
-        .agg(F.expr("SUM(after_entry * skus) / SUM(skus) AS day_share"), F.expr("SUM(total) / SUM(skus) AS day_mean"))
-        .withColumn("overall_share", F.avg("day_share").over(Window.partitionBy("outcome")))
-    )
-    own_share = f"COALESCE({PANEL_DAYS + 1} - space_entry_day, 0) / {PANEL_DAYS}"
-    flag = f"ROUND(after_entry - day_share - {own_share} + overall_share, 14)"
-    sums = ["MAX(skus) AS skus", "SUM(flag * (total - skus * day_mean)) AS xy", "SUM(flag * flag * skus) AS xx"]
-    spaces = (
-        cells.join(F.broadcast(days), ["outcome", "day_of_month"])
-        .withColumn("flag", F.expr(flag))
-        .groupBy("outcome", "product_space", "space_entry_day")
-        .agg(*map(F.expr, sums))
-    )
-    effect = "TRY_DIVIDE(SUM(xy), SUM(xx))"
-    scatter = f"GREATEST(SUM(xy * xy) - 2 * {effect} * SUM(xy * xx) + POW({effect}, 2) * SUM(xx * xx), 0)"
-    figures = [
-        "SUM(skus) AS n_skus",
-        "COUNT(*) AS n_spaces",
-        "COUNT(space_entry_day) AS n_entered_spaces",
-        f"{effect} AS effect",
-        f"TRY_DIVIDE(SQRT({scatter} * TRY_DIVIDE(COUNT(*), COUNT(*) - 1)), SUM(xx)) AS std_err",
-    ]
-    return spaces.groupBy("outcome").agg(*map(F.expr, figures))
-
-
-def survival_curves(master: DataFrame) -> DataFrame:
-    """Kaplan-Meier curves of third-party listings through the month, with and without first-party entry.
-
-    A SKU is at risk on each day up to that of its delisting, and counts as `after_entry` only from its
-    space's entry day on, so the days that it survived beforehand are not credited to the entry.
-    """
-    exit_day = utc_day_of_month(F.col("deactivate_epoch")).alias("exit_day")
-    cohorts = third_party(master).where("space_entered IS NOT NULL").groupBy("space_entry_day", exit_day).count()
-    days = (
-        cohorts.withColumn("day_of_month", F.explode(all_days()))
-        .where("(day_of_month <= exit_day) IS NOT FALSE")
-        .groupBy(F.expr("COALESCE(INT(day_of_month >= space_entry_day), 0) AS after_entry"), "day_of_month")
-        .agg(F.sum("count").alias("n_at_risk"), F.expr("SUM(IF(day_of_month = exit_day, count, 0)) AS n_exits"))
-        .withColumn("hazard", F.col("n_exits") / F.col("n_at_risk"))
-    )
-    so_far = Window.partitionBy("after_entry").orderBy("day_of_month")
-    return days.withColumn("survival", F.product(1 - F.col("hazard")).over(so_far))
-
-
 def brand_order_shift(flagged_orders: DataFrame) -> DataFrame:
     """Per entered brand, seller type and side of the entry date: order lines, buyers, units and revenue.
 
@@ -190,3 +128,46 @@ def first_party_shares(panel: DataFrame) -> DataFrame:
         "TRY_DIVIDE(t1_units, t1_units + t2_units) AS t1_unit_share",
         "TRY_DIVIDE(t1_clicks, t1_clicks + t2_clicks) AS t1_click_share",
     )
+
+
+def spillover(skus: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per shared space and seller type: the users who viewed it, and how many then bought from either type.
+
+    Both logs are reduced to one row per user and SKU before they meet the catalogue, and to one row per user and
+    space with the first view and last purchase of each type. No click is ever paired with an order.
+    """
+    types = (FIRST_PARTY, THIRD_PARTY)
+    skus = skus.where(f"sku_id IS NOT NULL AND attributes_complete = 1 AND seller_type IN {types}")
+    skus = materialize(skus.select("sku_id", "seller_type", "product_space"), "skus")
+
+    def per_user(log: DataFrame, keys: list[str], time: str) -> DataFrame:
+        times = log.dropna(subset=["user_id", *keys]).groupBy("user_id", *keys).agg(F.expr(time))
+        return lookup_join(times, skus, keys, "inner", hot_keys(log, keys))
+
+    views = per_user(clicks, ["sku_id"], "MIN(request_epoch) AS viewed")
+    purchases = per_user(orders, ["sku_id", "seller_type"], "MAX(request_epoch) AS bought")
+    times = [
+        F.expr(f"{pick}(IF(seller_type = {seller}, {name}, NULL)) AS {name}_{seller}")
+        for pick, name in (("MIN", "viewed"), ("MAX", "bought"))
+        for seller in types
+    ]
+    sides = ", ".join(
+        f"{own}, viewed_{own}, bought_{own} >= viewed_{own}, bought_{other} >= viewed_{own}"
+        for own, other in (types, types[::-1])
+    )
+    viewers = (
+        views.unionByName(purchases, allowMissingColumns=True)
+        .groupBy("product_space", "user_id")
+        .agg(*times)
+        .selectExpr("product_space", f"STACK(2, {sides}) AS (viewed_type, viewed, same, other)")
+    )
+    counts = viewers.groupBy("product_space", "viewed_type").agg(
+        F.count("viewed").alias("n_viewers"),
+        F.count_if("same").alias("n_bought_same"),
+        F.count_if("other").alias("n_bought_other"),
+        F.expr("COUNT_IF(same AND other) AS n_bought_both"),
+    )
+    sellers = skus.groupBy("product_space").agg(F.collect_set("seller_type").alias("types"))
+    shared = sellers.where(F.size("types") == 2).selectExpr("product_space", "EXPLODE(types) AS viewed_type")
+    cells = shared.join(counts, ["product_space", "viewed_type"], "left").fillna(0)
+    return cells.withColumn("cross_rate", F.try_divide("n_bought_other", "n_viewers"))

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.analysis import activity, audits, demand, entry
+from shelflife.analysis import activity, audits, demand, effects, entry
 from shelflife.panel.history import PANEL_COLUMNS, unfold
 from shelflife.panel.logs import all_actions
 from shelflife.panel.market import Market
@@ -13,6 +13,7 @@ from shelflife.plans.panel_build import RAW_TABLES
 from shelflife.sources.inputs import read_input
 from shelflife.sources.scratch import materialize
 
+DEFAULT_MONTH = "2023-03"
 PREVIEW_ROWS = 6
 
 
@@ -93,14 +94,21 @@ def entry_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry.event_study(Market(spark, data_dir).space_panel)
 
 
-def entry_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much entry shifts a third-party SKU's daily units and clicks, net of SKU and day effects."""
-    return entry.entry_effects(Market(spark, data_dir).space_panel)
+def entry_effect_estimate(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """By how much the platform's entry shifts a third-party SKU's units and clicks, net of SKU and day effects."""
+    market = Market(spark, data_dir)
+    return effects.entry_effects(unfold(market.history(market.platform_master)), month)
+
 
+def exit_survival_curve(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The daily risk of delisting and the share of SKUs that survive it, with and without the platform's entry."""
+    return effects.survival_curves(Market(spark, data_dir).platform_master, month)
 
-def exit_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily risk of delisting and the share of SKUs that survive it, with and without entry."""
-    return entry.survival_curves(Market(spark, data_dir).space_master)
+
+def cross_seller_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each shared space, how many users viewed one seller type's SKUs and then bought from the other."""
+    market = Market(spark, data_dir)
+    return entry.spillover(market.skus, market.clicks, market.orders)
 
 
 def first_party_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 WITH at_risk AS (
-    SELECT after_entry, day_of_month, day(make_timestamp(deactivate_epoch * 1000000)) AS exit_day
-    FROM balanced_panel_job
-    WHERE seller_type = 2 AND space_entered IS NOT NULL AND day_of_month <= coalesce(exit_day, 31)
+    SELECT * FROM listed_days WHERE coalesce(day_epoch <= deactivate_epoch, true)
 ), days AS (
     SELECT
         after_entry, day_of_month,
         count(*) AS n_at_risk,
-        count(*) FILTER (day_of_month = exit_day) AS n_exits,
+        count(*) FILTER (day_epoch = deactivate_epoch) AS n_exits,
         n_exits / n_at_risk AS hazard
     FROM at_risk
     GROUP BY after_entry, day_of_month

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.text import CATALOGUE_PLACEHOLDERS, clean_text, whole_number
-from shelflife.functions.times import midnight_epoch, parse_date, utc_day_of_month
+from shelflife.functions.times import SECONDS_PER_DAY, midnight_epoch, parse_date, utc_day_of_month
 from shelflife.operators.joins import hot_keys, lookup_join
 from shelflife.sources.schemas import SCHEMAS
 
@@ -127,6 +127,19 @@ def with_competition(rows: DataFrame, typed: DataFrame) -> DataFrame:
     return lookup_join(with_space, brand_profile(typed), ["brand_id"], hot=hot_brands)
 
 
+def with_platform_entry(rows: DataFrame, typed: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add when the platform itself first listed in the row's group, beside the entry date that takes any seller."""
+    first_party = F.min(F.when(F.col("seller_type") == FIRST_PARTY, F.col("activate_epoch")))
+    any_seller = F.min("activate_epoch")
+    dates = typed.groupBy(key).agg(
+        any_seller.alias(f"{prefix}_entry_epoch"),
+        first_party.alias(f"{prefix}_platform_epoch"),
+        ((first_party - any_seller) / SECONDS_PER_DAY).cast("int").alias(f"{prefix}_lag_days"),
+    )
+    entered = dates.where(f"{prefix}_platform_epoch IS NOT NULL")
+    return lookup_join(rows.drop(f"{prefix}_entry_epoch"), entered, [key], hot=hot_keys(typed, [key]))
+
+
 def _varies(name: str) -> str:
     return f"(COUNT({name}) NOT IN (0, COUNT(*)) OR NOT MIN({name}) <=> MAX({name}))"
 

@@ -66,3 +66,8 @@ class Market:
     def space_panel(self) -> DataFrame:
         """The panel of `space_master`."""
         return history.unfold(self.history(self.space_master))
+
+    @cached_property
+    def platform_master(self) -> DataFrame:
+        """`space_master` with the date on which the platform itself first listed in each space."""
+        return catalogue.with_platform_entry(self.space_master, self.listings, "product_space", "space")

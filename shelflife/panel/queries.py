@@ -105,6 +105,15 @@ def sku_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = No
     return _stored(cleaned, panel_build.CATALOGUE_STAGE, output)
 
 
+def platform_entry_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store for every SKU when the platform itself first listed in its space and brand, and when any seller did."""
+    market = Market(spark, data_dir)
+    skus = market.skus.select("sku_id", "seller_type", "brand_id", "product_space")
+    for key, prefix in (("product_space", "space"), ("brand_id", "brand")):
+        skus = catalogue.with_platform_entry(skus, market.listings, key, prefix)
+    return _stored(skus, "platform_entry_job", output)
+
+
 def order_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every order line, cleaned, with calendar fields and the counts of its SKU and day."""
     cleaned = panel_build.cleaned_orders(read_input(spark, data_dir, "order_raw"))
