@@ -18,7 +18,6 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     panel = commands.add_parser("panel", help="turn the three CSV exports into the five stage tables")
-    panel.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
     study = commands.add_parser("study", help="tune, fit and explain the exit models on the stored panel")
     for setting in fields(Budget):
         option = "--" + setting.name.replace("_", "-")
@@ -42,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelflife").setLevel(logging.INFO)
     spark = build_session()
     if options.command == "panel":
-        build_panel(spark, options.folder, multiline=not options.single_line).show(truncate=False)
+        build_panel(spark, options.folder).show(truncate=False)
     elif options.command == "study":
         budget = Budget(**{setting.name: getattr(options, setting.name) for setting in fields(Budget)})
         run_study(spark, options.folder, budget).show(truncate=False)

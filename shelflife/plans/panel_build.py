@@ -66,14 +66,14 @@ def data_folder(argument: str | None) -> str:
     return folder
 
 
-def build_panel(spark: SparkSession, data_dir: str | None = None, multiline: bool = True) -> DataFrame:
+def build_panel(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     """Turn the folder's three CSV exports into the five stage tables, and return their control figures.
 
     All exports are checked before anything is written. A stage is reused if it was finished from the
     very files that lie there now, so a stopped run resumes and a new export rebuilds what depends on it.
     """
     folder = data_folder(data_dir)
-    raw = {table: read_export(spark, export_path(folder, table), table, multiline) for table in RAW_TABLES}
+    raw = {table: read_export(spark, export_path(folder, table), table) for table in RAW_TABLES}
     versions = {table: fingerprint(spark, export_path(folder, table)) for table in RAW_TABLES}
 
     def stage(name: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:

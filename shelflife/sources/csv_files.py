@@ -1,12 +1,14 @@
 """CSV files as other tools write and expect them: UTF-8, a header, doubled quotes and NA for null."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelflife.session import shuffle_partitions
 from shelflife.sources.files import Location
 from shelflife.sources.schemas import SCHEMAS
-from shelflife.sources.store import Versions
 
 _DIALECT = {
     "header": True,
@@ -23,6 +25,8 @@ _DIALECT = {
 _HEADER_ALIASES = {"type": "seller_type"}
 _OPTIONAL_COLUMNS = {"load_date"}
 
+_PART_FILE = r"part-[0-9a-f-]+\.csv"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows into a new folder of CSV files, each with a header."""
@@ -36,10 +40,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def publish_csv(rows: DataFrame, path: str) -> str:
-    """Replace the CSV export kept under the path, and return the folder that holds its files."""
-    return Versions(rows.sparkSession, path).commit(
-        lambda folder: write_csv(rows, folder), {"schema": rows.schema.toDDL()}
-    )
+    """Make the CSV files of the folder hold exactly these rows, and return the folder.
+
+    The new files are written aside and moved in only when all are finished; a rerun heals a stop during the
+    moves. Those of an earlier export are kept in `_superseded`, under a suffix that no CSV reader picks up.
+    """
+    spark, draft = rows.sparkSession, f"{path}/_draft-{uuid.uuid4().hex[:12]}"
+    write_csv(rows, draft)
+    Location(spark, f"{path}/_superseded").create_folder()
+    for name in Location(spark, path).names(_PART_FILE):
+        Location(spark, f"{path}/{name}").move_to(f"{path}/_superseded/{name}.old")
+    for name in Location(spark, draft).names(_PART_FILE):
+        Location(spark, f"{draft}/{name}").move_to(f"{path}/{name}")
+    return path
 
 
 def export_path(data_dir: str, table: str) -> str:
@@ -47,15 +60,22 @@ def export_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.csv"
 
 
-def read_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record spans lines, which leaves some line with an odd number of quotes. Large files are split."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the CSV export of a raw table under its declared schema.
 
     Columns are found by their header names, in any order and letter case; further columns pass
-    through as text. A number field that holds no number becomes null. Files whose fields may hold
-    line breaks are read by one task each; with `multiline` off, large files are split as well.
+    through as text. A number field that holds no number becomes null. A large file is read by many tasks,
+    unless a field of the export holds a line break: then each file is parsed by one task and dealt out from there.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"The {table} export is missing: {path}")
+    multiline = _has_line_breaks(spark, path)
     options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     names = [_HEADER_ALIASES.get(name, name) for name in (column.strip().lower() for column in header)]
@@ -66,6 +86,8 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool = Tr
 
     as_text = StructType([StructField(column, StringType()) for column in header])
     rows = spark.read.schema(as_text).options(**options).csv(path).toDF(*names)
+    if multiline:
+        rows = rows.repartition(shuffle_partitions(spark))
     typed = [
         (F.col(field.name) if field.name in names else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in declared

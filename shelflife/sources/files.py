@@ -49,6 +49,11 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not publish {self._path.toString()}")
 
+    def move_to(self, target: str) -> None:
+        """Give this file a path, on the same file system, at which nothing lies yet."""
+        if not self._fs.rename(self._path, self._java("hadoop.fs.Path")(target)):
+            raise OSError(f"Could not move {self.path} to {target}")
+
     def create_folder(self) -> None:
         """Create an empty folder here."""
         self._fs.mkdirs(self._path)

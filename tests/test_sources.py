@@ -9,8 +9,8 @@ from shelflife.sources import store
 from shelflife.sources.csv_files import publish_csv, read_csv, read_export
 from shelflife.sources.inputs import fingerprint, literal_table
 from shelflife.sources.scratch import materialize
-from shelflife.sources.store import Table, Versions
-from tests.support import assert_same_rows, stopping_at_commit
+from shelflife.sources.store import Table
+from tests.support import assert_same_rows, session_settings, stopping_at_commit
 
 
 def pairs(spark, *rows):
@@ -67,7 +67,7 @@ def test_csv_keeps_every_value_and_a_rerun_replaces_it(spark, tmp_path):
     rows = rows.selectExpr("*", "TIMESTAMP_SECONDS(1678588200) AS time", "note AS again")
     publish_csv(rows.limit(1), f"{tmp_path}/export")
     folder = publish_csv(rows, f"{tmp_path}/export")
-    assert Versions(spark, f"{tmp_path}/export").current() == [folder]
+    assert folder == f"{tmp_path}/export" and set(Path(folder).rglob("*.csv")) == set(Path(folder).glob("*.csv"))
     assert_same_rows(read_csv(spark, folder, rows.schema), rows)
     texts = [path.read_text() for path in Path(folder).glob("*.csv")]
     assert all(text.startswith("note,price,time,again\n") for text in texts)
@@ -91,3 +91,14 @@ def test_an_export_is_read_by_its_header(spark, tmp_path):
         "load_date": None,
         "gift.wrap": "yes",
     }
+
+
+def test_one_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "clicks.csv"
+    lines = (f's{number},u,2023-03-01 10:00:00,app,"a,""b"""\n' for number in range(20_000))
+    path.write_text("sku_id,user_id,request_time,channel,referrer\n" + "".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        clicks = read_export(spark, str(path), "click_raw")
+        clicks = clicks.selectExpr("*", "INPUT_FILE_BLOCK_START() AS block").collect()
+    assert len({row.block for row in clicks}) > 10 and {row.referrer for row in clicks} == {'a,"b"'}
+    assert len(clicks) == len({row.sku_id for row in clicks}) == 20_000
