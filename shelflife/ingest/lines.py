@@ -15,6 +15,7 @@ FEEDS = {
     feed: [field for field in SCHEMAS[f"{feed}_raw"] if field.name != "load_date"] for feed in ("sku", "order", "click")
 }
 ORIGIN_COLUMNS = ["file_name", "line_no"]
+LINE_KEY = [*ORIGIN_COLUMNS, "line_hash"]
 
 BAD_QUOTE = "bad_quote"
 FIELD_COUNT = "field_count"
@@ -46,7 +47,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("feed").isin(*FEEDS)).where(f"line_no != {_HEADER_LINE} AND line_text != ''")
     # Later filters would each be rewritten to split the line again; they cannot be pushed past a generator.
     split = data.withColumn("fields", F.explode(F.array(F.transform(fields, _content))))
-    return split.withColumn("problem", F.expr(problem))
+    return split.withColumns({"problem": F.expr(problem), "line_hash": F.xxhash64(text)})
 
 
 def _field_value(index: int, field: StructField) -> Column:
@@ -57,13 +58,13 @@ def _field_value(index: int, field: StructField) -> Column:
 def accepted_rows(split: DataFrame, feed: str) -> DataFrame:
     """The feed's well-formed lines as raw rows with their origin. A mistyped number becomes null."""
     values = (_field_value(index, field).alias(field.name) for index, field in enumerate(FEEDS[feed]))
-    return split.where(f"feed = '{feed}' AND problem IS NULL").select("line_id", *values, *ORIGIN_COLUMNS)
+    return split.where(f"feed = '{feed}' AND problem IS NULL").select("line_id", *values, *LINE_KEY)
 
 
 def rejected_lines(split: DataFrame, feed: str) -> DataFrame:
     """The feed's malformed lines with their origin and the reason."""
     rejected = split.where(f"feed = '{feed}' AND problem IS NOT NULL")
-    return rejected.selectExpr("line_id", *ORIGIN_COLUMNS, "problem AS reason", "line_text")
+    return rejected.selectExpr("line_id", *LINE_KEY, "problem AS reason", "line_text")
 
 
 def problems(split: DataFrame) -> DataFrame:

@@ -104,10 +104,13 @@ class LivePanel:
         """Record the delivery's visits, and return its clicks and first-time clickers per SKU and day."""
         visitor = [*SKU_DAY, "user_id"]
         seen = self._clickers.read().where(_loaded_on(merged)).select(*visitor) if merged else None
-        visits = self._clickers.append(
-            clicks.groupBy(*visitor).agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
-        ).where("day_of_month IS NOT NULL")
-        first_visits = visits if seen is None else null_safe_join(visits, seen, visitor, "left_anti")
+        visits = clicks.groupBy(*visitor).agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
+        # Stored in order of their day, so that Parquet's statistics let a later delivery skip the other days.
+        visits = self._clickers.append(visits.sortWithinPartitions("day_of_month")).where("day_of_month IS NOT NULL")
+        first_visits = visits
+        if seen is not None:
+            days = [row.day_of_month for row in visits.select("day_of_month").distinct().collect()]
+            first_visits = null_safe_join(visits, seen.where(F.col("day_of_month").isin(days)), visitor, "left_anti")
         return (
             visits.selectExpr(*SKU_DAY, "n_clicks", "0 AS n_clickers")
             .union(first_visits.selectExpr(*SKU_DAY, "0", "1"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.ingest.lines import ORIGIN_COLUMNS, accepted_rows, rejected_lines, split_lines
+from shelflife.ingest.lines import LINE_KEY, accepted_rows, rejected_lines, split_lines
+from shelflife.panel.market import Market
+from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table
 from shelflife.streaming.sinks import Sink, start_stream
 
@@ -22,14 +24,15 @@ def quarantine_table(spark: SparkSession, feed: str, folder: str) -> Table:
 def load_lines(lines: DataFrame, feed: str, folder: str) -> DataFrame:
     """Add the feed's lines to its raw and quarantine tables, and return the raw table.
 
-    A line is known by its file and line number, so a file that is sent again adds nothing and one that
-    arrives in parts is completed. Each table is checked on its own, which heals a stop between the two.
+    A line is known by its file, its number and its text. So a file that is sent again adds nothing, one that
+    arrives in parts is completed, and new lines under an old file name are loaded. Each table is checked on
+    its own, which heals a stop between the two.
     """
     spark = lines.sparkSession
     split = split_lines(lines)
     raw, quarantine = raw_table(spark, feed, folder), quarantine_table(spark, feed, folder)
     for table, rows in ((raw, accepted_rows(split, feed)), (quarantine, rejected_lines(split, feed))):
-        unseen = rows.join(table.read(), ORIGIN_COLUMNS, "left_anti") if table.current() else rows
+        unseen = rows.join(table.read(), LINE_KEY, "left_anti") if table.current() else rows
         table.append(unseen.select(*rows.columns))
     return raw.read()
 
@@ -41,4 +44,13 @@ def start_loading(lines: DataFrame, feed: str, folder: str, interval: str | None
         Sink(quarantine_table(lines.sparkSession, feed, folder), lambda batch: rejected_lines(batch, feed)),
     ]
     split = split_lines(lines.where(F.col("feed") == feed))
-    return start_stream(split, sinks, f"{folder}/{feed}_checkpoint", interval)
+    return start_stream(split, sinks, f"{folder}/{feed}_checkpoint", interval, cached=True)
+
+
+class DeliveredMarket(Market):
+    """A market whose raw tables are the accepted rows of the folder's delivered CSV lines."""
+
+    def raw(self, table: str) -> DataFrame:
+        """A feed's accepted rows, parsed once. They have no load date."""
+        rows = accepted_rows(split_lines(super().raw("csv_lines")), table.removesuffix("_raw"))
+        return materialize(rows.drop("line_id", *LINE_KEY), table)

@@ -33,7 +33,7 @@ CATALOGUE_COLUMNS = [
 
 def _load(spark: SparkSession, data_dir: str, feed: str, output: str | None) -> DataFrame:
     folder = output or scratch_path(spark, "ingest")
-    return loading.load_lines(read_input(spark, data_dir, "csv_lines"), feed, folder).drop(*lines.ORIGIN_COLUMNS)
+    return loading.load_lines(read_input(spark, data_dir, "csv_lines"), feed, folder).drop(*lines.LINE_KEY)
 
 
 def sku_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def click_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     """Stream delivered click lines into a raw table exactly once, and quarantine malformed ones."""
     folder = output or scratch_path(spark, "ingest")
     loading.start_loading(stream_input(spark, data_dir, "csv_lines"), "click", folder).awaitTermination()
-    return loading.raw_table(spark, "click", folder).read().drop(*lines.ORIGIN_COLUMNS)
+    return loading.raw_table(spark, "click", folder).read().drop(*lines.LINE_KEY)
 
 
 def csv_parse_problems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

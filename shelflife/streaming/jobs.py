@@ -22,8 +22,8 @@ from shelflife.sources.store import Table
 from shelflife.streaming.sinks import Sink, start_stream
 
 
-def _start(stream: DataFrame, sink: Sink, interval: str | None) -> StreamingQuery:
-    return start_stream(stream, [sink], f"{sink.table.path}/checkpoint", interval)
+def _start(stream: DataFrame, sink: Sink, interval: str | None, cached: bool = False) -> StreamingQuery:
+    return start_stream(stream, [sink], f"{sink.table.path}/checkpoint", interval, cached)
 
 
 def _first_occurrences(stream: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def start_entry_flags(
     def flagged(batch: DataFrame) -> DataFrame:
         return flag_orders(batch, lookup).drop(*ENTRY_EPOCHS, "n_listings")
 
-    return _start(orders, Sink(table, flagged), interval)
+    return _start(orders, Sink(table, flagged), interval, cached=True)
 
 
 def _streaks(skus: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def start_idle_streaks(
     days = actions.groupBy("sku_id").agg(clicked.bitwiseOR(F.expr(sold)).alias("interacting"))
 
     def changed_streaks(batch: DataFrame) -> DataFrame:
-        # A join may skip its input when the other side is empty, but the state needs every row consumed.
-        return _streaks(null_safe_join(materialize(batch, "interactions"), watched, ["sku_id"]))
+        return _streaks(null_safe_join(batch, watched, ["sku_id"]))
 
-    return _start(days, Sink(table, changed_streaks, ["sku_id"]), interval)
+    # A join may skip its input when the other side is empty, but the state needs every row consumed.
+    return _start(days, Sink(table, changed_streaks, ["sku_id"]), interval, cached=True)

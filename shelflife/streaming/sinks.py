@@ -32,19 +32,27 @@ class Sink:
             self.table.append(self.shape(batch), batch_id=batch_id)
 
 
-def start_stream(stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, interval: str | None) -> StreamingQuery:
+def start_stream(
+    stream: DataFrame, sinks: Sequence[Sink], checkpoint: str, interval: str | None, cached: bool = False
+) -> StreamingQuery:
     """Start or resume a stream into the sinks, whose tables belong to this checkpoint alone.
 
     With an `interval` such as '1 minute' it runs until it is stopped; without one it works off what has
-    arrived and ends. The tables are readable from the start.
+    arrived and ends. The tables are readable from the start. With `cached`, each batch is computed once and
+    whole before the sinks read it, and released after them.
     """
     for sink in sinks:
         if not sink.table.current():
             sink.table.declare(sink.shape(literal_table(stream.sparkSession, [], stream.schema.toDDL())).schema)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        for sink in sinks:
-            sink.deliver(batch, batch_id)
+        try:
+            if cached:
+                batch.persist().count()
+            for sink in sinks:
+                sink.deliver(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -11,7 +11,9 @@ from shelflife.ingest.lines import FEEDS
 from shelflife.ingest.live_panel import LivePanel
 from shelflife.ingest.loading import load_lines, quarantine_table
 from shelflife.panel.market import Market
-from shelflife.sources.inputs import read_input
+from shelflife.sources.files import Location
+from shelflife.sources.inputs import literal_table, read_input
+from shelflife.sources.scratch import run_folder
 from shelflife.sources.store import Table
 from shelflife.streaming import queries as streaming
 from shelflife.streaming.jobs import start_idle_streaks
@@ -33,6 +35,15 @@ def test_a_file_that_arrives_in_parts_and_then_again_is_loaded_once(spark, awkwa
     assert loaded.count() + len(rejected) == lines.where("feed = 'order' AND line_no > 1 AND line_text != ''").count()
 
 
+def test_new_lines_under_an_old_file_name_are_loaded(spark, tmp_path):
+    columns = "line_id LONG, feed STRING, file_name STRING, line_no INT, line_text STRING"
+    for line_id, sku in enumerate("aba"):
+        lines = [(2 * line_id, "sku", "sku.csv", 2, f"{sku},2,b,1,1,,"), (2 * line_id + 1, "sku", "sku.csv", 3, sku)]
+        loaded = load_lines(literal_table(spark, lines, columns), "sku", str(tmp_path))
+    assert sorted(row.sku_id for row in loaded.collect()) == ["a", "b"]
+    assert quarantine_table(spark, "sku", str(tmp_path)).read().count() == 2
+
+
 @pytest.mark.parametrize(
     "query, last_written",
     [
@@ -79,6 +90,8 @@ def test_a_running_stream_splits_a_streak_when_a_late_click_arrives(spark, tmp_p
     write_input(source, "click_raw", [])
     logs = streaming.order_stream(spark, source), streaming.click_stream(spark, source)
     running = start_idle_streaks(*logs, Market(spark, source).skus, table, interval="1 second")
+    scratch = Location(spark, run_folder(spark))
+    scratch_tables = scratch.names(r"[\w-]+")
     try:
         assert table.read().collect() == [("s1", 0, None, 31)]
         for day, expected in ((25, ("s1", 1, 25, 24)), (10, ("s1", 2, 25, 14))):
@@ -88,6 +101,7 @@ def test_a_running_stream_splits_a_streak_when_a_late_click_arrives(spark, tmp_p
             while table.read().collect() != [expected]:
                 assert time.monotonic() < deadline
                 running.processAllAvailable()
+        assert scratch.names(r"[\w-]+") == scratch_tables
     finally:
         running.stop()
 
