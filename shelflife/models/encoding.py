@@ -1,5 +1,6 @@
 """The predictors as numbers: an array of `features` per SKU, in code point order of their names."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,12 @@ class Encoding:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Encoding":
+    def fit(cls, features: DataFrame, max_levels: int = MAX_LEVELS) -> "Encoding":
         """Find the levels that occur, in numeric order with the missing level last."""
         occurring = features.unpivot([], CATEGORICAL_PREDICTORS, "predictor", "level").distinct()
-        found = occurring.limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"The attributes have more than {MAX_LEVELS} values, too many to treat as categories")
+        found = occurring.limit(max_levels + 1).collect()
+        if len(found) > max_levels:
+            raise ValueError(f"The attributes have more than {max_levels} values, too many to treat as categories")
         found.sort(key=lambda row: float("inf") if row.level == MISSING_LEVEL else int(row.level))
         return cls({name: [row.level for row in found if row.predictor == name] for name in CATEGORICAL_PREDICTORS})
 
@@ -38,10 +39,10 @@ class Encoding:
         """The names of the features, in the order of the array."""
         return list(self._definitions())
 
-    def encode(self, features: DataFrame) -> DataFrame:
+    def encode(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each SKU's id, label and `features`. A missing number stays null; an unseen level counts as the base."""
         values = ", ".join(f"DOUBLE({value})" for value in self._definitions().values())
-        return features.selectExpr("sku_id", "exited", f"ARRAY({values}) AS features")
+        return features.selectExpr("sku_id", "exited", *keep, f"ARRAY({values}) AS features")
 
     def per_feature(self, **arrays: Column | str) -> Column:
         """A generator of one row per feature, with its name as `feature` and its element of each array."""

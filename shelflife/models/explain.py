@@ -1,13 +1,12 @@
 """What a model relies on: coefficients, split gain, permutation importance and partial dependence."""
 
-import random
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.functions.draws import SEED, draw_share, random_order
+from shelflife.functions.draws import SEED, draw, draw_share, random_order
 from shelflife.models.fitting import ExitModel, label
 from shelflife.operators.quantiles import quantile_grid
 from shelflife.operators.ranking import with_position
@@ -30,12 +29,11 @@ PROFILED_PREDICTORS = (
 
 
 def coefficients(spark: SparkSession, model: ExitModel) -> DataFrame:
-    """A linear model's intercept and its weight per standard deviation of each feature."""
-    terms = []
-    if model.fitted:
-        weights = zip(model.recipe.encoding.names, model.fitted.coefficients.toArray().tolist(), strict=True)
-        terms = [(INTERCEPT, model.fitted.intercept), *weights]
-    return literal_table(spark, terms, "term STRING, coefficient DOUBLE")
+    """A linear model's intercept and its weight per standard deviation of each feature; null and 0 if unfitted."""
+    names, intercept = model.recipe.encoding.names, model.fitted and model.fitted.intercept
+    weights = model.fitted.coefficients.toArray().tolist() if model.fitted else [0.0] * len(names)
+    terms = [(INTERCEPT, intercept), *zip(names, weights, strict=True)]
+    return literal_table(spark, terms, "feature STRING, coefficient DOUBLE")
 
 
 def tree_nodes(spark: SparkSession, model: ExitModel) -> DataFrame:
@@ -71,21 +69,18 @@ def _replaced_features() -> Column:
 def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, seed: int = SEED) -> DataFrame:
     """The mean absolute error of the probabilities after shuffling each feature, and the labels, across all rows.
 
-    The rows are put in one random order. Each repeat rotates that order by a new random distance, which
-    pairs every row with a donor in a single join. Only rows whose value really changes, in a feature that
-    the model splits on, are scored again; for all others the loss is known to stay the same.
+    Each repeat ranks the rows by a draw of its own, and every row takes the values of the donor whose rank is
+    its position, all in a single join. Only rows whose value really changes, in a feature that the model splits
+    on, are scored again; for all others the loss is known to stay the same.
     """
     spark, names = rows.sparkSession, model.recipe.encoding.names
     shuffled = with_position(rows.select("sku_id", "exited", "features"), [], random_order("permute", seed, "sku_id"))
     scored = materialize(model.score(shuffled).select("position", "features", label().alias("y"), "p_exited"), "scored")
     n_rows, full_loss = scored.selectExpr("COUNT(*)", "AVG(ABS(y - p_exited))").first()
 
-    size, rng = max(n_rows, 1), random.Random(seed)
-    shifts = rng.sample(range(1, size), repeats) if size > repeats else rng.choices(range(size), k=repeats)
-    donors = scored.select("position", "features", "y", F.posexplode(F.lit(shifts))).selectExpr(
-        f"(position + col) % {size} AS position", "pos + 1 AS repeat_no", "features AS donated", "y AS donated_y"
-    )
-    # Spark's size estimate misses that every row donates once per repeat, so rule out a broadcast.
+    size, repeat_numbers = max(n_rows, 1), f"EXPLODE(SEQUENCE(1, {repeats})) AS repeat_no"
+    offered = scored.selectExpr("position AS donor", "features AS donated", "y AS donated_y", repeat_numbers)
+    donors = with_position(offered, ["repeat_no"], [draw("donate", seed, "repeat_no", "donor"), "donor"])
     pairs = scored.hint("merge").join(donors.repartition(shuffle_partitions(spark), "position"), "position")
     pairs = pairs.withColumn("loss", F.expr("ABS(y - p_exited)"))
 

@@ -10,6 +10,10 @@ from shelflife.functions.draws import SEED
 
 TREES = 500
 
+# The deepest tree that MLlib grows, and into how many bins it may cut a feature with more distinct values.
+MAX_DEPTH = 30
+BINS = 256
+
 _COLUMNS = {"featuresCol": "vector", "labelCol": "label"}
 
 
@@ -48,8 +52,9 @@ class Forest:
 
     kind: ClassVar[str] = "forest"
     trees: int = TREES
-    depth: int = 8
+    depth: int = MAX_DEPTH
     min_leaf_rows: int = 10
+    bins: int = BINS
     seed: int = SEED
 
     def estimator(self, n_features: int) -> RandomForestClassifier:
@@ -58,6 +63,7 @@ class Forest:
             **_COLUMNS,
             numTrees=self.trees,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(n_features)),
             seed=self.seed,
@@ -79,6 +85,7 @@ class Boosted:
     row_share: float = 0.8
     features_per_split: int = 20
     exit_weight: float = 10.0
+    bins: int = BINS
     seed: int = SEED
 
     def estimator(self, n_features: int) -> GBTClassifier:
@@ -89,6 +96,7 @@ class Boosted:
             maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInfoGain=self.min_split_gain,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(min(self.features_per_split, n_features)),

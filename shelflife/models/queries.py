@@ -1,8 +1,8 @@
 """Named queries that prepare, fit, tune and explain exit models from the raw tables of a data folder.
 
-The tree-model queries share one study per application and input, so a model is tuned and fitted once and
-then explained. The tuning queries default to `QUICK_SEARCH`; pass `Budget()` for the full search of 520
-fits with 500 trees, which is what `shelflife.plans.study.run_study` does by default.
+The tree-model queries keep their fits, models and tables in one study, so a model is fitted once and then
+explained or applied, also by later applications. The study lies in `output`, or else in Spark's warehouse under
+a name that stands for the input. The tuning queries run the full search unless they are given a smaller `Budget`.
 """
 
 import logging
@@ -12,28 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.features.queries import exit_labels, features_from_raw
-from shelflife.models import explain, shapley
+from shelflife.features.table import exit_features
+from shelflife.ingest.loading import DeliveredMarket
+from shelflife.models import explain, scoring, shapley
 from shelflife.models.bayesian import guided_search
 from shelflife.models.encoding import Encoding, is_complete
 from shelflife.models.fitting import ExitModel
-from shelflife.models.learners import TREES, Boosted, ElasticNet, Forest, Logistic
+from shelflife.models.learners import Boosted, ElasticNet, Forest, Logistic
 from shelflife.models.recipes import DUMMIES_ONLY, SCALED_ONLY, SMOTE, UPSAMPLE, as_one_set, fit_recipe
 from shelflife.models.resampling import Resampler
 from shelflife.models.search import Budget
 from shelflife.models.split import fold_sizes, training_rows, with_split
 from shelflife.models.tuning import CERTAIN, IS_CERTAIN
+from shelflife.panel.catalogue import third_party
 from shelflife.panel.market import Market
 from shelflife.plans.feature_build import build_features
 from shelflife.plans.panel_build import PANEL_STAGE, RAW_TABLES
-from shelflife.plans.study import FINAL_MODEL, Study, run_study
+from shelflife.plans.study import Study, run_study, stored_model
 from shelflife.sources.inputs import fingerprint, input_path
-from shelflife.sources.scratch import materialize, run_folder, scratch_path
+from shelflife.sources.scratch import materialize, scratch_path
 from shelflife.sources.store import Table, Versions
 
 log = logging.getLogger(__name__)
 
-QUICK_SEARCH = Budget(candidates=3, forest_trees=100, boosted_trees=12, max_boosted_depth=3, proposals=3)
-
 # Approximate neighbours are at most this share farther away than the exact ones.
 NEIGHBOUR_SLACK = 1.0
 
@@ -48,17 +49,25 @@ def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_one_set(_encoded(spark, data_dir)[0].where(is_complete()))
 
 
-def _study_folder(spark: SparkSession, data_dir: str) -> str:
-    """This application's study folder for the present content of the raw tables, with their panel in it."""
-    inputs = fingerprint(spark, *(input_path(data_dir, table) for table in RAW_TABLES))
-    folder = f"{run_folder(spark)}/study-{inputs}"
+def _inputs(spark: SparkSession, data_dir: str) -> str:
+    return fingerprint(spark, *(input_path(data_dir, table) for table in RAW_TABLES))
+
+
+def _default_folder(spark: SparkSession, inputs: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelflife/study-{inputs}"
+
+
+def _study_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """The study's folder, with the panel of the raw tables' present content in it."""
+    inputs = _inputs(spark, data_dir)
+    folder = output or _default_folder(spark, inputs)
     Table(spark, f"{folder}/{PANEL_STAGE}").ensure(inputs, lambda: Market(spark, data_dir).panel)
     return folder
 
 
-def shared_study(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> Study:
+def shared_study(spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None) -> Study:
     """The study in which the queries below keep their models and tables."""
-    folder = _study_folder(spark, data_dir)
+    folder = _study_folder(spark, data_dir, output)
     return Study(build_features(spark, folder), folder, budget)
 
 
@@ -163,80 +172,150 @@ def elastic_net_exit_model(
     return _linear_model(spark, data_dir, ElasticNet(penalty=penalty, mixture=mixture), output)
 
 
-def forest_exit_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def linear_model_coefficients(
+    spark: SparkSession, data_dir: str, penalty: float = 0.01, mixture: float = 0.5
+) -> DataFrame:
+    """The elastic net's intercept and weight per scaled feature. A fit that does not converge logs a warning."""
+    learner = ElasticNet(penalty=penalty, mixture=mixture)
+    return explain.coefficients(spark, ExitModel.train(SCALED_ONLY, learner, *_encoded(spark, data_dir)))
+
+
+def _forest(study: Study, settings: Forest) -> tuple[ExitModel, DataFrame]:
+    model = study.model(Forest.kind, UPSAMPLE, settings)
+    importance = study.table("forest_importance")
+    return model, importance.ensure(model.path, lambda: explain.gain_ranking(study.spark, model, top=None))
+
+
+def forest_exit_model(
+    spark: SparkSession, data_dir: str, settings: Forest = Forest(), output: str | None = None
+) -> DataFrame:
     """Store a random forest on the upsampled training SKUs with its importances, and score the complete SKUs."""
-    study = shared_study(spark, data_dir)
-    model = study.model(Forest.kind, UPSAMPLE, Forest(trees=trees))
-    study.table("forest_importance").ensure(model.path, lambda: explain.gain_ranking(spark, model, top=None))
-    return study.scores(model)
+    study = shared_study(spark, data_dir, output=output)
+    return study.scores(_forest(study, settings)[0])
+
+
+def forest_importance(
+    spark: SparkSession, data_dir: str, settings: Forest = Forest(), output: str | None = None
+) -> DataFrame:
+    """All features ranked by their share of the forest's decrease in impurity."""
+    ranking = _forest(shared_study(spark, data_dir, output=output), settings)[1]
+    return ranking.selectExpr("feature", "gain_share AS importance_share", "rank_no")
 
 
-def boosted_exit_model(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
+def boosted_exit_model(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
     """Store class-weighted boosted trees on all training SKUs, and score every SKU with the stored model."""
-    study = shared_study(spark, data_dir)
-    return study.scores(study.model(Boosted.kind, DUMMIES_ONLY, settings or Boosted()))
+    study = shared_study(spark, data_dir, output=output)
+    return study.scores(study.boosted_model(settings))
 
 
-def exit_model_tuning_job(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
+def exit_model_tuning_job(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None
+) -> DataFrame:
     """Cross-validate the nine workflows, and return the best score of each on the six metrics."""
-    study = shared_study(spark, data_dir, budget)
+    study = shared_study(spark, data_dir, budget, output)
     return study.compare_workflows(study.tune())
 
 
-def tuning_fit_notes(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
+def tuning_fit_notes(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None
+) -> DataFrame:
     """The distinct warnings and failures of the cross-validation fits, and where each was raised."""
-    return shared_study(spark, data_dir, budget).tune().notes
+    return shared_study(spark, data_dir, budget, output).tune().notes
 
 
-def bayesian_tuning(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
+def bayesian_tuning(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None
+) -> DataFrame:
     """Tune the boosted model for F1, choosing each further candidate from the scores of the earlier ones."""
-    return guided_search(shared_study(spark, data_dir, budget).cross_validation)
+    return guided_search(shared_study(spark, data_dir, budget, output).cross_validation)
 
 
-def exit_model_final_job(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
+def exit_model_final_job(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None
+) -> DataFrame:
     """Refit the boosted candidate with the best F1, store it with its test predictions, and score every SKU."""
-    study = shared_study(spark, data_dir, budget)
+    study = shared_study(spark, data_dir, budget, output)
     study.test_predictions()
     return study.final_scores()
 
 
-def exit_report_job(spark: SparkSession, data_dir: str, budget: Budget = QUICK_SEARCH) -> DataFrame:
+def exit_report_job(
+    spark: SparkSession, data_dir: str, budget: Budget = Budget(), output: str | None = None
+) -> DataFrame:
     """Run the study from the stored panel to the report's tables, and return the final model's test results."""
-    return run_study(spark, _study_folder(spark, data_dir), budget)
+    return run_study(spark, _study_folder(spark, data_dir, output), budget)
 
 
-def _explained(spark: SparkSession, data_dir: str, settings: Boosted | None) -> tuple[ExitModel, DataFrame]:
-    """The stored final model or, given `settings`, the boosted model that has them; and the study's rows."""
-    study = shared_study(spark, data_dir)
-    if settings:
-        return study.model(Boosted.kind, DUMMIES_ONLY, settings), study.rows
-    if study.has_model(FINAL_MODEL):
-        return ExitModel.load(study.model_store(FINAL_MODEL)), study.rows
-    return study.final_model, study.rows
+def _explained(
+    spark: SparkSession, data_dir: str, settings: Boosted | None, output: str | None
+) -> tuple[ExitModel, DataFrame]:
+    """The study's model in use or, given `settings`, the boosted model that has them; and the study's rows."""
+    study = shared_study(spark, data_dir, output=output)
+    return study.boosted_model(settings) if settings else study.model_in_use(), study.rows
 
 
-def gain_importance(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
-    """The twenty features that contribute most split gain to the final model."""
-    return explain.gain_ranking(spark, _explained(spark, data_dir, settings)[0])
+def gain_importance(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
+    """The twenty features with most split gain in the stored final model or, without one, in the boosted model."""
+    return explain.gain_ranking(spark, _explained(spark, data_dir, settings, output)[0])
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
-    """How much the final model's error grows when a feature is shuffled across all training SKUs, ten times."""
-    model, rows = _explained(spark, data_dir, settings)
+def permutation_importance(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
+    """How much that model's error grows when a feature is shuffled across all training SKUs, ten times."""
+    model, rows = _explained(spark, data_dir, settings, output)
     return explain.permutation_losses(model, training_rows(rows))
 
 
-def permutation_loss_summary(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
+def permutation_loss_summary(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
     """Each feature's mean and range of loss over the ten shuffles, the most important feature first."""
-    return explain.mean_losses(permutation_importance(spark, data_dir, settings))
+    return explain.mean_losses(permutation_importance(spark, data_dir, settings, output))
 
 
-def partial_dependence(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
-    """The final model's mean probability of exit along six leading predictors."""
-    model, rows = _explained(spark, data_dir, settings)
+def partial_dependence(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
+    """That model's mean probability of exit along six leading predictors."""
+    model, rows = _explained(spark, data_dir, settings, output)
     return explain.dependence_profiles(model, training_rows(rows))
 
 
-def shapley_contributions(spark: SparkSession, data_dir: str, settings: Boosted | None = None) -> DataFrame:
-    """Each SKU's log-odds of exit under the final model, split into the contributions of its features."""
-    return shapley.contributions(*_explained(spark, data_dir, settings))
+def shapley_contributions(
+    spark: SparkSession, data_dir: str, settings: Boosted | None = None, output: str | None = None
+) -> DataFrame:
+    """Each SKU's log-odds of exit under that model, split into the contributions of its features."""
+    return shapley.contributions(*_explained(spark, data_dir, settings, output))
+
+
+def _delivered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    market = DeliveredMarket(spark, data_dir)
+    return exit_features(market.history(third_party(market.master)))
+
+
+def exit_scoring_job(
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    delivery_dir: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the exit risk of every third-party SKU of a delivery of CSV lines, by default the data folder's own.
+
+    The model is the one stored in `study_dir`. Only if there is none is one trained there, on the raw tables.
+    """
+    folder = study_dir or _default_folder(spark, _inputs(spark, data_dir))
+    model = stored_model(spark, folder) or shared_study(spark, data_dir, output=folder).boosted_model()
+    scores = scoring.score_features(model, _delivered_features(spark, delivery_dir or data_dir))
+    return Table(spark, output or f"{folder}/delivery_scores").replace(scores, model=model.path)
+
+
+def predictor_drift_report(spark: SparkSession, data_dir: str, delivery_dir: str | None = None) -> DataFrame:
+    """How far each predictor of a delivery of CSV lines lies from the raw tables that the study was built on."""
+    delivered = _delivered_features(spark, delivery_dir or data_dir)
+    return scoring.predictor_drift(features_from_raw(spark, data_dir), delivered)

@@ -26,12 +26,12 @@ _VALUES_PER_CHUNK = 200_000
 _ALWAYS = (-np.inf, np.inf, 1.0)
 
 
-def _leaves(spark: SparkSession, model: ExitModel) -> tuple[np.ndarray, np.ndarray]:
+def _leaves(spark: SparkSession, model: ExitModel, max_nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """Each leaf's part of the log-odds, and its conditions with their feature, padded to equal number."""
     nodes, weights = {}, []
     if model.fitted:
-        if model.fitted.totalNumNodes > MAX_NODES:
-            raise ValueError(f"The model has more than {MAX_NODES} nodes, too many to send to every task")
+        if model.fitted.totalNumNodes > max_nodes:
+            raise ValueError(f"The model has more than {max_nodes} nodes, too many to send to every task")
         nodes = {(row.treeID, row.id): row for row in tree_nodes(spark, model).collect()}
         weights = model.fitted.treeWeights
 
@@ -57,10 +57,10 @@ def _leaves(spark: SparkSession, model: ExitModel) -> tuple[np.ndarray, np.ndarr
     return np.array([value for value, _ in leaves]), np.array(padded).transpose(2, 1, 0)
 
 
-def contributions(model: ExitModel, rows: DataFrame) -> DataFrame:
+def contributions(model: ExitModel, rows: DataFrame, max_nodes: int = MAX_NODES) -> DataFrame:
     """One row per SKU and feature. A SKU's contributions and `base_value` add up to its `log_odds`."""
     spark, encoding = rows.sparkSession, model.recipe.encoding
-    values, conditions = _leaves(spark, model)
+    values, conditions = _leaves(spark, model, max_nodes)
     base_value = float(values @ conditions[-1].prod(axis=0))
     shared = spark.sparkContext.broadcast((values, conditions))
     chunk = max(1, _VALUES_PER_CHUNK // conditions[0].size)

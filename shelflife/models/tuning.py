@@ -105,7 +105,7 @@ class CrossValidation:
         return OutOfFold(self.spark.read.schema(_PREDICTIONS).parquet(*folders), version)
 
     def _run_side_by_side(self, fits: Sequence[_Fit], cached: ExitStack) -> None:
-        """Fits start as soon as their recipe is ready. On an interrupt, those still waiting are dropped."""
+        """Fits start as soon as their recipe is ready. If one is interrupted or cancelled, the rest are dropped."""
         pool, running = ThreadPoolExecutor(self.budget.parallel_fits), []
         try:
             for recipe in sorted({fit.candidate.workflow.recipe for fit in fits}):
@@ -134,6 +134,8 @@ class CrossValidation:
             model = ExitModel.fit(candidate.learner, training)
         except (PySparkException, Py4JJavaError) as error:
             reason = _ESTIMATOR_ID.sub("", str(getattr(error, "java_exception", error)).splitlines()[0])
+            if "cancelled" in reason:
+                raise
             log.warning("%s %s failed in fold %d: %s", candidate.workflow.name, candidate.config, fit.fold, reason)
             fit.table.replace(literal_table(self.spark, [], _PREDICTIONS), notes=[(FAILURE, reason)])
             return

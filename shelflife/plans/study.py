@@ -13,7 +13,7 @@ from shelflife.features.table import class_balance, dictionary
 from shelflife.models import explain
 from shelflife.models.encoding import Encoding
 from shelflife.models.fitting import ExitModel
-from shelflife.models.learners import Learner
+from shelflife.models.learners import Boosted, Learner
 from shelflife.models.search import FINAL_WORKFLOW, WORKFLOWS, Budget, Candidate, Workflow, grid
 from shelflife.models.split import held_out_rows, training_rows, with_split
 from shelflife.models.tuning import CrossValidation
@@ -38,6 +38,16 @@ class Tuning:
     version: str
 
 
+def _model_store(spark: SparkSession, folder: str, name: str) -> Versions:
+    return Versions(spark, f"{folder}/models/{name}")
+
+
+def stored_model(spark: SparkSession, folder: str) -> ExitModel | None:
+    """The final model that a study has left in the folder or else its boosted one, whatever data they came from."""
+    stores = (_model_store(spark, folder, name) for name in (FINAL_MODEL, Boosted.kind))
+    return next((ExitModel.load(store) for store in stores if store.note()), None)
+
+
 class Study:
     """The models and results that belong to one feature table, kept in a folder.
 
@@ -58,7 +68,7 @@ class Study:
 
     def model_store(self, name: str) -> Versions:
         """Where the model of this name is kept."""
-        return Versions(self.spark, f"{self.folder}/models/{name}")
+        return _model_store(self.spark, self.folder, name)
 
     @cached_property
     def encoding(self) -> Encoding:
@@ -133,6 +143,15 @@ class Study:
         chosen = self.final_candidate
         return self.model(FINAL_MODEL, FINAL_WORKFLOW.recipe, chosen.learner, config=chosen.config)
 
+    def boosted_model(self, settings: Boosted | None = None) -> ExitModel:
+        """The stored boosted model that has these settings, or the default ones."""
+        return self.model(Boosted.kind, FINAL_WORKFLOW.recipe, settings or Boosted())
+
+    def model_in_use(self) -> ExitModel:
+        """The stored final model or, without one, the stored boosted model, which is fitted if there is none."""
+        stored = next(filter(self.has_model, (FINAL_MODEL, Boosted.kind)), None)
+        return ExitModel.load(self.model_store(stored)) if stored else self.boosted_model()
+
     def final_scores(self) -> DataFrame:
         """The final model's scores for every SKU, with the name of its candidate."""
         return self.scores(self.final_model).withColumn("config", F.lit(self.final_candidate.config))

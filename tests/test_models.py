@@ -46,6 +46,12 @@ def test_the_elastic_net_meets_its_optimality_conditions(spark, data_dir, tmp_pa
     assert (weights == 0).any() and (np.abs(pull[weights == 0]) <= lasso + 1e-6).all()
 
 
+def test_the_coefficients_are_those_of_the_elastic_net(spark, awkward_dir, tmp_path):
+    queries.elastic_net_exit_model(spark, awkward_dir, str(tmp_path))
+    stored = dict(Table(spark, f"{tmp_path}/coefficients").read().collect())
+    assert dict(queries.linear_model_coefficients(spark, awkward_dir).collect()) == pytest.approx(stored, abs=1e-4)
+
+
 def test_doubtful_fits_warn_instead_of_failing(spark, awkward_dir):
     features = spark.createDataFrame(by_definition(awkward_dir, "exit_feature_job"))
     encoding = Encoding.fit(features)
@@ -64,6 +70,8 @@ def test_the_forest_predicts_held_out_skus_and_skips_incomplete_ones(spark, data
     assert roc_auc(scores.query("split_name == 'test'")) >= 0.6
     importance = as_pandas(queries.shared_study(spark, data_dir).table("forest_importance").read())
     assert importance.gain_share.sum() == pytest.approx(1) and len(importance) == feature_matrix(data_dir).shape[1]
+    ranked = as_pandas(queries.forest_importance(spark, data_dir)).sort_values("rank_no")
+    assert set(ranked.feature) == set(importance.feature) and ranked.importance_share.is_monotonic_decreasing
 
 
 def test_both_events_of_one_confusion_matrix(spark):
