@@ -18,9 +18,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelflife.llm.arrays import bounds_of, from_lists, owners, run_bounds, run_starts, to_binary, to_lists, to_structs
+from shelflife.llm.arrays import (
+    bounds_of,
+    distinct_per_row,
+    from_lists,
+    owners,
+    run_bounds,
+    run_starts,
+    to_binary,
+    to_lists,
+    to_structs,
+)
 from shelflife.llm.documents import identified, parts_for
 from shelflife.llm.tasks import text_slices
 from shelflife.llm.words import Words, mix, rolling_hashes
@@ -34,11 +43,11 @@ BUCKET_BYTES = 8 << 20
 _SLICE_BYTES = 2 << 20
 _INDEXED, _PROBE, _SETTLED = range(3)
 _ROLES = 3
-_ENTRIES = "bucket LONG, role LONG, keys ARRAY<{key}>, doc_ids ARRAY<LONG>, positions ARRAY<INT>"
+_PLACES = "bucket LONG, role LONG, doc_ids ARRAY<LONG>, positions ARRAY<INT>"
 _RESULT = "doc_id LONG, n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start: LONG, end: LONG>>, text STRING"
 
 
-def _packed(roles: np.ndarray, spread: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _packed(roles: np.ndarray, spread: np.ndarray | int, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
     """Entries as one row of lists per bucket and role. Settled ones only pass through, spread by their document."""
     spread = np.where(roles == _SETTLED, mix(columns["doc_ids"].view(np.uint64)), spread)
     cells = ((spread >> 32) * np.uint64(buckets) >> 32).view(np.int64) * _ROLES + roles
@@ -49,7 +58,15 @@ def _packed(roles: np.ndarray, spread: np.ndarray, buckets: int, **columns: np.n
     return pa.record_batch({"bucket": bucket, "role": role, **lists})
 
 
-def _selected(entries: DataFrame, select: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def _by_document(bucket: pa.Table) -> pa.Table:
+    doc_ids, positions = from_lists(bucket["doc_ids"])[0], from_lists(bucket["positions"])[0]
+    order = np.argsort(doc_ids)
+    bounds = run_bounds(doc_ids[order])
+    distinct, _, distinct_bounds = distinct_per_row(positions[order], bounds)
+    return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "positions": to_lists(distinct, distinct_bounds)})
+
+
+def _selected(entries: DataFrame, select: Callable[..., np.ndarray], buckets: int) -> DataFrame:
     """Per document, the `positions` of the entries that are settled or that `select` picks within their bucket."""
 
     def resolve(bucket: pa.Table) -> pa.Table:
@@ -58,15 +75,11 @@ def _selected(entries: DataFrame, select: Callable[[np.ndarray, np.ndarray, np.n
         chosen = roles == _SETTLED
         asked = ~chosen
         chosen[asked] = select(keys[asked], roles[asked], doc_ids[asked])
-        order = np.flatnonzero(chosen)[np.argsort(doc_ids[chosen], kind="stable")]
-        bounds = run_bounds(doc_ids[order])
-        positions = to_lists(from_lists(bucket["positions"])[0][order], bounds)
-        return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "positions": positions})
-
-    found = entries.groupBy("bucket").applyInArrow(resolve, "doc_id LONG, positions ARRAY<INT>")
-    return materialize(
-        found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")), "found"
-    )
+        doc_ids, positions = doc_ids[chosen], from_lists(bucket["positions"])[0][chosen]
+        return pa.table(_packed(np.full(len(doc_ids), _SETTLED), 0, buckets, doc_ids=doc_ids, positions=positions))
+
+    found = entries.groupBy("bucket").applyInArrow(resolve, _PLACES)
+    return materialize(found.groupBy("bucket").applyInArrow(_by_document, "doc_id LONG, positions ARRAY<INT>"), "found")
 
 
 def _is_hit(keys: np.ndarray, roles: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -112,12 +125,12 @@ def _anchor_hits(docs: DataFrame, block: int, buckets: int) -> DataFrame:
                 np.append(roles, np.full(len(repeated), _SETTLED)),
                 hashes[sent],
                 buckets,
-                keys=hashes[sent].astype(np.int32),
                 doc_ids=np.asarray(batch["doc_id"])[texts[sent]],
                 positions=positions[sent],
+                keys=hashes[sent].astype(np.int32),
             )
 
-    return _selected(docs.mapInArrow(probes, _ENTRIES.format(key="INT")), _is_hit)
+    return _selected(docs.mapInArrow(probes, f"{_PLACES}, keys ARRAY<INT>"), _is_hit, buckets)
 
 
 def _repeated_windows(with_hits: DataFrame, block: int, window: int, buckets: int) -> DataFrame:
@@ -136,12 +149,12 @@ def _repeated_windows(with_hits: DataFrame, block: int, window: int, buckets: in
                 np.where(_has_earlier(keys, None, doc_ids), _SETTLED, _PROBE),
                 rolling_hashes(mix(word_hashes), window)[firsts],
                 buckets,
-                keys=keys,
                 doc_ids=doc_ids,
                 positions=(firsts - words.bounds[texts]).astype(np.int32),
+                keys=keys,
             )
 
-    return _selected(with_hits.mapInArrow(extensions, _ENTRIES.format(key="LONG")), _has_earlier)
+    return _selected(with_hits.mapInArrow(extensions, f"{_PLACES}, keys ARRAY<LONG>"), _has_earlier, buckets)
 
 
 def _cut_out(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
