@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.arrays import bounds_of, distinct_per_row, equal_pairs, owners, ranges, run_bounds
+from shelflife.llm.arrays import bounds_of, distinct_per_row, equal_pairs, owners, ranges, run_bounds, to_binary
 from shelflife.llm.documents import identified, parts_for
 from shelflife.llm.tasks import text_slices
 from shelflife.llm.words import Words
@@ -28,7 +28,9 @@ _ARRAYS = {"doc_ids": "<i8", "lengths": "<i4", "terms": "<i8", "list_sizes": "<i
 _SHARDS = "shard LONG, n_docs LONG, n_words LONG, " + ", ".join(f"{name} BINARY" for name in _ARRAYS)
 _HITS = "block LONG, query_id LONG, doc_id LONG, score DOUBLE"
 
-_BLOCK_SLOTS = 8
+_BLOCK_SLOTS = 4
+_LONG_LIST_SHARE = 1 / 8
+_QUERIES_AT_ONCE = 64
 _WAVE_GROWTH = 8
 
 # A term's score is a multiple of this, so sums are exact in any order and equal documents tie exactly.
@@ -74,7 +76,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """
     docs = identified(docs)
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(parts_for(docs, shard_bytes))))
-    return materialize(dealt.groupBy("shard").applyInArrow(_invert, _SHARDS), "index", maxRecordsPerFile=1)
+    shards = dealt.groupBy("shard").applyInArrow(_invert, _SHARDS)
+    wave = F.ceil(F.log(float(_WAVE_GROWTH), F.col("shard") + 1))
+    return materialize(shards.withColumn("wave", wave), "index", ["wave"], maxRecordsPerFile=1)
 
 
 def _unpacked(row: pa.StructScalar) -> dict[str, np.ndarray]:
@@ -107,37 +111,48 @@ def _document_frequencies(index: DataFrame, blocks: DataFrame) -> DataFrame:
 class _ScoredLists:
     """Some posting lists of a shard with their BM25 scores, and the block maxima of the long ones.
 
-    A list is long if it has more postings than the shard has blocks; for a shorter one, the postings
-    themselves are the cheapest form of its block maxima.
+    A list is long if a good share of the documents are in it. A short one has hardly more than one posting per
+    block, so the postings are its block maxima; they are kept as bytes, which are the quickest to string together.
     """
 
     def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, slots: np.ndarray, scores: np.ndarray):
-        n_blocks = -(-len(doc_ids) // _BLOCK_SLOTS)
-        self.doc_ids, self.sizes, self.slots, self.scores = doc_ids, sizes, slots, scores
-        self.starts, self.is_long = bounds_of(sizes)[:-1], sizes > n_blocks
+        n_blocks, bounds = -(-len(doc_ids) // _BLOCK_SLOTS), bounds_of(sizes)
+        self.doc_ids, self.is_long = doc_ids, sizes > _LONG_LIST_SHARE * len(doc_ids)
+        self.slots, self.scores = (
+            to_binary(values, values.itemsize * bounds).to_numpy(zero_copy_only=False) for values in (slots, scores)
+        )
         self.column = np.cumsum(self.is_long) - 1
-        postings = ranges(self.starts[self.is_long], sizes[self.is_long])
+        postings = ranges(bounds[:-1][self.is_long], sizes[self.is_long])
         self.by_slot = np.zeros((n_blocks * _BLOCK_SLOTS, self.is_long.sum()))
         self.by_slot[slots[postings], owners(sizes[self.is_long])] = scores[postings]
-        self.block_max = self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1).max(axis=1).T.copy()
-
-    def top(self, lists: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        self.block_max = self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1).max(axis=1)
+
+    def search(self, queries: list[np.ndarray], thresholds: list[float], k: int) -> Iterator[tuple]:
+        """The best documents for each query's lists. The block maxima are added up for many queries at once."""
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            group = queries[start : start + _QUERIES_AT_ONCE]
+            lists, askers = np.concatenate(group), owners(list(map(len, group)))
+            long = np.zeros((len(group), self.by_slot.shape[1]))
+            long[askers[self.is_long[lists]], self.column[lists[self.is_long[lists]]]] = 1
+            for own, *figures in zip(group, long, long @ self.block_max.T, thresholds[start:]):
+                yield self._top(own[~self.is_long[own]], *figures, k)
+
+    def _top(self, short: np.ndarray, long: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> tuple:
         """The ids and scores of the k best documents that reach the threshold.
 
         WAND's pivots are found for all slots at once instead of by moving cursors: a slot is a pivot if the
         upper bounds of its lists add up to the threshold. Only pivots are looked up in the long lists, the
         most promising first, and each batch of them raises the threshold for the rest.
         """
-        short, long = lists[~self.is_long[lists]], self.column[lists[self.is_long[lists]]]
-        postings = ranges(self.starts[short], self.sizes[short])
-        known = np.bincount(self.slots.take(postings), self.scores.take(postings), len(self.by_slot))
-        upper = known + np.repeat(self.block_max[long].sum(axis=0), _BLOCK_SLOTS)
+        known = np.zeros(len(self.by_slot))
+        np.add.at(known, np.frombuffer(b"".join(self.slots[short]), int), np.frombuffer(b"".join(self.scores[short])))
+        upper = known + np.repeat(block_bounds, _BLOCK_SLOTS)
         pivots = np.flatnonzero(upper >= threshold)
         pivots = pivots[np.argsort(-upper[pivots])]
-        ids, scores, stride = self.doc_ids[:0], upper[:0], 16 * k
+        ids, scores, stride = self.doc_ids[:0], upper[:0], 8 * k
         while len(pivots):
-            batch, pivots, stride = pivots[:stride], pivots[stride:], 4 * stride
-            exact = known[batch] + self.by_slot[batch[:, None], long].sum(axis=1)
+            batch, pivots, stride = pivots[:stride], pivots[stride:], 2 * stride
+            exact = known[batch] + self.by_slot.take(batch, axis=0) @ long
             enough = exact >= threshold
             ids, scores = np.append(ids, self.doc_ids[batch[enough]]), np.append(scores, exact[enough])
             if len(ids) >= k:
@@ -175,9 +190,8 @@ class _Searcher:
         askers = queries["slots"][ranges(bounds_of(queries["list_sizes"])[asked], sizes)]
         by_query = owners(sizes)[np.argsort(askers.astype(np.min_scalar_type(len(query_ids))), kind="stable")]
         wanted = np.split(by_query, bounds_of(np.bincount(askers, minlength=len(query_ids)))[1:-1])
-        ids, scores = zip(
-            *(scored.top(own, self.k, thresholds.get(query, _SCORE_UNIT)) for query, own in zip(query_ids, wanted))
-        )
+        starts = [thresholds.get(query, _SCORE_UNIT) for query in query_ids]
+        ids, scores = zip(*scored.search(wanted, starts, self.k))
         askers = np.repeat(query_ids, list(map(len, ids)))
         columns = [pa.repeat(block["shard"], len(askers)), askers, np.concatenate(ids), np.concatenate(scores)]
         return pa.record_batch(columns, ["block", "query_id", "doc_id", "score"])
@@ -197,24 +211,24 @@ def top_k(
     Queries without an id are left out; of those that share an id, the greatest text counts.
     """
     blocks = build_index(queries.select(F.col("query_id").alias("doc_id"), "text"), block_bytes)
-    n_docs, n_words, last_shard = index.agg(F.sum("n_docs"), F.sum("n_words"), F.max("shard")).first()
+    n_docs, n_words, last_wave = index.agg(F.sum("n_docs"), F.sum("n_words"), F.max("wave")).first()
     searcher = _Searcher(k, bm25, n_docs or 0, n_words / n_docs if n_words else 1.0)
-    blocks = blocks.join(_document_frequencies(index, blocks), "shard")
+    n_blocks = blocks.count()
+    blocks = blocks.drop("lengths", "counts").join(_document_frequencies(index, blocks), "shard")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
 
-    best, first = index.sparkSession.createDataFrame([], f"{_HITS}, rank INT").limit(0), 0
-    while n_words and first <= last_shard:
-        end = max(1, first * _WAVE_GROWTH)
+    best = index.sparkSession.createDataFrame([], f"{_HITS}, rank INT").limit(0)
+    for wave in range(last_wave + 1 if n_words and n_blocks else 0):
         thresholds = (
             best.where(F.col("rank") == k)
             .groupBy(F.col("block").alias("shard"))
             .agg(F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("thresholds"))
         )
         asking = blocks.join(thresholds, "shard", "left").select(F.struct("*").alias("queries"))
-        wave = index.where(F.col("shard").between(first, end - 1)).select(F.struct("*").alias("documents"))
+        asking = materialize(asking, "queries", maxRecordsPerFile=1).coalesce(n_blocks)
+        shards = index.where(F.col("wave") == wave).select(F.struct("*").alias("documents"))
         # Each task reads its own shard and block from storage; neither side is broadcast or copied by a shuffle.
-        pairs = wave.join(materialize(asking, "queries", maxRecordsPerFile=1).hint("shuffle_replicate_nl"))
+        pairs = shards.join(asking.hint("shuffle_replicate_nl"))
         hits = pairs.mapInArrow(searcher.search_pairs, _HITS).union(best.drop("rank"))
         best = materialize(hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best")
-        first = end
     return best.select("query_id", "rank", "doc_id", "score")
