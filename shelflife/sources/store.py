@@ -11,9 +11,11 @@ result has one writer at a time. Nothing is deleted here; `superseded` lists wha
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,33 @@ from shelflife.operators.joins import null_safe_join
 from shelflife.sources.files import Location
 
 MAX_PENDING_UPSERTS = 16
+FOLDERS_PER_COMPACTION = 16
 
 _MARKER = ".json"
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 
+# A folder such as `00000018-since2-3fa4c1d2` holds the rows of all appends from commit 2 on, and stands in for them.
+_SINCE = "since"
+
 
 def _change_of(folder: str) -> str:
-    return folder.rsplit("-", 2)[1]
+    return folder.rsplit("-", 2)[1].rstrip("0123456789")
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[1].split("-")[0])
+
+
+def _first_covered(folder: str) -> int:
+    """The number of the earliest commit that the folder stands in for."""
+    if _change_of(folder) == _SINCE:
+        return int(folder.rsplit("-", 2)[1].removeprefix(_SINCE))
+    return 0 if _change_of(folder) == _REPLACE else _number_of(folder)
+
+
+def _tier(folder: str) -> int:
+    """0 for a single append, and one more for each time that its rows were compacted."""
+    return int(math.log(_number_of(folder) - _first_covered(folder) + 1, FOLDERS_PER_COMPACTION))
 
 
 class Versions:
@@ -40,19 +62,22 @@ class Versions:
         self.path = path
 
     def _folders(self) -> list[str]:
-        markers = Location(self.spark, self.path).names(r"\d+-[a-z]+-[0-9a-f]+\.json")
+        markers = Location(self.spark, self.path).names(r"\d+-[a-z]+\d*-[0-9a-f]+\.json")
         return [f"{self.path}/{marker.removesuffix(_MARKER)}" for marker in markers]
 
     def current(self) -> list[str]:
         """The folders that make up the content: the last replacement and all changes since."""
-        folders = self._folders()
-        starts = [index for index, folder in enumerate(folders) if _change_of(folder) == _REPLACE]
-        return folders[max(starts, default=0) :]
+        live = []
+        for folder in self._folders():
+            while live and _number_of(live[-1]) >= _first_covered(folder):
+                live.pop()
+            live.append(folder)
+        return live
 
     def superseded(self) -> list[str]:
         """The committed folders that readers no longer need, for a retention policy to remove."""
-        current = self.current()
-        return [folder for folder in self._folders() if current and folder < current[0]]
+        folders, current = self._folders(), set(self.current())
+        return [folder for folder in folders if folder not in current]
 
     def version(self) -> str:
         """A name that changes with every commit, for results that are derived from this one."""
@@ -72,7 +97,7 @@ class Versions:
     def commit(self, write: Callable[[str], None], note: dict, change: str = _REPLACE) -> str:
         """Have `write` fill a new folder, then publish that folder and return its path."""
         folders = self._folders()
-        number = int(folders[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if folders else 1
+        number = _number_of(folders[-1]) + 1 if folders else 1
         folder = f"{self.path}/{number:08d}-{change}-{uuid.uuid4().hex[:8]}"
         write(folder)
         Location(self.spark, folder + _MARKER).publish_text(json.dumps(note))
@@ -83,7 +108,8 @@ class Table(Versions):
     """A Parquet table that is replaced whole, or grows either by appends or by upserts."""
 
     def _write(self, rows: DataFrame, note: dict, change: str) -> DataFrame:
-        if change != _REPLACE and not {_REPLACE, change}.issuperset(map(_change_of, self.current())):
+        clashing = {_APPEND: {_UPSERT}, _UPSERT: {_APPEND, _SINCE}}.get(change)
+        if clashing and clashing.intersection(map(_change_of, self.current())):
             raise ValueError(f"Appends and upserts cannot be mixed in {self.path}")
         folder = self.commit(rows.write.parquet, {**note, "schema": rows.schema.toDDL()}, change)
         return self.spark.read.schema(rows.schema).parquet(folder)
@@ -98,7 +124,20 @@ class Table(Versions):
 
     def append(self, rows: DataFrame, **note) -> DataFrame:
         """Add the rows to the content, and return them as stored."""
-        return self._write(rows, note, _APPEND)
+        stored = self._write(rows, note, _APPEND)
+        self._compact(rows.schema, note)
+        return stored
+
+    def _compact(self, schema: StructType, note: dict) -> None:
+        """Merge the newest folders once many are of one tier.
+
+        Both the live folders and the times that a row is rewritten grow with the logarithm of the appends.
+        """
+        folders = [folder for folder in self.current() if _change_of(folder) != _REPLACE]
+        newest = list(takewhile(lambda folder: _tier(folder) <= _tier(folders[-1]), reversed(folders)))
+        if len(newest) >= FOLDERS_PER_COMPACTION:
+            self._write(self.spark.read.schema(schema).parquet(*newest), note, f"{_SINCE}{_first_covered(newest[-1])}")
+            self._compact(schema, note)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **note) -> None:
         """Replace or add the rows by key, writing only them. Once many upserts are pending they are folded in."""

@@ -1,6 +1,7 @@
 """Versioned tables, scratch space and CSV files."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,24 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, tmp_path, monkeypatch):
         table.append(pairs(spark, ("a", 9)))
 
 
+def test_appends_are_compacted_in_tiers_even_across_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_COMPACTION", 3)
+    table = Table(spark, f"{tmp_path}/table")
+    table.replace(pairs(spark, ("a", 0)))
+    base = table.current()
+    for step in range(1, 12):
+        with stopping_at_commit("table", skip=1) if step == 3 else nullcontext():
+            table.append(pairs(spark, ("a", step)), step=step)
+        assert len(table.current()) <= 5 and table.note()["step"] == step
+    assert table.current()[:1] == base and len(table.current()) == 3
+
+    for folder in table.superseded():
+        os.remove(f"{folder}.json")
+    assert sorted(row.value for row in table.read().collect()) == list(range(12))
+    with pytest.raises(ValueError, match="mixed"):
+        table.upsert(pairs(spark, ("a", 0)), ["key"])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(pairs(spark, ("a", 1)), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
