@@ -4,9 +4,8 @@ No watermark is set, because a late row must always count. State is kept per SKU
 ends with the month: give each month a table of its own. Only the keys that a batch changes are written.
 """
 
-from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +15,9 @@ from shelflife.functions.days import PANEL_DAYS, last_day, longest_run, only_day
 from shelflife.operators.joins import null_safe_join
 from shelflife.panel.catalogue import third_party
 from shelflife.panel.logs import SKU_DAY, all_actions, total_units
-from shelflife.panel.merge import ENTRY_EPOCHS, ENTRY_LOOKUP_COLUMNS, flag_orders
-from shelflife.sources.scratch import materialize
+from shelflife.panel.merge import ENTRY_EPOCHS, ENTRY_LOOKUP_COLUMNS, LISTING_KEY, flag_orders
 from shelflife.sources.store import Table
+from shelflife.streaming.lookups import Lookup, resident_lookup
 from shelflife.streaming.sinks import Sink, start_stream
 
 
@@ -26,34 +25,39 @@ def _start(stream: DataFrame, sink: Sink, interval: str | None, cached: bool = F
     return start_stream(stream, [sink], f"{sink.table.path}/checkpoint", interval, cached)
 
 
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    Streaming deduplication shuffles every row, so repeats are first dropped within each Arrow batch. That
-    keeps a page that a crawler refreshes without end from flooding one task.
-    """
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_repeats, stream.schema).dropDuplicates()
+def _with_earlier_clickers(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored clickers of each changed SKU-day to its new ones. Only the changed days are read."""
+    day = F.col("day_of_month")
+    days = [row.day_of_month for row in changed.select(day).distinct().dropna().collect()]
+    earlier = stored.where(day.isin(days) | day.isNull()).selectExpr(*SKU_DAY, "n_clickers AS earlier")
+    joined = null_safe_join(changed, earlier, SKU_DAY, "left")
+    return joined.selectExpr(*SKU_DAY, "n_clicks", "n_clickers + COALESCE(earlier, 0) AS n_clickers")
 
 
 def start_daily_clicks(clicks: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Keep clicks and exact distinct clickers per SKU and day in a table keyed by both.
 
-    The users seen are state rows of their own, so a popular SKU-day never becomes one large set.
+    One aggregate reads the log once and merges refreshes before the shuffle. It keeps a state row per SKU-day
+    and one per user of it, so a popular SKU-day never becomes one large set. A batch emits the rows that it
+    touched, and a user is new if no other batch, told apart by its start time, has touched theirs.
     """
-    visits = clicks.select(*SKU_DAY, "user_id")
-    every_click = visits.selectExpr(*SKU_DAY, "1 AS clicks", "0 AS clickers")
-    first_clicks = _first_occurrences(visits).selectExpr(*SKU_DAY, "0 AS clicks", "1 AS clickers")
-    totals = (
-        every_click.union(first_clicks)
-        .groupBy(*SKU_DAY)
-        .agg(F.sum("clicks").alias("n_clicks"), F.sum("clickers").alias("n_clickers"))
+    visits = clicks.select(*SKU_DAY, "user_id", F.current_timestamp().alias("batch_time"))
+    touched = visits.groupingSets([[*SKU_DAY, "user_id"], SKU_DAY], *SKU_DAY, "user_id").agg(
+        (F.grouping("user_id") == 1).alias("is_total"),
+        F.count("*").alias("n_clicks"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
-    return _start(totals, Sink(table, keys=SKU_DAY), interval)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        changed = batch.groupBy(*SKU_DAY).agg(
+            F.expr("MAX(n_clicks) FILTER (WHERE is_total) AS n_clicks"),
+            F.expr("COUNT_IF(is_new AND NOT is_total) AS n_clickers"),
+        )
+        if "batch_id" in table.note():
+            changed = _with_earlier_clickers(changed, table.read())
+        return changed.sortWithinPartitions("day_of_month")
+
+    return _start(touched, Sink(table, totals, SKU_DAY), interval, cached=True)
 
 
 def start_daily_activity(
@@ -71,14 +75,16 @@ def start_daily_activity(
     return _start(totals, Sink(table, lambda batch: batch.dropna(subset=SKU_DAY), SKU_DAY), interval)
 
 
-def start_entry_flags(
-    orders: DataFrame, master: DataFrame, table: Table, interval: str | None = None
-) -> StreamingQuery:
+def entry_lookup(master: DataFrame) -> AbstractContextManager[Lookup]:
+    """The master's entry dates for `start_entry_flags`, held on the executors while the block lasts."""
+    return resident_lookup(master.select(*ENTRY_LOOKUP_COLUMNS), LISTING_KEY)
+
+
+def start_entry_flags(orders: DataFrame, master: Lookup, table: Table, interval: str | None = None) -> StreamingQuery:
     """Append each order that matches a master SKU, flagged by whether it followed first-party entry."""
-    lookup = materialize(master.select(*ENTRY_LOOKUP_COLUMNS), "master")
 
     def flagged(batch: DataFrame) -> DataFrame:
-        return flag_orders(batch, lookup).drop(*ENTRY_EPOCHS, "n_listings")
+        return flag_orders(batch, master.wanted_by(batch)).drop(*ENTRY_EPOCHS, "n_listings")
 
     return _start(orders, Sink(table, flagged), interval, cached=True)
 
@@ -93,17 +99,21 @@ def _streaks(skus: DataFrame) -> DataFrame:
     )
 
 
+def watched_skus(skus: DataFrame) -> AbstractContextManager[Lookup]:
+    """The third-party SKUs for `start_idle_streaks`, held on the executors while the block lasts."""
+    return resident_lookup(third_party(skus).select("sku_id", "deactivate_epoch"), ["sku_id"])
+
+
 def start_idle_streaks(
-    orders: DataFrame, clicks: DataFrame, skus: DataFrame, table: Table, interval: str | None = None
+    orders: DataFrame, clicks: DataFrame, watched: Lookup, table: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each third-party SKU's interacting days and longest idle streak in a table keyed by SKU.
 
     The state is the set of clicked days and the net units of each day, since a return can cancel a sale.
     Streaks are derived from it anew, so a late row splits the streak that it falls into.
     """
-    watched = materialize(third_party(skus).select("sku_id", "deactivate_epoch"), "watched")
     if not table.current():
-        table.replace(_streaks(watched.selectExpr("*", "0L AS interacting")))
+        table.replace(_streaks(watched.rows.selectExpr("*", "0L AS interacting")))
 
     click_day = F.when(F.col("action_kind") == "click", only_day(F.col("day_of_month")))
     clicked = F.coalesce(F.bit_or(click_day), F.lit(0))
@@ -115,7 +125,7 @@ def start_idle_streaks(
     days = actions.groupBy("sku_id").agg(clicked.bitwiseOR(F.expr(sold)).alias("interacting"))
 
     def changed_streaks(batch: DataFrame) -> DataFrame:
-        return _streaks(null_safe_join(batch, watched, ["sku_id"]))
+        return _streaks(null_safe_join(batch, watched.wanted_by(batch), ["sku_id"]))
 
     # A join may skip its input when the other side is empty, but the state needs every row consumed.
     return _start(days, Sink(table, changed_streaks, ["sku_id"]), interval, cached=True)

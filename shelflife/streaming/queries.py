@@ -37,7 +37,8 @@ def stream_sku_day_activity(spark: SparkSession, data_dir: str, output: str | No
 def stream_order_entry_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Orders flagged by whether they followed first-party entry. Given the same `output` again, it resumes."""
     table = Table(spark, output or scratch_path(spark, "order_entry_flags"))
-    jobs.start_entry_flags(order_stream(spark, data_dir), Market(spark, data_dir).master, table).awaitTermination()
+    with jobs.entry_lookup(Market(spark, data_dir).master) as master:
+        jobs.start_entry_flags(order_stream(spark, data_dir), master, table).awaitTermination()
     return table.read()
 
 
@@ -45,5 +46,6 @@ def stream_idle_streaks(spark: SparkSession, data_dir: str, output: str | None =
     """Each third-party SKU's engagement and longest idle streak. Given the same `output` again, it resumes."""
     table = Table(spark, output or scratch_path(spark, "idle_streaks"))
     orders, clicks = order_stream(spark, data_dir), click_stream(spark, data_dir)
-    jobs.start_idle_streaks(orders, clicks, Market(spark, data_dir).skus, table).awaitTermination()
+    with jobs.watched_skus(Market(spark, data_dir).skus) as watched:
+        jobs.start_idle_streaks(orders, clicks, watched, table).awaitTermination()
     return table.read()

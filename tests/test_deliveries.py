@@ -10,14 +10,16 @@ from shelflife.ingest import queries as ingest
 from shelflife.ingest.lines import FEEDS
 from shelflife.ingest.live_panel import LivePanel
 from shelflife.ingest.loading import load_lines, quarantine_table
+from shelflife.panel.logs import clean_orders
 from shelflife.panel.market import Market
 from shelflife.sources.files import Location
-from shelflife.sources.inputs import literal_table, read_input
+from shelflife.sources.inputs import literal_table, read_input, stream_input
 from shelflife.sources.scratch import run_folder
 from shelflife.sources.store import Table
 from shelflife.streaming import queries as streaming
-from shelflife.streaming.jobs import start_idle_streaks
-from tests.support import assert_same_rows, by_definition, input_rows, stopping_at_commit, write_input
+from shelflife.streaming.jobs import entry_lookup, start_entry_flags, start_idle_streaks, watched_skus
+from shelflife.streaming.lookups import resident_lookup
+from tests.support import assert_same_rows, by_definition, input_rows, plan_of, stopping_at_commit, write_input
 
 
 def test_a_file_that_arrives_in_parts_and_then_again_is_loaded_once(spark, awkward_dir, tmp_path):
@@ -89,21 +91,50 @@ def test_a_running_stream_splits_a_streak_when_a_late_click_arrives(spark, tmp_p
     write_input(source, "order_raw", [])
     write_input(source, "click_raw", [])
     logs = streaming.order_stream(spark, source), streaming.click_stream(spark, source)
-    running = start_idle_streaks(*logs, Market(spark, source).skus, table, interval="1 second")
-    scratch = Location(spark, run_folder(spark))
-    scratch_tables = scratch.names(r"[\w-]+")
-    try:
-        assert table.read().collect() == [("s1", 0, None, 31)]
-        for day, expected in ((25, ("s1", 1, 25, 24)), (10, ("s1", 2, 25, 14))):
-            click = ("s1", "u1", f"2023-03-{day} 08:00:00", "app", None, date(2023, 3, 26))
-            write_input(source, "click_raw", [click], f"day-{day}")
-            deadline = time.monotonic() + 300
-            while table.read().collect() != [expected]:
-                assert time.monotonic() < deadline
-                running.processAllAvailable()
-        assert scratch.names(r"[\w-]+") == scratch_tables
-    finally:
-        running.stop()
+    with watched_skus(Market(spark, source).skus) as watched:
+        running = start_idle_streaks(*logs, watched, table, interval="1 second")
+        scratch = Location(spark, run_folder(spark))
+        scratch_tables = scratch.names(r"[\w-]+")
+        try:
+            assert table.read().collect() == [("s1", 0, None, 31)]
+            for day, expected in ((25, ("s1", 1, 25, 24)), (10, ("s1", 2, 25, 14))):
+                click = ("s1", "u1", f"2023-03-{day} 08:00:00", "app", None, date(2023, 3, 26))
+                write_input(source, "click_raw", [click], f"day-{day}")
+                deadline = time.monotonic() + 300
+                while table.read().collect() != [expected]:
+                    assert time.monotonic() < deadline
+                    running.processAllAvailable()
+            assert scratch.names(r"[\w-]+") == scratch_tables
+        finally:
+            running.stop()
+
+
+def test_a_lookup_shuffles_only_the_keys_of_a_batch_and_is_released(spark, as_if_large):
+    keyed = spark.range(1_000).selectExpr("NULLIF(id, 0) AS key", "id AS value")
+    batch = spark.range(300).selectExpr("NULLIF(id % 3, 0) AS key")
+    with resident_lookup(keyed, ["key"]) as lookup:
+        wanted = lookup.wanted_by(batch)
+        above_the_cache, found, _ = plan_of(wanted).partition("InMemoryTableScan")
+        assert found and "Exchange" not in above_the_cache and "Sort" not in above_the_cache
+        assert dict(wanted.collect()) == {None: 0, 1: 1, 2: 2}
+    assert not lookup.partitioned.storageLevel.useMemory
+
+
+def test_forty_micro_batches_leave_few_live_folders_and_no_scratch_tables(spark, tmp_path):
+    source, table = str(tmp_path / "source"), Table(spark, str(tmp_path / "flags"))
+    write_input(source, "sku_raw", [("s1", 2, "b", "1", "1", None, None)])
+    for number in range(40):
+        order = (f"o{number}", "u1", "s1", "2023-03-05 08:00:00", 2, number, 1.0, None, date(2023, 3, 5))
+        write_input(source, "order_raw", [order], f"part-{number}")
+    orders = clean_orders(stream_input(spark, source, "order_raw", files_per_batch=1))
+    with entry_lookup(Market(spark, source).master) as master:
+        scratch = Location(spark, run_folder(spark))
+        scratch_tables = scratch.names(r"[\w-]+")
+        start_entry_flags(orders, master, table).awaitTermination()
+    assert table.note()["batch_id"] == 39 and scratch.names(r"[\w-]+") == scratch_tables
+    # The empty start, two compactions of sixteen batches each, and the eight batches since.
+    assert len(table.current()) == 11
+    assert sorted(row.quantity for row in table.read().collect()) == list(range(40))
 
 
 def test_a_stopped_merge_leaves_a_whole_panel_and_resumes(spark, awkward_dir, tmp_path):
