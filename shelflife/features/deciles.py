@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.days import PANEL_DAYS
-from shelflife.operators.joins import lookup_join, null_safe_join
+from shelflife.operators.joins import hot_keys, lookup_join, null_safe_join
 from shelflife.operators.ranking import nulls_last, tile, with_running_totals
 from shelflife.panel.history import month_total, unfold
 from shelflife.sources.scratch import materialize
@@ -80,9 +80,10 @@ def space_totals(skus: DataFrame) -> DataFrame:
     )
 
 
-def with_space_totals(skus: DataFrame) -> DataFrame:
-    """Add to each SKU the demand totals of its product space."""
-    return lookup_join(skus, space_totals(skus).drop("n_skus"), ["product_space"])
+def with_space_totals(skus: DataFrame, n_skus: int | None = None) -> DataFrame:
+    """Add to each SKU the demand totals of its product space. A known `n_skus` may spare a search for hot spaces."""
+    hot = hot_keys(skus, ["product_space"], n_skus)
+    return lookup_join(skus, space_totals(skus).drop("n_skus"), ["product_space"], hot=hot)
 
 
 def space_demand_stretches() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from shelflife.functions.days import longest_run
 from shelflife.operators.joins import null_safe_join
 from shelflife.panel.catalogue import third_party
 from shelflife.sources.inputs import literal_table
-from shelflife.sources.scratch import materialize
+from shelflife.sources.scratch import materialize_counting
 
 STATIC_FEATURES = [
     "sku_id",
@@ -42,10 +42,10 @@ def exit_features(history: DataFrame) -> DataFrame:
     """
     skus = with_labels(third_party(history)).withColumn("max_idle_streak", longest_run(idle_days(interacting_days())))
     skus = deciles.with_own_demand(skus).select(*STATIC_FEATURES, "price_by_day", "own_units", "own_clicks")
-    skus = materialize(skus, "skus")
+    skus, n_skus = materialize_counting(skus, "skus", F.count("*"))
     ranked = skus.select("sku_id", "product_space", "brand_id", "price_by_day", "own_units", "own_clicks")
     measures = {"price": deciles.price_stretches(), **deciles.space_demand_stretches()}
-    tiles = deciles.deciles(deciles.with_space_totals(ranked), measures)
+    tiles = deciles.deciles(deciles.with_space_totals(ranked, n_skus), measures)
     return null_safe_join(skus.select(*STATIC_FEATURES), tiles, ["sku_id"])
 
 

@@ -36,17 +36,26 @@ def _oversized(sizes: DataFrame, fraction: float) -> list[tuple[Row, int]]:
     return [(row, math.ceil(row.size / task_size)) for row in largest if row.key is not None and row.size > task_size]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> dict[int, int]:
     """For each key that would overfill a task, by its hash: the number of tasks that it needs.
 
-    The sizes are estimated from a sample. They steer the balance of a join, never its result.
+    The sizes are estimated from a sample. They steer the balance of a join, never its result. If `n_rows`
+    is known and fits one task, no key can be hot and nothing is read.
     """
+    if n_rows is not None and n_rows <= rows_per_task(rows.sparkSession):
+        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
     sampled = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     sizes = sampled.rollup("key").agg(F.count("*").alias("size"))
     return {row.key: tasks for row, tasks in _oversized(sizes, fraction)}
 
 
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], size: str) -> dict[int, int]:
+    """Like `hot_keys`, from a table whose column `size` already holds the number of rows of each key."""
+    sizes = counts.select(F.xxhash64(*keys).alias("key"), size).rollup("key").agg(F.sum(size).alias("size"))
+    return {row.key: tasks for row, tasks in _oversized(sizes, 1.0)}
+
+
 def _ways(keys: Sequence[str], hot: dict[int, int]) -> Column:
     """Into how many salted pieces the row's key is split."""
     if not hot:

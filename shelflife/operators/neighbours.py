@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import lookup_join
-from shelflife.operators.ranking import tile, with_position
-from shelflife.sources.scratch import materialize
+from shelflife.operators.joins import hot_keys, lookup_join
+from shelflife.operators.ranking import with_position
+from shelflife.sources.scratch import materialize, materialize_counting
 
 CELL_SIZE = 1_024
 
@@ -32,7 +32,7 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_size:
     With `slack` above 0, cells are skipped unless they could hold a point that is nearer by a factor of
     1 + slack, so no returned distance exceeds the exact one by more than that factor.
     """
-    points = materialize(points.select("set_no", "id", "vector"), "points")
+    points, n_points = materialize_counting(points.select("set_no", "id", "vector"), "points", F.count("*"))
     copy_no = F.row_number().over(Window.partitionBy("set_no", "vector").orderBy(F.asc_nulls_last("id")))
     # Spark applies this limit within each map task first, so a large group of copies is never gathered.
     candidates = materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"), "candidates")
@@ -53,7 +53,8 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_size:
         found = _merge(found.union(_search_in_batches(visits, cells, k + 1)), k + 1)
 
     others = F.slice(F.filter("matches", lambda match: ~match["id"].eqNullSafe(F.col("id"))), 1, k)
-    matched = lookup_join(points, found.select("set_no", "vector", "matches"), ["set_no", "vector"])
+    hot = hot_keys(points, ["set_no", "vector"], n_points)
+    matched = lookup_join(points, found.select("set_no", "vector", "matches"), ["set_no", "vector"], hot=hot)
     return matched.select("set_no", "id", F.posexplode(others)).selectExpr(
         "set_no", "id", "pos + 1 AS neighbour_no", "col.id AS neighbour_id", "col.distance AS squared_distance"
     )
@@ -65,11 +66,20 @@ def _per_cell(table: DataFrame, n_values: int) -> DataFrame:
 
 
 def _split(cells: DataFrame, width: int, n_cells: int) -> DataFrame:
-    """Cut every cell into equal parts along the dimension in which its points vary most."""
+    """Cut every cell into nearly equal parts along the dimension in which its points vary most.
+
+    The cuts are estimated quantiles, since they decide only the balance, and they alone are stored: no vector
+    is shuffled or written. A fraction drawn from each vector lets a cut fall among points that tie on the axis.
+    """
     variances = f"ARRAY({', '.join(f'VAR_POP(vector[{axis}])' for axis in range(width))})"
     axes = cells.groupBy(*_CELL).agg(F.expr(f"INT(ARRAY_POSITION({variances}, ARRAY_MAX({variances}))) - 1 AS axis"))
-    placed = with_position(cells.join(_per_cell(axes, n_cells), _CELL), _CELL, [F.expr("vector[axis]"), "vector"])
-    child = F.col("cell") * _CHILDREN + tile("position", "group_size", _CHILDREN) - 1
+    place = "vector[axis] + PMOD(XXHASH64(vector, cell), 1048576) / 1048576"
+    shares = [part / _CHILDREN for part in range(1, _CHILDREN)]
+    cuts = cells.join(_per_cell(axes, n_cells), _CELL).groupBy(*_CELL).agg(
+        F.min("axis").alias("axis"), F.approx_percentile(F.expr(place), shares).alias("cuts")
+    )
+    placed = cells.join(_per_cell(materialize(cuts, "cuts"), n_cells * _CHILDREN), _CELL)
+    child = F.expr(f"cell * {_CHILDREN} + CARDINALITY(FILTER(cuts, cut -> cut < {place}))")
     return placed.withColumn("cell", child).select(*cells.columns)
 
 

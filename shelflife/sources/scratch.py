@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelflife.sources.files import Location
 
@@ -66,3 +66,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), *
     with _freeing_shuffles(spark):
         rows.write.partitionBy(*partition_by).options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, label: str, count: Column) -> tuple[DataFrame, int]:
+    """`materialize`, and the value of a counting aggregate that the write takes on its way; 0 for null.
+
+    A task that is run again may count twice, so use the figure to steer a plan or to tell none from some.
+    """
+    observed = Observation()
+    stored = materialize(rows.observe(observed, count.alias("count")), label)
+    return stored, observed.get["count"] or 0

@@ -5,11 +5,12 @@ from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife.sources import store
 from shelflife.sources.csv_files import publish_csv, read_csv, read_export
 from shelflife.sources.inputs import fingerprint, literal_table
-from shelflife.sources.scratch import materialize
+from shelflife.sources.scratch import materialize, materialize_counting
 from shelflife.sources.store import Table
 from tests.support import assert_same_rows, session_settings, stopping_at_commit
 
@@ -69,6 +70,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+@pytest.mark.parametrize("condition, expected", [("id < 3", 3), ("id < 0", 0), ("FALSE", 0)])
+def test_a_write_counts_its_rows_even_if_the_plan_turns_out_empty(spark, condition, expected):
+    rows = spark.range(10).where(condition).distinct().join(spark.range(5), "id")
+    stored, count = materialize_counting(rows, "test", F.count("*"))
+    assert stored.count() == count == expected
+
+
 def test_the_fingerprint_notices_a_rewritten_file(spark, tmp_path):
     path = tmp_path / "data.csv"
     path.write_text("a")
