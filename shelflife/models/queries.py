@@ -30,7 +30,7 @@ from shelflife.plans.feature_build import build_features
 from shelflife.plans.panel_build import PANEL_STAGE, RAW_TABLES
 from shelflife.plans.study import Study, run_study, stored_model
 from shelflife.sources.inputs import fingerprint, input_path
-from shelflife.sources.scratch import materialize, materialize_counting, scratch_path
+from shelflife.sources.scratch import materialize, scratch_path
 from shelflife.sources.store import Table, Versions
 
 log = logging.getLogger(__name__)
@@ -151,8 +151,8 @@ def _linear_model(spark: SparkSession, data_dir: str, learner: Logistic, output:
     rows, encoding = _encoded(spark, data_dir)
     model = ExitModel.train(SCALED_ONLY, learner, rows, encoding)
     scores = model.score(rows.where(is_complete())).select("sku_id", "exited", "p_exited")
-    scores, n_certain = materialize_counting(scores, "scores", F.count_if(F.expr(IS_CERTAIN)))
-    if n_certain:
+    scores = materialize(scores, "scores")
+    if not scores.where(IS_CERTAIN).isEmpty():
         log.warning("%s model: %s", learner.kind, CERTAIN)
         model.warnings.append(CERTAIN)
     folder = output or scratch_path(spark, learner.kind)

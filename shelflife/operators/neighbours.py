@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelflife.operators.joins import hot_keys, lookup_join
 from shelflife.operators.ranking import with_position
-from shelflife.sources.scratch import materialize, materialize_counting
+from shelflife.sources.scratch import materialize
 
 CELL_SIZE = 1_024
 
@@ -32,12 +32,12 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_size:
     With `slack` above 0, cells are skipped unless they could hold a point that is nearer by a factor of
     1 + slack, so no returned distance exceeds the exact one by more than that factor.
     """
-    points, n_points = materialize_counting(points.select("set_no", "id", "vector"), "points", F.count("*"))
+    points = materialize(points.select("set_no", "id", "vector"), "points")
     copy_no = F.row_number().over(Window.partitionBy("set_no", "vector").orderBy(F.asc_nulls_last("id")))
     # Spark applies this limit within each map task first, so a large group of copies is never gathered.
     candidates = materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"), "candidates")
-    sets = candidates.groupBy("set_no").agg(F.count("*"), F.max(F.size("vector"))).collect()
-    largest, width = (max((row[column] for row in sets), default=0) for column in (1, 2))
+    sets = candidates.groupBy("set_no").agg(F.count("*"), F.max(F.size("vector")), F.max("copy_no")).collect()
+    largest, width, copies = (max((row[column] for row in sets), default=0) for column in (1, 2, 3))
 
     cells, depth = candidates.withColumn("cell", F.lit(0).cast("long")), 0
     while largest > cell_size * _CHILDREN**depth:
@@ -53,7 +53,7 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0, cell_size:
         found = _merge(found.union(_search_in_batches(visits, cells, k + 1)), k + 1)
 
     others = F.slice(F.filter("matches", lambda match: ~match["id"].eqNullSafe(F.col("id"))), 1, k)
-    hot = hot_keys(points, ["set_no", "vector"], n_points)
+    hot = hot_keys(points, ["set_no", "vector"]) if copies > k else {}
     matched = lookup_join(points, found.select("set_no", "vector", "matches"), ["set_no", "vector"], hot=hot)
     return matched.select("set_no", "id", F.posexplode(others)).selectExpr(
         "set_no", "id", "pos + 1 AS neighbour_no", "col.id AS neighbour_id", "col.distance AS squared_distance"

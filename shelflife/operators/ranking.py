@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflife.operators.joins import null_safe_join
 from shelflife.session import rows_per_task
-from shelflife.sources.scratch import materialize_counting
+from shelflife.sources.scratch import materialize
 
 MAX_SLICES = 32_768
 
@@ -44,9 +44,8 @@ def with_running_totals(
     if not group:
         group, computed["_everything"] = ["_everything"], F.lit(0)
     # The row id lets a cut fall between equal rows. Storing it fixes it for all the passes below.
-    keyed = rows.withColumns({**computed, "_row_id": F.monotonically_increasing_id()})
-    keyed, n_rows = materialize_counting(keyed, "ordered", F.count("*"))
-    sliced, is_split = _slice(keyed, n_rows, group, order)
+    keyed = materialize(rows.withColumns({**computed, "_row_id": F.monotonically_increasing_id()}), "ordered")
+    sliced, is_split = _slice(keyed, group, order)
     result = _accumulate(sliced, Window.partitionBy(*group, "_slice").orderBy(*order), weights, maxima)
     added = result.columns[len(sliced.columns) :]
     if is_split is not None:
@@ -70,10 +69,11 @@ def tile(position: str, size: str, tiles: int) -> Column:
     )
 
 
-def _slice(
-    keyed: DataFrame, n_rows: int, group: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Column | None]:
+def _slice(keyed: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column | None]:
     """Number each row's slice. Also returns a test for rows of groups that are cut, if there are any."""
+    # This reads only Parquet footers. An `Observation` on the write would save the job, but in Spark 4.1 it leaves
+    # the session unserializable, after which no freshly fitted logistic model can score.
+    n_rows = keyed.count()
     n_slices = min(MAX_SLICES, math.ceil(n_rows / rows_per_task(keyed.sparkSession)))
     sliced = keyed.withColumn("_slice", F.lit(0))
     if n_slices < 2:

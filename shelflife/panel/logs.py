@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.text import clean_log_field, count_ids
 from shelflife.functions.times import SECONDS_PER_HOUR, midnight_epoch, parse_clock_seconds, parse_date_of_time
 from shelflife.operators.joins import counted_hot_keys, lookup_join
-from shelflife.session import rows_per_task
-from shelflife.sources.scratch import materialize_counting
+from shelflife.sources.scratch import materialize
 
 SKU_DAY = ["sku_id", "day_of_month"]
 
@@ -81,9 +80,8 @@ def with_day_counts(orders: DataFrame) -> DataFrame:
     The stored counts also tell which SKU-days to salt, so the log is not read again for a sample.
     """
     counts = daily_orders(orders).selectExpr(*SKU_DAY, "n_order_rows AS day_order_rows", "n_buyers AS day_buyers")
-    counts, largest = materialize_counting(counts, "day_counts", F.max("day_order_rows"))
-    hot = counted_hot_keys(counts, SKU_DAY, "day_order_rows") if largest > rows_per_task(orders.sparkSession) else {}
-    return lookup_join(orders, counts, SKU_DAY, hot=hot)
+    counts = materialize(counts, "day_counts")
+    return lookup_join(orders, counts, SKU_DAY, hot=counted_hot_keys(counts, SKU_DAY, "day_order_rows"))
 
 
 def estimated_clickers(clicks: DataFrame, sketch_bits: int = 13) -> DataFrame:
