@@ -43,6 +43,11 @@ def medium_dir():
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A small month with hot keys, missing ids, copies and every kind of dirt."""
