@@ -8,9 +8,11 @@ best score so far is the threshold with which the next wave starts.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,19 @@ from shelflife.sources.scratch import materialize
 
 SHARD_BYTES = 16 << 20
 
-# The arrays of a shard, each stored as raw bytes. Documents take their slots in order of length, which keeps
+# The arrays of a shard, each stored as raw bytes. Documents take their slots by falling length, which keeps
 # the scores within a block alike. `slots` and `counts` hold one posting list after the other, in term order.
 _ARRAYS = {"doc_ids": "<i8", "lengths": "<i4", "terms": "<i8", "list_sizes": "<i4", "slots": "<i4", "counts": "<i4"}
 _SHARDS = "shard LONG, n_docs LONG, n_words LONG, " + ", ".join(f"{name} BINARY" for name in _ARRAYS)
 _HITS = "block LONG, query_id LONG, doc_id LONG, score DOUBLE"
 
-_BLOCK_SLOTS = 4
-_LONG_LIST_SHARE = 1 / 8
+# Not a dtype yet: one that reached the executors by pickle would put `np.add.at` on a much slower path.
+_POSTING = [("slot", "<i8"), ("score", "<f8")]
+
+_BLOCK_SLOTS = 2
+_FIRST_STRETCH_BLOCKS = 128
+_LONG_LIST_SHARE = 1 / 16
+_LONG_LIST_CELLS = 4 << 20
 _QUERIES_AT_ONCE = 64
 _WAVE_GROWTH = 8
 
@@ -52,7 +59,7 @@ def _invert(shard: pa.Table) -> pa.Table:
         terms, counts, bounds = distinct_per_row(words.hashes().view(np.int64), words.bounds)
         parts.append((terms, counts.astype(np.int32), np.diff(bounds), words.counts))
     terms, counts, n_terms, lengths = map(np.concatenate, zip(*parts))
-    by_length, by_term = np.argsort(lengths), np.argsort(terms)
+    by_length, by_term = np.argsort(-lengths), np.argsort(terms)
     lists = run_bounds(terms[by_term])
     arrays = {
         "doc_ids": np.asarray(shard["doc_id"])[by_length],
@@ -111,55 +118,78 @@ def _document_frequencies(index: DataFrame, blocks: DataFrame) -> DataFrame:
 class _ScoredLists:
     """Some posting lists of a shard with their BM25 scores, and the block maxima of the long ones.
 
-    A list is long if a good share of the documents are in it. A short one has hardly more than one posting per
-    block, so the postings are its block maxima; they are kept as bytes, which are the quickest to string together.
+    A list is long if a good share of the documents are in it, as far as the table of long lists has room. A short
+    one has hardly more than one posting per block, so the postings are its block maxima; they are kept as bytes,
+    which are the quickest to string together.
     """
 
     def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, slots: np.ndarray, scores: np.ndarray):
         n_blocks, bounds = -(-len(doc_ids) // _BLOCK_SLOTS), bounds_of(sizes)
-        self.doc_ids, self.is_long = doc_ids, sizes > _LONG_LIST_SHARE * len(doc_ids)
-        self.slots, self.scores = (
-            to_binary(values, values.itemsize * bounds).to_numpy(zero_copy_only=False) for values in (slots, scores)
-        )
-        self.column = np.cumsum(self.is_long) - 1
-        postings = ranges(bounds[:-1][self.is_long], sizes[self.is_long])
-        self.by_slot = np.zeros((n_blocks * _BLOCK_SLOTS, self.is_long.sum()))
-        self.by_slot[slots[postings], owners(sizes[self.is_long])] = scores[postings]
-        self.block_max = self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1).max(axis=1)
-
-    def search(self, queries: list[np.ndarray], thresholds: list[float], k: int) -> Iterator[tuple]:
-        """The best documents for each query's lists. The block maxima are added up for many queries at once."""
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            group = queries[start : start + _QUERIES_AT_ONCE]
-            lists, askers = np.concatenate(group), owners(list(map(len, group)))
-            long = np.zeros((len(group), self.by_slot.shape[1]))
-            long[askers[self.is_long[lists]], self.column[lists[self.is_long[lists]]]] = 1
-            for own, *figures in zip(group, long, long @ self.block_max.T, thresholds[start:]):
-                yield self._top(own[~self.is_long[own]], *figures, k)
-
-    def _top(self, short: np.ndarray, long: np.ndarray, block_bounds: np.ndarray, threshold: float, k: int) -> tuple:
-        """The ids and scores of the k best documents that reach the threshold.
-
-        WAND's pivots are found for all slots at once instead of by moving cursors: a slot is a pivot if the
-        upper bounds of its lists add up to the threshold. Only pivots are looked up in the long lists, the
-        most promising first, and each batch of them raises the threshold for the rest.
+        long = np.flatnonzero(sizes > _LONG_LIST_SHARE * len(doc_ids))
+        long = long[np.argsort(-sizes[long])[: _LONG_LIST_CELLS // max(len(doc_ids), _QUERIES_AT_ONCE)]]
+        records = np.rec.fromarrays([slots, scores], _POSTING)
+        self.packed = to_binary(records, records.itemsize * bounds).to_numpy(zero_copy_only=False)
+        self.doc_ids, self.column = doc_ids, np.full(len(sizes), -1, np.int32)
+        self.column[long] = np.arange(len(long))
+        postings = ranges(bounds[long], sizes[long])
+        self.by_slot = np.zeros((n_blocks * _BLOCK_SLOTS, len(long)))
+        self.by_slot[slots[postings], owners(sizes[long])] = scores[postings]
+        block_max = self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1).max(axis=1)
+        # Bounds are added up in single precision, so they are raised by more than that can round away.
+        self.block_max = (block_max * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32)
+
+    def _short_sums(self, lists: np.ndarray, askers: np.ndarray, n_queries: int) -> np.ndarray:
+        """For each query and slot, the score from the short lists, which come in the order of their `askers`."""
+        sums, packed = np.zeros((n_queries, len(self.by_slot))), self.packed[lists].tolist()
+        for row, (start, end) in zip(sums, pairwise(bounds_of(np.bincount(askers)).tolist())):
+            postings = np.frombuffer(b"".join(packed[start:end]), _POSTING)
+            np.add.at(row, postings["slot"], postings["score"])
+        return sums
+
+    def _stretches(self) -> Iterator[tuple[slice, slice]]:
+        """The shard's blocks in runs of doubling length, each with its slots."""
+        start, size = 0, _FIRST_STRETCH_BLOCKS
+        while start < len(self.block_max):
+            yield slice(start, start + size), slice(start * _BLOCK_SLOTS, (start + size) * _BLOCK_SLOTS)
+            start, size = start + size, 2 * size
+
+    def search(self, lists: np.ndarray, sizes: np.ndarray, thresholds: np.ndarray, k: int) -> tuple:
+        """The k best documents that reach each query's threshold, as query numbers, document ids and scores.
+
+        Query i asks for the next `sizes[i]` of the `lists`. The queries walk through the shard together, a stretch
+        at a time instead of by moving cursors. A slot is a pivot if the upper bounds of some query's lists add up
+        to that query's threshold. Only pivots are looked up in the long lists, and they raise the thresholds
+        for the next stretch.
         """
-        known = np.zeros(len(self.by_slot))
-        np.add.at(known, np.frombuffer(b"".join(self.slots[short]), int), np.frombuffer(b"".join(self.scores[short])))
-        upper = known + np.repeat(block_bounds, _BLOCK_SLOTS)
-        pivots = np.flatnonzero(upper >= threshold)
-        pivots = pivots[np.argsort(-upper[pivots])]
-        ids, scores, stride = self.doc_ids[:0], upper[:0], 8 * k
-        while len(pivots):
-            batch, pivots, stride = pivots[:stride], pivots[stride:], 2 * stride
-            exact = known[batch] + self.by_slot.take(batch, axis=0) @ long
-            enough = exact >= threshold
-            ids, scores = np.append(ids, self.doc_ids[batch[enough]]), np.append(scores, exact[enough])
-            if len(ids) >= k:
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores, threshold = ids[best], scores[best], scores[best[-1]]
-                pivots = pivots[upper[pivots] >= threshold]
-        return ids, scores
+        askers, columns = owners(sizes), self.column[lists]
+        is_long = columns >= 0
+        known = self._short_sums(lists[~is_long], askers[~is_long], len(sizes))
+        long = np.zeros((len(sizes), self.by_slot.shape[1]))
+        long[askers[is_long], columns[is_long]] = 1
+        block_bounds = long.astype(np.float32) @ self.block_max.T
+
+        # Each query's k best scores so far; the first of them is the lowest, and so its threshold.
+        best, found = np.repeat(thresholds[:, None], k, axis=1), []
+        for blocks, slots in self._stretches():
+            needed, stretch = best[:, :1] - block_bounds[:, blocks], known[:, slots]
+            is_pivot = [(stretch[:, place::_BLOCK_SLOTS] >= needed).any(axis=0) for place in range(_BLOCK_SLOTS)]
+            pivots = slots.start + np.flatnonzero(np.column_stack(is_pivot))
+            exact = known.take(pivots, axis=1) + long @ self.by_slot.take(pivots, axis=0).T
+            best = np.partition(np.hstack([best, exact]), -k)[:, -k:]
+            query, pivot = np.nonzero(exact >= best[:, :1])
+            found.append((query, self.doc_ids[pivots[pivot]], exact[query, pivot]))
+
+        query, ids, scores = map(np.concatenate, zip(*found))
+        top = np.lexsort((ids, -scores, query))[ranges(0, np.bincount(query)) < k]
+        return query[top], ids[top], scores[top]
+
+
+def _thresholds(block: pa.StructScalar, query_ids: np.ndarray) -> np.ndarray:
+    """For each query its k-th best score of the earlier waves, or else the lowest score that there is."""
+    if not block["thresholds"].is_valid:
+        return np.full(len(query_ids), _SCORE_UNIT)
+    ids, scores = block["thresholds"].values.flatten()
+    return np.asarray(scores.take(pc.index_in(query_ids, ids)).fill_null(_SCORE_UNIT))
 
 
 @dataclass(frozen=True)
@@ -182,19 +212,23 @@ class _Searcher:
 
     def _search(self, pair: pa.StructScalar) -> pa.RecordBatch:
         shard, block = _unpacked(pair["documents"]), pair["queries"]
-        queries, thresholds = _unpacked(block), dict(block["thresholds"].as_py() or ())
+        queries = _unpacked(block)
         asked, lists = equal_pairs(queries["terms"], shard["terms"])
         scored = self._scored(shard, lists, np.frombuffer(block["frequencies"].as_buffer(), "<i8")[asked])
 
         query_ids, sizes = queries["doc_ids"], queries["list_sizes"][asked]
         askers = queries["slots"][ranges(bounds_of(queries["list_sizes"])[asked], sizes)]
-        by_query = owners(sizes)[np.argsort(askers.astype(np.min_scalar_type(len(query_ids))), kind="stable")]
-        wanted = np.split(by_query, bounds_of(np.bincount(askers, minlength=len(query_ids)))[1:-1])
-        starts = [thresholds.get(query, _SCORE_UNIT) for query in query_ids]
-        ids, scores = zip(*scored.search(wanted, starts, self.k))
-        askers = np.repeat(query_ids, list(map(len, ids)))
-        columns = [pa.repeat(block["shard"], len(askers)), askers, np.concatenate(ids), np.concatenate(scores)]
-        return pa.record_batch(columns, ["block", "query_id", "doc_id", "score"])
+        wanted = owners(sizes)[np.argsort(askers.astype(np.min_scalar_type(len(query_ids))), kind="stable")]
+        bounds, thresholds = bounds_of(np.bincount(askers, minlength=len(query_ids))), _thresholds(block, query_ids)
+        hits = []
+        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
+            group, cuts = slice(first, first + _QUERIES_AT_ONCE), bounds[first : first + _QUERIES_AT_ONCE + 1]
+            query, ids, scores = scored.search(wanted[cuts[0] : cuts[-1]], np.diff(cuts), thresholds[group], self.k)
+            hits.append((query_ids[group][query], ids, scores))
+        askers, ids, scores = map(np.concatenate, zip(*hits))
+        return pa.record_batch(
+            {"block": pa.repeat(block["shard"], len(ids)), "query_id": askers, "doc_id": ids, "score": scores}
+        )
 
     def search_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each pair of a shard and a block, the shard's best documents for the block's queries."""

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from shelflife.llm import search
 from shelflife.llm.queries import bm25_search, read_table
 from shelflife.llm.search import build_index, top_k
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, table
@@ -49,6 +50,17 @@ def test_results_equal_exhaustive_scoring_with_ties_by_id(spark, shard_bytes, k)
     assert_exact(found, enumerate(texts), queries, k)
 
 
+@pytest.mark.parametrize("cells", [0, 20_000], ids=["no_long_lists", "some_long_lists"])
+def test_lists_beyond_the_room_for_long_ones_still_count(spark, monkeypatch, cells):
+    monkeypatch.setattr(search, "_LONG_LIST_CELLS", cells)
+    rare, common = Prose(), Prose(1, n_words=60)
+    texts = [f"{rare.text(size)} {common.text(size)}" for size in (3, 11, 30) * 401]
+    texts += [texts[1]] * 300
+    queries = list(enumerate([*texts[::10], None]))
+    found = top_k(build_index(documents(spark, texts)), table(spark, queries, QUERIES), 3)
+    assert_exact(found, enumerate(texts), queries, 3)
+
+
 def test_the_query_searches_with_every_twentieth_document(spark, medium_dir):
     docs = read_table(spark, medium_dir).select("doc_id", "text").collect()
     assert_exact(bm25_search(spark, medium_dir), docs, [row for row in docs if row.doc_id % 20 == 0], 10)
