@@ -50,6 +50,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns({"problem": F.expr(problem), "line_hash": F.xxhash64(text)})
 
 
+def malformed_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The feed's lines that lack its form. One match tells, so the many sound lines need not be split for it."""
+    form = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FEEDS[feed]) - 1}}}\z"
+    return lines.where((F.col("feed") == feed) & ~F.col("line_text").rlike(form))
+
+
 def _field_value(index: int, field: StructField) -> Column:
     text, form = F.get("fields", index), _NUMBER_FORMS.get(field.dataType)
     return F.when(text.rlike(form), text.try_cast(field.dataType)) if form else text

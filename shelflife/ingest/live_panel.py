@@ -18,6 +18,7 @@ LIVE_PANEL_COLUMNS = [*SKU_DAY, "units_sold", "unit_price", "n_clicks", "n_click
 
 # What is stored per SKU and day. All of it adds up across deliveries; the filled price is derived from it.
 _SUMS = ["units_sold", "price_sum", "n_prices", "n_clicks", "n_clickers"]
+_VISITOR = [*SKU_DAY, "user_id"]
 
 
 def _loaded_on(load_dates: Sequence[str]) -> Column:
@@ -58,6 +59,11 @@ class LivePanel:
         )
         return history.unfold(skus).select(*LIVE_PANEL_COLUMNS)
 
+    def visitors(self, days: Sequence[int]) -> DataFrame:
+        """Who clicked which SKU on these days, in the merged deliveries; rows may repeat. The scan skips other days."""
+        wanted = F.col("day_of_month").isin(*days) & _loaded_on(self.merged_dates())
+        return self._clickers.read().where(wanted).select(*_VISITOR)
+
     def merge(self, orders: DataFrame, clicks: DataFrame, load_dates: Sequence[str]) -> None:
         """Merge the cleaned rows of these whole load dates. Dates that are merged already are skipped."""
         merged, is_first = self.merged_dates(), not self._panel.current()
@@ -102,15 +108,13 @@ class LivePanel:
 
     def _click_sums(self, clicks: DataFrame, merged: Sequence[str]) -> DataFrame:
         """Record the delivery's visits, and return its clicks and first-time clickers per SKU and day."""
-        visitor = [*SKU_DAY, "user_id"]
-        seen = self._clickers.read().where(_loaded_on(merged)).select(*visitor) if merged else None
-        visits = clicks.groupBy(*visitor).agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
+        visits = clicks.groupBy(*_VISITOR).agg(F.count("*").alias("n_clicks"), F.min("load_date").alias("load_date"))
         # Stored in order of their day, so that Parquet's statistics let a later delivery skip the other days.
         visits = self._clickers.append(visits.sortWithinPartitions("day_of_month")).where("day_of_month IS NOT NULL")
         first_visits = visits
-        if seen is not None:
+        if merged:
             days = [row.day_of_month for row in visits.select("day_of_month").distinct().collect()]
-            first_visits = null_safe_join(visits, seen.where(F.col("day_of_month").isin(days)), visitor, "left_anti")
+            first_visits = null_safe_join(visits, self.visitors(days), _VISITOR, "left_anti")
         return (
             visits.selectExpr(*SKU_DAY, "n_clicks", "0 AS n_clickers")
             .union(first_visits.selectExpr(*SKU_DAY, "0", "1"))

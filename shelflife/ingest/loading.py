@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.ingest.lines import LINE_KEY, accepted_rows, rejected_lines, split_lines
+from shelflife.ingest.lines import LINE_KEY, accepted_rows, malformed_lines, rejected_lines, split_lines
 from shelflife.panel.market import Market
 from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table
@@ -29,9 +29,10 @@ def load_lines(lines: DataFrame, feed: str, folder: str) -> DataFrame:
     its own, which heals a stop between the two.
     """
     spark = lines.sparkSession
-    split = split_lines(lines)
+    accepted = accepted_rows(split_lines(lines), feed)
+    rejected = rejected_lines(split_lines(malformed_lines(lines, feed)), feed)
     raw, quarantine = raw_table(spark, feed, folder), quarantine_table(spark, feed, folder)
-    for table, rows in ((raw, accepted_rows(split, feed)), (quarantine, rejected_lines(split, feed))):
+    for table, rows in ((raw, accepted), (quarantine, rejected)):
         unseen = rows.join(table.read(), LINE_KEY, "left_anti") if table.current() else rows
         table.append(unseen.select(*rows.columns))
     return raw.read()

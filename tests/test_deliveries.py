@@ -3,11 +3,12 @@
 import random
 import time
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from shelflife.ingest import queries as ingest
-from shelflife.ingest.lines import FEEDS
+from shelflife.ingest.lines import FEEDS, malformed_lines, rejected_lines, split_lines
 from shelflife.ingest.live_panel import LivePanel
 from shelflife.ingest.loading import load_lines, quarantine_table
 from shelflife.panel.logs import clean_orders
@@ -19,7 +20,15 @@ from shelflife.sources.store import Table
 from shelflife.streaming import queries as streaming
 from shelflife.streaming.jobs import entry_lookup, start_entry_flags, start_idle_streaks, watched_skus
 from shelflife.streaming.lookups import resident_lookup
-from tests.support import assert_same_rows, by_definition, input_rows, plan_of, stopping_at_commit, write_input
+from tests.support import (
+    assert_same_rows,
+    by_definition,
+    input_rows,
+    plan_of,
+    session_settings,
+    stopping_at_commit,
+    write_input,
+)
 
 
 def test_a_file_that_arrives_in_parts_and_then_again_is_loaded_once(spark, awkward_dir, tmp_path):
@@ -37,6 +46,14 @@ def test_a_file_that_arrives_in_parts_and_then_again_is_loaded_once(spark, awkwa
     assert loaded.count() + len(rejected) == lines.where("feed = 'order' AND line_no > 1 AND line_text != ''").count()
 
 
+@pytest.mark.parametrize("feed", FEEDS)
+def test_one_match_finds_all_lines_that_splitting_rejects(spark, medium_dir, awkward_dir, feed):
+    lines = read_input(spark, medium_dir, "csv_lines").union(read_input(spark, awkward_dir, "csv_lines"))
+    expected = rejected_lines(split_lines(lines), feed).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(rejected_lines(split_lines(malformed_lines(lines, feed)), feed), expected)
+
+
 def test_new_lines_under_an_old_file_name_are_loaded(spark, tmp_path):
     columns = "line_id LONG, feed STRING, file_name STRING, line_no INT, line_text STRING"
     for line_id, sku in enumerate("aba"):
@@ -150,6 +167,24 @@ def test_a_stopped_merge_leaves_a_whole_panel_and_resumes(spark, awkward_dir, tm
     assert_same_rows(panel.read(), by_definition(awkward_dir, "panel_delivery_upsert"))
 
 
+def test_a_merge_scans_only_the_visitors_of_the_days_that_it_touches(spark, tmp_path):
+    source = str(tmp_path / "source")
+    write_input(source, "sku_raw", [("s1", 2, "b", "1", "1", None, None)])
+    write_input(source, "order_raw", [])
+    visits = [("u1", 11, 11), ("u1", 12, 12), ("u1", 12, 20), ("u2", 12, 20)]
+    clicks = [("s1", user, f"2023-03-{day} 08:00:00", "app", None, date(2023, 3, load)) for user, day, load in visits]
+    write_input(source, "click_raw", clicks)
+    market = Market(spark, source)
+    panel = LivePanel(str(tmp_path / "live"), market.skus)
+    panel.merge(market.orders, market.clicks, ["2023-03-11", "2023-03-12"])
+    with patch.object(panel, "visitors", wraps=panel.visitors) as visitors:
+        panel.merge(market.orders, market.clicks, ["2023-03-20"])
+    visitors.assert_called_once_with([12])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(day_of_month,12)" in plan_of(panel.visitors([12])).partition("PushedFilters")[2]
+    assert panel.read().where("day_of_month = 12").select("n_clicks", "n_clickers").collect() == [(3, 2)]
+
+
 def test_a_catalogue_delivery_applies_whole_and_once(spark, awkward_dir, tmp_path):
     folder = str(tmp_path / "stored")
     with stopping_at_commit("stored", skip=1):
