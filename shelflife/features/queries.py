@@ -7,10 +7,10 @@ from shelflife.features.labels import with_labels
 from shelflife.features.streaks import daily_streaks
 from shelflife.panel.catalogue import third_party
 from shelflife.panel.market import Market
+from shelflife.panel.stored import StoredPanel
 from shelflife.plans.feature_build import build_features
 from shelflife.plans.panel_build import PANEL_STAGE
 from shelflife.sources.scratch import scratch_path
-from shelflife.sources.store import Table
 
 
 def _third_party_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def own_demand_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exit_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, then collapse it to one stored row of label and predictors per third-party SKU."""
-    folder = scratch_path(spark, "study")
-    Table(spark, f"{folder}/{PANEL_STAGE}").replace(Market(spark, data_dir).panel)
+    market, folder = Market(spark, data_dir), scratch_path(spark, "study")
+    StoredPanel(spark, f"{folder}/{PANEL_STAGE}").replace(market.history(market.master))
     return build_features(spark, folder).read()
 
 

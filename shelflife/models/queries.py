@@ -26,6 +26,7 @@ from shelflife.models.split import fold_sizes, training_rows, with_split
 from shelflife.models.tuning import CERTAIN, IS_CERTAIN
 from shelflife.panel.catalogue import third_party
 from shelflife.panel.market import Market
+from shelflife.panel.stored import StoredPanel
 from shelflife.plans.feature_build import build_features
 from shelflife.plans.panel_build import PANEL_STAGE, RAW_TABLES
 from shelflife.plans.study import Study, run_study, stored_model
@@ -59,9 +60,9 @@ def _default_folder(spark: SparkSession, inputs: str) -> str:
 
 def _study_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
     """The study's folder, with the panel of the raw tables' present content in it."""
-    inputs = _inputs(spark, data_dir)
+    market, inputs = Market(spark, data_dir), _inputs(spark, data_dir)
     folder = output or _default_folder(spark, inputs)
-    Table(spark, f"{folder}/{PANEL_STAGE}").ensure(inputs, lambda: Market(spark, data_dir).panel)
+    StoredPanel(spark, f"{folder}/{PANEL_STAGE}").ensure(inputs, lambda: market.history(market.master))
     return folder
 
 

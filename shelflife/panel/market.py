@@ -52,11 +52,6 @@ class Market:
         """The given SKU records with their daily units, prices, clicks and clickers."""
         return history.with_clicks(self.sales_history(skus), self.clicks)
 
-    @cached_property
-    def panel(self) -> DataFrame:
-        """The balanced panel with clicks: 31 rows for every SKU of `master`."""
-        return history.unfold(self.history(self.master)).select(*history.PANEL_COLUMNS)
-
     @cached_property
     def space_master(self) -> DataFrame:
         """`master` without the brand figures, which saves their aggregate and join."""

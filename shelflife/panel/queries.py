@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelflife.panel import catalogue, history, logs
 from shelflife.panel.market import Market
 from shelflife.panel.merge import merge_orders
+from shelflife.panel.stored import StoredPanel
 from shelflife.plans import panel_build
 from shelflife.sources.csv_files import export_path, publish_csv, read_csv, write_csv
 from shelflife.sources.inputs import read_input
@@ -128,15 +129,18 @@ def sku_order_merge_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def balanced_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store 31 rows per SKU with its static figures, units sold and gap-filled prices."""
-    market = Market(spark, data_dir)
-    return _stored(panel_build.sales_panel(market.master, market.orders), panel_build.SALES_PANEL_STAGE, output)
+    market, folder = Market(spark, data_dir), output or scratch_path(spark, "stages")
+    sales = panel_build.sales_history(market.master, market.orders)
+    return StoredPanel(spark, f"{folder}/{panel_build.SALES_PANEL_STAGE}").replace(sales)
 
 
 def click_panel_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add each day's clicks and clickers to the stored balanced panel, and store the result."""
-    sales = balanced_panel_job(spark, data_dir, output)
-    panel = panel_build.panel_with_clicks(sales, read_input(spark, data_dir, "click_raw"))
-    return _stored(panel, panel_build.PANEL_STAGE, output)
+    folder = output or scratch_path(spark, "stages")
+    balanced_panel_job(spark, data_dir, folder)
+    sales = StoredPanel(spark, f"{folder}/{panel_build.SALES_PANEL_STAGE}").history()
+    clicked = panel_build.history_with_clicks(sales, read_input(spark, data_dir, "click_raw"))
+    return StoredPanel(spark, f"{folder}/{panel_build.PANEL_STAGE}").replace(clicked)
 
 
 def panel_build_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflife.panel import catalogue, history, logs
 from shelflife.panel.merge import merge_orders
+from shelflife.panel.stored import StoredPanel
 from shelflife.sources.csv_files import export_path, read_export
 from shelflife.sources.inputs import fingerprint
 from shelflife.sources.scratch import materialize
@@ -47,15 +48,14 @@ def cleaned_orders(raw_orders: DataFrame) -> DataFrame:
     return logs.with_day_counts(logs.clean_orders(raw_orders))
 
 
-def sales_panel(master: DataFrame, orders: DataFrame) -> DataFrame:
-    """Stage 4: 31 rows per SKU with its static figures, units sold and filled prices."""
-    return history.unfold(history.spread(history.with_sales(master, orders))).select(*history.SALES_PANEL_COLUMNS)
+def sales_history(master: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stage 4, before it is unfolded to 31 rows per SKU: static figures, units sold and prices."""
+    return history.spread(history.with_sales(master, orders))
 
 
-def panel_with_clicks(stored_sales_panel: DataFrame, raw_clicks: DataFrame) -> DataFrame:
-    """Stage 5: the sales panel with each day's clicks and clickers."""
-    clicked = history.with_clicks(history.fold(stored_sales_panel), logs.clean_clicks(raw_clicks))
-    return history.unfold(clicked).select(*history.PANEL_COLUMNS)
+def history_with_clicks(sales: DataFrame, raw_clicks: DataFrame) -> DataFrame:
+    """Stage 5, before it is unfolded: the sales history with each day's clicks and clickers."""
+    return history.with_clicks(sales, logs.clean_clicks(raw_clicks))
 
 
 def data_folder(argument: str | None) -> str:
@@ -76,9 +76,9 @@ def build_panel(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     raw = {table: read_export(spark, export_path(folder, table), table) for table in RAW_TABLES}
     versions = {table: fingerprint(spark, export_path(folder, table)) for table in RAW_TABLES}
 
-    def stage(name: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, sources: tuple[str, ...], build: Callable[[], DataFrame], store: type = Table) -> DataFrame:
         log.info("Stage %s", name)
-        return Table(spark, f"{folder}/{name}").ensure("-".join(versions[table] for table in sources), build)
+        return store(spark, f"{folder}/{name}").ensure("-".join(versions[table] for table in sources), build)
 
     def parsed_once(table: str) -> DataFrame:
         return materialize(raw[table], table)
@@ -87,8 +87,8 @@ def build_panel(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     skus = stage(CATALOGUE_STAGE, ("sku_raw",), lambda: cleaned_catalogue(parsed_once("sku_raw")))
     orders = stage(ORDER_STAGE, ("order_raw",), lambda: cleaned_orders(parsed_once("order_raw")))
     stage(MERGE_STAGE, both, lambda: merge_orders(skus, orders))
-    sales = stage(SALES_PANEL_STAGE, both, lambda: sales_panel(catalogue.records(skus), orders))
-    stage(PANEL_STAGE, RAW_TABLES, lambda: panel_with_clicks(sales, raw["click_raw"]))
+    sales = stage(SALES_PANEL_STAGE, both, lambda: sales_history(catalogue.records(skus), orders), StoredPanel)
+    stage(PANEL_STAGE, RAW_TABLES, lambda: history_with_clicks(sales, raw["click_raw"]), StoredPanel)
     return stage_totals(spark, folder)
 
 

@@ -17,11 +17,10 @@ from shelflife.models.learners import Boosted, Learner
 from shelflife.models.search import FINAL_WORKFLOW, WORKFLOWS, Budget, Candidate, Workflow, grid
 from shelflife.models.split import held_out_rows, training_rows, with_split
 from shelflife.models.tuning import CrossValidation
-from shelflife.panel.history import fold
+from shelflife.panel.stored import StoredPanel
 from shelflife.plans.feature_build import build_features
 from shelflife.plans.panel_build import PANEL_STAGE, data_folder
 from shelflife.sources.inputs import literal_table
-from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table, Versions
 
 FINAL_MODEL = "final"
@@ -160,14 +159,14 @@ class Study:
         """The stored `final_scores` of the test SKUs."""
         return self.table("test_predictions").ensure(self.final_model.path, lambda: held_out_rows(self.final_scores()))
 
-    def write_report(self, panel: DataFrame) -> DataFrame:
+    def write_report(self, panel: StoredPanel) -> DataFrame:
         """Store the report's tables under `report/`, and return the final model's nine test results."""
         tuning, model, training = self.tune(), self.final_model, training_rows(self.rows)
         tested = self.test_predictions().withColumnRenamed("exited", "truth")
         fitted = training_rows(self.final_scores()).withColumnRenamed("exited", "truth")
         measures = [F.col(name).cast("double") for name in TEST_MEASURES]
         tables = {
-            "panel_summary": lambda: panel_summary(materialize(fold(panel), "history")),
+            "panel_summary": lambda: panel_summary(panel.history()),
             "class_counts": lambda: class_balance(self.features),
             "predictor_dictionary": lambda: dictionary(self.features),
             "workflow_comparison": lambda: self.compare_workflows(tuning),
@@ -193,4 +192,4 @@ def run_study(spark: SparkSession, data_dir: str | None = None, budget: Budget |
     """
     folder = data_folder(data_dir)
     study = Study(build_features(spark, folder), folder, budget)
-    return study.write_report(Table(spark, f"{folder}/{PANEL_STAGE}").read())
+    return study.write_report(StoredPanel(spark, f"{folder}/{PANEL_STAGE}"))

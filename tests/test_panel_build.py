@@ -3,7 +3,9 @@
 import pytest
 
 from shelflife.__main__ import main
-from shelflife.panel.queries import sku_cleaning_job
+from shelflife.panel.history import unfold
+from shelflife.panel.queries import click_panel_job, sku_cleaning_job
+from shelflife.panel.stored import StoredPanel
 from shelflife.plans.panel_build import (
     CATALOGUE_STAGE,
     CONTROL_COLUMNS,
@@ -15,7 +17,7 @@ from shelflife.plans.panel_build import (
 from shelflife.sources.csv_files import export_path, read_csv, write_csv
 from shelflife.sources.inputs import read_input
 from shelflife.sources.store import Table
-from tests.support import assert_same_rows, by_definition, stopping_at_commit
+from tests.support import assert_same_rows, by_definition, plan_of, stopping_at_commit
 
 
 def test_a_missing_folder_file_or_column_is_named(spark, tmp_path, monkeypatch):
@@ -60,6 +62,16 @@ def test_a_stopped_build_resumes_and_only_new_exports_cause_work(spark, awkward_
     assert totals[PANEL_STAGE] == sum(by_definition(awkward_dir, PANEL_STAGE)["n_clicks"].to_pylist()) + 1
 
 
+def test_the_stored_history_needs_no_shuffle_and_never_runs_ahead_of_its_panel(spark, awkward_dir, tmp_path):
+    click_panel_job(spark, awkward_dir, str(tmp_path))
+    panel, expected = StoredPanel(spark, f"{tmp_path}/{PANEL_STAGE}"), by_definition(awkward_dir, PANEL_STAGE)
+    assert "Exchange" not in plan_of(panel.history())
+    with stopping_at_commit("history", publish_first=True):
+        panel.replace(panel.history().limit(1))
+    assert_same_rows(panel.days.read(), expected)
+    assert_same_rows(unfold(panel.history()).select(*expected.column_names), expected)
+
+
 def test_a_rerun_replaces_a_stage_and_the_command_line_exports_it(spark, small_dir, awkward_dir, tmp_path, capsys):
     sku_cleaning_job(spark, small_dir, str(tmp_path))
     schema = sku_cleaning_job(spark, awkward_dir, str(tmp_path)).schema
