@@ -123,20 +123,20 @@ class _ScoredLists:
     which are the quickest to string together.
     """
 
-    def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, slots: np.ndarray, scores: np.ndarray):
+    def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, postings: np.ndarray):
         n_blocks, bounds = -(-len(doc_ids) // _BLOCK_SLOTS), bounds_of(sizes)
         long = np.flatnonzero(sizes > _LONG_LIST_SHARE * len(doc_ids))
         long = long[np.argsort(-sizes[long])[: _LONG_LIST_CELLS // max(len(doc_ids), _QUERIES_AT_ONCE)]]
-        records = np.rec.fromarrays([slots, scores], _POSTING)
-        self.packed = to_binary(records, records.itemsize * bounds).to_numpy(zero_copy_only=False)
         self.doc_ids, self.column = doc_ids, np.full(len(sizes), -1, np.int32)
-        self.column[long] = np.arange(len(long))
-        postings = ranges(bounds[long], sizes[long])
+        self.packed = to_binary(postings, postings.itemsize * bounds).to_numpy(zero_copy_only=False)
         self.by_slot = np.zeros((n_blocks * _BLOCK_SLOTS, len(long)))
-        self.by_slot[slots[postings], owners(sizes[long])] = scores[postings]
-        block_max = self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1).max(axis=1)
+        for column, number in enumerate(long):
+            own = postings[bounds[number] : bounds[number + 1]]
+            self.by_slot[own["slot"], column] = own["score"]
+            self.column[number], self.packed[number] = column, b""
+        self.block_max = np.maximum.reduce(self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1), axis=1, dtype=np.float32)
         # Bounds are added up in single precision, so they are raised by more than that can round away.
-        self.block_max = (block_max * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32)
+        self.block_max *= 1 + (len(long) + 2) * 2.0**-23
 
     def _short_sums(self, lists: np.ndarray, askers: np.ndarray, n_queries: int) -> np.ndarray:
         """For each query and slot, the score from the short lists, which come in the order of their `askers`."""
@@ -201,25 +201,29 @@ class _Searcher:
     n_docs: int
     mean_length: float
 
-    def _scored(self, shard: dict[str, np.ndarray], lists: np.ndarray, frequencies: np.ndarray) -> _ScoredLists:
-        k1, b, sizes = self.bm25.k1, self.bm25.b, shard["list_sizes"][lists].astype(np.int64)
-        postings = ranges(bounds_of(shard["list_sizes"])[lists], sizes)
-        slots, counts = shard["slots"][postings].astype(np.int64), shard["counts"][postings]
+    def _scored(self, shard: dict[str, np.ndarray], lists: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The postings of these lists, each with its slot and BM25 score."""
+        k1, b, sizes = self.bm25.k1, self.bm25.b, shard["list_sizes"]
+        is_wanted = np.repeat(np.bincount(lists, minlength=len(sizes)) > 0, sizes)
+        slots, counts = shard["slots"][is_wanted], shard["counts"][is_wanted]
         idf = np.log1p((self.n_docs - frequencies + 0.5) / (frequencies + 0.5))
         damping = k1 * (1 - b + b * shard["lengths"] / self.mean_length)
-        scores = np.repeat(idf * (k1 + 1) / _SCORE_UNIT, sizes) * counts / (counts + damping[slots])
-        return _ScoredLists(shard["doc_ids"], sizes, slots, np.ceil(scores) * _SCORE_UNIT)
+        units = np.repeat(idf * (k1 + 1) / _SCORE_UNIT, sizes[lists]) * counts / (damping[slots] + counts)
+        postings = np.empty(len(slots), _POSTING)
+        postings["slot"], postings["score"] = slots, np.ceil(units) * _SCORE_UNIT
+        return postings
 
     def _search(self, pair: pa.StructScalar) -> pa.RecordBatch:
         shard, block = _unpacked(pair["documents"]), pair["queries"]
         queries = _unpacked(block)
         asked, lists = equal_pairs(queries["terms"], shard["terms"])
-        scored = self._scored(shard, lists, np.frombuffer(block["frequencies"].as_buffer(), "<i8")[asked])
-
         query_ids, sizes = queries["doc_ids"], queries["list_sizes"][asked]
         askers = queries["slots"][ranges(bounds_of(queries["list_sizes"])[asked], sizes)]
         wanted = owners(sizes)[np.argsort(askers.astype(np.min_scalar_type(len(query_ids))), kind="stable")]
         bounds, thresholds = bounds_of(np.bincount(askers, minlength=len(query_ids))), _thresholds(block, query_ids)
+
+        frequencies = np.frombuffer(block["frequencies"].as_buffer(), "<i8")[asked]
+        scored = _ScoredLists(shard["doc_ids"], shard["list_sizes"][lists], self._scored(shard, lists, frequencies))
         hits = []
         for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
             group, cuts = slice(first, first + _QUERIES_AT_ONCE), bounds[first : first + _QUERIES_AT_ONCE + 1]
