@@ -5,38 +5,29 @@ features and ascending thresholds t_g. It is fitted on all cumulative splits of
 2007), at whose optimum the thresholds are in order.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from shelflife.llm.arrays import (
     bounds_of,
     distinct_per_row,
-    equal_pairs,
     from_lists,
     owners,
+    run_bounds,
     run_starts,
     to_lists,
     to_structs,
 )
 from shelflife.llm.documents import bounded_sample, broadcast_if_small, identified, text, with_fields
+from shelflife.llm.ordinal import fit_cumulative_logit
 from shelflife.llm.tasks import share, vectorised
 from shelflife.llm.words import Words, is_alphanumeric, mix
 from shelflife.sources.scratch import materialize
 
-# A threshold enters the fit as a feature of this size, which leaves it practically free of the penalty.
-_THRESHOLD_SCALE = 1_000.0
-_DOCUMENTS_PER_TASK = 2_000
-_EXAMPLES = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
-
 
 def _is_symbol(character: str) -> bool:
     return not (is_alphanumeric(character) or character.isspace())
@@ -74,37 +65,8 @@ def _with_features(rated: DataFrame, n_features: int) -> DataFrame:
         rows, columns = _features(texts, n_features)
         return to_lists(columns, bounds_of(np.bincount(rows)))
 
-    return rated.select("grade", "weight", vectorised(feature_lists, F.col("text"), "ARRAY<LONG>").alias("features"))
-
-
-def _strongest(rated: DataFrame, count: int) -> np.ndarray:
-    """The features whose presence shows the strongest trend across the grades, by the Cochran-Armitage statistic."""
-    n_rated, mean = rated.agg(F.count("*"), F.avg("grade")).first()
-    trend = F.sum(F.col("grade") - mean) ** 2 / (F.count("*") * (n_rated + 1 - F.count("*")))
-    trends = rated.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(trend.alias("trend"))
-    return np.sort([row.feature for row in trends.orderBy(F.desc("trend"), "feature").take(count)])
-
-
-def _examples(rated: DataFrame, grades: list[float], chosen: np.ndarray) -> DataFrame:
-    """Each rated document once per threshold, labelled with whether its grade clears that threshold."""
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features, sizes = from_lists(batch["features"])
-            places, columns = equal_pairs(features, chosen)
-            ends = np.searchsorted(places, np.cumsum(sizes))
-            bounds = bounds_of(np.diff(ends, prepend=0) + 1)
-            for split, grade in enumerate(grades[1:]):
-                sparse_vectors = to_structs(
-                    type=np.zeros(len(batch), np.int8),
-                    size=np.full(len(batch), len(chosen) + len(grades) - 1),
-                    indices=to_lists(np.insert(columns, ends, len(chosen) + split), bounds),
-                    values=to_lists(np.insert(np.ones(len(columns)), ends, -_THRESHOLD_SCALE), bounds),
-                ).cast(to_arrow_type(VectorUDT()))
-                clears = (np.asarray(batch["grade"]) >= grade).astype(float)
-                yield pa.record_batch([clears, batch["weight"], sparse_vectors], _EXAMPLES.names)
-
-    return rated.mapInArrow(expand, _EXAMPLES)
+    features = vectorised(feature_lists, F.col("text"), "ARRAY<LONG>")
+    return rated.select("doc_id", "grade", "weight", features.alias("features"))
 
 
 @dataclass(frozen=True)
@@ -141,7 +103,6 @@ def fit_quality_model(
     ratings: DataFrame,
     max_per_grade: int = 2_500,
     n_features: int = 1 << 20,
-    max_weights: int = 1_024,
     penalty: float = 2e-4,
     max_iterations: int = 200,
 ) -> QualityModel:
@@ -149,27 +110,22 @@ def fit_quality_model(
 
     At most `max_per_grade` ratings of each grade are drawn, and weighted back to the grade's true share.
     Ratings with a null id or grade, or without a document, are ignored; a document rated twice counts twice.
-    Of the `n_features` hashed features, the `max_weights` most telling ones are fitted, under a lasso `penalty`.
+    Of the `n_features` hashed features, all that occur in the drawn documents are fitted, under a lasso `penalty`.
     With fewer than two grades, all weights are 0.
     """
     ratings = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     drawn = materialize(bounded_sample(ratings, "grade", max_per_grade), "ratings")
     n_drawn = drawn.count()
     rated = identified(docs).join(broadcast_if_small(drawn, n_drawn), "doc_id")
-    rated, weights = materialize(_with_features(rated, n_features), "rated"), np.zeros(n_features)
-    grades = sorted(row.grade for row in rated.select("grade").distinct().collect())
+    sample = _with_features(rated, n_features).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+    given, weights = np.asarray(sample["grade"]), np.zeros(n_features)
+    grades = np.unique(given).tolist()
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), weights)
-    learner = LogisticRegression(
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty,
-        elasticNetParam=1.0,
-        maxIter=max_iterations,
-        tol=1e-4,
+    features, sizes = from_lists(sample["features"])
+    order = np.argsort(features, kind="stable")
+    bounds, clears = run_bounds(features[order]), given[:, None] >= grades[1:]
+    weights[features[order[bounds[:-1]]]], thresholds = fit_cumulative_logit(
+        owners(sizes)[order], bounds, clears, np.asarray(sample["weight"]), penalty, max_iterations
     )
-    chosen = _strongest(rated, max_weights)
-    fitted = learner.fit(_examples(rated.repartition(n_drawn // _DOCUMENTS_PER_TASK + 1), grades, chosen))
-    weights[chosen], scaled_thresholds = np.split(fitted.coefficients.toArray(), [len(chosen)])
-    return QualityModel(grades, np.maximum.accumulate(scaled_thresholds * _THRESHOLD_SCALE), weights)
+    return QualityModel(grades, np.maximum.accumulate(thresholds), weights)

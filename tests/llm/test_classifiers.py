@@ -72,6 +72,18 @@ def test_poor_documents_of_the_sample_are_not_selected(spark, medium_dir):
     assert np.mean([row.selected == (row.quality == 1 and row.toxic == 0) for row in rated]) > 0.95
 
 
+def test_held_out_toxic_documents_are_not_selected_when_all_grades_fill_the_sample(spark):
+    # Made-up texts: poor ones have a vocabulary of their own, and toxic ones are good but for an invented slur.
+    junk, prose, grades = Prose(seed=1), Prose(), [0, 1, 2] * 500
+    texts = [(prose if grade else junk).text(60) + f" slur{n % 5}" * (grade == 1) for n, grade in enumerate(grades)]
+    docs = documents(spark, texts)
+    model = fit_quality_model(docs, table(spark, enumerate(grades[:1_200]), RATINGS), max_per_grade=300)
+
+    selected = [row.selected for row in by_id(model.score(docs, min_grade=2))[1_200:]]
+    poor, toxic, good = np.reshape(selected, (-1, 3)).mean(axis=0)
+    assert poor < 0.1 and toxic < 0.1 and good > 0.9
+
+
 def test_odd_texts_and_ratings_give_finite_grades(spark):
     rows = [*enumerate([*ODD_TEXTS, Prose().text(200_000)]), (1, ""), (None, "x")]
     ratings = [(0, 0), (1, 0), (3, 1), (3, 1), (6, 1), (4, None), (None, 2), (99, 2)]
