@@ -9,7 +9,7 @@ of short function words count little. The corpus is only scanned; the benchmark
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflife.llm.arrays import bounds_of, equal_pairs, ranges, run_bounds
+from shelflife.llm.arrays import bounds_of, equal_pairs, ranges, run_bounds, run_starts
 from shelflife.llm.documents import broadcast_if_small, parts_for, text
 from shelflife.llm.tasks import share, text_slices
 from shelflife.llm.words import Words, rolling_hashes
@@ -28,7 +28,7 @@ from shelflife.sources.scratch import materialize
 PART_BYTES = 4 << 20
 
 _BLOCKS = 8
-_WINDOWS_AT_ONCE = 2_048
+_WINDOWS_AT_ONCE = 256
 _MATCH = "text_hash LONG, similarity DOUBLE, start LONG, end LONG"
 
 
@@ -39,11 +39,14 @@ class Leak:
     Its 64-bit fingerprint differs from the item's in at most `radius` bits, and their `shingle_words`-word
     shingles reach `min_similarity`. With `skip_hopeless`, no fingerprint is taken of windows that have too
     few shingles of the benchmark to reach that similarity; this saves time and never changes the result.
+
+    At similarity 0.5 a window shares about two thirds of its words with the item, so their fingerprints differ
+    in 17 bits on average, give or take 3.5. The default radius lies four such deviations above that.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.5
-    radius: int = 15
+    radius: int = 31
     skip_hopeless: bool = True
 
 
@@ -90,10 +93,10 @@ class _ItemIndex:
             [self.items.fingerprints(bounds[:-1][part], bounds[1:][part]) for part in _portions(len(sizes))]
         )
         # Fingerprints within the radius differ by at most an eighth of it in one of their eight blocks.
-        flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= leak.radius // _BLOCKS)
-        keys = (_block_keys(self.fingerprints, sizes[:, None])[:, :, None] ^ flips).ravel()
+        self.flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= leak.radius // _BLOCKS)
+        keys = _block_keys(self.fingerprints, sizes[:, None]).ravel()
         order = np.argsort(keys)
-        self.keys, self.item_of_key = keys[order], order // (_BLOCKS * len(flips))
+        self.keys, self.item_of_key = keys[order], order // _BLOCKS
 
         firsts, items = self.items.words.windows(leak.shingle_words)
         uses = np.unique(np.column_stack([self.items.shingles[firsts].view(np.int64), sizes[items]]), axis=0)
@@ -125,20 +128,28 @@ class _ItemIndex:
 
     def _within_radius(self, fingerprints: np.ndarray, size: int) -> list[list[int]]:
         """Every distance, window and item of this size that lie within the radius, the nearest first."""
-        probes, entries = equal_pairs(_block_keys(fingerprints, size).ravel(), self.keys)
-        windows, items = probes // _BLOCKS, self.item_of_key[entries]
+        keys, key_of_block = np.unique(_block_keys(fingerprints, size).ravel(), return_inverse=True)
+        probes, entries = equal_pairs((keys[:, None] ^ self.flips).ravel(), self.keys)
+        blocks, hits = equal_pairs(key_of_block, probes // len(self.flips))
+        pairs = np.sort(blocks // _BLOCKS * len(self.fingerprints) + self.item_of_key[entries[hits]])
+        windows, items = np.divmod(pairs[run_starts(pairs)], len(self.fingerprints))
         distances = np.bitwise_count(fingerprints[windows] ^ self.fingerprints[items]).sum(axis=1, dtype=np.int64)
-        return np.unique(np.column_stack([distances, windows, items])[distances <= self.leak.radius], axis=0).tolist()
+        near = np.column_stack([distances, windows, items])[distances <= self.leak.radius]
+        return near[np.argsort(near[:, 0], kind="stable")].tolist()
 
     def matches(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By the numbers of a text and an item that it holds: the best window's similarity, start and end."""
         docs, best, item_bounds = _Shingled(texts, self.leak.shingle_words), {}, self.items.words.bounds
+        item_bag = cache(lambda item: self.items.bag(*item_bounds[item : item + 2]))
         for size, owners, starts, ends in self._windows(docs):
+            bags = list(map(docs.bag, starts, ends))
             for _, window, item in self._within_radius(docs.fingerprints(starts, ends), size):
+                one, other = bags[window], item_bag(item)
+                if self.leak.min_similarity > 0 and one.keys().isdisjoint(other):
+                    continue
                 pair, start, end = (owners[window], item), starts[window], ends[window]
                 so_far = best.get(pair, (self.leak.min_similarity, -np.inf))
                 if so_far[0] < 1 or pair not in best:
-                    one, other = docs.bag(start, end), self.items.bag(*item_bounds[item : item + 2])
                     common, origin = (one & other).total(), docs.words.bounds[owners[window]]
                     found = (common / (one.total() + other.total() - common), origin - start, end - origin)
                     if found > so_far:

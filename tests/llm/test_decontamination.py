@@ -1,26 +1,18 @@
-"""Benchmark leaks against planted items, and against fingerprinting every window for every item."""
+"""Benchmark leaks against planted items, and against comparing every window with every item."""
 
 import re
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
 from shelflife.llm.decontamination import Leak, contamination_report, drop_contaminated, find_leaks
 from shelflife.llm.queries import benchmark_contamination, read_table
-from shelflife.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, table
 from tests.support import assert_same_rows
 
 ITEMS = "item_id LONG, text STRING"
 
 
-def fingerprint(words):
-    bits = Words.split(pa.array([" ".join(words)])).hashes()[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    return np.array(list(map(len, words))) @ (2.0 * bits - 1) > 0
-
-
 def words_of(text):
     return set(re.findall(r"\w+", text.lower()))
 
@@ -38,14 +30,14 @@ def by_every_window(texts, items):
                 window = words[start : start + len(item)]
                 own = shingles(window)
                 similarity = (own & wanted).total() / (own | wanted).total()
-                if similarity >= 0.5 and (fingerprint(window) != fingerprint(item)).sum() <= 15:
+                if similarity >= 0.5:
                     found.append((-similarity, start, start + len(window)))
             if found:
                 yield doc_id, item_id, -min(found)[0], *min(found)[1:]
 
 
 @pytest.mark.parametrize("skip_hopeless, part_bytes", [(True, 1 << 20), (False, 1 << 20), (True, 400)])
-def test_every_window_within_the_radius_and_similarity_is_found(spark, skip_hopeless, part_bytes):
+def test_every_window_that_reaches_the_similarity_is_found(spark, skip_hopeless, part_bytes):
     prose = Prose(n_words=200)
     items = [prose.text(size) for size in (8, 14, 14, 20, 45)]
     texts = [f"{prose.text(9)} {prose.edited(item, n)} {prose.text(n)}" for item in items for n in (0, 1, 2, 3, 5)]
@@ -56,6 +48,18 @@ def test_every_window_within_the_radius_and_similarity_is_found(spark, skip_hope
     assert sorted(map(tuple, leaks.drop("text_hash").collect())) == sorted(by_every_window(texts, items))
 
 
+def test_partial_and_rewritten_items_just_above_the_similarity_are_found(spark):
+    prose = Prose()
+    items, texts = [prose.text(size) for size in (20, 30, 40)], []
+    for words in (item.split() for item in items for _ in range(40)):
+        quarter, fifth = len(words) // 4, len(words) // 5
+        texts.append(" ".join([*prose.words(3), *words[:-quarter], *prose.words(quarter + 3)]))
+        texts.append(" ".join([*words[: 2 * fifth], *prose.words(fifth), *words[3 * fifth :]]))
+    expected = sorted(by_every_window(texts, items))
+    leaks = find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS))
+    assert len(expected) == 200 and sorted(map(tuple, leaks.drop("text_hash").collect())) == expected
+
+
 def test_disguised_items_are_caught_and_odd_texts_left_alone(spark):
     prose = Prose()
     item = prose.text(30)
