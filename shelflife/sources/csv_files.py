@@ -1,12 +1,15 @@
 """CSV files as other tools write and expect them: UTF-8, a header, doubled quotes and NA for null."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflife.session import shuffle_partitions
+from shelflife.sources.csv_records import read_records
 from shelflife.sources.files import Location
 from shelflife.sources.schemas import SCHEMAS
 
@@ -27,6 +30,9 @@ _OPTIONAL_COLUMNS = {"load_date"}
 
 _PART_FILE = r"part-[0-9a-f-]+\.csv"
 
+# `from_csv` would end a record at U+FFFF, so that character passes through it in disguise.
+_DISGUISES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows into a new folder of CSV files, each with a header."""
@@ -66,12 +72,41 @@ def _has_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a file is larger than one task's share, and no file ends its lines with a lone carriage return."""
+    files = [Location(spark, unquote(uri)) for uri in spark.read.text(path).inputFiles()]
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if all(file.size() <= share for file in files):
+        return False
+    return not any(re.match(rb"[^\r\n]*\r[^\n]", file.head(1 << 16)) for file in files)
+
+
+def _read_split(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The rows as text, parsed by many tasks per file. A file with another header is an error."""
+    record = F.col("record")
+    for plain, disguised in _DISGUISES.items():
+        record = F.replace(record, F.lit(plain), F.lit(disguised))
+    schema = ", ".join(f"_{place} STRING" for place in range(len(header) + 1))
+    records = read_records(spark, path).withColumn("fields", F.from_csv(record, schema, _DIALECT))
+
+    def field(place: int) -> Column:
+        value = F.col(f"fields._{place}")
+        for plain, disguised in reversed(_DISGUISES.items()):
+            value = F.replace(value, F.lit(disguised), F.lit(plain))
+        return value
+
+    *fields, surplus = map(field, range(len(header) + 1))
+    fits = (F.array(*map(F.lower, fields)) == F.array(*(F.lower(F.lit(name)) for name in header))) & surplus.isNull()
+    misfit = F.raise_error(F.concat(F.lit("CSV header does not conform to that of the other files: "), "file"))
+    return records.where(F.when(F.col("number") > 0, True).when(fits, False).otherwise(misfit)).select(*fields)
+
+
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the CSV export of a raw table under its declared schema.
 
     Columns are found by their header names, in any order and letter case; further columns pass
     through as text. A number field that holds no number becomes null. A large file is read by many tasks,
-    unless a field of the export holds a line break: then each file is parsed by one task and dealt out from there.
+    also if its fields hold line breaks, provided that the export then has Unix or DOS line ends.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"The {table} export is missing: {path}")
@@ -84,10 +119,13 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     if missing:
         raise ValueError(f"The {table} export {path} lacks the column(s) {', '.join(missing)}")
 
-    as_text = StructType([StructField(column, StringType()) for column in header])
-    rows = spark.read.schema(as_text).options(**options).csv(path).toDF(*names)
-    if multiline:
-        rows = rows.repartition(shuffle_partitions(spark))
+    if multiline and _needs_splitting(spark, path):
+        rows = _read_split(spark, path, header).toDF(*names)
+    else:
+        as_text = StructType([StructField(column, StringType()) for column in header])
+        rows = spark.read.schema(as_text).options(**options).csv(path).toDF(*names)
+        if multiline:
+            rows = rows.repartition(shuffle_partitions(spark))
     typed = [
         (F.col(field.name) if field.name in names else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in declared

@@ -30,6 +30,18 @@ class Location:
         paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         return sorted(re.findall(f"/({pattern})[,}}]", self._java("commons.lang3.ArrayUtils").toString(paths)))
 
+    def size(self) -> int:
+        """The number of bytes in this file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def head(self, n_bytes: int) -> bytes:
+        """The first bytes of this file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -11,7 +11,7 @@ from shelflife.sources.csv_files import publish_csv, read_csv, read_export
 from shelflife.sources.inputs import fingerprint, literal_table
 from shelflife.sources.scratch import materialize
 from shelflife.sources.store import Table
-from tests.support import assert_same_rows, session_settings, stopping_at_commit
+from tests.support import assert_same_rows, plan_of, session_settings, stopping_at_commit
 
 
 def pairs(spark, *rows):
@@ -121,3 +121,28 @@ def test_one_large_file_without_line_breaks_in_fields_is_read_by_many_tasks(spar
         clicks = clicks.selectExpr("*", "INPUT_FILE_BLOCK_START() AS block").collect()
     assert len({row.block for row in clicks}) > 10 and {row.referrer for row in clicks} == {'a,"b"'}
     assert len(clicks) == len({row.sku_id for row in clicks}) == 20_000
+
+
+@pytest.mark.parametrize("line_ends", [["\n", "\r\n"], ["\r"]])
+def test_large_files_with_line_breaks_in_fields_are_split_and_give_the_same_rows(spark, tmp_path, line_ends):
+    # Made-up referrers that stress the quoting, with stray quotes and one field that spans several splits.
+    referrers = ['"a,\nb"', '5" screen', '"\n\n"', '"say ""hi""\n""x"","', "NA", "", '""', '"a"b', '"x\r\ny"', "a,b"]
+    referrers = [*referrers, "好\uffff\ufffe1\\", '"one\n","two\n"'] * 40 + ['"' + "long,\n" * 2_000 + '"', "last"]
+    lines = [f"s{number},u,2023-03-01 10:00:00,app,{referrer}" for number, referrer in enumerate(referrers)]
+    for number, line_end in enumerate(line_ends):
+        content = line_end.join(["\ufeffsku_id,user_id,request_time,channel,referrer", "short,u", "", *lines])
+        (tmp_path / f"clicks {number}.csv").write_bytes(content.encode())
+    whole = read_export(spark, str(tmp_path), "click_raw").toArrow()
+    assert len(whole) == len(line_ends) * (len(lines) + 1)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        clicks = read_export(spark, str(tmp_path), "click_raw")
+        assert_same_rows(clicks, whole)
+        assert ("FileScan text" in plan_of(clicks)) == (line_ends != ["\r"])
+
+
+def test_split_files_must_agree_on_their_header(spark, tmp_path):
+    for name, ids in (("a", "sku_id,user_id"), ("b", "user_id,sku_id")):
+        (tmp_path / f"{name}.csv").write_text(f"{ids},request_time,channel,referrer\n" + 's,u,t,app,"a\nb"\n' * 300)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        with pytest.raises(Exception, match="header does not conform"):
+            read_export(spark, str(tmp_path), "click_raw").collect()
