@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.draws import SEED, draw, draw_share, random_order
+from shelflife.models.curves import Curves
 from shelflife.models.fitting import ExitModel, label
+from shelflife.models.learners import Boosted
 from shelflife.operators.quantiles import quantile_grid
 from shelflife.operators.ranking import with_position
 from shelflife.session import shuffle_partitions
@@ -27,6 +29,9 @@ PROFILED_PREDICTORS = (
     "click_decile_overall",
 )
 
+_CURVE_NODES = 100_000
+_CURVE_NODES_PER_TREE = 128
+
 
 def coefficients(spark: SparkSession, model: ExitModel) -> DataFrame:
     """A linear model's intercept and its weight per standard deviation of each feature; null and 0 if unfitted."""
@@ -66,34 +71,58 @@ def _replaced_features() -> Column:
     return F.expr("TRANSFORM(features, (own, index) -> IF(index = feature_no, value, own))")
 
 
+def _curves(spark: SparkSession, model: ExitModel) -> Curves | None:
+    """The curves of a boosted model, unless its trees have so many leaves that walking them is quicker."""
+    if not (model.fitted and isinstance(model.learner, Boosted)):
+        return None
+    if model.fitted.totalNumNodes > min(_CURVE_NODES, _CURVE_NODES_PER_TREE * model.fitted.getNumTrees):
+        return None
+    return Curves(tree_nodes(spark, model).collect(), model.fitted.treeWeights, len(model.recipe.centres))
+
+
+def _scored(model: ExitModel, rows: DataFrame, curves: Curves | None) -> DataFrame:
+    """Each row's label `y` and probability. For curves it also gets its log-odds, and its features are packed."""
+    if not curves:
+        return model.score(rows).select("position", "features", label().alias("y"), "p_exited")
+    packed = curves.steps.packed(model.recipe.model_input()).alias("features")
+    scored = model.with_log_odds(rows).select("position", packed, label().alias("y"), "log_odds")
+    return scored.withColumn("p_exited", F.expr("1 / (1 + EXP(-log_odds))"))
+
+
+def _rescored_changes(model: ExitModel, pairs: DataFrame) -> DataFrame:
+    """Score again the rows whose value really changes, in a feature that the model splits on."""
+    used = [index for index, gain in enumerate(split_gains(pairs.sparkSession, model).values()) if gain > 0]
+    changed = (
+        pairs.select("repeat_no", "features", "y", "loss", F.posexplode("donated").alias("feature_no", "value"))
+        .where(F.col("feature_no").isin(used) & F.expr("NOT value <=> features[feature_no]"))
+        .withColumn("features", _replaced_features())
+    )
+    return model.score(changed).selectExpr("feature_no", "repeat_no", "ABS(y - p_exited) - loss AS change")
+
+
 def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, seed: int = SEED) -> DataFrame:
     """The mean absolute error of the probabilities after shuffling each feature, and the labels, across all rows.
 
     Each repeat ranks the rows by a draw of its own, and every row takes the values of the donor whose rank is
-    its position, all in a single join. Only rows whose value really changes, in a feature that the model splits
-    on, are scored again; for all others the loss is known to stay the same.
+    its position, all in a single join. Shallow boosted trees read all new scores of a row from its curves;
+    other models score the changed rows again.
     """
     spark, names = rows.sparkSession, model.recipe.encoding.names
     shuffled = with_position(rows.select("sku_id", "exited", "features"), [], random_order("permute", seed, "sku_id"))
-    scored = materialize(model.score(shuffled).select("position", "features", label().alias("y"), "p_exited"), "scored")
+    curves = _curves(spark, model)
+    scored = materialize(_scored(model, shuffled, curves), "scored")
     n_rows, full_loss = scored.selectExpr("COUNT(*)", "AVG(ABS(y - p_exited))").first()
 
     size, repeat_numbers = max(n_rows, 1), f"EXPLODE(SEQUENCE(1, {repeats})) AS repeat_no"
     offered = scored.selectExpr("position AS donor", "features AS donated", "y AS donated_y", repeat_numbers)
     donors = with_position(offered, ["repeat_no"], [draw("donate", seed, "repeat_no", "donor"), "donor"])
+    donors = materialize(donors.drop("donor", "group_size"), "donors")
     pairs = scored.hint("merge").join(donors.repartition(shuffle_partitions(spark), "position"), "position")
     pairs = pairs.withColumn("loss", F.expr("ABS(y - p_exited)"))
 
-    used = [index for index, gain in enumerate(split_gains(spark, model).values()) if gain > 0]
-    changed = (
-        pairs.select("repeat_no", "features", "y", "loss", F.posexplode("donated").alias("feature_no", "value"))
-        .where(F.col("feature_no").isin(used) & F.expr("NOT value <=> features[feature_no]"))
-        .withColumn("features", _replaced_features())
-    )
-    by_feature = model.score(changed).select(
-        F.lit(names)[F.col("feature_no")].alias("variable_name"),
-        "repeat_no",
-        F.expr("ABS(y - p_exited) - loss AS change"),
+    by_feature = curves.loss_changes(pairs, repeats) if curves else _rescored_changes(model, pairs)
+    by_feature = by_feature.select(
+        F.lit(names)[F.col("feature_no")].alias("variable_name"), F.col("repeat_no").cast("int"), "change"
     )
     by_label = pairs.selectExpr(f"'{BASELINE}'", "repeat_no", "ABS(donated_y - p_exited) - loss")
     cells = [(name, repeat_no, 0.0) for name in (FULL_MODEL, *names, BASELINE) for repeat_no in range(1, repeats + 1)]
