@@ -1,13 +1,20 @@
 """Named queries that read the logs of a data folder as streams, to their end, and return the stored result."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.panel.logs import clean_clicks, clean_orders
 from shelflife.panel.market import Market
-from shelflife.sources.inputs import stream_input
+from shelflife.sources.inputs import input_path, stream_input
 from shelflife.sources.scratch import scratch_path
 from shelflife.sources.store import Table
 from shelflife.streaming import jobs
+from shelflife.streaming.backlog import sized_for
+
+
+def _backlog(spark: SparkSession, data_dir: str, *logs: str) -> AbstractContextManager[None]:
+    return sized_for(spark, *(input_path(data_dir, log) for log in logs))
 
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +30,17 @@ def click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clicks and exact distinct clickers per SKU and day. Given the same `output` again, it resumes."""
     table = Table(spark, output or scratch_path(spark, "click_daily"))
-    jobs.start_daily_clicks(click_stream(spark, data_dir), table).awaitTermination()
+    with _backlog(spark, data_dir, "click_raw"):
+        jobs.start_daily_clicks(click_stream(spark, data_dir), table).awaitTermination()
     return table.read()
 
 
 def stream_sku_day_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both logs merged into the daily activity of each SKU. Given the same `output` again, it resumes."""
     table = Table(spark, output or scratch_path(spark, "sku_day_activity"))
-    jobs.start_daily_activity(order_stream(spark, data_dir), click_stream(spark, data_dir), table).awaitTermination()
+    orders, clicks = order_stream(spark, data_dir), click_stream(spark, data_dir)
+    with _backlog(spark, data_dir, "order_raw", "click_raw"):
+        jobs.start_daily_activity(orders, clicks, table).awaitTermination()
     return table.read()
 
 
@@ -46,6 +56,7 @@ def stream_idle_streaks(spark: SparkSession, data_dir: str, output: str | None =
     """Each third-party SKU's engagement and longest idle streak. Given the same `output` again, it resumes."""
     table = Table(spark, output or scratch_path(spark, "idle_streaks"))
     orders, clicks = order_stream(spark, data_dir), click_stream(spark, data_dir)
-    with jobs.watched_skus(Market(spark, data_dir).skus) as watched:
+    skus = Market(spark, data_dir).skus
+    with _backlog(spark, data_dir, "order_raw", "click_raw"), jobs.watched_skus(skus) as watched:
         jobs.start_idle_streaks(orders, clicks, watched, table).awaitTermination()
     return table.read()
