@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.draws import SEED, draw, draw_share, random_order
 from shelflife.models.curves import Curves
 from shelflife.models.fitting import ExitModel, label
+from shelflife.models.forest import PartitionedForest
 from shelflife.models.learners import Boosted
 from shelflife.operators.quantiles import quantile_grid
 from shelflife.operators.ranking import with_position
@@ -49,7 +50,9 @@ def tree_nodes(spark: SparkSession, model: ExitModel) -> DataFrame:
 def split_gains(spark: SparkSession, model: ExitModel) -> dict[str, float]:
     """Per feature of a stored tree model, the weighted impurity reduction of all splits on it."""
     names, gains = model.recipe.encoding.names, {}
-    if model.fitted:
+    if isinstance(model.fitted, PartitionedForest):
+        gains = model.fitted.decreases()
+    elif model.fitted:
         # A forest's nodes keep a weight per class, a boosted tree's nodes their weight and two moments.
         weight = "impurityStats[0]" + (" + impurityStats[1]" if model.learner.kind == "forest" else "")
         splits = tree_nodes(spark, model).where("leftChild >= 0")

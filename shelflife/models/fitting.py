@@ -1,4 +1,4 @@
-"""Fitting, storing and scoring an exit model: a recipe together with a fitted MLlib classifier."""
+"""Fitting, storing and scoring an exit model: a recipe together with a fitted classifier."""
 
 import logging
 import math
@@ -16,8 +16,10 @@ from shelflife.evaluation.metrics import PREDICTED_CLASS
 from shelflife.features.labels import EXITED
 from shelflife.functions.draws import SEED
 from shelflife.models.encoding import Encoding
+from shelflife.models.forest import PartitionedForest
 from shelflife.models.learners import LEARNERS, Boosted, Forest, Learner, Logistic
 from shelflife.models.recipes import Recipe, fit_recipe
+from shelflife.session import rows_per_task
 from shelflife.sources.scratch import shared_folder
 from shelflife.sources.store import Versions
 
@@ -30,9 +32,12 @@ NOT_CONVERGED = "The fit reached its iteration limit before it converged"
 _VISITS_WORTH_A_TASK = 5_000
 _MODEL_TYPES = {
     model.__name__: model
-    for model in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
+    for model in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel, PartitionedForest)
 }
 
+# MLlib keeps a forest whole in memory, so it grows only those whose samples together fill at most this many tasks.
+_SMALL_FOREST_TASKS = 8
+
 
 def label() -> Column:
     """1 for an exited SKU and 0 for an active one."""
@@ -84,7 +89,7 @@ class ExitModel:
 
     recipe: Recipe
     learner: Learner
-    fitted: Model | None
+    fitted: Model | PartitionedForest | None
     fallback: float = 0.5
     warnings: list[str] = field(default_factory=list)
     path: str | None = None
@@ -101,6 +106,9 @@ class ExitModel:
         elif warnings:
             return cls(recipe, learner, None, training.n_exited / training.n_rows, warnings)
         elif isinstance(learner, Forest):
+            if training.n_rows * learner.trees > _SMALL_FOREST_TASKS * rows_per_task(rows.sparkSession):
+                rows = rows.select("place", "label", vector_to_array("vector").alias("inputs"))
+                return cls(recipe, learner, PartitionedForest.fit(learner, rows, training.n_rows))
             # All trees grow in the same pass, but every task also sends statistics for all of their nodes.
             rows = _placed(rows, training.n_rows, math.isqrt(learner.trees))
         fitted = learner.estimator(len(recipe.centres)).fit(rows)
@@ -122,7 +130,10 @@ class ExitModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `p_exited` and `predicted` to encoded rows; both are null where the recipe cannot score."""
         scored, probability = rows, F.lit(self.fallback)
-        if self.fitted:
+        if isinstance(self.fitted, PartitionedForest):
+            scored = self.fitted.with_probability(rows, self.recipe.model_input(), self.recipe.can_score())
+            probability = F.col("probability")
+        elif self.fitted:
             scored, probability = self._transform(rows), vector_to_array("probability")[1]
         scored = scored.select(*rows.columns, F.when(self.recipe.can_score(), probability).alias("p_exited"))
         return scored.withColumn("predicted", F.expr(PREDICTED_CLASS))
