@@ -1,5 +1,7 @@
 """A large forest is grown and stored in parts, and equals what walking its trees gives."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from shelflife.models.recipes import SCALED_ONLY
 from shelflife.session import ROWS_PER_TASK
 from shelflife.sources.store import Versions
 from tests.encoded_skus import ENCODING, encoded_skus
-from tests.support import session_settings
+from tests.support import as_pandas, roc_auc, session_settings
 
 SETTINGS = Forest(trees=12, depth=9, min_leaf_rows=3, bins=32)
 N_SKUS = 2_500
@@ -76,3 +78,38 @@ def test_each_split_has_the_largest_gini_decrease_of_the_considered_features():
                 decreases[feature, cut] = impurity(own) - sum(map(impurity, sides))
         assert best["decrease"][node] == pytest.approx(max(decreases.values()))
         assert best["decrease"][node] == pytest.approx(decreases[best["feature"][node], best["cut"][node]])
+
+
+def test_scores_equal_walking_every_tree(spark, model, monkeypatch):
+    fitted, stored = model.fitted, branches(model.fitted)
+
+    def vote(tree, steps):
+        node = 1
+        while split := fitted.trunks.get((tree, node)):
+            if not split["decrease"]:
+                return split["vote"]
+            node = 2 * node + int(steps[split["feature"]] > split["cut"])
+        (feature, cut, left, share), depth = stored[tree, node][0], node.bit_length() - 1
+        while left >= 0:
+            (feature, cut, left, share), depth = stored[tree, node][left + (steps[feature] > cut)], depth + 1
+        assert depth <= SETTINGS.depth
+        return share
+
+    monkeypatch.setattr(forest, "_ROWS_PER_WAVE", 3_000)
+    monkeypatch.setattr(forest, "_BLOCKS_PER_LANE", 2)
+    rows = encoded_skus(spark, 300, missing_share=0.02, seed=1)
+    scores = as_pandas(model.score(rows.union(rows)).withColumn("inputs", model.recipe.prepared()))
+    assert set(Counter(scores.sku_id).values()) == {2} and scores.groupby("sku_id").p_exited.nunique().max() == 1
+    assert (scores.p_exited.isna() == np.isnan(np.stack(scores.inputs)).any(axis=1)).all()
+    for row in scores.dropna(subset="p_exited").itertuples():
+        steps = [*map(np.searchsorted, fitted.steps.thresholds, row.inputs)]
+        assert row.p_exited == pytest.approx(np.mean([vote(tree, steps) for tree in range(SETTINGS.trees)]) / 2**30)
+    assert roc_auc(scores) > 0.9
+
+
+def test_trees_without_a_split_and_tables_without_a_row(spark):
+    rows = encoded_skus(spark, N_SKUS).selectExpr("sku_id", "exited", "TRANSFORM(features, value -> 1D) AS features")
+    model = train(spark, rows)
+    (probability,) = {row.p_exited for row in model.score(rows).collect()}
+    assert probability == pytest.approx(rows.where("exited = 'exited'").count() / N_SKUS, abs=0.02)
+    assert model.score(rows.limit(0)).collect() == [] and not any(explain.split_gains(spark, model).values())
