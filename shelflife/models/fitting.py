@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflife.evaluation.metrics import PREDICTED_CLASS
 from shelflife.features.labels import EXITED
 from shelflife.functions.draws import SEED
+from shelflife.models.boosting import MAX_BLOCK_DEPTH, BlockBoostedTrees
 from shelflife.models.encoding import Encoding
 from shelflife.models.forest import PartitionedForest
 from shelflife.models.learners import LEARNERS, Boosted, Forest, Learner, Logistic
@@ -30,14 +31,15 @@ ONE_CLASS = "The training rows hold only one class"
 NOT_CONVERGED = "The fit reached its iteration limit before it converged"
 
 _VISITS_WORTH_A_TASK = 5_000
-_MODEL_TYPES = {
-    model.__name__: model
-    for model in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel, PartitionedForest)
-}
+_MLLIB_MODELS = (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
+_MODEL_TYPES = {model.__name__: model for model in (*_MLLIB_MODELS, PartitionedForest, BlockBoostedTrees)}
 
 # MLlib keeps a forest whole in memory, so it grows only those whose samples together fill at most this many tasks.
 _SMALL_FOREST_TASKS = 8
 
+# MLlib's cost per row and round is high, so it boosts shallow trees only on up to this share of a task's rows.
+_SMALL_BOOSTING_SHARE = 0.5
+
 
 def label() -> Column:
     """1 for an exited SKU and 0 for an active one."""
@@ -89,7 +91,7 @@ class ExitModel:
 
     recipe: Recipe
     learner: Learner
-    fitted: Model | PartitionedForest | None
+    fitted: Model | PartitionedForest | BlockBoostedTrees | None
     fallback: float = 0.5
     warnings: list[str] = field(default_factory=list)
     path: str | None = None
@@ -103,6 +105,11 @@ class ExitModel:
         warnings = [ONE_CLASS] if training.n_exited in (0, training.n_rows) else []
         if isinstance(learner, Boosted):
             rows = rows.withColumn("weight", F.when(F.col("label") == 1, learner.exit_weight).otherwise(1.0))
+            is_large = training.n_rows > _SMALL_BOOSTING_SHARE * rows_per_task(rows.sparkSession)
+            if is_large and learner.trees and 0 < learner.depth <= MAX_BLOCK_DEPTH:
+                rows = rows.select("place", "label", "weight", vector_to_array("vector").alias("inputs"))
+                fitted = BlockBoostedTrees.fit(learner, rows, training.n_rows, len(recipe.centres))
+                return cls(recipe, learner, fitted, warnings=warnings)
         elif warnings:
             return cls(recipe, learner, None, training.n_exited / training.n_rows, warnings)
         elif isinstance(learner, Forest):
@@ -133,6 +140,8 @@ class ExitModel:
         if isinstance(self.fitted, PartitionedForest):
             scored = self.fitted.with_probability(rows, self.recipe.model_input(), self.recipe.can_score())
             probability = F.col("probability")
+        elif isinstance(self.fitted, BlockBoostedTrees):
+            probability = 1 / (1 + F.exp(-self.fitted.log_odds(self.recipe.model_input())))
         elif self.fitted:
             scored, probability = self._transform(rows), vector_to_array("probability")[1]
         scored = scored.select(*rows.columns, F.when(self.recipe.can_score(), probability).alias("p_exited"))
@@ -142,6 +151,8 @@ class ExitModel:
         """Add a boosted model's `log_odds` of exit, which is twice MLlib's margin."""
         if not self.fitted:
             return rows.withColumn("log_odds", F.lit(0.0))
+        if isinstance(self.fitted, BlockBoostedTrees):
+            return rows.withColumn("log_odds", self.fitted.log_odds(self.recipe.model_input()))
         return self._transform(rows).select(*rows.columns, (2 * vector_to_array("rawPrediction")[1]).alias("log_odds"))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
