@@ -86,3 +86,8 @@ def test_one_class_is_noted_and_a_setting_out_of_range_is_refused(rows):
     np.testing.assert_allclose(probabilities(model, rows), expected, rtol=0, atol=1e-10)
     with pytest.raises(IllegalArgumentException, match="stepSize"):
         train_on_blocks(Boosted(learning_rate=7), rows)
+
+
+def test_the_gains_are_those_of_mllibs_trees(spark, models):
+    found, expected = (explain.split_gains(spark, model) for model in models)
+    assert found == pytest.approx(expected, rel=1e-9)
