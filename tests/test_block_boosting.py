@@ -91,3 +91,10 @@ def test_one_class_is_noted_and_a_setting_out_of_range_is_refused(rows):
 def test_the_gains_are_those_of_mllibs_trees(spark, models):
     found, expected = (explain.split_gains(spark, model) for model in models)
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_the_stored_model_scores_new_rows_and_their_copies_alike(spark, models):
+    new = encoded_skus(spark, 300, missing_share=0.3, seed=1)
+    found, expected = (probabilities(model, new.union(new).repartition(3)).to_numpy() for model in models)
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-10)
+    assert (found[::2] == found[1::2]).all() and models[0].score(new.where("sku_id IS NULL")).collect() == []
