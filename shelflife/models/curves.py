@@ -48,7 +48,8 @@ class Steps:
 
     def unpacked(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The matrix of steps that some byte strings hold."""
-        return np.frombuffer(b"".join(packed.to_pylist()), self.dtype).reshape(-1, len(self.thresholds))
+        joined = b"".join(packed.to_numpy(zero_copy_only=False))
+        return np.frombuffer(joined, self.dtype).reshape(-1, len(self.thresholds))
 
 
 def _leaves(nodes: Sequence[Row], steps: Steps) -> Iterator[tuple[Row, dict[int, tuple[int, int]]]]:
@@ -99,7 +100,7 @@ class Curves:
         return np.concatenate(curves)
 
     def _changes(self, pairs: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        """Per feature, how each pair's absolute error changes with the donor's value."""
+        """Per feature, and then for the label, how each pair's absolute error changes with the donor's value."""
         own, donated = self.steps.unpacked(pairs["features"]), self.steps.unpacked(pairs["donated"])
         _, firsts, row = np.unique(pairs["position"], return_index=True, return_inverse=True)
         log_odds, sign = np.asarray(pairs["log_odds"]), 0.5 - np.asarray(pairs["y"])
@@ -108,22 +109,24 @@ class Curves:
             curves = self._along(feature, distinct)
             shift = curves[row, donated[:, feature]] - curves[row, own[:, feature]]
             yield feature, sign * (np.tanh((log_odds + shift) / 2) - before)
+        yield own.shape[1], (np.asarray(pairs["y"]) - np.asarray(pairs["donated_y"])) * before
 
     def loss_changes(self, pairs: DataFrame, repeats: int) -> DataFrame:
         """Partial sums, per `feature_no` and `repeat_no`, of the `change` in absolute error that donors cause.
 
         A pair has its row's `position`, label `y`, `log_odds` and packed `features`, and the packed `donated` ones.
+        The donor's label, `donated_y`, counts as one more feature after the last.
         """
         shared = pairs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(self))
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             curves = cloudpickle.loads(shared.value)
-            sums = np.zeros((len(curves.steps.thresholds), repeats + 1))
+            sums = np.zeros((len(curves.steps.thresholds) + 1, repeats + 1))
             for batch in batches:
                 for feature, changes in curves._changes(batch):
                     sums[feature] += np.bincount(batch["repeat_no"], changes, repeats + 1)
             cells = np.nonzero(sums)
             yield pa.record_batch([*cells, sums[cells]], ["feature_no", "repeat_no", "change"])
 
-        narrow = pairs.select("position", "repeat_no", "y", "log_odds", "features", "donated")
+        narrow = pairs.select("position", "repeat_no", "y", "log_odds", "features", "donated", "donated_y")
         return narrow.mapInArrow(summed, "feature_no LONG, repeat_no LONG, change DOUBLE")

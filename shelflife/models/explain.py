@@ -93,14 +93,17 @@ def _scored(model: ExitModel, rows: DataFrame, curves: Curves | None) -> DataFra
 
 
 def _rescored_changes(model: ExitModel, pairs: DataFrame) -> DataFrame:
-    """Score again the rows whose value really changes, in a feature that the model splits on."""
-    used = [index for index, gain in enumerate(split_gains(pairs.sparkSession, model).values()) if gain > 0]
+    """Score again the rows whose value really changes, in a feature that the model splits on. The label comes last."""
+    gains = split_gains(pairs.sparkSession, model)
+    used = [index for index, gain in enumerate(gains.values()) if gain > 0]
+    pairs = pairs.withColumn("loss", F.expr("ABS(y - p_exited)"))
     changed = (
         pairs.select("repeat_no", "features", "y", "loss", F.posexplode("donated").alias("feature_no", "value"))
         .where(F.col("feature_no").isin(used) & F.expr("NOT value <=> features[feature_no]"))
         .withColumn("features", _replaced_features())
     )
-    return model.score(changed).selectExpr("feature_no", "repeat_no", "ABS(y - p_exited) - loss AS change")
+    by_feature = model.score(changed).selectExpr("feature_no", "repeat_no", "ABS(y - p_exited) - loss AS change")
+    return by_feature.union(pairs.selectExpr(str(len(gains)), "repeat_no", "ABS(donated_y - p_exited) - loss"))
 
 
 def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, seed: int = SEED) -> DataFrame:
@@ -119,17 +122,17 @@ def permutation_losses(model: ExitModel, rows: DataFrame, repeats: int = 10, see
     size, repeat_numbers = max(n_rows, 1), f"EXPLODE(SEQUENCE(1, {repeats})) AS repeat_no"
     offered = scored.selectExpr("position AS donor", "features AS donated", "y AS donated_y", repeat_numbers)
     donors = with_position(offered, ["repeat_no"], [draw("donate", seed, "repeat_no", "donor"), "donor"])
-    donors = materialize(donors.drop("donor", "group_size"), "donors")
+    donors = donors.drop("donor", "group_size")
+    if not curves:
+        donors = materialize(donors, "donors")
     pairs = scored.hint("merge").join(donors.repartition(shuffle_partitions(spark), "position"), "position")
-    pairs = pairs.withColumn("loss", F.expr("ABS(y - p_exited)"))
 
-    by_feature = curves.loss_changes(pairs, repeats) if curves else _rescored_changes(model, pairs)
-    by_feature = by_feature.select(
-        F.lit(names)[F.col("feature_no")].alias("variable_name"), F.col("repeat_no").cast("int"), "change"
+    changes = curves.loss_changes(pairs, repeats) if curves else _rescored_changes(model, pairs)
+    changes = changes.select(
+        F.lit([*names, BASELINE])[F.col("feature_no")].alias("variable_name"), F.col("repeat_no").cast("int"), "change"
     )
-    by_label = pairs.selectExpr(f"'{BASELINE}'", "repeat_no", "ABS(donated_y - p_exited) - loss")
     cells = [(name, repeat_no, 0.0) for name in (FULL_MODEL, *names, BASELINE) for repeat_no in range(1, repeats + 1)]
-    changes = by_feature.union(by_label).union(literal_table(spark, cells, "name STRING, repeat_no INT, change DOUBLE"))
+    changes = changes.union(literal_table(spark, cells, "name STRING, repeat_no INT, change DOUBLE"))
     increase = F.sum("change") / size
     return changes.groupBy("variable_name", "repeat_no").agg(
         (increase + F.lit(full_loss)).alias("dropout_loss"), increase.alias("loss_increase")

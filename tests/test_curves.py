@@ -11,6 +11,7 @@ from shelflife.models.learners import Boosted
 from shelflife.models.recipes import DUMMIES_ONLY
 from shelflife.sources.store import Versions
 from tests.encoded_skus import ENCODING, encoded_skus
+from tests.support import plan_of
 
 
 def losses(model, rows):
@@ -32,3 +33,10 @@ def test_shallow_trees_are_walked_once_and_give_the_same_losses(spark, tmp_path,
     np.testing.assert_allclose([found[key] for key in expected], [*expected.values()], rtol=0, atol=1e-12)
     unused = [name for name, gain in explain.split_gains(spark, model).items() if not gain]
     assert unused and all(found[name, 1][1] == 0 for name in unused)
+
+
+def test_rows_meet_their_donors_once_for_features_and_labels(spark, tmp_path):
+    rows, store = encoded_skus(spark, 200), Versions(spark, str(tmp_path))
+    ExitModel.train(DUMMIES_ONLY, Boosted(trees=2), rows, ENCODING).save(store)
+    summary = explain.mean_losses(explain.permutation_losses(ExitModel.load(store), rows))
+    assert plan_of(summary).count("SortMergeJoin") == 1
