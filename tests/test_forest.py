@@ -1,6 +1,7 @@
 """A large forest is grown and stored in parts, and equals what walking its trees gives."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -113,3 +114,17 @@ def test_trees_without_a_split_and_tables_without_a_row(spark):
     (probability,) = {row.p_exited for row in model.score(rows).collect()}
     assert probability == pytest.approx(rows.where("exited = 'exited'").count() / N_SKUS, abs=0.02)
     assert model.score(rows.limit(0)).collect() == [] and not any(explain.split_gains(spark, model).values())
+
+
+@pytest.mark.parametrize("grove_bytes", [1 << 20, 2_000], ids=["whole_trees", "parts_of_trees"])
+def test_rows_travel_once_per_grove_and_scores_do_not_depend_on_the_groves(spark, model, monkeypatch, grove_bytes):
+    rows = encoded_skus(spark, 100, seed=2)
+    expected = sorted(model.score(rows).collect())
+    monkeypatch.setattr(forest, "_MIN_BLOCKS", 3)
+    monkeypatch.setattr(forest, "_GROVE_BYTES", grove_bytes)
+    with patch.object(forest, "_by", wraps=forest._by) as shuffles:
+        assert sorted(model.score(rows).collect()) == expected
+    (sent,) = shuffles.call_args_list[0].args[0].selectExpr("SUM(LENGTH(steps))").first()
+    _, n_groves = model.fitted._groves()
+    assert sent == n_groves * 100 * len(ENCODING.names)
+    assert n_groves > SETTINGS.trees if grove_bytes == 2_000 else n_groves == 3
