@@ -3,8 +3,10 @@
 import logging
 import os
 from collections.abc import Callable
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,19 @@ def data_folder(argument: str | None) -> str:
     return folder
 
 
+def _side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs, each using the cores that the others leave idle. All end before one raises."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [outcome.result() for outcome in running]
+
+
 def build_panel(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     """Turn the folder's three CSV exports into the five stage tables, and return their control figures.
 
     All exports are checked before anything is written. A stage is reused if it was finished from the
     very files that lie there now, so a stopped run resumes and a new export rebuilds what depends on it.
+    Stages that do not depend on each other run at the same time.
     """
     folder = data_folder(data_dir)
     raw = {table: read_export(spark, export_path(folder, table), table) for table in RAW_TABLES}
@@ -83,12 +93,17 @@ def build_panel(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     def parsed_once(table: str) -> DataFrame:
         return materialize(raw[table], table)
 
+    def panels() -> None:
+        sales = stage(SALES_PANEL_STAGE, both, lambda: sales_history(catalogue.records(skus), orders), StoredPanel)
+        stage(PANEL_STAGE, RAW_TABLES, lambda: history_with_clicks(sales, raw["click_raw"]), StoredPanel)
+
     both = ("sku_raw", "order_raw")
-    skus = stage(CATALOGUE_STAGE, ("sku_raw",), lambda: cleaned_catalogue(parsed_once("sku_raw")))
-    orders = stage(ORDER_STAGE, ("order_raw",), lambda: cleaned_orders(parsed_once("order_raw")))
-    stage(MERGE_STAGE, both, lambda: merge_orders(skus, orders))
-    sales = stage(SALES_PANEL_STAGE, both, lambda: sales_history(catalogue.records(skus), orders), StoredPanel)
-    stage(PANEL_STAGE, RAW_TABLES, lambda: history_with_clicks(sales, raw["click_raw"]), StoredPanel)
+    skus, orders = _side_by_side(
+        spark,
+        partial(stage, CATALOGUE_STAGE, ("sku_raw",), lambda: cleaned_catalogue(parsed_once("sku_raw"))),
+        partial(stage, ORDER_STAGE, ("order_raw",), lambda: cleaned_orders(parsed_once("order_raw"))),
+    )
+    _side_by_side(spark, partial(stage, MERGE_STAGE, both, lambda: merge_orders(skus, orders)), panels)
     return stage_totals(spark, folder)
 
 

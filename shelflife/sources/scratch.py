@@ -47,7 +47,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove a query's shuffle files when it ends, rather than at some later garbage collection."""
     was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield
     finally:

@@ -1,17 +1,22 @@
 """The job from CSV exports to stage tables: clear failures, resuming, and rebuilding on new input."""
 
+from threading import Barrier
+from unittest.mock import patch
+
 import pytest
 
 from shelflife.__main__ import main
 from shelflife.panel.history import unfold
-from shelflife.panel.queries import click_panel_job, sku_cleaning_job
+from shelflife.panel.queries import click_panel_job, panel_build_from_folder, sku_cleaning_job
 from shelflife.panel.stored import StoredPanel
 from shelflife.plans.panel_build import (
     CATALOGUE_STAGE,
     CONTROL_COLUMNS,
     MERGE_STAGE,
+    ORDER_STAGE,
     PANEL_STAGE,
     RAW_TABLES,
+    SALES_PANEL_STAGE,
     build_panel,
 )
 from shelflife.sources.csv_files import export_path, read_csv, write_csv
@@ -78,3 +83,22 @@ def test_a_rerun_replaces_a_stage_and_the_command_line_exports_it(spark, small_d
     main(["export", f"{tmp_path}/{CATALOGUE_STAGE}", f"{tmp_path}/handover"])
     exported = read_csv(spark, capsys.readouterr().out.strip(), schema)
     assert_same_rows(exported, by_definition(awkward_dir, CATALOGUE_STAGE))
+
+
+def test_independent_stages_run_at_the_same_time(spark, awkward_dir):
+    meeting, ensure = Barrier(2, timeout=60), Table.ensure
+    ensure_panel = StoredPanel.ensure
+
+    def table_after_meeting(table, *arguments):
+        if table.path.endswith((CATALOGUE_STAGE, ORDER_STAGE, MERGE_STAGE)):
+            meeting.wait()
+        return ensure(table, *arguments)
+
+    def panel_after_meeting(panel, *arguments):
+        if panel.days.path.endswith(SALES_PANEL_STAGE):
+            meeting.wait()
+        return ensure_panel(panel, *arguments)
+
+    with patch.object(Table, "ensure", table_after_meeting), patch.object(StoredPanel, "ensure", panel_after_meeting):
+        totals = panel_build_from_folder(spark, awkward_dir)
+    assert_same_rows(totals, by_definition(awkward_dir, "panel_build_from_folder"))
