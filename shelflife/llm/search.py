@@ -22,24 +22,35 @@ from shelflife.llm.tasks import text_slices
 from shelflife.llm.words import Words
 from shelflife.sources.scratch import materialize
 
-SHARD_BYTES = 16 << 20
-
-# The arrays of a shard, each stored as raw bytes. Documents take their slots by falling length, which keeps
-# the scores within a block alike. `slots` and `counts` hold one posting list after the other, in term order.
-_ARRAYS = {"doc_ids": "<i8", "lengths": "<i4", "terms": "<i8", "list_sizes": "<i4", "slots": "<i4", "counts": "<i4"}
-_SHARDS = "shard LONG, n_docs LONG, n_words LONG, " + ", ".join(f"{name} BINARY" for name in _ARRAYS)
+SHARD_BYTES = 32 << 20
+
+# The arrays of a shard, each stored as raw bytes. Documents with like terms take neighbouring slots, which keeps
+# the maxima of a block low. `slots` and `counts` hold one posting list after the other, in term order, each in the
+# narrowest unsigned type that fits.
+_ARRAYS = {"doc_ids": "<i8", "lengths": "<i4", "terms": "<i8", "list_sizes": "<i4"}
+_POSTING_ARRAYS = ("slots", "counts")
+_SHARDS = "shard LONG, n_docs LONG, n_words LONG, " + ", ".join(f"{one} BINARY" for one in (*_ARRAYS, *_POSTING_ARRAYS))
 _HITS = "block LONG, query_id LONG, doc_id LONG, score DOUBLE"
 
 # Not a dtype yet: one that reached the executors by pickle would put `np.add.at` on a much slower path.
 _POSTING = [("slot", "<i8"), ("score", "<f8")]
 
-_BLOCK_SLOTS = 2
-_FIRST_STRETCH_BLOCKS = 128
-_LONG_LIST_SHARE = 1 / 16
-_LONG_LIST_CELLS = 4 << 20
-_QUERIES_AT_ONCE = 64
+_BLOCK_SLOTS = 256
+_LONG_LIST_SHARE = 1 / 12
+_LONG_LIST_CELLS = 10 << 20
+_QUERIES_AT_ONCE = 256
+_SUMS_AT_ONCE = 3 << 20
+_POSTINGS_AT_ONCE = 1 << 16
 _WAVE_GROWTH = 8
 
+# Picking out the queries that cannot skip a block pays while they are less than this share.
+_GATHER_SHARE = 3 / 4
+
+# Slots are dealt by this many of a shard's most common terms, reduced to a few axes.
+_LIKENESS_TERMS = 512
+_LIKENESS_AXES = 16
+_LIKENESS_CELLS = 6 << 20
+
 # A term's score is a multiple of this, so sums are exact in any order and equal documents tie exactly.
 _SCORE_UNIT = 2.0**-30
 
@@ -52,24 +63,57 @@ class Bm25:
     b: float = 0.75
 
 
-def _invert(shard: pa.Table) -> pa.Table:
-    parts = []
+def _main_axes(points: np.ndarray, n_axes: int) -> np.ndarray:
+    """Centre the points in place, and give their coordinates along the directions in which they vary most."""
+    points -= points.mean(axis=0)
+    return points @ np.linalg.eigh((points.T @ points).astype(float))[1][:, -n_axes:].astype(points.dtype)
+
+
+def _bisected(points: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The members in an order in which each block holds points that lie close together."""
+    n_blocks = -(-len(members) // _BLOCK_SLOTS)
+    if n_blocks < 2:
+        return members
+    along = _main_axes(points[members], 1).ravel()
+    order, cuts = np.argsort(along), _BLOCK_SLOTS * np.arange(max(1, n_blocks // 10), n_blocks - n_blocks // 10)
+    apart = along[order].cumsum()[cuts - 1] ** 2 / (cuts * (len(members) - cuts))
+    return np.concatenate([_bisected(points, side) for side in np.split(members[order], [cuts[apart.argmax()]])])
+
+
+def _by_likeness(n_docs: int, holders: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """The documents, ordered by the common terms that they hold. `lists` are the bounds of each term's `holders`."""
+    holds = np.zeros((np.clip(_LIKENESS_CELLS // n_docs, 1, _LIKENESS_TERMS), n_docs), np.float32)
+    for row, term in zip(holds, np.argsort(-np.diff(lists))):
+        row[holders[lists[term] : lists[term + 1]]] = 1
+    return _bisected(_main_axes(holds.T, _LIKENESS_AXES), np.arange(n_docs))
+
+
+def _term_counts(shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in text_slices(shard.to_batches()):
         words = Words.normalised(batch["text"])
         terms, counts, bounds = distinct_per_row(words.hashes().view(np.int64), words.bounds)
-        parts.append((terms, counts.astype(np.int32), np.diff(bounds), words.counts))
-    terms, counts, n_terms, lengths = map(np.concatenate, zip(*parts))
-    by_length, by_term = np.argsort(-lengths), np.argsort(terms)
-    lists = run_bounds(terms[by_term])
+        yield terms, _narrowed(counts), np.diff(bounds), words.counts
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _invert(shard: pa.Table) -> pa.Table:
+    terms, counts, n_terms, lengths = map(np.concatenate, zip(*_term_counts(shard)))
+    by_term = np.argsort(terms)
+    terms, holders = terms[by_term], np.repeat(_narrowed(np.arange(len(lengths))), n_terms)[by_term]
+    lists = run_bounds(terms)
+    by_slot = _by_likeness(len(lengths), holders, lists)
     arrays = {
-        "doc_ids": np.asarray(shard["doc_id"])[by_length],
-        "lengths": lengths[by_length],
-        "terms": terms[by_term[lists[:-1]]],
+        "doc_ids": np.asarray(shard["doc_id"])[by_slot],
+        "lengths": lengths[by_slot],
+        "terms": terms[lists[:-1]],
         "list_sizes": np.diff(lists),
-        "slots": np.repeat(np.argsort(by_length).astype(np.int32), n_terms)[by_term],
+        "slots": _narrowed(np.argsort(by_slot))[holders],
         "counts": counts[by_term],
     }
-    packed = {name: [values.astype(_ARRAYS[name]).tobytes()] for name, values in arrays.items()}
+    packed = {name: [own.astype(_ARRAYS.get(name, f"<u{own.itemsize}")).tobytes()] for name, own in arrays.items()}
     return pa.table({"shard": shard["shard"][:1], "n_docs": [len(lengths)], "n_words": [lengths.sum()], **packed})
 
 
@@ -89,7 +133,11 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def _unpacked(row: pa.StructScalar) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in _ARRAYS.items() if name in row}
+    arrays = {name: np.frombuffer(row[name].as_buffer(), kind) for name, kind in _ARRAYS.items() if name in row}
+    n_postings = arrays["list_sizes"].sum()
+    for name, data in ((name, row[name].as_buffer()) for name in _POSTING_ARRAYS if name in row):
+        arrays[name] = np.frombuffer(data, f"<u{data.size // n_postings if n_postings else 1}")
+    return arrays
 
 
 def _vocabulary(index: DataFrame) -> DataFrame:
@@ -115,75 +163,152 @@ def _document_frequencies(index: DataFrame, blocks: DataFrame) -> DataFrame:
     return materialize(asked.groupBy("shard").applyInArrow(pack, "shard LONG, frequencies BINARY"), "frequencies")
 
 
-class _ScoredLists:
-    """Some posting lists of a shard with their BM25 scores, and the block maxima of the long ones.
+def _scores(weights: np.ndarray, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """The BM25 scores of terms with these weights, which occur so often in documents with this damping."""
+    units = weights / _SCORE_UNIT * counts
+    units /= damping + np.maximum(counts, 1)
+    return np.multiply(np.ceil(units, out=units), _SCORE_UNIT, out=units)
 
-    A list is long if a good share of the documents are in it, as far as the table of long lists has room. A short
-    one has hardly more than one posting per block, so the postings are its block maxima; they are kept as bytes,
-    which are the quickest to string together.
-    """
 
-    def __init__(self, doc_ids: np.ndarray, sizes: np.ndarray, postings: np.ndarray):
-        n_blocks, bounds = -(-len(doc_ids) // _BLOCK_SLOTS), bounds_of(sizes)
-        long = np.flatnonzero(sizes > _LONG_LIST_SHARE * len(doc_ids))
-        long = long[np.argsort(-sizes[long])[: _LONG_LIST_CELLS // max(len(doc_ids), _QUERIES_AT_ONCE)]]
-        self.doc_ids, self.column = doc_ids, np.full(len(sizes), -1, np.int32)
-        self.packed = to_binary(postings, postings.itemsize * bounds).to_numpy(zero_copy_only=False)
-        self.by_slot = np.zeros((n_blocks * _BLOCK_SLOTS, len(long)))
-        for column, number in enumerate(long):
-            own = postings[bounds[number] : bounds[number + 1]]
-            self.by_slot[own["slot"], column] = own["score"]
-            self.column[number], self.packed[number] = column, b""
-        self.block_max = np.maximum.reduce(self.by_slot.reshape(n_blocks, _BLOCK_SLOTS, -1), axis=1, dtype=np.float32)
+def _numbered(chosen: np.ndarray, n_lists: int) -> np.ndarray:
+    """For each list its place among the chosen ones. All others share the place after those."""
+    numbers = np.full(n_lists, len(chosen), np.int32)
+    numbers[chosen] = np.arange(len(chosen))
+    return numbers
+
+
+class _Block:
+    """The lists that are long within one block of slots, as a table with a row per list and a column per slot."""
+
+    def __init__(self, lists: np.ndarray, weights: np.ndarray, counts: np.ndarray, damping: np.ndarray):
+        self.lists, self._weights, self._counts, self._damping = lists, weights[:, None], counts, damping
         # Bounds are added up in single precision, so they are raised by more than that can round away.
-        self.block_max *= 1 + (len(long) + 2) * 2.0**-23
+        raised = (self._weights * (1 + (len(lists) + 8) * 2.0**-23)).astype(np.float32)
+        counts = counts.astype(np.float32)
+        self.bounds = raised * counts / (damping.astype(np.float32) + np.maximum(counts, 1)) + 2 * _SCORE_UNIT
+
+    def scores(self, places: np.ndarray) -> np.ndarray:
+        """The exact scores of some columns."""
+        return _scores(self._weights, self._counts.take(places, axis=1), self._damping[places])
 
-    def _short_sums(self, lists: np.ndarray, askers: np.ndarray, n_queries: int) -> np.ndarray:
-        """For each query and slot, the score from the short lists, which come in the order of their `askers`."""
-        sums, packed = np.zeros((n_queries, len(self.by_slot))), self.packed[lists].tolist()
-        for row, (start, end) in zip(sums, pairwise(bounds_of(np.bincount(askers)).tolist())):
-            postings = np.frombuffer(b"".join(packed[start:end]), _POSTING)
-            np.add.at(row, postings["slot"], postings["score"])
-        return sums
 
-    def _stretches(self) -> Iterator[tuple[slice, slice]]:
-        """The shard's blocks in runs of doubling length, each with its slots."""
-        start, size = 0, _FIRST_STRETCH_BLOCKS
-        while start < len(self.block_max):
-            yield slice(start, start + size), slice(start * _BLOCK_SLOTS, (start + size) * _BLOCK_SLOTS)
-            start, size = start + size, 2 * size
+class _ScoredLists:
+    """The posting lists of a shard with their BM25 scores, and the block maxima of the long ones.
+
+    A list is long within a block if a good share of the block's documents are in it, as far as there is room. Its
+    postings in the other blocks form a short list. Those are kept as bytes, which are the quickest to string together.
+    Lists without a weight are asked for by no query, and are left out.
+    """
+
+    def __init__(self, shard: dict[str, np.ndarray], weights: np.ndarray, damping: np.ndarray):
+        self.doc_ids, self.n_slots = shard["doc_ids"], len(damping) + -len(damping) % _BLOCK_SLOTS
+        is_short = self._fill_blocks(shard, weights, np.resize(damping, self.n_slots).reshape(-1, _BLOCK_SLOTS))
+        bounds, self.packed = bounds_of(shard["list_sizes"]), np.empty(len(weights), object)
+        for first, last in pairwise(run_bounds(bounds[:-1] // _POSTINGS_AT_ONCE)):
+            own = np.repeat(weights[first:last], shard["list_sizes"][first:last])
+            short = np.flatnonzero(is_short[bounds[first] : bounds[last]] & (own > 0))
+            slots, counts = (shard[name][bounds[first] :].take(short) for name in _POSTING_ARRAYS)
+            postings = np.empty(len(short), _POSTING)
+            postings["slot"], postings["score"] = slots, _scores(own.take(short), counts, damping.take(slots))
+            cuts = np.searchsorted(short, bounds[first : last + 1] - bounds[first])
+            self.packed[first:last] = to_binary(postings, postings.itemsize * cuts).to_numpy(zero_copy_only=False)
+
+    def _fill_blocks(self, shard: dict[str, np.ndarray], weights: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        """Put the long lists into blocks, and tell for each posting whether it is left for a short one.
+
+        Each list that is long somewhere gets a `number` of its own.
+        """
+        sizes, n_blocks = shard["list_sizes"], len(damping)
+        common = np.flatnonzero((sizes > _LONG_LIST_SHARE * _BLOCK_SLOTS) & (weights > 0))
+        common = common[np.argsort(-sizes[common])[: _SUMS_AT_ONCE // max(n_blocks, _QUERIES_AT_ONCE)]]
+        cells = np.repeat(_numbered(common, len(sizes)) * n_blocks, sizes)
+        cells += shard["slots"].astype(np.int32) // _BLOCK_SLOTS
+        held = np.bincount(cells, minlength=(len(common) + 1) * n_blocks).reshape(-1, n_blocks).T
+        # Long documents hold many terms that few queries ask for, so a list needs a larger share among them.
+        fullness = held.sum(axis=1, keepdims=True) + 1
+        shares = held[:, :-1] / (_BLOCK_SLOTS * np.sqrt(fullness / fullness.mean()))
+        blocks, lists = np.nonzero(shares > _LONG_LIST_SHARE)
+        kept = np.sort(np.argsort(-shares[blocks, lists])[: _LONG_LIST_CELLS // _BLOCK_SLOTS])
+        blocks, lists = blocks[kept], lists[kept]
+
+        # The postings of short lists all land in a spare last row.
+        starts = np.full(held.T.shape, len(kept) * _BLOCK_SLOTS, np.int32)
+        starts[lists, blocks] = np.arange(len(kept)) * _BLOCK_SLOTS
+        starts -= np.arange(n_blocks, dtype=np.int32) * _BLOCK_SLOTS
+        cells = starts.ravel()[cells] + shard["slots"]
+        counts = np.zeros((len(kept) + 1, _BLOCK_SLOTS), shard["counts"].dtype)
+        counts.ravel()[cells] = shard["counts"]
+
+        long, numbers = np.unique(common[lists], return_inverse=True)
+        rows = (slice(*ends) for ends in pairwise(np.searchsorted(blocks, np.arange(n_blocks + 1))))
+        self.number, weights = _numbered(long, len(sizes)), weights[long[numbers]]
+        self.blocks = [_Block(numbers[at], weights[at], counts[at], own) for at, own in zip(rows, damping)]
+        self.block_max = np.zeros((n_blocks, len(long) + 1), np.float32)
+        for maxima, block in zip(self.block_max, self.blocks):
+            maxima[block.lists] = block.bounds.max(axis=1)
+        return cells >= len(kept) * _BLOCK_SLOTS
+
+    def _short_sums(self, lists: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores from the short lists by query, block and place in the block, and their maxima per block."""
+        sums, maxima = np.empty((len(sizes), self.n_slots)), np.empty((len(sizes), len(self.blocks)))
+        starts = np.arange(0, self.n_slots, _BLOCK_SLOTS)
+        for row, highest, (start, end) in zip(sums, maxima, pairwise(bounds_of(sizes).tolist())):
+            postings = np.frombuffer(b"".join(self.packed.take(lists[start:end]).tolist()), _POSTING)
+            row.fill(0)
+            np.add.at(row, postings["slot"], postings["score"])
+            np.maximum.reduceat(row, starts, out=highest)
+        return sums.reshape(len(sizes), -1, _BLOCK_SLOTS), maxima
 
     def search(self, lists: np.ndarray, sizes: np.ndarray, thresholds: np.ndarray, k: int) -> tuple:
         """The k best documents that reach each query's threshold, as query numbers, document ids and scores.
 
-        Query i asks for the next `sizes[i]` of the `lists`. The queries walk through the shard together, a stretch
-        at a time instead of by moving cursors. A slot is a pivot if the upper bounds of some query's lists add up
-        to that query's threshold. Only pivots are looked up in the long lists, and they raise the thresholds
-        for the next stretch.
+        Query i asks for the next `sizes[i]` of the `lists`. The queries walk through the shard together, a block at
+        a time instead of by moving cursors, the most promising block first. A query skips a block if its lists'
+        maxima there add up to less than its threshold. In the others, a slot is a pivot if its own upper bounds reach
+        the threshold. Only pivots are scored exactly, and they raise the thresholds for the next block.
         """
-        askers, columns = owners(sizes), self.column[lists]
-        is_long = columns >= 0
-        known = self._short_sums(lists[~is_long], askers[~is_long], len(sizes))
-        long = np.zeros((len(sizes), self.by_slot.shape[1]))
-        long[askers[is_long], columns[is_long]] = 1
-        block_bounds = long.astype(np.float32) @ self.block_max.T
+        known, highest = self._short_sums(lists, sizes)
+        asked = np.zeros((self.block_max.shape[1], len(sizes)), np.float32)
+        asked[self.number[lists], owners(sizes)] = 1
+        reach = highest + (self.block_max @ asked).T
 
         # Each query's k best scores so far; the first of them is the lowest, and so its threshold.
-        best, found = np.repeat(thresholds[:, None], k, axis=1), []
-        for blocks, slots in self._stretches():
-            needed, stretch = best[:, :1] - block_bounds[:, blocks], known[:, slots]
-            is_pivot = [(stretch[:, place::_BLOCK_SLOTS] >= needed).any(axis=0) for place in range(_BLOCK_SLOTS)]
-            pivots = slots.start + np.flatnonzero(np.column_stack(is_pivot))
-            exact = known.take(pivots, axis=1) + long @ self.by_slot.take(pivots, axis=0).T
-            best = np.partition(np.hstack([best, exact]), -k)[:, -k:]
-            query, pivot = np.nonzero(exact >= best[:, :1])
-            found.append((query, self.doc_ids[pivots[pivot]], exact[query, pivot]))
+        best, found = np.repeat(thresholds[:, None], k, axis=1), [(sizes[:0], self.doc_ids[:0], thresholds[:0])]
+        for number in np.argsort(-reach.sum(axis=0)).tolist():
+            block, hopeful = self.blocks[number], np.flatnonzero(reach[:, number] >= best[:, 0])
+            if not len(hopeful):
+                continue
+            long = asked.take(block.lists, axis=0)
+            if len(hopeful) < _GATHER_SHARE * len(sizes):
+                bounds = long.take(hopeful, axis=1).T @ block.bounds
+            else:
+                bounds = (long.T @ block.bounds)[hopeful]
+            close = np.flatnonzero(bounds.max(axis=1) + highest[hopeful, number] >= best[hopeful, 0])
+            hopeful = hopeful[close]
+            is_pivot = known[hopeful, number] + bounds[close] >= best[hopeful, :1]
+            if not is_pivot.any():
+                continue
+            askers, pivots = hopeful[is_pivot.any(axis=1)], np.flatnonzero(is_pivot.any(axis=0))
+            exact = known[askers[:, None], number, pivots] + long.take(askers, axis=1).T @ block.scores(pivots)
+            best[askers] = np.partition(np.hstack([best[askers], exact]), -k)[:, -k:]
+            query, pivot = np.nonzero(exact >= best[askers, :1])
+            found.append((askers[query], self.doc_ids[number * _BLOCK_SLOTS + pivots[pivot]], exact[query, pivot]))
 
         query, ids, scores = map(np.concatenate, zip(*found))
         top = np.lexsort((ids, -scores, query))[ranges(0, np.bincount(query)) < k]
         return query[top], ids[top], scores[top]
 
 
+def _lists_by_query(queries: dict[str, np.ndarray], asked: np.ndarray, lists: np.ndarray) -> tuple:
+    """The lists that each query asks for, and their bounds. The `asked` terms have these `lists` in the shard."""
+    is_asked = np.bincount(asked, minlength=len(queries["terms"])) > 0
+    askers = queries["slots"][np.repeat(is_asked, queries["list_sizes"])]
+    pairs = np.left_shift(askers, 32, dtype=np.int64)
+    pairs |= np.repeat(lists.astype(np.int32), queries["list_sizes"][asked])
+    pairs.sort()
+    return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(len(queries["doc_ids"]) + 1) << 32)
+
+
 def _thresholds(block: pa.StructScalar, query_ids: np.ndarray) -> np.ndarray:
     """For each query its k-th best score of the earlier waves, or else the lowest score that there is."""
     if not block["thresholds"].is_valid:
@@ -201,32 +326,23 @@ class _Searcher:
     n_docs: int
     mean_length: float
 
-    def _scored(self, shard: dict[str, np.ndarray], lists: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """The postings of these lists, each with its slot and BM25 score."""
-        k1, b, sizes = self.bm25.k1, self.bm25.b, shard["list_sizes"]
-        is_wanted = np.repeat(np.bincount(lists, minlength=len(sizes)) > 0, sizes)
-        slots, counts = shard["slots"][is_wanted], shard["counts"][is_wanted]
-        idf = np.log1p((self.n_docs - frequencies + 0.5) / (frequencies + 0.5))
-        damping = k1 * (1 - b + b * shard["lengths"] / self.mean_length)
-        units = np.repeat(idf * (k1 + 1) / _SCORE_UNIT, sizes[lists]) * counts / (damping[slots] + counts)
-        postings = np.empty(len(slots), _POSTING)
-        postings["slot"], postings["score"] = slots, np.ceil(units) * _SCORE_UNIT
-        return postings
+    def _scored(self, shard: dict[str, np.ndarray], lists: np.ndarray, frequencies: np.ndarray) -> _ScoredLists:
+        """These lists of a shard with their BM25 scores."""
+        k1, b, weights = self.bm25.k1, self.bm25.b, np.zeros(len(shard["terms"]))
+        weights[lists] = np.log1p((self.n_docs - frequencies + 0.5) / (frequencies + 0.5)) * (k1 + 1)
+        return _ScoredLists(shard, weights, k1 * (1 - b + b * shard["lengths"] / self.mean_length))
 
     def _search(self, pair: pa.StructScalar) -> pa.RecordBatch:
         shard, block = _unpacked(pair["documents"]), pair["queries"]
         queries = _unpacked(block)
         asked, lists = equal_pairs(queries["terms"], shard["terms"])
-        query_ids, sizes = queries["doc_ids"], queries["list_sizes"][asked]
-        askers = queries["slots"][ranges(bounds_of(queries["list_sizes"])[asked], sizes)]
-        wanted = owners(sizes)[np.argsort(askers.astype(np.min_scalar_type(len(query_ids))), kind="stable")]
-        bounds, thresholds = bounds_of(np.bincount(askers, minlength=len(query_ids))), _thresholds(block, query_ids)
-
-        frequencies = np.frombuffer(block["frequencies"].as_buffer(), "<i8")[asked]
-        scored = _ScoredLists(shard["doc_ids"], shard["list_sizes"][lists], self._scored(shard, lists, frequencies))
-        hits = []
-        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-            group, cuts = slice(first, first + _QUERIES_AT_ONCE), bounds[first : first + _QUERIES_AT_ONCE + 1]
+        wanted, bounds = _lists_by_query(queries, asked, lists)
+        query_ids, thresholds = queries["doc_ids"], _thresholds(block, queries["doc_ids"])
+
+        scored = self._scored(shard, lists, np.frombuffer(block["frequencies"].as_buffer(), "<i8")[asked])
+        hits, at_once = [], np.clip(_SUMS_AT_ONCE // scored.n_slots, 1, _QUERIES_AT_ONCE)
+        for first in range(0, len(query_ids), at_once):
+            group, cuts = slice(first, first + at_once), bounds[first : first + at_once + 1]
             query, ids, scores = scored.search(wanted[cuts[0] : cuts[-1]], np.diff(cuts), thresholds[group], self.k)
             hits.append((query_ids[group][query], ids, scores))
         askers, ids, scores = map(np.concatenate, zip(*hits))

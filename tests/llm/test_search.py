@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelflife.llm import search
@@ -61,6 +62,24 @@ def test_lists_beyond_the_room_for_long_ones_still_count(spark, monkeypatch, cel
     assert_exact(found, enumerate(texts), queries, 3)
 
 
+def test_documents_of_one_topic_share_blocks_and_mixed_queries_stay_exact(spark):
+    prose = Prose(n_words=150)
+    texts = [re.sub(r"\w+", rf"{topic}\g<0>", prose.text(40)) for topic in "123" * 512]
+    index = build_index(documents(spark, texts))
+    topics = np.frombuffer(index.first().doc_ids, "<i8").reshape(-1, search._BLOCK_SLOTS) % 3
+    assert (topics == topics[:, :1]).all()
+    queries = list(enumerate([*texts[::5], " ".join(texts[:2]), f"{texts[0]} {texts[1][:20]}"]))
+    assert_exact(top_k(index, table(spark, queries, QUERIES), 4), enumerate(texts), queries, 4)
+
+
+@pytest.mark.parametrize("repeats, width", [(255, 1), (70_000, 4)])
+def test_counts_take_only_the_bytes_that_they_need(spark, repeats, width):
+    texts, queries = ["a " * repeats, "a b", "b"], [(1, "a b")]
+    index = build_index(documents(spark, texts))
+    assert len(index.first().counts) == 4 * width
+    assert_exact(top_k(index, table(spark, queries, QUERIES)), enumerate(texts), queries, 10)
+
+
 def test_the_query_searches_with_every_twentieth_document(spark, medium_dir):
     docs = read_table(spark, medium_dir).select("doc_id", "text").collect()
     assert_exact(bm25_search(spark, medium_dir), docs, [row for row in docs if row.doc_id % 20 == 0], 10)
