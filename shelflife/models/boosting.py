@@ -2,18 +2,19 @@
 
 MLlib builds, caches and checkpoints several objects per row and round. Here a row is a byte per feature, and each
 level of a tree is one Spark job in which every task adds up the gradients of its blocks per node, feature and bin.
-The size of those sums does not depend on the rows. The model is MLlib's, up to rounding and ties between splits.
+The size of those sums does not depend on the rows. The root's job also adds up the sides of its likeliest splits, so
+the next level seldom needs a job of its own. The model is MLlib's, up to rounding and ties between splits.
 """
 
 import math
 import pickle
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,21 @@ _NODES = """treeID INT, nodeData STRUCT<
     rightChild: INT, split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>"""
 _WEIGHTS = "treeID INT, weight DOUBLE"
 
-_BATCHES_PER_BLOCK = 3
+_BATCHES_PER_BLOCK = 5
 _MAX_TASK_ROWS = 1_000_000
 
 # The margins are cached anew after this many trees, always from the blocks, so the lineage never grows.
+# Their samples fill whole bytes.
 _TREES_PER_STRETCH = 16
 
+# So many splits of a root are added up in advance, with at most so many on one feature.
+_GUESSES = 6
+_GUESSES_PER_FEATURE = 2
+
+# Features are counted together, and trees looked up together, while they have at most so many combinations.
+_JOINT_STEPS = 256
+_JOINT_NODES = 4096
+
 # Gains within this share of the best one tie, so that the order of summation decides no split.
 _TIE = 1e-11
 
@@ -63,33 +73,51 @@ def _reached(splits: _Splits, columns: np.ndarray, node: int = 0) -> np.ndarray:
     return left ^ ((columns[feature] > limit).view(np.uint8) * (left ^ right))
 
 
+def _bundles(sizes: dict[int, int], limit: int) -> list[dict[int, int]]:
+    """The entries in groups whose sizes multiply to at most `limit`. A larger entry stays alone."""
+    bundles = []
+    for number, size in sorted(sizes.items(), key=lambda entry: (entry[1], entry[0])):
+        if not bundles or math.prod(bundles[-1].values()) * size > limit:
+            bundles.append({})
+        bundles[-1][number] = size
+    return bundles
+
+
 def _margins(trees: Sequence[_Tree], columns: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
     margins = np.full(columns.shape[1], start)
-    for splits, values in trees:
-        margins += np.array(values).take(_reached(splits, columns))
+    for bundle in _bundles({number: len(values) for number, (_, values) in enumerate(trees)}, _JOINT_NODES):
+        ends, totals = np.zeros(len(margins), np.uint16), np.zeros(1)
+        for splits, values in (trees[number] for number in bundle):
+            ends, totals = ends * len(values) + _reached(splits, columns), np.add.outer(totals, values).ravel()
+        margins += totals.take(ends)
     return margins
 
 
 def _blocks(rows: DataFrame, n_rows: int, steps: Steps, draws: Draws) -> RDD:
-    """Blocks of rows: their steps by feature, their labels, and per tree a bit for each row of its sample."""
+    """Blocks of rows: their steps by feature, their labels, and per row a bit for each tree that samples it."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_PER_BLOCK)):
-            place, label, inputs, *drawn = pa.Table.from_batches(some).columns
-            columns, samples = steps.of(inputs.combine_chunks()).T.copy(), np.array([*map(np.packbits, drawn)])
-            block = pickle.dumps((columns, np.asarray(label) == 1, samples))
-            yield pa.record_batch({"place": [place[0].as_py()], "block": [block]})
+        for place, label, inputs, drawn in (batch.columns for batch in batches):
+            samples = np.packbits(np.asarray(drawn.flatten()).reshape(len(drawn), -1), axis=1, bitorder="little")
+            piece = pickle.dumps((steps.of(inputs).T.copy(), np.asarray(label) == 1, samples.T.copy()))
+            yield pa.record_batch({"place": [place[0].as_py()], "piece": [piece]})
+
+    def join(own: Iterable[tuple]) -> Iterator[tuple]:
+        # A sort by Spark would put the whole plan of the rows into every task of every later pass.
+        pieces = (pickle.loads(piece) for _, piece in sorted(own))
+        while some := list(islice(pieces, _BATCHES_PER_BLOCK)):
+            yield tuple(map(np.hstack, zip(*some)))
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(rows.rdd.getNumPartitions(), cores * math.ceil(n_rows / cores / _MAX_TASK_ROWS))
-    packed = rows.selectExpr("place", "label", "inputs", *draws.rows()).mapInArrow(pack, "place LONG, block BINARY")
-    return packed.repartition(tasks).sortWithinPartitions("place").rdd.map(lambda row: pickle.loads(row.block))
+    drawn = rows.selectExpr("place", "label", "inputs", f"{draws.rows()} AS drawn")
+    return drawn.mapInArrow(pack, "place LONG, piece BINARY").repartition(tasks).rdd.mapPartitions(join)
 
 
 def _with_margins(trees: Sequence[_Tree], block: tuple) -> tuple:
     """A block with its margins under these trees, and only the samples of the stretch that follows them."""
     columns, exited, samples = block
-    return columns, exited, samples[len(trees) : len(trees) + _TREES_PER_STRETCH], _margins(trees, columns)
+    return columns, exited, samples[len(trees) // 8 :][: _TREES_PER_STRETCH // 8], _margins(trees, columns)
 
 
 @contextmanager
@@ -105,6 +133,44 @@ def _variance(sums: np.ndarray) -> np.ndarray:
     return (squares - total * total / weight) / weight
 
 
+def _gains(sums: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a split after each step of a feature: how much it lowers variance, and the sums of both sides."""
+    left = sums.cumsum(axis=1)
+    right = left[:, -1:] - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = left[1] * right[1] * ((left[2] / left[1] - right[2] / right[1]) / weight) ** 2
+    return np.where((left[1] > 0) & (right[1] > 0), gains, 0.0), left, right
+
+
+def _sides(cuts: Sequence[tuple[int, int]], columns: np.ndarray) -> np.ndarray:
+    """For each row, a bit per cut that is set if the row goes right."""
+    return sum((columns[on] > step).view(np.uint8) * (1 << bit) for bit, (on, step) in enumerate(cuts))
+
+
+def _tallies(blocks: Sequence[tuple], sets: np.ndarray, bundle: dict[int, int]) -> Iterator[np.ndarray]:
+    """Per feature of a bundle: the rows, exits and two moments of each set of cells, step by step.
+
+    A row's kind is twice its cell plus its label, counted from 1. Kind 0 takes the rows outside the sample.
+    """
+    shape = (1 + 2 * sets.shape[1], *bundle.values())
+    counts, moments = np.zeros(math.prod(shape)), np.zeros(math.prod(shape), complex)
+    for columns, kinds, terms in blocks:
+        keys = kinds.astype(np.min_scalar_type(len(counts)))
+        for feature, size in bundle.items():
+            keys = keys * size + columns[feature]
+        keys = keys.astype(np.intp)
+        np.add.at(counts, keys, 1.0)
+        np.add.at(moments, keys, terms)
+    counts, moments = (table.view(float).reshape(shape[0], -1)[1:] for table in (counts, moments))
+    both_labels = sets.repeat(2, axis=1)
+    moments = (both_labels @ moments).view(complex)
+    joint = np.stack([both_labels @ counts, sets @ counts[1::2], moments.real, moments.imag])
+    for size in bundle.values():
+        joint = joint.reshape(4, len(sets), size, -1)
+        yield joint.sum(axis=3)
+        joint = joint.sum(axis=2)
+
+
 @dataclass(frozen=True)
 class _Grower:
     """Grows regression trees on the gradients. A set of rows is known by four *sums*.
@@ -115,64 +181,82 @@ class _Grower:
     settings: Boosted
     steps: Steps
     draws: Draws
-
-    def _sums(self, blocks: RDD, number: int, recent: list[_Tree], splits: _Splits, asked: dict) -> dict:
-        """Per asked node and feature, the sums of each step. The cached margins lack the `recent` trees."""
-        sizes, exit_weight = [len(own) + 1 for own in self.steps.thresholds], self.settings.exit_weight
-        cells = [(node, feature) for node, features in asked.items() for feature in features]
-        bounds = np.cumsum([sizes[feature] for _, feature in cells])
+    _last_root: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def _sums(
+        self, blocks: RDD, number: int, recent: list[_Tree], cell_of: Callable, sets: list, asked: Iterable[list[int]]
+    ) -> list[dict[int, np.ndarray]]:
+        """Per set of rows and asked feature, the sums of each step. The cached margins lack the `recent` trees.
+
+        `cell_of` puts each row into one cell, and a set says for each cell whether it belongs to it.
+        """
+        sizes = {feature: len(self.steps.thresholds[feature]) + 1 for feature in chain(*asked)}
+        bundles, sets, exit_weight = _bundles(sizes, _JOINT_STEPS), np.array(sets, float), self.settings.exit_weight
+
+        def with_terms(columns: np.ndarray, exited: np.ndarray, samples: np.ndarray, margins: np.ndarray) -> tuple:
+            sign, is_drawn = 2.0 * exited - 1, samples[len(recent) // 8] & (1 << len(recent) % 8) > 0
+            # The first tree is fitted to the labels themselves.
+            gradient = 4 * sign / (1 + np.exp(2 * sign * _margins(recent, columns, margins))) if number else sign
+            # One complex addition adds up both moments.
+            terms = np.empty(len(exited), complex)
+            terms.real = np.where(exited, exit_weight, 1.0) * gradient
+            terms.imag = terms.real * gradient
+            return columns, (2 * cell_of(columns) + exited.view(np.uint8) + 1) * is_drawn, terms
 
         def add_up(own_blocks: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            counts, moments = np.zeros((2, bounds[-1]), np.uint32), np.zeros((2, bounds[-1]))
-            for columns, exited, samples, margins in own_blocks:
-                margins, reached, parts = _margins(recent, columns, margins), _reached(splits, columns), []
-                drawn = np.unpackbits(samples[len(recent)], count=len(exited)).view(bool)
-                for node, features in asked.items():
-                    arrived = drawn & (reached == node)
-                    exits = np.flatnonzero(arrived & exited)
-                    rows = np.append(exits, np.flatnonzero(arrived & ~exited))
-                    classes = [len(exits), len(rows) - len(exits)]
-                    sign, weight = np.repeat([1.0, -1.0], classes), np.repeat([exit_weight, 1.0], classes)
-                    # The first tree is fitted to the labels themselves.
-                    gradient = 4 * sign / (1 + np.exp(2 * sign * margins.take(rows))) if number else sign
-                    total = weight * gradient
-                    terms = [(len(rows), None), (len(exits), None), (len(rows), total), (len(rows), total * gradient)]
-                    for feature in features:
-                        own = columns[feature].take(rows).astype(np.intp)
-                        parts.append([np.bincount(own[:end], term, sizes[feature]) for end, term in terms])
-                sums = np.concatenate(parts, axis=1)
-                counts += sums[:2].astype(np.uint32)
-                moments += sums[2:]
-            yield counts, moments
+            own = [with_terms(*block) for block in own_blocks]
+            tallies = np.concatenate([one for bundle in bundles for one in _tallies(own, sets, bundle)], axis=2)
+            yield tallies[:2].astype(np.uint32), tallies[2:]
 
         counts, moments = (np.sum(parts, axis=0, dtype=float) for parts in zip(*blocks.mapPartitions(add_up).collect()))
-        sums = np.vstack([counts[0], counts[0] - counts[1] + exit_weight * counts[1], moments])
-        return dict(zip(cells, np.split(sums, bounds[:-1], axis=1), strict=True))
+        sums = np.stack([counts[0], counts[0] - counts[1] + exit_weight * counts[1], *moments], axis=1)
+        bounds = np.cumsum([sizes[feature] for feature in chain(*bundles)])[:-1]
+        return [dict(zip(chain(*bundles), np.split(own, bounds, axis=1), strict=True)) for own in sums]
 
     def _best(self, by_feature: dict[int, np.ndarray], whole: np.ndarray) -> tuple | None:
         """The feature, step and gain of the split that lowers variance most, with the sums of both sides."""
-        running = [sums.cumsum(axis=1) for sums in by_feature.values()]
-        left, right = np.hstack(running), np.hstack([own[:, -1:] - own for own in running])
-        places = np.flatnonzero((left[1] > 0) & (right[1] > 0))
-        left, right = left[:, places], right[:, places]
-        gains = left[1] * right[1] * ((left[2] / left[1] - right[2] / right[1]) / whole[1]) ** 2
+        gains, left, right = map(np.hstack, zip(*(_gains(sums, whole[1]) for sums in by_feature.values())))
         if not gains.any() or gains.max() < self.settings.min_split_gain:
             return None
         best = np.argmax(gains >= gains.max() * (1 - _TIE))
         cuts = [(feature, step) for feature, sums in by_feature.items() for step in range(sums.shape[1])]
-        return cuts[places[best]], gains[best], left[:, best], right[:, best]
+        return cuts[best], gains[best], left[:, best], right[:, best]
+
+    def _guesses(self, features: list[int]) -> dict[tuple[int, int], bool]:
+        """The splits on these features that gained most at the last roots, and whether their right side is smaller."""
+        ranked = []
+        for feature in self._last_root.keys() & features:
+            gains, left, right = _gains(self._last_root[feature], 1.0)
+            for step in np.argsort(-gains, kind="stable")[:_GUESSES_PER_FEATURE].tolist():
+                ranked.append((-gains[step], (feature, step), right[0, step] < left[0, step]))
+        return {cut: is_right for _, cut, is_right in sorted(ranked)[:_GUESSES]}
+
+    def _root(self, add_up: Callable, asked: list[list[int]]) -> tuple[dict, dict]:
+        """The sums of the root and, per guessed split, the smaller child with its sums. A guess decides no split."""
+        guesses = self._guesses(asked[0]) if self.settings.depth > 1 else {}
+        cells = np.arange(2 ** len(guesses))
+        sets = [cells >= 0, *((cells >> bit & 1) == is_right for bit, is_right in enumerate(guesses.values()))]
+        root, *sides = add_up(partial(_sides, list(guesses)), sets, asked)
+        self._last_root.update(root)
+        return root, {cut: (2 if is_right else 1, side) for (cut, is_right), side in zip(guesses.items(), sides)}
 
     def grow(self, blocks: RDD, number: int, recent: list[_Tree]) -> list[dict]:
         """The nodes of one more tree, level by level."""
-        features, splits, gains, sums, level = self.draws.features(number), {}, {}, {}, [0]
-        for _ in range(self.settings.depth):
-            if not level:
-                break
+        add_up, features = partial(self._sums, blocks, number, recent), self.draws.features(number)
+        topmost = list(islice(features, 3 if self.settings.depth > 1 else 1))
+        root, foreseen = self._root(add_up, topmost)
+        features, found, splits, gains, sums, level = chain(topmost, features), {0: root}, {}, {}, {}, [0]
+        for depth in range(self.settings.depth):
+            if depth == 1 and splits.get(0) in foreseen:
+                child, side = foreseen[splits[0]]
+                found = {child: side, 3 - child: {feature: root[feature] - side[feature] for feature in root}}
             asked, level = dict(zip(reversed(level), features)), []
-            found = self._sums(blocks, number, recent, splits, asked)
+            if asked.keys() - found.keys():
+                sets = [np.arange(2 ** (depth + 1) - 1) == node for node in asked]
+                found = dict(zip(asked, add_up(partial(_reached, splits), sets, asked.values())))
             for node, considered in asked.items():
-                whole = sums.setdefault(node, found[node, considered[0]].sum(axis=1))
-                if best := self._best({feature: found[node, feature] for feature in considered}, whole):
+                whole = sums.setdefault(node, found[node][considered[0]].sum(axis=1))
+                if best := self._best({feature: found[node][feature] for feature in considered}, whole):
                     splits[node], gains[node], sums[2 * node + 1], sums[2 * node + 2] = best
                     level += [one for one in (2 * node + 1, 2 * node + 2) if abs(_variance(sums[one])) >= math.ulp(1)]
         return [self._node(node, own, splits.get(node), gains.get(node)) for node, own in sums.items()]

@@ -23,10 +23,10 @@ class Draws:
         self._java_random = getattr(spark._jvm, "java.util.Random")
         self._spark_random = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")
 
-    def rows(self) -> list[str]:
-        """For each tree, the SQL condition under which a row is in its sample."""
-        seed, share = self._settings.seed, float(self._settings.row_share)
-        return [f"RAND({seed + tree + 1}) < {share!r}D AS drawn_{tree}" for tree in range(self._settings.trees)]
+    def rows(self) -> str:
+        """An SQL array that says for each tree whether a row is in its sample."""
+        lots = ", ".join(f"RAND({self._settings.seed + tree + 1})" for tree in range(self._settings.trees))
+        return f"TRANSFORM(ARRAY({lots}), lot -> lot < {float(self._settings.row_share)!r}D)"
 
     def features(self, tree: int) -> Iterator[list[int]]:
         """The features that a tree's nodes consider, node after node."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier
 
-from shelflife.models import explain
+from shelflife.models import boosting, explain
 from shelflife.models.fitting import ONE_CLASS, ExitModel
 from shelflife.models.learners import Boosted
 from shelflife.models.recipes import DUMMIES_ONLY
@@ -98,3 +98,18 @@ def test_the_stored_model_scores_new_rows_and_their_copies_alike(spark, models):
     found, expected = (probabilities(model, new.union(new).repartition(3)).to_numpy() for model in models)
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-10)
     assert (found[::2] == found[1::2]).all() and models[0].score(new.where("sku_id IS NULL")).collect() == []
+
+
+def test_most_trees_take_one_pass_and_the_guesses_decide_nothing(rows):
+    def passes_and_scores():
+        with patch.object(boosting._Grower, "_sums", autospec=True, side_effect=boosting._Grower._sums) as passes:
+            model = train_on_blocks(settings, rows)
+        return passes.call_count, probabilities(model, rows)
+
+    settings = Boosted(trees=10)
+    passes, found = passes_and_scores()
+    assert passes <= 1.3 * settings.trees
+    with patch.object(boosting, "_GUESSES", 0):
+        passes, expected = passes_and_scores()
+    assert passes == 2 * settings.trees
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
