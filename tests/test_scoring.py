@@ -5,13 +5,14 @@ from unittest.mock import patch
 import pytest
 
 from shelflife.features.predictors import PREDICTOR_NAMES
-from shelflife.models import queries
+from shelflife.models import boosting, queries
 from shelflife.models.fitting import ExitModel
 from shelflife.models.learners import Boosted
 from shelflife.models.scoring import predictor_drift, score_features
 from shelflife.plans.study import stored_model
+from shelflife.session import ROWS_PER_TASK
 from shelflife.sources.inputs import literal_table
-from tests.support import as_pandas, assert_same_rows
+from tests.support import as_pandas, assert_same_rows, session_settings
 
 
 def test_one_default_boosted_model_is_fitted_and_then_explains_and_scores(spark, small_dir, tmp_path):
@@ -33,6 +34,20 @@ def test_one_default_boosted_model_is_fitted_and_then_explains_and_scores(spark,
     assert len(drift) == 20 and set(drift.n_new + drift.n_null_new) == {scores.count()}
 
 
+def test_a_missing_model_is_fitted_in_about_one_pass_per_tree(spark, small_dir, tmp_path):
+    fit, settings = ExitModel.fit, Boosted(trees=8, row_share=1.0, features_per_split=100)
+
+    def fit_on_blocks(_, rows):
+        with session_settings(spark, {ROWS_PER_TASK: "10"}):
+            return fit(settings, rows)
+
+    with patch.object(ExitModel, "fit", side_effect=fit_on_blocks):
+        with patch.object(boosting._Grower, "_sums", autospec=True, side_effect=boosting._Grower._sums) as passes:
+            scores = as_pandas(queries.exit_scoring_job(spark, small_dir, str(tmp_path)))
+    assert settings.trees <= passes.call_count <= 1.5 * settings.trees
+    assert scores.p_exited.between(0, 1).all() and scores.p_exited.nunique() > 1
+
+
 def test_drift_of_numbers_and_levels(spark):
     def features(*rows):
         columns = ("level" if name.startswith("attribute") else "number" for name in PREDICTOR_NAMES)
