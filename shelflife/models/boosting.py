@@ -98,7 +98,7 @@ def _blocks(rows: DataFrame, n_rows: int, steps: Steps, draws: Draws) -> RDD:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, label, inputs, drawn in (batch.columns for batch in batches):
-            samples = np.packbits(np.asarray(drawn.flatten()).reshape(len(drawn), -1), axis=1, bitorder="little")
+            samples = np.asarray(drawn.flatten()).reshape(len(drawn), -1).astype(np.uint8)
             piece = pickle.dumps((steps.of(inputs).T.copy(), np.asarray(label) == 1, samples.T.copy()))
             yield pa.record_batch({"place": [place[0].as_py()], "piece": [piece]})
 

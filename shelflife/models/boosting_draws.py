@@ -24,9 +24,12 @@ class Draws:
         self._spark_random = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")
 
     def rows(self) -> str:
-        """An SQL array that says for each tree whether a row is in its sample."""
-        lots = ", ".join(f"RAND({self._settings.seed + tree + 1})" for tree in range(self._settings.trees))
-        return f"TRANSFORM(ARRAY({lots}), lot -> lot < {float(self._settings.row_share)!r}D)"
+        """An SQL array of bytes that have a bit for each tree, lowest first, set if a row is in the tree's sample."""
+        seed, share, trees = self._settings.seed, float(self._settings.row_share), range(self._settings.trees)
+        bits = [f"SHIFTLEFT(INT(RAND({seed + tree + 1}) < {share!r}D), {tree % 8})" for tree in trees]
+        packed = ", ".join(" | ".join(bits[first : first + 8]) for first in trees[::8])
+        # The lambda adds no byte. It keeps the draws out of whole-stage code, one method too long to be compiled.
+        return f"CONCAT(ARRAY({packed}), FILTER(ARRAY(0), zero -> zero > 0))"
 
     def features(self, tree: int) -> Iterator[list[int]]:
         """The features that a tree's nodes consider, node after node."""

@@ -6,12 +6,13 @@ per-SKU figures are done on histories, and the panel is unfolded last, so the st
 shuffled 31 times and the many empty days are never shuffled at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.days import all_days, day_set, days_through
 from shelflife.functions.text import id_key
-from shelflife.operators.joins import null_safe_join
 from shelflife.panel.catalogue import MASTER_COLUMNS
 from shelflife.panel.logs import daily_clicks, total_units
 from shelflife.panel.merge import LISTING_KEY
@@ -35,11 +36,22 @@ def spread(history: DataFrame) -> DataFrame:
     return history.repartition(shuffle_partitions(history.sparkSession), id_key("sku_id"))
 
 
-def _with_maps(skus: DataFrame, days: DataFrame, maps: dict[str, str]) -> DataFrame:
-    per_sku = days.groupBy(id_key("sku_id").alias("sku_key")).agg(
-        *(_by_day(value).alias(name) for name, value in maps.items())
+def _with_maps(skus: DataFrame, days: DataFrame, maps: dict[str, str], alike: Sequence[str] = ()) -> DataFrame:
+    """Add maps of the daily rows that match a SKU in id and in the columns `alike`, with null matching null.
+
+    The join is partitioned by the id alone, so the SKUs are shuffled once, however many maps are added. Days that lie
+    scattered over the tasks should be `spread` first: their partial lists would cost a sort and save few rows.
+    """
+    others = {name: f"_other_{name}" for name in alike}
+    per_sku = (
+        days.withColumnsRenamed(others)
+        .groupBy(id_key("sku_id").alias("sku_key"), *others.values())
+        .agg(*(_by_day(value).alias(name) for name, value in maps.items()))
     )
-    return spread(skus).join(per_sku, id_key("sku_id") == F.col("sku_key"), "left").drop("sku_key")
+    # Spark would make a key of `<=>`, and shuffle both sides again.
+    same = [F.expr(f"COALESCE({own} = {other}, {own} IS NULL AND {other} IS NULL)") for own, other in others.items()]
+    joined = spread(skus).join(per_sku, [id_key("sku_id") == F.col("sku_key"), *same], "left")
+    return joined.drop("sku_key", *others.values())
 
 
 def with_sales(skus: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,20 +59,19 @@ def with_sales(skus: DataFrame, orders: DataFrame) -> DataFrame:
 
     Units count once for each of the SKU's `n_listings`, as they do in the merged order table.
     """
-    sales = (
-        orders.groupBy(*LISTING_KEY, "day_of_month")
-        .agg(total_units().alias("units"), F.avg("final_unit_price").alias("price"))
-        .groupBy(*LISTING_KEY)
-        .agg(_by_day("units").alias("units_by_day"), _by_day("price").alias("price_by_day"))
+    sales = orders.groupBy(*LISTING_KEY, "day_of_month").agg(
+        total_units().alias("units"), F.avg("final_unit_price").alias("price")
     )
-    return null_safe_join(skus, sales, LISTING_KEY, "left").withColumn(
+    maps = {"units_by_day": "units", "price_by_day": "price"}
+    return _with_maps(skus, spread(sales), maps, alike=["seller_type"]).withColumn(
         "units_by_day", F.expr("TRANSFORM_VALUES(units_by_day, (day, units) -> units * n_listings)")
     )
 
 
 def with_clicks(skus: DataFrame, clicks: DataFrame) -> DataFrame:
     """Add `clicks_by_day` and `clickers_by_day` from the cleaned click log."""
-    return _with_maps(skus, daily_clicks(clicks), {"clicks_by_day": "n_clicks", "clickers_by_day": "n_clickers"})
+    maps = {"clicks_by_day": "n_clicks", "clickers_by_day": "n_clickers"}
+    return _with_maps(skus, spread(daily_clicks(clicks)), maps)
 
 
 def month_total(by_day: str) -> Column:

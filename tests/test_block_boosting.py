@@ -8,6 +8,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import GBTClassifier
 
 from shelflife.models import boosting, explain
+from shelflife.models.boosting_draws import Draws
 from shelflife.models.fitting import ONE_CLASS, ExitModel
 from shelflife.models.learners import Boosted
 from shelflife.models.recipes import DUMMIES_ONLY
@@ -113,3 +114,12 @@ def test_most_trees_take_one_pass_and_the_guesses_decide_nothing(rows):
         passes, expected = passes_and_scores()
     assert passes == 2 * settings.trees
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("trees", [1, 8, 21])
+def test_row_samples_leave_spark_as_one_bit_per_tree(spark, trees):
+    settings = Boosted(trees=trees)
+    plain = ", ".join(f"RAND({settings.seed + tree + 1}) < {settings.row_share}D" for tree in range(trees))
+    drawn = spark.range(0, 200, 1, 3).selectExpr(Draws(spark, settings, 5).rows(), f"ARRAY({plain})")
+    found, expected = map(np.array, zip(*drawn.collect()))
+    np.testing.assert_array_equal(found, np.packbits(expected, axis=1, bitorder="little"))
